@@ -1,9 +1,11 @@
 """Each sensor's background PM2.5: what is left once spikes are removed until none remain."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.analytics.spikes import SPIKE_FACTOR, flag_spikes
+from hazeline.analytics.spikes import SPIKE_FACTOR, is_spike
 from hazeline.operators.cleaning import in_range
 from hazeline.operators.joins import lookup_join
 from hazeline.operators.selection import sensor_rows
@@ -27,6 +29,7 @@ def spike_free_baseline(silver: DataFrame, max_in_row: int = MAX_VALUES_IN_ROW)
     if oversized.isEmpty():
         outcomes = _settle_in_rows(tally, max_in_row)
     else:
+        oversized = materialize(oversized)
         small = lookup_join(tally, oversized, ["sensor_id"], "left_anti")
         large = lookup_join(tally, oversized, ["sensor_id"], "left_semi")
         outcomes = _settle_in_rows(small, max_in_row).unionByName(_settle_in_passes(large))
@@ -84,20 +87,36 @@ def _settle_in_rows(tally: DataFrame, max_values: int) -> DataFrame:
 
 
 def _settle_in_passes(tally: DataFrame) -> DataFrame:
-    """One distributed median per removal, for the sensors that are still losing values."""
-    settled, rounds = None, 0
+    """The same steps as rows of a table, with a join for each search and a job for each removal."""
+    steps = materialize(_with_last_rank(tally))
+    top = [F.max("pm25").alias("highest_kept"), F.max("last_rank").alias("kept_rows")]
+    kept, settled = steps.groupBy("sensor_id").agg(*top), []
     while True:
-        flagged = materialize(flag_spikes(tally, weight="rows"))
-        sensors = flagged.groupBy("sensor_id").agg(
-            F.max("pm25").alias("highest_kept"),
-            F.first("median_pm25").alias("baseline_pm25"),
-            F.lit(rounds).alias("rounds"),
-            F.bool_or("is_anomaly").alias("spiking"),
+        outcomes = materialize(
+            lookup_join(steps, kept, ["sensor_id"], "inner")
+            .where("kept_rows BETWEEN 2 * (last_rank - rows) AND 2 * last_rank")
+            .groupBy("sensor_id", "highest_kept")
+            .agg(F.expr("(min(pm25) + max(pm25)) / 2 AS baseline_pm25"))
+            .withColumn("rounds", F.lit(len(settled)))
         )
-        calm, spiking = sensors.where("NOT spiking").drop("spiking"), sensors.where("spiking")
-        settled = materialize(calm if settled is None else settled.unionByName(calm))
-        if spiking.isEmpty():
-            return settled
-        remaining = flagged.where("NOT is_anomaly").select(*tally.columns)
-        tally = materialize(lookup_join(remaining, spiking, ["sensor_id"], "left_semi"))
-        rounds += 1
+        spiking = is_spike("baseline_pm25", value="highest_kept")
+        settled.append(outcomes.where(~spiking))
+        if outcomes.where(spiking).isEmpty():
+            return reduce(DataFrame.union, settled)
+        judged = lookup_join(steps, outcomes.where(spiking), ["sensor_id"], "inner")
+        kept = materialize(judged.where(~is_spike("baseline_pm25")).groupBy("sensor_id").agg(*top))
+
+
+def _with_last_rank(tally: DataFrame) -> DataFrame:
+    """A running count of `rows` by ascending value, taken within narrow bins and then across."""
+    binned = tally.withColumn("bin", F.floor(F.col("pm25") * 100))
+    rows_below = F.sum("rows").over(Window.partitionBy("sensor_id").orderBy("bin")) - F.col("rows")
+    bins = (
+        binned.groupBy("sensor_id", "bin")
+        .agg(F.sum("rows").alias("rows"))
+        .select("sensor_id", "bin", rows_below.alias("rows_below"))
+    )
+    within_bin = F.sum("rows").over(Window.partitionBy("bin", "sensor_id").orderBy("pm25"))
+    return binned.join(bins, ["bin", "sensor_id"]).select(
+        *tally.columns, (F.col("rows_below") + within_bin).alias("last_rank")
+    )

@@ -63,7 +63,7 @@ def risk_rollup(silver: DataFrame) -> DataFrame:
 
 
 def unhealthy_day_streaks(silver: DataFrame, above: float = 150) -> DataFrame:
-    """Smog periods: the runs of consecutive dates on which a city's mean AQI was `above` a limit."""
+    """Smog periods: runs of consecutive dates on which a city's mean AQI was `above` a limit."""
     in_order = Window.partitionBy("city").orderBy("report_date")
     return (
         daily_mean_aqi(silver)

@@ -67,7 +67,8 @@ def stale_stations(bronze: DataFrame, hours: float = 48) -> DataFrame:
 
 def weather_correlation(bronze: DataFrame) -> DataFrame:
     """Per sensor and weather measure, the Pearson correlation with PM2.5 where it is defined."""
-    readings = kept_sensor_readings(bronze.where("sensor_id IS NOT NULL"), "pm25", *WEATHER_MEASURES)
+    attributed = require_columns(bronze, ["sensor_id"])
+    readings = kept_sensor_readings(attributed, "pm25", *WEATHER_MEASURES)
     per_measure = F.array(*map(_correlation, WEATHER_MEASURES))
     sensors = readings.groupBy("sensor_id").agg(per_measure.alias("measures"))
     return sensors.select("sensor_id", F.inline_outer("measures"))

@@ -3,11 +3,13 @@
 Readings are reduced to clock hours before any window, so the calendar bounds what a task orders.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import denoise
-from hazeline.functions.times import hour_number, hour_start, span
+from hazeline.functions.times import hour_number, hour_start
 from hazeline.operators.asof import asof_join
 from hazeline.operators.cleaning import in_range, nan_to_null, require_columns
 from hazeline.operators.index import classify_pm25_ladder, with_aqi_ladder
@@ -101,7 +103,7 @@ def sensor_station_hourly(silver: DataFrame) -> DataFrame:
     )
 
 
-def sensor_station_asof(silver: DataFrame, max_age_hours: float = 3) -> DataFrame:
+def sensor_station_asof(silver: DataFrame, max_age: timedelta = timedelta(hours=3)) -> DataFrame:
     """Every sensor row with the latest mean station PM2.5 of its city, if that is recent enough."""
     stations = (
         require_columns(silver.where(from_station()), ["pm25"])
@@ -111,5 +113,5 @@ def sensor_station_asof(silver: DataFrame, max_age_hours: float = 3) -> DataFram
     sensors = nan_to_null(silver.where(from_sensor())).select(
         "clean_id", "sensor_id", "city", "recorded_at", "pm25"
     )
-    matched = asof_join(sensors, stations, ["city"], "reference_pm25", span(hours=max_age_hours))
+    matched = asof_join(sensors, stations, ["city"], "reference_pm25", max_age)
     return matched.withColumnRenamed("matched_at", "reference_at")

@@ -26,7 +26,7 @@ def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def source_counts() -> list[Column]:
+def rows_per_source() -> list[Column]:
     """Aggregates that count the Silver rows of each source."""
     return [
         F.count_if(from_sensor()).alias("sensor_rows"),
@@ -34,6 +34,11 @@ def source_counts() -> list[Column]:
     ]
 
 
+def source_counts(silver: DataFrame) -> DataFrame:
+    """One row with the number of `sensor_rows` and `station_rows`."""
+    return silver.agg(*rows_per_source())
+
+
 def distinct_cities(silver: DataFrame) -> DataFrame:
     """The named cities in code point order."""
     return silver.select("city").where("city IS NOT NULL").distinct().orderBy("city")
@@ -41,7 +46,7 @@ def distinct_cities(silver: DataFrame) -> DataFrame:
 
 def city_source_counts(silver: DataFrame) -> DataFrame:
     """Rows per source for each city, with its place in the picker. The null city has no place."""
-    counts = silver.groupBy("city").agg(*source_counts(), F.count("*").alias("total_rows"))
+    counts = silver.groupBy("city").agg(*rows_per_source(), F.count("*").alias("total_rows"))
     return with_row_number(counts, "position", [F.asc_nulls_last("city")]).selectExpr(
         "city",
         "IF(city IS NULL, NULL, position) AS picker_position",

@@ -83,7 +83,8 @@ def aqi_grid(
     offsets = []
     for axis, cell in (("latitude", "cell_y"), ("longitude", "cell_x")):
         own = f"INT(floor({axis} * {cells_per_degree}))"
-        points = points.selectExpr("*", f"explode(sequence({own} - {reach}, {own} + {reach})) {cell}")
+        nearby = F.expr(f"explode(sequence({own} - {reach}, {own} + {reach}))")
+        points = points.withColumn(cell, nearby)
         offsets.append(F.expr(f"({cell} + 0.5D) / {cells_per_degree} - {axis}"))
     return (
         points.withColumn("distance", rounded_distance(*offsets))

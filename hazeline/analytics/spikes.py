@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import nan_to_null, require_columns, with_report_date
 from hazeline.operators.joins import lookup_join
-from hazeline.operators.medians import exact_median
+from hazeline.operators.medians import exact_median, trailing_median
 from hazeline.operators.selection import sensor_rows, trailing_window
 
 SPIKE_FACTOR = 2.0
 
 
-def is_spike(baseline: str, factor: float = SPIKE_FACTOR) -> Column:
-    """True where the baseline is positive and `pm25` is at least `factor` times it; never null."""
-    return F.expr(f"coalesce({baseline} > 0 AND pm25 >= {factor}D * {baseline}, false)")
+def is_spike(baseline: str, factor: float = SPIKE_FACTOR, value: str = "pm25") -> Column:
+    """True where the baseline is positive and `value` is at least `factor` times it; never null."""
+    return F.expr(f"coalesce({baseline} > 0 AND {value} >= {factor}D * {baseline}, false)")
 
 
 def flag_spikes(
@@ -51,14 +51,10 @@ def trailing_spikes(silver: DataFrame, days: int = 7, min_rows: int = 24) -> Dat
     This baseline follows the season and never looks ahead. It needs `min_rows` readings.
     """
     readings = with_report_date(require_columns(sensor_rows(silver), ["recorded_at", "pm25"]))
-    later_dates = F.expr(f"explode(sequence(1, {days})) AS days_later")
-    history = readings.select("*", later_dates).withColumn(
-        "report_date", F.date_add("report_date", "days_later")
-    )
-    key = ["sensor_id", "report_date"]
-    baselines = exact_median(history, key, "pm25").where(F.col("value_count") >= min_rows)
+    medians = trailing_median(readings, ["sensor_id"], "pm25", days)
+    baselines = medians.where(F.col("value_count") >= min_rows)
     return (
-        lookup_join(readings, baselines, key, "inner")
+        lookup_join(readings, baselines, ["sensor_id", "report_date"], "inner")
         .where(is_spike("median"))
         .selectExpr(
             "clean_id",

@@ -4,6 +4,9 @@ from datetime import UTC, date, datetime
 
 Constant = str | int | float | date | datetime | None
 
+# The dollar sign too, or Spark would substitute variables such as ${name} inside the text.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def identifier(name: str) -> str:
     """A column or table name, quoted."""
@@ -16,7 +19,7 @@ def literal(value: Constant) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case float():
             return f"DOUBLE('{value!r}')"
         case datetime():

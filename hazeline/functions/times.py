@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import identifier, literal
 
+# Ordered work on a busy key is split into slices of this length, which divides an hour.
+TIME_SLICE = timedelta(minutes=10)
+
 _EPOCH = datetime(1970, 1, 1)
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ZONE = r"(Z|[+-]\d\d:\d\d)"
@@ -51,8 +54,10 @@ def hour_number(column: str = "recorded_at") -> Column:
 
 
 def time_slice(column: str = "recorded_at") -> Column:
-    """Five-minute slices since 1970, by which ordered work on a busy key is split across tasks."""
-    return hour_number(column) * 12 + F.expr(f"minute({identifier(column)}) DIV 5")
+    """The number of whole `TIME_SLICE`s since 1970."""
+    minutes = TIME_SLICE // timedelta(minutes=1)
+    within_hour = F.expr(f"minute({identifier(column)}) DIV {minutes}")
+    return hour_number(column) * (60 // minutes) + within_hour
 
 
 def hour_start(number: Column | str) -> Column:

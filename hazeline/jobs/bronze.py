@@ -1,46 +1,52 @@
 """Loading landed input into Bronze: CSV lines, station JSON and device messages."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.jobs.storing import TableLoad, reported, store_layer
+from hazeline.jobs.storing import Stored, TableLoad, reported, store_layer
 from hazeline.operators.cleaning import normalize_timestamps
 from hazeline.operators.enrich import enrich_readings
 from hazeline.schemas import SENSOR_READING
+from hazeline.session import materialize
 from hazeline.sources.counting import Counts
-from hazeline.sources.csv_lines import broken_lines, sound_records
+from hazeline.sources.csv_lines import broken_lines, parse_csv_lines, scan_csv_lines, sound_records
 from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, Lake
-from hazeline.sources.station_json import flatten_stations, station_bronze, succeeded
+from hazeline.sources.station_json import flatten_stations, log_failed_responses, station_bronze
 from hazeline.sources.tables import TableSpec
 
-log = logging.getLogger(__name__)
+CSV_FEEDS = {"sensors": BRONZE_SENSORS, "stations": BRONZE_STATIONS}
 
 BROKEN_LINES = TableSpec(
     "raw",
     "broken_lines",
-    {"layer": "string", "line_id": "string", "file_name": "string", "line_text": "string"},
+    {"feed": "string", "line_id": "string", "file_name": "string", "line_text": "string"},
     by_load=True,
     audit_column="ingested_at",
 )
 
 
-def load_csv_lines(
-    lake: Lake, layer: TableSpec, parsed: DataFrame, load_id: str | None = None
-) -> Counts:
-    """Append parsed CSV lines to a Bronze table, and set the broken ones aside.
+def load_csv_files(lake: Lake, feed: str, path: str, load_id: str | None = None) -> Stored:
+    """Append a feed's CSV files to its Bronze table, and set the broken lines aside."""
+    return load_csv_lines(lake, feed, scan_csv_lines(lake.spark, path), load_id)
+
+
+def load_csv_lines(lake: Lake, feed: str, lines: DataFrame, load_id: str | None = None) -> Stored:
+    """Append a feed's CSV lines to its Bronze table, and set the broken ones aside.
 
     Ids follow the order of the lines, so that Silver keeps the last copy of a reading. Repeating a
     `load_id` replaces that load.
     """
-    records = normalize_timestamps(sound_records(parsed)).orderBy("line_id").drop("line_id")
+    layer = CSV_FEEDS[feed]
+    parsed = materialize(parse_csv_lines(lines, layer.columns))
+    records = sound_records(parsed)
+    readings = normalize_timestamps(records.orderBy("line_id").drop("line_id"))
     broken = broken_lines(parsed).withColumns(
-        {"layer": F.lit(layer.name), "line_id": F.col("line_id").cast("string")}
+        {"feed": F.lit(feed), "line_id": F.col("line_id").cast("string")}
     )
-    loaded = lake.table(layer).append(records, load_id=load_id)
-    aside = lake.table(BROKEN_LINES).append(broken, load_id=load_id and f"{layer.name}-{load_id}")
-    return reported(f"Load of {layer.name}", loaded_rows=loaded["rows"], broken_lines=aside["rows"])
+    loaded = lake.table(layer).append(readings, load_id=load_id)
+    aside = lake.table(BROKEN_LINES).append(broken, load_id=load_id and f"{feed}-{load_id}")
+    counts = reported(f"CSV load of {feed}", loaded_rows=loaded["rows"], broken_lines=aside["rows"])
+    return Stored(records, counts)
 
 
 def in_arrival_order(readings: DataFrame) -> DataFrame:
@@ -62,28 +68,16 @@ def ingest_stations(
     *,
     export_csv: bool = True,
     table_load: TableLoad = None,
-) -> Counts:
+) -> Stored:
     """Flatten landed station JSON into Bronze. Stations whose request failed are skipped."""
     readings = station_bronze(pages, responses)
     stored = store_layer(
         lake, BRONZE_STATIONS, readings, export_csv=export_csv, table_load=table_load
     )
-    return reported(
+    counts = reported(
         "Station ingest",
         stations_found=flatten_stations(pages).select("location_id").distinct().count(),
         failed_responses=log_failed_responses(responses),
-        bronze_station_rows=stored["rows"],
-    )
-
-
-def log_failed_responses(responses: DataFrame) -> int:
-    """Warn once per HTTP status about the requests that gave no readings; return their number."""
-    failures = (
-        responses.where(~succeeded())
-        .groupBy("http_status")
-        .agg(F.count("*").alias("requests"), F.min("request_path").alias("example"))
-        .collect()
+        bronze_station_rows=stored.counts["rows"],
     )
-    for status, requests, example in failures:
-        log.warning("Skipped %d failed requests with status %s, such as %s", requests, status, example)
-    return sum(failure.requests for failure in failures)
+    return Stored(stored.rows, counts)

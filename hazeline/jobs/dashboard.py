@@ -15,7 +15,7 @@ from hazeline.functions.times import utc_now
 from hazeline.operators.gold import city_daily_live, daily_mean_aqi
 from hazeline.operators.selection import select_cities, trailing_window
 from hazeline.schemas import CITY_DAY
-from hazeline.sources.lake import GOLD, SILVER, Lake
+from hazeline.sources.lake import GOLD, LAYERS, SILVER, Lake
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,12 @@ def scan_with_fallback(lake: Lake) -> Served:
     return served
 
 
+def layer_counts(lake: Lake, from_csv: bool = False) -> DataFrame:
+    """The number of rows in each layer's table or CSV copy; 0 for one that is missing."""
+    layers = {name: lake.read(layer, from_csv) for name, layer in LAYERS.items()}
+    return monitoring.layer_counts(layers)
+
+
 def refresh_dashboard(
     lake: Lake,
     advisories: DataFrame,
@@ -90,7 +96,7 @@ def refresh_dashboard(
 
 def _headline(silver: DataFrame, chosen: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
     """One row of figures. The source counts cover all of Silver, whatever cities are chosen."""
-    sources = silver.agg(F.struct(*monitoring.source_counts()))
+    sources = monitoring.source_counts(silver).selectExpr("struct(*)")
     worst_city = (
         views["city_aqi_ranking"]
         .where("aqi_rank = 1")

@@ -56,7 +56,7 @@ def landed_to_gold(
     """Replace all four layers from landed device messages and station JSON."""
     return {
         **rebuild_sensor_bronze(lake, messages, registry),
-        **ingest_stations(lake, pages, responses, export_csv=False, table_load="replace"),
+        **ingest_stations(lake, pages, responses, export_csv=False, table_load="replace").counts,
         **bronze_to_gold(lake, cities),
     }
 

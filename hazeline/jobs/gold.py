@@ -42,7 +42,7 @@ def run_gold(
         counts["dated_rows"] = silver.where("recorded_at IS NOT NULL").count()
         counts["recent_rows"] = kept.count()
     stored = store_layer(lake, GOLD, city_daily(kept), export_csv=export_csv, table_load=table_load)
-    return reported("Gold", **counts, gold_rows=stored["rows"])
+    return reported("Gold", **counts, gold_rows=stored.counts["rows"])
 
 
 def rebuild_gold(lake: Lake, silver_at: str | None = None) -> Counts:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.analytics.monitoring import source_counts
+from hazeline.analytics.monitoring import rows_per_source
 from hazeline.jobs.storing import TableLoad, reported, store_layer
 from hazeline.operators.cleaning import nan_to_null, warn_unreadable_times, with_audit_time
 from hazeline.operators.index import Lookup
@@ -18,7 +18,7 @@ from hazeline.operators.silver import (
     sensor_rejects,
     sensor_silver,
 )
-from hazeline.session import cached
+from hazeline.session import materialize
 from hazeline.sources.counting import Counts
 from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, BY_DAY, SILVER, Lake
 from hazeline.sources.tables import TableSpec
@@ -59,9 +59,9 @@ def store_silver(
     lake: Lake, silver: DataFrame, *, export_csv: bool = True, table_load: TableLoad = None
 ) -> Counts:
     """Store stamped Silver rows, and report them per source, in total and without a time."""
-    timeless = F.expr("count_if(recorded_at IS NULL) AS timeless_rows")
-    counts = store_layer(
-        lake, SILVER, silver, *source_counts(), timeless, export_csv=export_csv, table_load=table_load
+    metrics = [*rows_per_source(), F.expr("count_if(recorded_at IS NULL) AS timeless_rows")]
+    _, counts = store_layer(
+        lake, SILVER, silver, *metrics, export_csv=export_csv, table_load=table_load
     )
     warn_unreadable_times(counts["timeless_rows"], counts["rows"])
     return reported("Silver", silver_rows=counts.pop("rows"), **counts)
@@ -76,21 +76,21 @@ def upsert_sensor_readings(
     their ids. Merging the same readings again, also after a stop, changes only `processed_at`.
     """
     table = lake.table(SILVER)
-    with cached(with_audit_time(sensor_silver(bronze, cities), "processed_at", as_of)) as fresh:
-        days = table.periods_of(fresh)
-        stored = table.read(days)
-        matchable = stored.where(from_sensor())
-        matched_ids = matchable.groupBy(*SENSOR_KEY).agg(F.min("clean_id").alias("clean_id"))
-        incoming = lookup_join(fresh, matched_ids, SENSOR_KEY).withColumn("incoming", F.lit(True))
-        kept = lookup_join(matchable, fresh.select(*SENSOR_KEY), SENSOR_KEY, "left_anti").union(
-            stored.where(~from_sensor().eqNullSafe(True))
-        )
-        counts = table.rewrite(
-            kept.unionByName(incoming, allowMissingColumns=True),
-            days,
-            F.expr("count_if(incoming AND clean_id IS NULL) AS inserted"),
-            F.expr("count_if(incoming AND clean_id IS NOT NULL) AS updated"),
-        )
+    fresh = materialize(with_audit_time(sensor_silver(bronze, cities), "processed_at", as_of))
+    days = table.periods_of(fresh)
+    stored = table.read(days)
+    matchable, others = stored.where(from_sensor()), stored.where(~from_sensor().eqNullSafe(True))
+    matched_ids = matchable.groupBy(*SENSOR_KEY).agg(F.min("clean_id").alias("clean_id"))
+    incoming = lookup_join(fresh, matched_ids, SENSOR_KEY).withColumn(
+        "is_new", F.isnull("clean_id")
+    )
+    unmatched = lookup_join(matchable, fresh.select(*SENSOR_KEY), SENSOR_KEY, "left_anti")
+    counts = table.rewrite(
+        others.union(unmatched).unionByName(incoming, allowMissingColumns=True),
+        days,
+        F.expr("count_if(is_new) AS inserted"),
+        F.expr("count_if(NOT is_new) AS updated"),
+    )
     return reported("Silver upsert", inserted=counts["inserted"], updated=counts["updated"])
 
 

@@ -1,12 +1,12 @@
 """The last step of every layer job: write the CSV copy, load the table and report the counts."""
 
 import logging
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from hazeline.operators.cleaning import normalize_timestamps
-from hazeline.session import cached
+from hazeline.session import materialize
 from hazeline.sources.counting import Counts
 from hazeline.sources.csv_files import write_csv
 from hazeline.sources.lake import Lake, csv_columns
@@ -17,6 +17,13 @@ log = logging.getLogger(__name__)
 TableLoad = Literal["append", "replace"] | None
 
 
+class Stored(NamedTuple):
+    """The rows that a job stored, and its counts."""
+
+    rows: DataFrame
+    counts: Counts
+
+
 def store_layer(
     lake: Lake,
     layer: TableSpec,
@@ -24,30 +31,22 @@ def store_layer(
     *metrics: Column,
     export_csv: bool,
     table_load: TableLoad,
-) -> Counts:
-    """Store `rows`, computing them once, and return their number of `rows` and any `metrics`."""
-
-    def export() -> Counts:
-        return write_csv(rows.select(*csv_columns(layer)), lake.csv_path(layer), *metrics)
-
-    def load() -> Counts:
-        table = lake.table(layer)
-        write = {"append": table.append, "replace": table.replace}[table_load]
-        return write(normalize_timestamps(rows), *metrics)
-
+) -> Stored:
+    """Store `rows`, computing them once, and count them as `rows` and by any `metrics`."""
     if not export_csv and not table_load:
         raise ValueError("Choose a CSV export, a table load or both.")
-    if not export_csv:
-        return load()
-    if not table_load:
-        return export()
-    with cached(rows):
-        counts = export()
-        if counts["rows"] or table_load == "replace":
-            load()
-        else:
+    if export_csv and table_load:
+        rows = materialize(rows)
+    if export_csv:
+        counts = write_csv(rows.select(*csv_columns(layer)), lake.csv_path(layer), *metrics)
+        if table_load == "append" and not counts["rows"]:
             log.warning("No rows for %s.%s; skipping the table load", layer.namespace, layer.name)
-    return counts
+            return Stored(rows, counts)
+    if table_load:
+        table = lake.table(layer)
+        load = {"append": table.append, "replace": table.replace}[table_load]
+        counts = load(normalize_timestamps(rows), *metrics)
+    return Stored(rows, counts)
 
 
 def reported(job: str, **counts: int) -> Counts:

@@ -30,9 +30,11 @@ _SIGNALS = {
 }
 
 _CARRIED = ("reading_id", "sensor_id", "city", "recorded_at", "impossible")
-_CITY_HOUR = ("city", "hour")
-_MEDIAN_TO_SIGMA = 1.4826
-_SMALLEST_SIGMA = 0.01
+_FOLD = ("city", "hour", "fold")
+_FOLDS = 32
+# For normal noise, the standard deviation is this many times the geometric mean deviation.
+_GEOMETRIC_MEAN_TO_SIGMA = 1.887
+_SMALLEST_DEVIATION = 0.002
 
 
 def sensor_fault_scores(
@@ -45,8 +47,13 @@ def sensor_fault_scores(
     from `event_limit` up it is `city_event` if the city's other sensors (`peer_count`) saw at least
     half the rise, and `local_event` if not. All other readings are `normal`.
     """
-    compared = materialize(_with_city_movement(_departures(bronze, registry)))
-    scores = lookup_join(compared, _spreads(compared), ["has_peers"]).withColumns(
+    departures = materialize(_departures(bronze, registry))
+    compared = (
+        lookup_join(departures, materialize(_city_movement(departures)), _FOLD)
+        .fillna(0, ["peer_count", *(f"{name}_city" for name in _SIGNALS)])
+        .withColumn("has_peers", F.col("peer_count") > 0)
+    )
+    scores = lookup_join(compared, materialize(_spreads(compared)), ["has_peers"]).withColumns(
         {f"{name}_z": F.expr(f"({name} - {name}_city) / {name}_sigma") for name in _SIGNALS}
     )
     unexplained = {name: F.abs(f"{name}_z") for name in _SIGNALS} | {
@@ -95,7 +102,7 @@ def _departures(bronze: DataFrame, registry: DataFrame) -> DataFrame:
     readings = nan_to_null(require_columns(bronze, SENSOR_KEY)).withColumns(
         {"impossible": impossible, **levels()}
     )
-    usual = (
+    usual = materialize(
         readings.groupBy("sensor_id")
         .agg(*(F.avg(name).alias(f"{name}_usual") for name in POSSIBLE_RANGES))
         .join(registry.selectExpr("sensor_id", "city AS registered_city"), "sensor_id", "left")
@@ -104,37 +111,38 @@ def _departures(bronze: DataFrame, registry: DataFrame) -> DataFrame:
         lookup_join(readings, usual, ["sensor_id"])
         .withColumns({name: F.expr(f"{name} - {name}_usual") for name in POSSIBLE_RANGES})
         .withColumn("city", F.coalesce("registered_city", "city"))
-        .selectExpr(*_CARRIED, *(f"{signal} AS {name}" for name, signal in _SIGNALS.items()))
-        .withColumn("hour", hour_number())
+        .selectExpr(*_CARRIED, *(f"FLOAT({signal}) AS {name}" for name, signal in _SIGNALS.items()))
+        .withColumns({"hour": hour_number(), "fold": F.pmod(F.hash("sensor_id"), _FOLDS)})
     )
 
 
-def _with_city_movement(departures: DataFrame) -> DataFrame:
-    """Add the mean departure of the city's other sensors in that hour, each weighing the same."""
-    sensor_hours = departures.groupBy(*_CITY_HOUR, "sensor_id").agg(
-        *(F.avg(name).alias(name) for name in _SIGNALS)
-    )
-    city_hours = sensor_hours.groupBy(*_CITY_HOUR).agg(
-        F.expr("IF(city IS NULL, 0, count(*) - 1) AS peer_count"),
-        *(F.expr(f"{f}({name}) AS {name}_{f}") for name in _SIGNALS for f in ("sum", "count")),
+def _city_movement(departures: DataFrame) -> DataFrame:
+    """Per city, hour and fold, the mean departure of the sensors in the other folds.
+
+    So no sensor vouches for itself, and each weighs the same however often it reports.
+    """
+    totals = {f"{name}_{how}": f"{how}({name})" for name in _SIGNALS for how in ("sum", "count")}
+    totals["peer_count"] = "count(*)"
+    folds = (
+        departures.where("city IS NOT NULL")
+        .groupBy(*_FOLD, "sensor_id")
+        .agg(*(F.avg(name).alias(name) for name in _SIGNALS))
+        .groupBy(*_FOLD)
+        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
     )
-    others = "try_divide({0}_sum - coalesce({0}, 0), {0}_count - INT({0} IS NOT NULL))".format
-    movement = lookup_join(sensor_hours, city_hours, _CITY_HOUR).selectExpr(
-        *_CITY_HOUR,
-        "sensor_id",
-        "peer_count",
-        "peer_count > 0 AS has_peers",
-        *(f"coalesce(IF(peer_count > 0, {others(name)}, 0), 0) AS {name}_city" for name in _SIGNALS),
+    others = folds.withColumns(
+        {name: F.expr(f"sum({name}) OVER (PARTITION BY city, hour) - {name}") for name in totals}
     )
-    return lookup_join(departures, movement, [*_CITY_HOUR, "sensor_id"])
+    means = (f"try_divide({name}_sum, {name}_count) AS {name}_city" for name in _SIGNALS)
+    return others.selectExpr(*_FOLD, "peer_count", *means)
 
 
 def _spreads(compared: DataFrame) -> DataFrame:
-    """The fleet's typical straying, from medians so that the faults themselves do not widen it."""
+    """The fleet's typical straying, as a geometric mean so that the faults hardly widen it."""
 
     def sigma(deviation: str) -> Column:
-        typical = f"{_MEDIAN_TO_SIGMA}D * percentile_approx(abs({deviation}), 0.5, 1000)"
-        return F.expr(f"greatest({typical}, {_SMALLEST_SIGMA}D)")
+        typical = f"exp(avg(ln(abs({deviation}) + {_SMALLEST_DEVIATION}D)))"
+        return F.expr(f"{_GEOMETRIC_MEAN_TO_SIGMA}D * {typical}")
 
     return compared.groupBy("has_peers").agg(
         sigma("dust").alias("rise_sigma"),

@@ -43,7 +43,8 @@ def city_pm25_forecast(silver: DataFrame, cities: DataFrame, train_before: datet
     if not training.where("label <> 0").isEmpty():
         test = LinearRegression(regParam=1e-3, solver="normal").fit(training).transform(test)
         low, high = map(F.lit, SENSOR_RANGES["pm25"])
-        forecast = F.greatest(low, F.least(high, F.expr("expm1(log1p(previous_pm25) + prediction)")))
+        unlimited = F.expr("expm1(log1p(previous_pm25) + prediction)")
+        forecast = F.greatest(low, F.least(high, unlimited))
     forecasts = test.select(
         "city", "hour_start", "actual_pm25", "previous_pm25", forecast.alias("forecast_pm25")
     )

@@ -11,7 +11,7 @@ a city, so it is never built. Conjugate gradients only need to multiply by it, w
 """
 
 import logging
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,43 +56,46 @@ def sensor_relative_gain(silver: DataFrame, tolerance: float = 5e-4) -> DataFram
 
 
 def _solve(shared: DataFrame, tolerance: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by each sensor's number of hours.
+    """Conjugate gradients for all cities side by side, each stopping as soon as it has settled.
 
     The matrix is the identity plus a graph Laplacian, so no offset is further from its exact value
-    than the largest residual, which the balance term of `_with_product` can at most halve.
+    than its city's largest residual.
     """
     state = shared.groupBy(*_SENSOR).agg(
         F.expr("count(*) + 1 AS diagonal"),
         F.expr("sum(excess) AS residual"),
         F.expr("0D AS offset"),
-        F.expr("0D AS direction"),
+        F.expr("0D AS momentum"),
+    )
+    settled = []
+    while True:
+        state = materialize(_with_direction(state))
+        settled.append(state.where(F.col("largest") <= tolerance).select(*_SENSOR, "offset"))
+        state = state.where(F.col("largest") > tolerance)
+        if state.isEmpty():
+            log.info("The gains settled after %d iterations", len(settled) - 1)
+            return reduce(DataFrame.union, settled)
+        state = _after_step(materialize(_with_product(state, shared)))
+
+
+def _with_direction(state: DataFrame) -> DataFrame:
+    """Add the next `direction` of search, and the city's `energy` and `largest` residual.
+
+    A city's exact offsets sum to zero. Keeping the directions centred too spares the search the
+    one direction in which it is slow: shifting all offsets against all levels.
+    """
+    cities = state.groupBy("city").agg(
+        F.expr("sum(residual * residual / diagonal) AS energy"),
+        F.expr("avg(residual / diagonal) AS centre"),
+        F.expr("max(abs(residual)) AS largest"),
+    )
+    return lookup_join(state, cities, ["city"]).withColumn(
+        "direction", F.expr("residual / diagonal - centre + momentum * energy")
     )
-    last_energy = float("inf")
-    for iteration in count():
-        energy, largest = state.selectExpr(
-            "sum(residual * residual / diagonal)", "coalesce(max(abs(residual)), 0D)"
-        ).first()
-        if 2 * largest <= tolerance:
-            log.info("Gains settled after %d iterations", iteration)
-            return state.select(*_SENSOR, "offset")
-        direction = F.expr("residual / diagonal") + F.col("direction") * (energy / last_energy)
-        state = materialize(_with_product(state.withColumn("direction", direction), shared))
-        step = energy / state.selectExpr("sum(direction * product)").first()[0]
-        state = state.withColumns(
-            {
-                "offset": F.col("offset") + F.col("direction") * step,
-                "residual": F.col("residual") - F.col("product") * step,
-            }
-        ).drop("product")
-        last_energy = energy
 
 
 def _with_product(state: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add `product`: the system's matrix times `direction`.
-
-    At the solution a city's offsets sum to zero, so a multiple of that sum can be added to each
-    equation for free. This balance term removes the one direction that converges slowly.
-    """
+    """Add `product`: the system's matrix times `direction`."""
     hour_means = (
         shared.join(state, _SENSOR).groupBy(*_HOUR).agg(F.avg("direction").alias("hour_mean"))
     )
@@ -101,7 +104,16 @@ def _with_product(state: DataFrame, shared: DataFrame) -> DataFrame:
         .groupBy(*_SENSOR)
         .agg(F.sum("hour_mean").alias("common"))
     )
-    balance = state.groupBy("city").agg(F.expr("avg(direction) * avg(diagonal - 1) AS balance"))
-    return lookup_join(state.join(common, _SENSOR), balance, ["city"]).selectExpr(
-        *state.columns, "diagonal * direction - common + balance AS product"
+    return state.join(common, _SENSOR).selectExpr("*", "diagonal * direction - common AS product")
+
+
+def _after_step(state: DataFrame) -> DataFrame:
+    """Move each city's offsets as far along `direction` as lowers its error."""
+    steps = state.groupBy("city").agg(F.expr("first(energy) / sum(direction * product) AS step"))
+    return lookup_join(state, steps, ["city"]).selectExpr(
+        *_SENSOR,
+        "diagonal",
+        "residual - step * product AS residual",
+        "offset + step * direction AS offset",
+        "direction / energy AS momentum",
     )

@@ -19,5 +19,7 @@ _MULTIPLICATIVE = ("pm25", "pm10", "co2_ppm", "wind_speed_kmh")
 
 def levels() -> dict[str, Column]:
     """Each measure, null where it is impossible, and as a logarithm if it varies by factors."""
-    possible = {name: F.when(in_range(name, POSSIBLE_RANGES), F.col(name)) for name in POSSIBLE_RANGES}
+    possible = {
+        name: F.when(in_range(name, POSSIBLE_RANGES), F.col(name)) for name in POSSIBLE_RANGES
+    }
     return possible | {name: F.log1p(possible[name]) for name in _MULTIPLICATIVE}

@@ -13,18 +13,20 @@ from hazeline.session import materialize
 _HOURS = 24
 
 
-def sensor_profile_clusters(silver: DataFrame, k: int = 4) -> DataFrame:
+def sensor_profile_clusters(silver: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Cluster the daily profiles by k-means, with each one's `distance` to its cluster's mean.
 
     A profile is a sensor's 24 hour-of-day means over their own mean, so its level plays no part.
-    Sensors that miss an hour of the day have none.
+    Sensors that miss an hour of the day have none. The best of several `starts` is kept.
     """
     profiles = materialize(_profiles(silver)).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        kmeans = KMeans(predictionCol="cluster_id", k=k, maxIter=100, seed=1)
-        assigned = kmeans.fit(profiles).transform(profiles)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        kmeans = KMeans(predictionCol="cluster_id", k=k, maxIter=100, solver="row")
+        fits = [kmeans.setSeed(seed).fit(profiles) for seed in range(starts)]
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     centre = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))})")
     centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in range(_HOURS))
@@ -46,5 +48,6 @@ def _profiles(silver: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("hour", "pm25"))).alias("hours"),
         )
         .where(F.size("hours") == _HOURS)
-        .selectExpr("sensor_id", "reading_count", "transform(hours, h -> h.pm25 / level) AS profile")
+        .withColumn("profile", F.expr("transform(hours.pm25, mean -> mean / level)"))
+        .drop("hours", "level")
     )

@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -23,12 +23,14 @@ def zone_classifier(
 ) -> DataFrame:
     """Fit on registered sensors' days before `train_before`, and label every later sensor-day.
 
-    The model sees a day's measures and their times only, never which sensor took them.
+    The model sees a day's measures and their times only, never which sensor took them. It is
+    Gaussian naive Bayes, which needs one pass and does not depend on the order of the rows.
     """
     zones = registry.selectExpr("sensor_id", "zone_type AS registered_zone")
-    examples = materialize(
-        _sensor_days(bronze).where(F.col("reading_count") >= min_readings).join(zones, "sensor_id", "left")
-    ).withColumn("features", array_to_vector("features"))
+    full_days = _sensor_days(bronze).where(F.col("reading_count") >= min_readings)
+    examples = materialize(full_days.join(zones, "sensor_id", "left")).withColumn(
+        "features", array_to_vector("features")
+    )
     trains = F.col("report_date") < train_before
     training = examples.where(trains).where("registered_zone IS NOT NULL")
     test = examples.where(~trains)
@@ -40,7 +42,7 @@ def zone_classifier(
         decoder = IndexToString(
             inputCol="prediction", outputCol="predicted_zone", labels=encoder.labels
         )
-        classifier = RandomForestClassifier(numTrees=30, maxDepth=6, seed=1)
+        classifier = NaiveBayes(modelType="gaussian", probabilityCol="")
         labelled = Pipeline(stages=[encoder, classifier, decoder]).fit(training).transform(test)
     predictions = labelled.select(
         "sensor_id", "report_date", "reading_count", "registered_zone", "predicted_zone"

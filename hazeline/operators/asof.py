@@ -1,50 +1,51 @@
 """An as-of join that neither pairs rows within a time range nor sorts a whole key in one task."""
 
+import math
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import time_slice
+from hazeline.functions.times import TIME_SLICE, span, time_slice
 from hazeline.operators.cleaning import require_columns
 from hazeline.operators.joins import lookup_join
 
 
 def asof_join(
-    rows: DataFrame, points: DataFrame, keys: Sequence[str], value: str, tolerance: Column
+    rows: DataFrame, points: DataFrame, keys: Sequence[str], value: str, tolerance: timedelta
 ) -> DataFrame:
     """Add to each row the latest of its key's `points` that is at most `tolerance` older.
 
     Both sides have `recorded_at`, and `points` has one `value` per key and instant. The rows gain
     that column and `matched_at`, which are null where nothing matches or a key or time is null.
 
-    The distinct instants of both sides form a timeline, which is cut into short slices. Each is
-    scanned on its own, and starts from the last point of the slices before it.
+    The points and the rows' distinct instants form a timeline, which is cut into short slices that
+    are scanned apart. The last point of each slice is repeated in the later ones it can reach.
     """
     instant = [*keys, "recorded_at"]
-    both = points.select(*instant, value).unionByName(rows.select(*instant), True)
-    timeline = (
-        require_columns(both, instant)
-        .groupBy(*instant)
-        .agg(F.max(value).alias(value))
-        .withColumn("slice", time_slice())
+    point = F.struct(F.col("recorded_at").alias("matched_at"), value)
+    marks = require_columns(points, instant).select(
+        *instant, time_slice().alias("slice"), point.alias("point")
     )
-    point = F.when(F.isnotnull(value), F.struct(F.col("recorded_at").alias("matched_at"), value))
-
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    reach = max(1, math.ceil(tolerance / TIME_SLICE))
+    repeats = (
+        marks.groupBy(*keys, "slice")
+        .agg(F.max("point").alias("point"))
+        .withColumn("slice", F.expr(f"explode(sequence(slice + 1, slice + {reach}))"))
+        .withColumn("recorded_at", F.col("point.matched_at"))
     )
-    carried = (
-        timeline.groupBy(*keys, "slice")
-        .agg(F.max(point).alias("carried"))
-        .withColumn("carried", F.last("carried", ignorenulls=True).over(earlier_slices))
+    questions = require_columns(rows, instant).select(*instant).distinct()
+    timeline = marks.unionByName(repeats).unionByName(
+        questions.withColumn("slice", time_slice()), allowMissingColumns=True
     )
-    this_slice = Window.partitionBy(*keys, "slice").orderBy("recorded_at")
-    latest = F.coalesce(F.last(point, ignorenulls=True).over(this_slice), "carried")
+    # A range frame, so that a point at the very instant counts.
+    so_far = Window.partitionBy("slice", *keys).orderBy("recorded_at")
+    expires_at = F.col("matched_at") + span(seconds=tolerance.total_seconds())
     matches = (
-        timeline.join(carried, [*keys, "slice"])
-        .select(*instant, latest.alias("latest"))
+        timeline.withColumn("latest", F.last("point", ignorenulls=True).over(so_far))
+        .where("point IS NULL")
         .select(*instant, "latest.*")
-        .where(F.col("matched_at") >= F.col("recorded_at") - tolerance)
+        .where(F.col("recorded_at") <= expires_at)
     )
     return lookup_join(rows, matches, instant)

@@ -42,7 +42,8 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def require_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop rows in which any of the numeric `columns` is null, NaN or infinite."""
-    return df.where(" AND ".join(f"abs({identifier(name)}) < {literal(math.inf)}" for name in columns))
+    checks = (f"abs({identifier(name)}) < {literal(math.inf)}" for name in columns)
+    return df.where(" AND ".join(checks))
 
 
 def in_range(column: str, rules: Ranges = SENSOR_RANGES) -> Column:

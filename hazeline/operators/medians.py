@@ -1,15 +1,21 @@
-"""Exact medians per key, for keys that may be far too large for one task."""
+"""Exact medians per key, for keys that may be far too large for one task.
+
+Spark's own `median` gathers a key's values in one task. These narrow instead: they count the
+values in logarithmic bins, keep the bins that hold the middle ranks and look again, more finely,
+inside those. A task sees at most a key's bin counts, and in the end its distinct values within
+0.001% of the median. Of an even count, the median is the sum of the two middle values, halved.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import require_columns
 from hazeline.operators.joins import lookup_join
 
-# Bins per factor of e in each narrowing pass: about 13% wide, then 0.001%.
-_RESOLUTIONS = (8, 100_000)
+# Bins per factor of e: a coarse bin is about 13% wide, and a fine one 0.001%.
+_COARSE, _FINE = 8, 100_000
 
 
 def exact_median(
@@ -17,34 +23,58 @@ def exact_median(
 ) -> DataFrame:
     """Per key, the `median` of the column's values and their `value_count`.
 
-    Of an even count it is the sum of the two middle values, halved. A row counts `weight` times.
+    If `df` is a tally, `weight` names the column that says how often each row counts.
+    """
+    binned = _binned(_candidates(df, keys, column, weight), _COARSE)
+    middle = _middle_bins(binned, keys)
+    return _finish(_inside(binned, middle, keys), keys)
+
+
+def trailing_median(df: DataFrame, keys: Sequence[str], column: str, days: int) -> DataFrame:
+    """Per key and `report_date`, the `median` and `value_count` of the `days` dates before it.
 
-    Spark's own `median` gathers a key's values in one task. This narrows instead: it counts the
-    values in logarithmic bins, keeps the bins that hold the middle ranks and looks again, more
-    finely, inside those. A task sees at most a key's bin counts, and in the end its distinct values
-    within 0.001% of the median.
+    Only bin counts are repeated for each date that looks back at them. The values themselves are
+    fetched just for the dates whose middle bins they lie in.
     """
-    candidates = require_columns(df, [column]).selectExpr(
+    day = [*keys, "report_date"]
+    distance = f"explode(sequence(1, {days})) AS distance"
+    binned = _binned(_candidates(df, day, column), _COARSE)
+    looked_back_at = _tally(binned, day, "bin").selectExpr("*", distance)
+    middle = _middle_bins(
+        looked_back_at.withColumn("report_date", F.date_add("report_date", "distance")), day
+    )
+    wanted = middle.selectExpr("*", "report_date AS wanted_by", distance).withColumn(
+        "report_date", F.date_sub("report_date", "distance")
+    )
+    return _finish(_inside(binned, wanted, day).withColumn("report_date", F.col("wanted_by")), day)
+
+
+def _candidates(
+    df: DataFrame, keys: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
+    """Values that may be the median. None is `skipped` as too low yet, and none is counted."""
+    return require_columns(df, [column]).selectExpr(
         *keys,
         f"{column} AS value",
         f"{weight or '1L'} AS weight",
         "0L AS skipped",
         "CAST(NULL AS BIGINT) AS value_count",
     )
-    for resolution in _RESOLUTIONS:
-        binned = candidates.withColumn("bin", _log_bin(resolution))
-        middle = _middle_bins(binned, keys)
-        inside = lookup_join(binned.drop("skipped", "value_count"), middle, [*keys, "bin"], "inner")
-        candidates = _tally(inside, keys, "value")
-    middle_values = _middle_bins(candidates.withColumnRenamed("value", "bin"), keys)
+
+
+def _finish(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From the values in the middle coarse bins to the median."""
+    binned = _binned(_tally(candidates, keys, "value"), _FINE)
+    closest = _inside(binned, _middle_bins(binned, keys), keys)
+    middle_values = _middle_bins(closest.withColumn("bin", F.col("value")), keys)
     return middle_values.groupBy(*keys, "value_count").agg(
         F.expr("IF(value_count % 2 = 1, min(bin), (min(bin) + max(bin)) / 2) AS median")
     )
 
 
-def _log_bin(resolution: int) -> Column:
-    """A bin number that never falls as `value` rises, over the whole range of doubles."""
-    return F.expr(f"rint(signum(value) * log1p(abs(value)) * {resolution})")
+def _binned(candidates: DataFrame, resolution: int) -> DataFrame:
+    """Add a `bin` number that never falls as `value` rises, over the whole range of doubles."""
+    return candidates.selectExpr("*", f"rint(signum(value) * log1p(abs(value)) * {resolution}) bin")
 
 
 def _tally(candidates: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
@@ -52,12 +82,12 @@ def _tally(candidates: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     return groups.agg(F.expr("sum(weight) AS weight"))
 
 
-def _middle_bins(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _middle_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The one or two bins with a key's middle ranks, and how many values are `skipped` below."""
     per_key = Window.partitionBy(*keys).orderBy("bin")
     so_far = F.sum("weight").over(per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = _tally(candidates, keys, "bin").withColumns(
+    ranked = _tally(binned, keys, "bin").withColumns(
         {
             "last_rank": F.col("skipped") + so_far,
             "value_count": F.coalesce("value_count", F.sum("weight").over(whole_key)),
@@ -66,3 +96,7 @@ def _middle_bins(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     middle = ranked.where("value_count BETWEEN 2 * (last_rank - weight) AND 2 * last_rank")
     skipped = F.min(F.expr("last_rank - weight")).over(whole_key)
     return middle.select(*keys, "bin", "value_count", skipped.alias("skipped"))
+
+
+def _inside(binned: DataFrame, middle: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup_join(binned.drop("skipped", "value_count"), middle, [*keys, "bin"], "inner")

@@ -9,6 +9,7 @@
   PM10-only rows     kept, without an index         dropped
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,7 @@ from hazeline.operators.joins import lookup_join
 from hazeline.schemas import CLEAN_READING, SENSOR_SOURCE, STATION, STATION_SOURCE
 
 SENSOR_KEY = ("sensor_id", "recorded_at")
+SENSOR_VALUES = ("city", "pm25", "pm10", "co2_ppm", "aqi_value")
 STATION_KEY = (*STATION, "recorded_at")
 PARTICULATES = ("pm25", "pm10")
 
@@ -53,8 +55,6 @@ PARTICULATE_TOTALS = {
     "pm10_count": "bigint",
 }
 
-_SENSOR_VALUES = ("city", "pm25", "pm10", "co2_ppm", "aqi_value")
-
 
 def conform_silver(df: DataFrame, source: str, *extra: str) -> DataFrame:
     """Project the Silver columns and any `extra` ones, tag the source and fill gaps with null."""
@@ -81,22 +81,27 @@ def kept_sensor_readings(bronze: DataFrame, *columns: str) -> DataFrame:
     return dedupe_keep_last(valid, SENSOR_KEY)
 
 
-def sensor_silver(
-    bronze: DataFrame, cities: DataFrame, *extra: str, lookup: Lookup = "closed"
+def silver_from_kept(
+    kept: DataFrame, cities: DataFrame, *extra: str, lookup: Lookup = "closed"
 ) -> DataFrame:
-    """Clean sensor readings. The logger's `aqi_value` is trusted; the labels follow `pm25`.
+    """Finish deduplicated readings. The logger's `aqi_value` is trusted; labels follow `pm25`."""
+    classify = {"closed": classify_pm25, "ladder": classify_pm25_ladder}[lookup]
+    placed = with_city_centroid(normalize_timestamps(nan_to_null(kept)), cities)
+    return conform_silver(classify(placed), SENSOR_SOURCE, *extra)
+
+
+def sensor_silver(bronze: DataFrame, cities: DataFrame, lookup: Lookup = "closed") -> DataFrame:
+    """Clean sensor readings: the last valid copy of each, labelled and at its city's centroid.
 
     Times that arrive as text are compared as text, so two spellings of an instant both stay.
     """
-    classify = {"closed": classify_pm25, "ladder": classify_pm25_ladder}[lookup]
-    kept = normalize_timestamps(nan_to_null(kept_sensor_readings(bronze, *_SENSOR_VALUES)))
-    return conform_silver(classify(with_city_centroid(kept, cities)), SENSOR_SOURCE, *extra)
+    return silver_from_kept(kept_sensor_readings(bronze, *SENSOR_VALUES), cities, lookup=lookup)
 
 
 def sensor_silver_warehouse(bronze: DataFrame) -> DataFrame:
     """Clean sensor readings by the warehouse rules."""
     valid = valid_sensor_readings(bronze).select(
-        *SENSOR_KEY, "reading_id", "ingested_at", *_SENSOR_VALUES
+        *SENSOR_KEY, "reading_id", "ingested_at", *SENSOR_VALUES
     )
     kept = nan_to_null(dedupe_latest_ingest(valid, SENSOR_KEY))
     return conform_silver(classify_pm25_ladder(kept), SENSOR_SOURCE)
@@ -128,11 +133,22 @@ def sensor_rejects(bronze: DataFrame) -> DataFrame:
     return invalid.unionByName(superseded, allowMissingColumns=True)
 
 
+def station_values(bronze: DataFrame) -> DataFrame:
+    """Each positive particulate value of a fully described station, as totals of one."""
+    described = require_columns(_particulate_values(bronze), STATION_KEY)
+    placed = require_finite(described, ["latitude", "longitude"])
+    return placed.select(*STATION_KEY, *PARTICULATE_TOTALS)
+
+
+def add_up_totals(totals: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row of particulate totals per key."""
+    sums = (F.expr(f"sum({name}) AS {name}") for name in PARTICULATE_TOTALS)
+    return totals.groupBy(*key).agg(*sums, *aggregates)
+
+
 def pivot_by_station(bronze: DataFrame) -> DataFrame:
     """Long to wide: particulate totals per fully described station and instant."""
-    described = require_columns(normalize_timestamps(_particulate_rows(bronze)), STATION_KEY)
-    placed = require_finite(described, ["latitude", "longitude"])
-    return placed.groupBy(*STATION_KEY).agg(*_particulate_totals())
+    return add_up_totals(station_values(bronze), STATION_KEY)
 
 
 def pivot_by_city(bronze: DataFrame) -> DataFrame:
@@ -141,8 +157,8 @@ def pivot_by_city(bronze: DataFrame) -> DataFrame:
     The position is that of the group's first row by `raw_id`, so it is repeatable.
     """
     position = (F.min_by(axis, "raw_id").alias(axis) for axis in ("latitude", "longitude"))
-    rows = nan_to_null(normalize_timestamps(_particulate_rows(bronze)))
-    return rows.groupBy("city", "recorded_at").agg(*position, *_particulate_totals())
+    totals = add_up_totals(_particulate_values(bronze), ["city", "recorded_at"], *position)
+    return nan_to_null(totals)
 
 
 def silver_from_totals(
@@ -195,16 +211,13 @@ def drop_reloaded_copies(silver: DataFrame) -> DataFrame:
     return kept.select(*rows.columns, "copies")
 
 
-def _particulate_rows(bronze: DataFrame) -> DataFrame:
-    return keep_positive(keep_pollutants(bronze, PARTICULATES), "pollutant_value")
-
-
-def _particulate_totals() -> list[Column]:
-    return [
-        F.expr(f"{total}(IF(pollutant_type = '{name}', pollutant_value, NULL)) AS {name}_{total}")
-        for name in PARTICULATES
-        for total in ("sum", "count")
-    ]
+def _particulate_values(bronze: DataFrame) -> DataFrame:
+    values = keep_positive(keep_pollutants(bronze, PARTICULATES), "pollutant_value")
+    return normalize_timestamps(values).selectExpr(
+        "*",
+        *(f"IF(pollutant_type = '{name}', pollutant_value, 0) {name}_sum" for name in PARTICULATES),
+        *(f"BIGINT(pollutant_type = '{name}') {name}_count" for name in PARTICULATES),
+    )
 
 
 def _with_means(totals: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.analytics import audits
-from hazeline.jobs.bronze import ingest_stations, load_csv_lines, log_failed_responses
-from hazeline.operators.cleaning import normalize_timestamps, warn_unreadable_times, with_report_date
-from hazeline.session import materialize
+from hazeline.jobs.bronze import ingest_stations, load_csv_lines
+from hazeline.operators.cleaning import (
+    normalize_timestamps,
+    warn_unreadable_times,
+    with_report_date,
+)
 from hazeline.sources import station_json
-from hazeline.sources.csv_lines import parse_csv_lines, scan_landed_lines, sound_records
-from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, Lake
-from hazeline.sources.parquet import read_input
-from hazeline.sources.tables import TableSpec
+from hazeline.sources.csv_lines import scan_landed_lines
+from hazeline.sources.lake import Lake
+from hazeline.sources.parquet import input_path, read_input
 
 
 def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +28,19 @@ def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sensor CSV into Bronze; returns the sound lines, typed, with their time text."""
-    records = _load_feed(spark, data_dir, "sensors", BRONZE_SENSORS)
+    records = _load_feed(spark, data_dir, "sensors")
     with_text = records.withColumnRenamed("recorded_at", "recorded_text")
     return normalize_timestamps(with_text.withColumn("recorded_at", F.col("recorded_text")))
 
 
 def station_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the station CSV into Bronze; returns the sound lines, typed."""
-    return normalize_timestamps(_load_feed(spark, data_dir, "stations", BRONZE_STATIONS))
+    return normalize_timestamps(_load_feed(spark, data_dir, "stations"))
 
 
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations of the default country, each as it was last listed."""
-    return station_json.station_directory(read_input(spark, data_dir, "station_pages"))
+    return station_json.scan_stations(spark, input_path(data_dir, "station_pages"))
 
 
 def station_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +51,14 @@ def station_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of every successful latest-values request."""
-    responses = read_input(spark, data_dir, "station_responses")
-    log_failed_responses(responses)
-    return station_json.flatten_measurements(responses).drop("fetch_id", "fetched_at")
+    measurements = station_json.scan_measurements(spark, input_path(data_dir, "station_responses"))
+    return measurements.drop("fetch_id", "fetched_at")
 
 
 def station_json_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the station JSON as Bronze CSV and table; returns the rows, with their time text."""
     pages, responses = _station_json(spark, data_dir)
-    ingest_stations(Lake.scratch(spark), pages, responses, table_load="append")
-    return station_json.station_bronze(pages, responses)
+    return ingest_stations(Lake.scratch(spark), pages, responses, table_load="append").rows
 
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,5 @@ def _station_json(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_input(spark, data_dir, name) for name in ("station_pages", "station_responses")]
 
 
-def _load_feed(spark: SparkSession, data_dir: str, feed: str, layer: TableSpec) -> DataFrame:
-    parsed = materialize(parse_csv_lines(scan_landed_lines(spark, data_dir, feed), layer.columns))
-    load_csv_lines(Lake.scratch(spark), layer, parsed)
-    return sound_records(parsed)
+def _load_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return load_csv_lines(Lake.scratch(spark), feed, scan_landed_lines(spark, data_dir, feed)).rows

@@ -12,6 +12,8 @@ SELECT
         WHERE fetch_id = pages.fetch_id
             AND (http_status IS NULL OR http_status >= 400 OR {{shared/json_body}} IS NULL)
     ) AS failed_responses,
-    (SELECT count(*) FROM ({{shared/measurements}}) WHERE fetch_id = pages.fetch_id) AS measurements,
-    (SELECT count(*) FROM ({{shared/station_bronze}}) WHERE fetch_id = pages.fetch_id) AS bronze_rows
+    (SELECT count(*) FROM ({{shared/measurements}}) WHERE fetch_id = pages.fetch_id)
+        AS measurements,
+    (SELECT count(*) FROM ({{shared/station_bronze}}) WHERE fetch_id = pages.fetch_id)
+        AS bronze_rows
 FROM pages

@@ -7,7 +7,7 @@ WITH wide AS (
         round(avg(pollutant_value) FILTER (pollutant_type = 'pm25'), 6) AS pm25,
         round(avg(pollutant_value) FILTER (pollutant_type = 'pm10'), 6) AS pm10
     FROM station_readings
-    WHERE pollutant_type IN ('pm25', 'pm10') AND if(isnan(pollutant_value), NULL, pollutant_value) > 0
+    WHERE pollutant_type IN ('pm25', 'pm10') AND pollutant_value > 0 AND NOT isnan(pollutant_value)
     GROUP BY city, recorded_at
 )
 SELECT

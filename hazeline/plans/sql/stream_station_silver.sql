@@ -5,7 +5,7 @@ WITH wide AS (
         round(avg(pollutant_value) FILTER (pollutant_type = 'pm10'), 6) AS pm10,
         count(*) AS value_count
     FROM station_readings
-    WHERE pollutant_type IN ('pm25', 'pm10') AND if(isnan(pollutant_value), NULL, pollutant_value) > 0
+    WHERE pollutant_type IN ('pm25', 'pm10') AND pollutant_value > 0 AND NOT isnan(pollutant_value)
         AND isfinite(latitude) AND isfinite(longitude)
         AND COLUMNS('location_id|station_name|city|country_code|recorded_at') IS NOT NULL
     GROUP BY location_id, station_name, city, country_code, latitude, longitude, recorded_at

@@ -1,5 +1,6 @@
 WITH unhealthy AS (
-    SELECT *, report_date - row_number() OVER (PARTITION BY city ORDER BY report_date)::INTEGER AS run
+    SELECT
+        *, report_date - row_number() OVER (PARTITION BY city ORDER BY report_date)::INTEGER AS run
     FROM ({{silver_to_gold}})
     WHERE avg_aqi > 150
 )

@@ -1,6 +1,7 @@
 """CSV copies of the layers: a folder of part files, each with a header."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import nan_to_null, normalize_timestamps
 from hazeline.schemas import Columns, ddl
@@ -12,6 +13,7 @@ from hazeline.sources.paths import SharedPath
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -23,13 +25,32 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _ROWS_PER_FILE = 1_000_000
 
 
-def scan_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read a layer's CSV. Empty text and NaN are null, and a missing path is an empty table."""
+def file_order() -> Column:
+    """Text that sorts the rows of a scan by file name and then by position, without a shuffle."""
+    return F.expr(
+        """concat_ws(
+            ' ',
+            _metadata.file_path,
+            lpad(_metadata.file_block_start, 19, '0'),
+            lpad(monotonically_increasing_id(), 19, '0')
+        )"""
+    )
+
+
+def scan_csv(
+    spark: SparkSession, path: str, columns: Columns, order_column: str | None = None
+) -> DataFrame:
+    """Read a layer's CSV. Empty text and NaN are null, and a missing path is an empty table.
+
+    `order_column` adds the rows' `file_order` under that name.
+    """
+    order = {order_column: file_order()} if order_column else {}
     if not SharedPath(spark, path).exists():
-        return empty_frame(spark, columns)
+        return empty_frame(spark, {**columns, **dict.fromkeys(order, "string")})
     times = [name for name, kind in columns.items() if kind == "timestamp_ntz"]
     as_written = {**columns, **dict.fromkeys(times, "string")}
-    rows = spark.read.csv(path, ddl(as_written), header=True, multiLine=True, **DIALECT)
+    reader = spark.read.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT)
+    rows = reader.csv(path, ddl(as_written)).withColumns(order)
     for name in times:
         rows = normalize_timestamps(rows, name)
     return nan_to_null(rows)
@@ -39,8 +60,8 @@ def write_csv(df: DataFrame, path: str, *metrics: Column) -> Counts:
     """Replace the CSV at `path`."""
 
     def write(rows: DataFrame) -> None:
-        files = rows.write.options(timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
-        files.csv(path, mode="overwrite", header=True, **DIALECT)
+        files = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).mode("overwrite")
+        files.options(header=True, timestampNTZFormat=_TIME_FORMAT, **DIALECT).csv(path)
 
     return counted(df, write, *metrics)
 

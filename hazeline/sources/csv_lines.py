@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import nan_to_null
 from hazeline.schemas import INPUTS, Columns, ddl
-from hazeline.sources.csv_files import DIALECT
+from hazeline.sources.csv_files import DIALECT, file_order
 from hazeline.sources.parquet import empty_frame, input_path, read_input
 from hazeline.sources.paths import SharedPath
 
@@ -21,21 +21,12 @@ _NUMBERS = {
 
 
 def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files under `path`; none if it is missing.
-
-    `line_id` orders them by file name and then by position, without a shuffle.
-    """
+    """The lines of all files under `path`, ordered by `line_id`; none if it is missing."""
     if not SharedPath(spark, path).exists():
         return empty_frame(spark, dict.fromkeys(["line_id", "file_name", "line_text"], "string"))
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        """concat_ws(
-            ' ',
-            _metadata.file_path,
-            lpad(_metadata.file_block_start, 19, '0'),
-            lpad(monotonically_increasing_id(), 19, '0')
-        ) AS line_id""",
-        "_metadata.file_path AS file_name",
-        "value AS line_text",
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.select(file_order(), "_metadata.file_path", "value").toDF(
+        "line_id", "file_name", "line_text"
     )
 
 
@@ -54,27 +45,30 @@ def parse_csv_lines(lines: DataFrame, columns: Columns) -> DataFrame:
     plain decimal in a numeric field. Spark's CSV reader would guess at some of these, so each line
     is first matched against the shape of a record. Times stay text.
     """
-    shape = ",".join(_field_pattern(kind) for kind in columns.values())
-    as_written = {name: kind if kind in _NUMBERS else "string" for name, kind in columns.items()}
     text = F.col("line_text")
-    record = F.from_csv(
-        text,
-        ddl({**as_written, "_overflow": "string"}),
-        {**DIALECT, "columnNameOfCorruptRecord": "_overflow"},
+    well_formed = text.rlike(rf"\A{','.join(map(_field_pattern, columns.values()))}\z")
+    as_written = {name: kind if kind in _NUMBERS else "string" for name, kind in columns.items()}
+    # A spare field at the end, where the parser would otherwise drop control characters.
+    fields = F.from_csv(
+        F.concat(text, F.lit(",")),
+        ddl({**as_written, "_spare": "string", "_corrupt_record": "string"}),
+        {**DIALECT, "columnNameOfCorruptRecord": "_corrupt_record"},
+    )
+    # Through a generator, so that later filters are not pushed down to parse each line again.
+    parsed = F.explode_outer(F.array(F.when(well_formed, fields))).alias("fields")
+    record = F.when(
+        F.isnull("fields._corrupt_record"), F.col("fields").dropFields("_spare", "_corrupt_record")
+    )
+    return (
+        lines.where(~text.isin("", ",".join(columns)))
+        .select("*", parsed)
+        .select("line_id", "file_name", "line_text", record.alias("record"))
     )
-    return lines.where(~text.isin("", ",".join(columns))).select(
-        "line_id",
-        "file_name",
-        "line_text",
-        # Through a generator, so that later filters are not pushed down to parse each line again.
-        F.explode_outer(F.array(F.when(text.rlike(rf"\A{shape}\z"), record))).alias("record"),
-    ).withColumn("record", F.when(F.isnull("record._overflow"), F.col("record")))
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
     """The `line_id` and fields of the parsed lines that are not broken."""
-    records = parsed.where("record IS NOT NULL").select("line_id", "record.*")
-    return nan_to_null(records.drop("_overflow"))
+    return nan_to_null(parsed.where("record IS NOT NULL").select("line_id", "record.*"))
 
 
 def broken_lines(parsed: DataFrame) -> DataFrame:

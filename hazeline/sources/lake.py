@@ -99,7 +99,7 @@ class Lake:
         `location` reads it from outside the lake: a path, or the name of a catalog table.
         """
         if from_csv:
-            return self._read_csv(layer, location or self.csv_path(layer))
+            return self._read_csv(layer, location)
         if location is None:
             table = self.table(layer)
             table.finish_rewrite()
@@ -117,10 +117,13 @@ class Lake:
             raise FileNotFoundError(f"no table at {self.table_path(spec)}")
         return scan_parquet(self.spark, self.table_path(spec), spec.stored_columns)
 
-    def _read_csv(self, layer: TableSpec, path: str) -> DataFrame:
-        if layer in (BRONZE_SENSORS, BRONZE_STATIONS):
-            return bronze_from_lines(scan_csv_lines(self.spark, path), layer)
-        return scan_csv(self.spark, path, csv_columns(layer))
+    def _read_csv(self, layer: TableSpec, location: str | None) -> DataFrame:
+        if layer not in (BRONZE_SENSORS, BRONZE_STATIONS):
+            return scan_csv(self.spark, location or self.csv_path(layer), csv_columns(layer))
+        if location:
+            # Bronze files from elsewhere come from loggers, and may have broken lines.
+            return bronze_from_lines(scan_csv_lines(self.spark, location), layer)
+        return scan_csv(self.spark, self.csv_path(layer), layer.columns, layer.id_column)
 
 
 def csv_columns(layer: TableSpec) -> Columns:

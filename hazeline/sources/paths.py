@@ -26,9 +26,9 @@ class SharedPath:
         return self._files.makeQualified(self._path).toString()
 
     def folder_names(self) -> list[str]:
-        """The sorted names of the folders directly below."""
+        """The names of the folders directly below."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""

@@ -4,12 +4,17 @@ Bodies are parsed one `results` element at a time with explicit schemas, so a fi
 type costs only that field and an unreadable body only that request.
 """
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import keep_pollutants, pick_per_key
 from hazeline.operators.joins import lookup_join
-from hazeline.schemas import STATION, STATION_READING
+from hazeline.schemas import INPUTS, STATION, STATION_READING
+from hazeline.sources.parquet import scan_parquet
+
+log = logging.getLogger(__name__)
 
 DEFAULT_COUNTRY = "PK"
 BRONZE_POLLUTANTS = ("pm25", "pm10", "co2")
@@ -29,15 +34,40 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LATEST_VALUES_PATH = r"\A/locations/(-?\d+)/latest\z"
 
 
+def scan_stations(
+    spark: SparkSession, path: str, country: str = DEFAULT_COUNTRY, limit: int | None = None
+) -> DataFrame:
+    """A country's stations from the landed lists at `path`; with a `limit`, those of lowest id."""
+    directory = station_directory(scan_parquet(spark, path, INPUTS["station_pages"]), country)
+    return directory if limit is None else directory.orderBy("location_id").limit(limit)
+
+
+def scan_measurements(spark: SparkSession, path: str) -> DataFrame:
+    """The values in the landed responses at `path`. Failed requests are logged and skipped."""
+    responses = scan_parquet(spark, path, INPUTS["station_responses"])
+    log_failed_responses(responses)
+    return flatten_measurements(responses)
+
+
+def log_failed_responses(responses: DataFrame) -> int:
+    """Warn about the requests that gave no readings, and return their number."""
+    failures = responses.where(~succeeded())
+    failed, example = failures.agg(F.count("*"), F.min("request_path")).first()
+    if failed:
+        log.warning("Skipping %d failed station requests, such as %s", failed, example)
+    return failed
+
+
 def is_json_object() -> Column:
     """True where `body` is exactly one valid JSON object.
 
     Spark's parser keeps what it read before an error and ignores what follows the first value, so
-    the body is wrapped: only a clean pass over all of it reaches the flag behind it.
+    the body is wrapped: it must come out as one object, without an error, up to a flag behind it.
     """
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"_intact":true}'))
-    intact = F.from_json(wrapped, "_intact boolean", _STRICT_JSON)["_intact"]
-    return F.col("body").rlike(r"\A\s*\{") & intact.isNotNull()
+    wrapped = F.concat(F.lit('{"objects":['), "body", F.lit('],"complete":true}'))
+    schema = "objects array<struct<_unused: string>>, complete boolean, _corrupt_record string"
+    sound = F.expr("struct(array(struct(NULL)), true, NULL)").cast(f"struct<{schema}>")
+    return F.from_json(wrapped, schema, _STRICT_JSON).eqNullSafe(sound)
 
 
 def succeeded() -> Column:
@@ -98,18 +128,15 @@ def explode_station_sensors(stations: DataFrame) -> DataFrame:
     return last.drop("mention")
 
 
-def station_directory(
-    pages: DataFrame, country: str = DEFAULT_COUNTRY, limit: int | None = None
-) -> DataFrame:
-    """A country's stations, each as it was last listed; with a `limit`, those of lowest id."""
+def station_directory(pages: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """A country's stations, each as it was last listed."""
     newest = pick_per_key(
         flatten_stations(pages).drop("sensors").where(F.col("country_code") == country),
         ["location_id"],
         F.struct("fetched_at", "fetch_id", "entry_no"),
         F.min("fetched_at").alias("first_listed_at"),
     )
-    directory = newest.selectExpr(*STATION, "first_listed_at", "fetched_at AS last_listed_at")
-    return directory if limit is None else directory.orderBy("location_id").limit(limit)
+    return newest.selectExpr(*STATION, "first_listed_at", "fetched_at AS last_listed_at")
 
 
 def attach_station(measurements: DataFrame, stations: DataFrame) -> DataFrame:

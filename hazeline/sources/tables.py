@@ -61,7 +61,7 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a lake. It expects one writer at a time."""
+    """One table of a lake, for one job at a time. Other readers can query it by its `name`."""
 
     spark: SparkSession
     spec: TableSpec
@@ -71,16 +71,19 @@ class Table:
 
     def register(self) -> None:
         """Create the table if the catalog lacks it, adopting any files at its location."""
+        folder = SharedPath(self.spark, self.location)
+        description = f"Air-quality table at {folder.absolute()}"
         if self.spark.catalog.tableExists(self.name):
+            if self.spark.catalog.getTable(self.name).description != description:
+                raise ValueError(f"{self.name} belongs to something else; choose another prefix.")
             return
-        folder = SharedPath(self.spark, self.location)
         has_files = folder.exists()
         folder.make_folder()
         partitions = self.spec.partition_columns
         layout = f"PARTITIONED BY ({ddl(partitions)})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl(self.spec.stored_columns)}) USING parquet "
-            f"{layout} LOCATION {literal(folder.absolute())}"
+            f"{layout} LOCATION {literal(folder.absolute())} COMMENT {literal(description)}"
         )
         if partitions and has_files:
             self.spark.catalog.recoverPartitions(self.name)

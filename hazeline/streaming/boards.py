@@ -171,7 +171,7 @@ def current_monitor_figures(lake: Lake) -> DataFrame:
 
 
 def _condense(entries: DataFrame) -> DataFrame:
-    """Add the counts up. The newest time only grows, so a time out of the last hour is forgotten."""
+    """Add the counts up. The newest time only grows, so times before the last hour can go."""
     time = F.col("recorded_at")
     recent_time = F.when(time >= newest_time(entries) - span(hours=1), time)
     return (

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.times import parse_iso_utc
-from hazeline.jobs.bronze import in_arrival_order, load_csv_lines
+from hazeline.jobs.bronze import in_arrival_order
 from hazeline.operators.cleaning import pick_per_key, require_columns
 from hazeline.operators.enrich import enrich_readings
-from hazeline.sources.csv_files import append_csv
-from hazeline.sources.csv_lines import parse_csv_lines, scan_csv_lines
+from hazeline.session import cached
+from hazeline.sources.csv_files import append_csv, scan_csv
 from hazeline.sources.lake import BRONZE_SENSORS, BY_DAY, Lake
 from hazeline.sources.paths import SharedPath
 from hazeline.sources.station_json import flatten_measurements
-from hazeline.sources.tables import TableSpec
+from hazeline.sources.tables import Table, TableSpec
 from hazeline.streaming.alerts import emit_alerts
 from hazeline.streaming.runner import INGEST_SECONDS, REFRESH_SECONDS, fold_into, start_batches
 
@@ -84,7 +84,7 @@ class _DualSink:
         try:
             table = self._lake.table(BRONZE_SENSORS)
             if self._table_may_lag:
-                self._catch_up(table.load_ids() | {batch_key})
+                self._catch_up(table, batch_key)
             if readings is not None:
                 table.append(readings, load_id=batch_key)
             self._table_may_lag = False
@@ -92,12 +92,11 @@ class _DualSink:
             self._table_may_lag = True
             log.warning("The Bronze table write failed; going on with the files: %s", error)
 
-    def _catch_up(self, loaded: set[str | None]) -> None:
-        for key in SharedPath(self._lake.spark, self._csv).folder_names():
-            if key not in loaded:
-                lines = scan_csv_lines(self._lake.spark, f"{self._csv}/{key}")
-                parsed = parse_csv_lines(lines, BRONZE_SENSORS.columns)
-                load_csv_lines(self._lake, BRONZE_SENSORS, parsed, key)
+    def _catch_up(self, table: Table, current_key: str | None) -> None:
+        in_files = set(SharedPath(table.spark, self._csv).folder_names())
+        for key in sorted(in_files - table.load_ids() - {current_key}):
+            missed = scan_csv(table.spark, f"{self._csv}/{key}", BRONZE_SENSORS.columns, "position")
+            table.append(missed.orderBy("position").drop("position"), load_id=key)
 
 
 def stream_new_measurements(
@@ -117,7 +116,8 @@ def stream_new_measurements(
     history = lake.table(MEASUREMENT_HISTORY)
 
     def upsert(batch: DataFrame, batch_key: str) -> None:
-        fold_into(history, batch, _merge_sightings, batch_key)
+        with cached(batch):
+            fold_into(history, batch, _merge_sightings, batch_key)
 
     return start_batches(sightings, lake, "new_measurements", upsert, every_seconds)
 

@@ -9,10 +9,13 @@ from hazeline.operators.gold import city_daily
 from hazeline.operators.silver import (
     PARTICULATE_TOTALS,
     SENSOR_KEY,
-    pivot_by_station,
-    sensor_silver,
+    SENSOR_VALUES,
+    add_up_totals,
+    silver_from_kept,
     silver_from_totals,
+    station_values,
     union_sources,
+    valid_sensor_readings,
 )
 from hazeline.schemas import CITY_DAY, CLEAN_READING
 from hazeline.sources.lake import BY_DAY, BY_YEAR, Lake
@@ -47,7 +50,7 @@ def stream_sensor_silver(
     def upsert(batch: DataFrame, batch_key: str) -> None:
         _upsert_sensors(lake, batch, cities, batch_key)
 
-    return start_batches(bronze, lake, "sensor_silver", upsert, every_seconds)
+    return start_batches(_sensor_updates(bronze), lake, "sensor_silver", upsert, every_seconds)
 
 
 def stream_station_silver(
@@ -58,7 +61,7 @@ def stream_station_silver(
     def upsert(batch: DataFrame, batch_key: str) -> None:
         _upsert_stations(lake, batch, cities, batch_key)
 
-    return start_batches(bronze, lake, "station_silver", upsert, every_seconds)
+    return start_batches(_station_updates(bronze), lake, "station_silver", upsert, every_seconds)
 
 
 def stream_bronze_to_gold(
@@ -72,9 +75,9 @@ def stream_bronze_to_gold(
 
     The feeds are read by one query, so that Gold has one writer and each batch one commit.
     """
-    feeds = sensors.select(F.struct("*").alias("sensor")).unionByName(
-        stations.select(F.struct("*").alias("station")), allowMissingColumns=True
-    )
+    sensor_feed = _sensor_updates(sensors).selectExpr("struct(*) AS sensor")
+    station_feed = _station_updates(stations).selectExpr("struct(*) AS station")
+    feeds = sensor_feed.unionByName(station_feed, allowMissingColumns=True)
 
     def upsert(batch: DataFrame, batch_key: str) -> None:
         new_sensors = batch.where("sensor IS NOT NULL").select("sensor.*")
@@ -88,22 +91,29 @@ def stream_bronze_to_gold(
     return start_batches(feeds, lake, "bronze_to_gold", upsert, every_seconds)
 
 
-def _upsert_sensors(lake: Lake, bronze: DataFrame, cities: DataFrame, batch_key: str) -> Periods:
-    cleaned = sensor_silver(bronze, cities, "reading_id")
-    table = lake.table(LIVE_SENSOR_SILVER)
-    return fold_into(table, cleaned, lambda both: dedupe_keep_last(both, SENSOR_KEY), batch_key)
+def _sensor_updates(bronze: DataFrame) -> DataFrame:
+    return valid_sensor_readings(bronze).select("reading_id", *SENSOR_KEY, *SENSOR_VALUES)
+
+
+def _station_updates(bronze: DataFrame) -> DataFrame:
+    return station_values(bronze).withColumnRenamed("city", "locality")
+
+
+def _upsert_sensors(lake: Lake, updates: DataFrame, cities: DataFrame, batch_key: str) -> Periods:
+    def keep_last(copies: DataFrame) -> DataFrame:
+        return silver_from_kept(dedupe_keep_last(copies, SENSOR_KEY), cities, "reading_id")
+
+    return fold_into(lake.table(LIVE_SENSOR_SILVER), updates, keep_last, batch_key)
 
 
-def _upsert_stations(lake: Lake, bronze: DataFrame, cities: DataFrame, batch_key: str) -> Periods:
-    totals = pivot_by_station(bronze).withColumnRenamed("city", "locality")
-    key = [name for name in totals.columns if name not in PARTICULATE_TOTALS]
-    extra = [name for name in totals.columns if name not in CLEAN_READING]
+def _upsert_stations(lake: Lake, updates: DataFrame, cities: DataFrame, batch_key: str) -> Periods:
+    key = [name for name in updates.columns if name not in PARTICULATE_TOTALS]
+    extra = [name for name in updates.columns if name not in CLEAN_READING]
 
-    def add_up(both: DataFrame) -> DataFrame:
-        summed = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in PARTICULATE_TOTALS))
-        return silver_from_totals(summed, cities, *extra)
+    def add_up(totals: DataFrame) -> DataFrame:
+        return silver_from_totals(add_up_totals(totals, key), cities, *extra)
 
-    return fold_into(lake.table(LIVE_STATION_SILVER), totals, add_up, batch_key)
+    return fold_into(lake.table(LIVE_STATION_SILVER), updates, add_up, batch_key)
 
 
 def _refresh_gold(lake: Lake, days: Periods) -> None:

@@ -31,8 +31,7 @@ def start_batches(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            handle(batch, f"{stream_id}-{number:012d}")
+        handle(batch, f"{stream_id}-{number:012d}")
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     if every_seconds is None:
@@ -57,8 +56,12 @@ def fold_into(
 
 
 def upsert_into(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
-    """Let the rows of `batch` replace the stored ones of equal `key`, in the periods it touches."""
-    periods = table.periods_of(batch)
-    if periods != []:
-        untouched = lookup_join(table.read(periods), batch.select(*key), key, "left_anti")
-        table.rewrite(untouched.unionByName(batch), periods)
+    """Let the rows of `batch` replace the stored ones of equal `key`, in the periods it touches.
+
+    The batch is cached, so that a stateful stream updates its state once and not per action.
+    """
+    with cached(batch):
+        periods = table.periods_of(batch)
+        if periods != []:
+            untouched = lookup_join(table.read(periods), batch.select(*key), key, "left_anti")
+            table.rewrite(untouched.unionByName(batch), periods)

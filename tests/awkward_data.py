@@ -30,7 +30,9 @@ PM25 = [
 ]
 CATEGORIES = ["Good", "Moderate", "Hazardous", "good", None]
 RISKS = ["LOW", "MEDIUM", "HIGH", "CRITICAL", "low", "", None]
-SEVERITIES = ["UNHEALTHY", "VERY UNHEALTHY", "HAZARDOUS", "UNHEALTHY FOR SENSITIVE", "hazardous", None]
+SEVERITIES = [
+    "UNHEALTHY", "VERY UNHEALTHY", "HAZARDOUS", "UNHEALTHY FOR SENSITIVE", "hazardous", None,
+]
 POLLUTANTS = ["pm25"] * 4 + ["pm10"] * 3 + ["co2", "PM25", "o3", None]
 POSITIONS = [
     (28.0, 69.25), (28.0, 69.25), (28.002, 69.25), (28.004, 69.25), (28.0061, 69.25),
@@ -38,11 +40,13 @@ POSITIONS = [
     (90.0, 180.0), (95.0, 10.0), (None, 70.0), (nan, 70.0), (30.0, inf),
 ]
 ODD_TIMES = [
-    None, "", "n/a", "2025-03-09", "2025-02-30T00:00:00Z", "2025-03-09T24:00:00", "2025-3-9 1:00:00",
+    None, "", "n/a", "2025-03-09", "2025-02-30T00:00:00Z", "2025-03-09T24:00:00",
     "2025-03-09T23:59:60Z", "2025-03-09T02:30:00.1234567Z", "2025-03-09T02:30:00+18:01",
     "2025-03-09T02:30:00+0500", "2025-03-09T02:30:00 UTC", "\t2025-03-09T02:30:00",
     "  2025-03-09T02:30:00.5-18:00 ", "0000-00-00T00:00:00Z", "٢٠٢٥-03-09T02:30:00",
+    "2025-3-9 1:00:00",
 ]
+ODD_VALUES = [7, "12.5", "NaN", True, [1], {}]
 ODD_BODIES = [
     None, "", "null", "[]", '"text"', "<html>down</html>", "{}", '{"results": []}',
     '{"results": null}', '{"results": "none"}', '{"results": {"id": 1}}', '{"results": [null, 7]}',
@@ -99,7 +103,8 @@ class _Draw(random.Random):
         )
         usual = start + timedelta(minutes=30 * self.randrange(half_hours))
         tick = timedelta(microseconds=1)
-        return self.mostly(usual, [None, datetime(1969, 12, 31, 23, 30), usual + tick, usual - tick])
+        reset_clock = datetime(1969, 12, 31, 23, 30)
+        return self.mostly(usual, [None, reset_clock, usual + tick, usual - tick])
 
     def time_text(self):
         moment = datetime(2025, 3, 8, 22) + timedelta(minutes=90 * self.randrange(5))
@@ -191,7 +196,8 @@ class _Draw(random.Random):
         writer = csv.writer(buffer, quoting=self.mostly(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL]))
         writer.writerow("NaN" if row[name] is nan else row[name] for name in columns)
         line = buffer.getvalue().removesuffix("\r\n").replace("\n", " ")
-        odd_lines = ["", " ", ",".join(columns), line[: self.randrange(len(line))], line * 2, line + ","]
+        cut_off = line[: self.randrange(len(line))]
+        odd_lines = ["", " ", ",".join(columns), cut_off, line * 2, line + ","]
         return {"feed": feed, "file_name": f"{feed}.csv", "line_text": self.mostly(line, odd_lines)}
 
     def sparse(self, **fields):
@@ -201,7 +207,8 @@ class _Draw(random.Random):
 
     def body(self, entries):
         text = json.dumps({"meta": {"page": 1}, "results": entries})
-        return self.mostly(text, [*ODD_BODIES, text[:-1], text[:-9], text + "}", text * 2, f" {text}\n"], 0.7)
+        variants = [text[:-1], text[:-9], text + "}", text * 2, f" {text}\n"]
+        return self.mostly(text, ODD_BODIES + variants, 0.7)
 
     def station_entry(self):
         latitude, longitude = self.choice(POSITIONS[:-2])
@@ -230,7 +237,7 @@ class _Draw(random.Random):
             self.sparse(
                 sensorsId=self.randrange(4),
                 sensors_id=self.randrange(3),
-                value=self.mostly(self.randrange(-50, 9000) / 100, [7, "12.5", "NaN", True, [1], {}]),
+                value=self.mostly(self.randrange(-50, 9000) / 100, ODD_VALUES),
                 datetime=self.sparse(utc=self.time_text(), local=self.time_text()),
             )
             for _ in range(self.randrange(4))

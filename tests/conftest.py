@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from hazeline.schemas import INPUTS
@@ -9,6 +10,12 @@ from hazeline.sources.lake import Lake
 from tests.awkward_data import awkward_tables
 from tests.support import write_inputs
 
+# Each example runs Spark jobs, so there are few of them, and the same ones every time.
+hypothesis.settings.register_profile(
+    "spark", max_examples=12, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -3,6 +3,9 @@
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "double": pa.float64(),
     "string": pa.string(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
@@ -72,6 +76,14 @@ def table(spark, name, rows):
     return spark.createDataFrame(as_arrow(name, rows), ddl(INPUTS[name]))
 
 
+def frame(spark, schema, rows):
+    """A DataFrame from tuples and a flat DDL schema."""
+    columns = dict(column.split() for column in schema.split(","))
+    types = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, types), schema)
+
+
 def write_inputs(folder, **tables):
     """Make `folder` a data folder with these tables."""
     for name, rows in tables.items():
@@ -95,8 +107,9 @@ def assert_same_rows(actual, expected, tolerance=2e-6):
 def duck(data_dir):
     """A DuckDB connection with the data folder's tables as views."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in INPUTS:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
@@ -120,6 +133,25 @@ def settings(spark, **changes):
             spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stopping(owner, name, on_call=1):
+    """Within the block, stop right after a function has done its work for the given time."""
+    original, calls = getattr(owner, name), count(1)
+
+    def work_then_stop(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) == on_call:
+            raise Stop
+        return result
+
+    with patch.object(owner, name, work_then_stop):
+        yield
+
+
 def _same(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
         both_undefined = math.isnan(a) and math.isnan(b)
