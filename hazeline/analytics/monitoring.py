@@ -114,7 +114,7 @@ def sensor_trend(silver: DataFrame, hours: float = 6) -> DataFrame:
     """Every sensor's points in the last `hours` of data, in time order and with spikes marked."""
     shown = ["sensor_id", "city", "recorded_at", "pm25", "aqi_value", "is_anomaly"]
     points = recent_sensor_points(silver, hours).select(*_stored_id(silver), *shown)
-    return points.orderBy("recorded_at", "sensor_id")
+    return points.orderBy("recorded_at", "sensor_id", *_stored_id(silver))
 
 
 def spike_markers(silver: DataFrame, hours: float = 6) -> DataFrame:

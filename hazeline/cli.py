@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.jobs import bronze, dashboard, flows, gold, silver
 from hazeline.plans.catalogue import PLANS
 from hazeline.session import build_session
+from hazeline.sources.inputs import read_input, stream_input
 from hazeline.sources.lake import Lake, create_layers
-from hazeline.sources.parquet import read_input, stream_input
 from hazeline.streaming import alerts, boards, ingest, layers
 
 
@@ -41,6 +41,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "recent_days": {"type": float, "help": "summarise only this many days"},
     "sensors_at": {"help": "a path or table to read instead of the lake's sensor Bronze"},
     "silver_at": {"help": "a path or table to read instead of the lake's Silver"},
+    "silver_path": {"help": "a Parquet path to read instead of the lake's Silver"},
     "stations_at": {"help": "a path or table to read instead of the lake's station Bronze"},
     "table_load": {"choices": ["append", "replace"], "help": "also load the table"},
 }
@@ -75,7 +76,7 @@ COMMANDS = {
     ),
     "warehouse": Command(flows.warehouse_run, tables=_BOTH_FEEDS),
     "dashboard": Command(
-        dashboard.refresh_dashboard, ["cities", "silver_at"], {"advisories": "health_advisories"}
+        dashboard.refresh_dashboard, ["cities", "silver_path"], {"advisories": "health_advisories"}
     ),
     "count-layers": Command(dashboard.layer_counts, ["from_csv"]),
     "stream-alerts": Command(alerts.stream_alerts, _PACE, _REGISTRY, _MESSAGES),

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +17,20 @@ from hazeline.operators.gold import city_daily_live, daily_mean_aqi
 from hazeline.operators.selection import select_cities, trailing_window
 from hazeline.schemas import CITY_DAY
 from hazeline.sources.lake import GOLD, LAYERS, SILVER, Lake
+from hazeline.sources.parquet import scan_parquet
 
 log = logging.getLogger(__name__)
 
 FROM_TABLES = "Stored tables"
 FROM_CSV = "Local CSV"
 
+_VIEW_ORDER = {
+    "sensor_trend": "recorded_at",
+    "city_aqi_ranking": "aqi_rank",
+    "cities": "city",
+    "latest_readings": "row_no",
+}
+
 
 class Served(NamedTuple):
     """Gold and Silver, and the `origin` that served them."""
@@ -35,7 +44,10 @@ def scan_with_fallback(lake: Lake) -> Served:
     """The stored Gold and Silver; if they cannot be read, the Silver CSV and figures from it."""
     try:
         served = Served(lake.snapshot(GOLD).select(*CITY_DAY), lake.snapshot(SILVER), FROM_TABLES)
-    except (FileNotFoundError, AnalysisException) as error:
+        # Reading is lazy, so touch a row of each to learn now whether it works.
+        served.gold.head()
+        served.silver.head()
+    except (OSError, PySparkException, Py4JJavaError) as error:
         log.warning("Cannot read the stored tables (%s); using the Silver CSV", error)
         silver = lake.read(SILVER, from_csv=True)
         served = Served(city_daily_live(silver), silver, FROM_CSV)
@@ -53,14 +65,17 @@ def refresh_dashboard(
     lake: Lake,
     advisories: DataFrame,
     cities: Sequence[str] | None = None,
-    silver_at: str | None = None,
+    silver_path: str | None = None,
 ) -> dict[str, DataFrame]:
     """Compute and store every view for the chosen `cities`, and return the views by name.
 
     All views show one state of Silver, because its files are listed once, before the first of
     them runs. They go to a new folder under `dashboard/`, which is complete once it has `headline`.
     """
-    silver = lake.read(SILVER, location=silver_at) if silver_at else scan_with_fallback(lake).silver
+    if silver_path:
+        silver = scan_parquet(lake.spark, silver_path, SILVER.stored_columns)
+    else:
+        silver = scan_with_fallback(lake).silver
     chosen = select_cities(silver, cities)
     folder = lake.path("dashboard", f"{utc_now():%Y%m%dT%H%M%S%f}")
 
@@ -85,13 +100,7 @@ def refresh_dashboard(
     views = {name: future.result() for name, future in running.items()}
     views["headline"] = deliver("headline", lambda: _headline(silver, chosen, views))
     log.info("Dashboard views are in %s", folder)
-    order = {
-        "sensor_trend": "recorded_at",
-        "city_aqi_ranking": "aqi_rank",
-        "cities": "city",
-        "latest_readings": "row_no",
-    }
-    return views | {name: views[name].orderBy(column) for name, column in order.items()}
+    return views | {name: views[name].orderBy(column) for name, column in _VIEW_ORDER.items()}
 
 
 def _headline(silver: DataFrame, chosen: DataFrame, views: dict[str, DataFrame]) -> DataFrame:

@@ -1,16 +1,15 @@
 """Building and refreshing stored Gold."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import utc_literal, utc_now
+from hazeline.functions.times import utc_date, utc_literal
 from hazeline.jobs.storing import TableLoad, reported, store_layer
 from hazeline.operators import selection
 from hazeline.operators.cleaning import with_audit_time
 from hazeline.operators.gold import CITY_DAY_KEY, city_daily, city_daily_warehouse, dated_city_rows
-from hazeline.operators.joins import lookup_join
 from hazeline.session import materialize
 from hazeline.sources.counting import Counts
 from hazeline.sources.lake import GOLD, SILVER, Lake
@@ -36,7 +35,7 @@ def run_gold(
     the wall clock, and keeps stations that stopped long ago from adding old dates.
     """
     silver = lake.read(SILVER, from_csv, silver_at)
-    kept = selection.recent_days(silver, recent_days, as_of or utc_now())
+    kept = selection.recent_days(silver, recent_days, as_of)
     counts = {"silver_rows": silver.count()}
     if recent_days is not None:
         counts["dated_rows"] = silver.where("recorded_at IS NOT NULL").count()
@@ -58,7 +57,8 @@ def refresh_gold(
 
     Returns those city-days with their number of `new_rows`. `loaded_before` leaves later loads to
     a later refresh. The figures are recomputed from Silver, not added to, so a refresh that
-    stopped before it recorded its progress can simply be run again.
+    stopped before it recorded its progress can simply be run again. It expects loads to append:
+    after an upsert that moved readings to another city, replace Gold with `run_gold`.
     """
     silver, coverage = lake.read(SILVER, location=silver_at), lake.table(COVERED_LOADS)
     if loaded_before:
@@ -72,13 +72,22 @@ def refresh_gold(
     )
     per_date = dict(touched.groupBy("report_date").count().collect())
     if per_date:
-        if "report_date" in silver.columns:
-            silver = silver.where(F.col("report_date").isin(list(per_date)))
-        affected = lookup_join(dated_city_rows(silver), touched, CITY_DAY_KEY, "left_semi")
-        gold, years = lake.table(GOLD), {day.year for day in per_date}
-        untouched = gold.read(years).join(touched, list(CITY_DAY_KEY), "left_anti")
-        refreshed = with_audit_time(city_daily(affected), "created_at")
-        gold.rewrite(untouched.unionByName(refreshed, allowMissingColumns=True), years)
+        figures = city_daily(_on_dates(silver, list(per_date)))
+        _upsert_city_days(lake, figures, touched, {day.year for day in per_date})
         coverage.append(touched.agg(F.max("processed_at").alias("processed_at")))
     reported("Gold refresh", dates=len(per_date), city_days=sum(per_date.values()))
     return touched.drop("processed_at")
+
+
+def _on_dates(silver: DataFrame, dates: list[date]) -> DataFrame:
+    """The rows of these dates, found by partition where Silver is the lake's own."""
+    day = F.col("report_date") if "report_date" in silver.columns else utc_date()
+    return silver.where(day.isin(dates))
+
+
+def _upsert_city_days(lake: Lake, figures: DataFrame, touched: DataFrame, years: set[int]) -> None:
+    """Take the `touched` city-days from `figures`; all others keep their row, id and time."""
+    gold, key = lake.table(GOLD), list(CITY_DAY_KEY)
+    untouched = gold.read_to_rewrite(years).join(touched, key, "left_anti")
+    refreshed = with_audit_time(figures.join(touched, key, "left_semi"), "created_at")
+    gold.rewrite(untouched.unionByName(refreshed, allowMissingColumns=True), years)

@@ -78,7 +78,7 @@ def upsert_sensor_readings(
     table = lake.table(SILVER)
     fresh = materialize(with_audit_time(sensor_silver(bronze, cities), "processed_at", as_of))
     days = table.periods_of(fresh)
-    stored = table.read(days)
+    stored = table.read_to_rewrite(days)
     matchable, others = stored.where(from_sensor()), stored.where(~from_sensor().eqNullSafe(True))
     matched_ids = matchable.groupBy(*SENSOR_KEY).agg(F.min("clean_id").alias("clean_id"))
     incoming = lookup_join(fresh, matched_ids, SENSOR_KEY).withColumn(

@@ -80,7 +80,9 @@ class NearestSearch:
         )
         same_cell = ["near_y = site_y", "near_x = site_x", *(f"{c} = site.{c}" for c in self.by)]
         in_reach = distance <= self.distance(F.lit(reach), F.lit(0.0))
-        pairs = probes.join(placed, F.expr(" AND ".join(same_cell)) & in_reach, "left")
+        matches = probes.join(placed, F.expr(" AND ".join(same_cell)) & in_reach)
+        # Unlike an outer join, this lets Spark split a cell that is crowded with sites.
+        pairs = matches.unionByName(points, allowMissingColumns=True)
 
         nearest_first = Window.partitionBy(*points.columns).orderBy(
             F.asc_nulls_last("distance"), *(f"site.{name}" for name in self.tie_break)

@@ -11,7 +11,8 @@ from importlib.resources import files
 def plain_sql(name: str) -> str:
     """The result of this name restated in plain DuckDB SQL, as a second opinion for tests.
 
-    The statements lie in `sql/`, where `{{other}}` stands for the text of `other.sql`.
+    The statements lie in `sql/`, where `{{other}}` stands for the text of `other.sql`. Those in
+    `sql/exact/` give the exact figures that estimates and models are checked against.
     """
     text = (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{([\w/]+)\}\}", lambda found: plain_sql(found[1]), text)

@@ -13,8 +13,8 @@ from hazeline.operators.cleaning import nan_to_null
 from hazeline.operators.gold import daily_mean_aqi
 from hazeline.operators.selection import select_cities, sensor_rows
 from hazeline.sources.csv_files import write_csv
+from hazeline.sources.inputs import input_path, read_input
 from hazeline.sources.lake import SILVER, Lake, csv_columns
-from hazeline.sources.parquet import input_path, read_input
 
 
 def dashboard_refresh(
@@ -22,8 +22,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Refresh every view for the chosen cities, by default all; returns the headline figures."""
     advisories = read_input(spark, data_dir, "health_advisories")
-    silver_at = input_path(data_dir, "silver_history")
-    return refresh_dashboard(Lake.scratch(spark), advisories, cities, silver_at)["headline"]
+    silver_path = input_path(data_dir, "silver_history")
+    return refresh_dashboard(Lake.scratch(spark), advisories, cities, silver_path)["headline"]
 
 
 def dashboard_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +62,16 @@ def worst_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chosen_cities_kpis(
-    spark: SparkSession, data_dir: str, list_orders: Sequence[int] = (1, 3, 4)
+    spark: SparkSession, data_dir: str, cities: Sequence[str] | None = None
 ) -> DataFrame:
-    """The metric cards for the cities at these places of the list; if there are none, for all."""
-    listed = read_input(spark, data_dir, "city_centroids")
-    choice = listed.where(F.col("list_order").isin(list(list_orders))).select("city").collect()
-    chosen = select_cities(_silver(spark, data_dir), [row.city for row in choice])
-    return monitoring.metric_cards(chosen)
+    """The metric cards for some cities, by default those listed first, third and fourth.
+
+    An empty choice means all rows.
+    """
+    if cities is None:
+        listed = read_input(spark, data_dir, "city_centroids").where("list_order IN (1, 3, 4)")
+        cities = [row.city for row in listed.collect()]
+    return monitoring.metric_cards(select_cities(_silver(spark, data_dir), cities))
 
 
 def station_map(spark: SparkSession, data_dir: str) -> DataFrame:

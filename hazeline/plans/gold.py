@@ -11,8 +11,8 @@ from hazeline.jobs.gold import rebuild_gold, refresh_gold, run_gold
 from hazeline.operators import gold
 from hazeline.operators.silver import build_silver
 from hazeline.schemas import CITY_DAY
+from hazeline.sources.inputs import input_path, read_input
 from hazeline.sources.lake import GOLD, Lake
-from hazeline.sources.parquet import input_path, read_input
 
 
 def bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from hazeline.operators.cleaning import (
     with_report_date,
 )
 from hazeline.sources import station_json
-from hazeline.sources.csv_lines import scan_landed_lines
+from hazeline.sources.inputs import input_path, read_csv_feed, read_input
 from hazeline.sources.lake import Lake
-from hazeline.sources.parquet import input_path, read_input
 
 
 def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +70,4 @@ def _station_json(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _load_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return load_csv_lines(Lake.scratch(spark), feed, scan_landed_lines(spark, data_dir, feed)).rows
+    return load_csv_lines(Lake.scratch(spark), feed, read_csv_feed(spark, data_dir, feed)).rows

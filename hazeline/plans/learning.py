@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.models import calibration, faults, forecast, gain, particulates, profiles, zones
-from hazeline.sources.parquet import read_input
+from hazeline.sources.inputs import read_input
 
 
 def sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analytics import audits, health, sketches, spatial
-from hazeline.sources.parquet import read_input
+from hazeline.sources.inputs import read_input
 
 
 def rule_set_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:

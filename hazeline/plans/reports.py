@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analytics import background, daily, hourly, sketches, spatial, spikes
-from hazeline.sources.parquet import read_input
+from hazeline.sources.inputs import read_input
 
 
 def sensor_hourly_filled(spark: SparkSession, data_dir: str) -> DataFrame:

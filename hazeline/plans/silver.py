@@ -9,9 +9,8 @@ from hazeline.operators import index, silver
 from hazeline.operators.cleaning import keep_pollutants, nan_to_null
 from hazeline.operators.enrich import with_nearest_city
 from hazeline.schemas import CLEAN_READING
-from hazeline.sources.csv_lines import scan_landed_lines
+from hazeline.sources.inputs import input_path, read_csv_feed, read_input
 from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, SILVER, Lake, bronze_from_lines
-from hazeline.sources.parquet import input_path, read_input
 
 
 def sensor_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Silver job on both CSV feeds; returns the Silver CSV as it reads back."""
     sensors, stations = (
-        bronze_from_lines(scan_landed_lines(spark, data_dir, feed), layer)
+        bronze_from_lines(read_csv_feed(spark, data_dir, feed), layer)
         for feed, layer in (("sensors", BRONZE_SENSORS), ("stations", BRONZE_STATIONS))
     )
     cities, lake = read_input(spark, data_dir, "city_centroids"), Lake.scratch(spark)

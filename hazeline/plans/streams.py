@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import CLEAN_READING
+from hazeline.sources.inputs import read_input, stream_input
 from hazeline.sources.lake import BRONZE_SENSORS, Lake
-from hazeline.sources.parquet import read_input, stream_input
 from hazeline.streaming import alerts, boards, ingest, layers
 
 

@@ -1,5 +1,7 @@
 """CSV copies of the layers: a folder of part files, each with a header."""
 
+from fnmatch import fnmatch
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ DIALECT = {
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -57,7 +58,9 @@ def scan_csv(
 
 
 def write_csv(df: DataFrame, path: str, *metrics: Column) -> Counts:
-    """Replace the CSV at `path`."""
+    """Replace the CSV at `path`. A path that holds anything else is refused."""
+    if not all(fnmatch(name, "part-*.csv") for name in SharedPath(df.sparkSession, path).names()):
+        raise FileExistsError(f"{path} holds more than an earlier CSV export.")
 
     def write(rows: DataFrame) -> None:
         files = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).mode("overwrite")

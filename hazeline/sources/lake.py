@@ -14,6 +14,7 @@ from hazeline.sources.csv_files import scan_csv
 from hazeline.sources.csv_lines import parse_csv_lines, scan_csv_lines, sound_records
 from hazeline.sources.parquet import empty_frame, scan_parquet
 from hazeline.sources.paths import SharedPath
+from hazeline.sources.staging import Staging
 from hazeline.sources.tables import Period, Table, TableSpec
 
 log = logging.getLogger(__name__)
@@ -86,8 +87,8 @@ class Lake:
         namespace = f"{self.prefix}{spec.namespace}"
         home = literal(SharedPath(self.spark, self.path(spec.namespace)).absolute())
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {home}")
-        staging = self.path("staging", spec.namespace, spec.name)
-        table = Table(self.spark, spec, f"{namespace}.{spec.name}", self.table_path(spec), staging)
+        name = f"{namespace}.{spec.name}"
+        table = Table(self.spark, spec, name, self.table_path(spec), self._staging(spec))
         table.register()
         return table
 
@@ -101,9 +102,8 @@ class Lake:
         if from_csv:
             return self._read_csv(layer, location)
         if location is None:
-            table = self.table(layer)
-            table.finish_rewrite()
-            return scan_table(self.spark, table.name)
+            self._require_whole(layer)
+            return scan_table(self.spark, self.table(layer).name)
         if SharedPath(self.spark, location).exists():
             return scan_parquet(self.spark, location, layer.stored_columns)
         if "/" not in location and self.spark.catalog.tableExists(location):
@@ -115,8 +115,16 @@ class Lake:
         """A table's present files, unaffected by later loads. The table must exist."""
         if not SharedPath(self.spark, self.table_path(spec)).exists():
             raise FileNotFoundError(f"no table at {self.table_path(spec)}")
+        self._require_whole(spec)
         return scan_parquet(self.spark, self.table_path(spec), spec.stored_columns)
 
+    def _staging(self, spec: TableSpec) -> Staging:
+        return Staging(SharedPath(self.spark, self.path("staging", spec.namespace, spec.name)))
+
+    def _require_whole(self, spec: TableSpec) -> None:
+        if self._staging(spec).unpublished():
+            raise OSError(f"{spec.namespace}.{spec.name} is half rewritten; let that job finish.")
+
     def _read_csv(self, layer: TableSpec, location: str | None) -> DataFrame:
         if layer not in (BRONZE_SENSORS, BRONZE_STATIONS):
             return scan_csv(self.spark, location or self.csv_path(layer), csv_columns(layer))

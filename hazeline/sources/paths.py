@@ -25,10 +25,11 @@ class SharedPath:
         """The path with its scheme, resolved against the working directory."""
         return self._files.makeQualified(self._path).toString()
 
-    def folder_names(self) -> list[str]:
-        """The names of the folders directly below."""
+    def names(self) -> list[str]:
+        """The names in the folder, without the hidden ones that Spark skips; of a file, its own."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        names = (entry.getPath().getName() for entry in entries)
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
@@ -50,7 +51,9 @@ class SharedPath:
             stream.close()
 
     def read_text(self) -> str:
-        """Read a small UTF-8 file."""
+        """Read a small UTF-8 file; a missing one is empty."""
+        if not self.exists():
+            return ""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -1,6 +1,5 @@
 """Parquet catalog tables with ids, audit times and writes that can safely be repeated."""
 
-import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ from hazeline.sources.catalog import append_table, rebuild_table, replace_partit
 from hazeline.sources.counting import Counts, counted
 from hazeline.sources.parquet import empty_frame, scan_parquet
 from hazeline.sources.paths import SharedPath
+from hazeline.sources.staging import Staging
 
 Periods = Collection[date | int | None]
 
@@ -61,13 +61,13 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a lake, for one job at a time. Other readers can query it by its `name`."""
+    """One table of a lake. It takes one writer at a time."""
 
     spark: SparkSession
     spec: TableSpec
     name: str
     location: str
-    staging: str
+    staging: Staging
 
     def register(self) -> None:
         """Create the table if the catalog lacks it, adopting any files at its location."""
@@ -90,7 +90,6 @@ class Table:
 
     def read(self, periods: Periods | None = None) -> DataFrame:
         """All rows, or those of some periods, without the partition column."""
-        self.finish_rewrite()
         rows = scan_table(self.spark, self.name)
         if periods is not None:
             rows = rows.where(is_among(F.col(self.spec.period.name), periods))
@@ -111,11 +110,20 @@ class Table:
         """The id above all stored ones."""
         return (self.read().agg(F.max(self.spec.id_column)).first()[0] or 0) + 1
 
-    def append(self, rows: DataFrame, *metrics: Column, load_id: str | None = None) -> Counts:
-        """Add rows. In a table partitioned by load, repeating a `load_id` replaces that load."""
+    def append(
+        self,
+        rows: DataFrame,
+        *metrics: Column,
+        load_id: str | None = None,
+        first_id: int | None = None,
+    ) -> Counts:
+        """Add rows. In a table partitioned by load, repeating a `load_id` replaces that load.
+
+        A writer that keeps track of the `first_id` that is free spares the scan for it.
+        """
         self.finish_rewrite()
         write = replace_partitions if load_id and self.spec.by_load else append_table
-        return write(self._stamped(self._partitioned(rows, load_id)), self.name, *metrics)
+        return write(self._stamped(self._partitioned(rows, load_id), first_id), self.name, *metrics)
 
     def replace(self, rows: DataFrame, *metrics: Column) -> Counts:
         """Replace all rows with others that do not depend on them."""
@@ -127,52 +135,50 @@ class Table:
         """Leave the table without rows."""
         self.replace(empty_frame(self.spark, self.spec.columns))
 
+    def read_to_rewrite(self, periods: Periods | None) -> DataFrame:
+        """The rows that a `rewrite` of these periods starts from."""
+        self.finish_rewrite()
+        return self.read(periods)
+
     def rewrite(
         self, rows: DataFrame, periods: Periods | None, *metrics: Column, change: str | None = None
     ) -> Counts:
         """Make `rows` the content of `periods`, or of the whole table. They may derive from it.
 
         Plain Parquet has no transactions, so the rows are staged first and published second. After
-        a stop in between, the next use of the table publishes them again. Repeating the last named
+        a stop in between, the table's next writer publishes them again. Repeating the last named
         `change` does nothing, which makes a replayed batch harmless even when it adds up counts.
         """
         self.finish_rewrite()
-        staging = SharedPath(self.spark, self.staging)
-        if change and self._staged_manifest().get("change") == change:
+        last = self.staging.sealed()
+        if change and last and last.change == change:
             return {}
+        # The period is wrapped in an array, because a set would leave out a null.
         period = self.spec.period.expression if self.spec.period else "0"
-        periods_filled = F.expr(f"collect_set(array({period})) AS filled")
-        counts = counted(self._stamped(rows), self._stage, periods_filled, *metrics)
+        counts = counted(
+            self._stamped(rows),
+            lambda stamped: self.staging.write(stamped.select(*self.spec.stored_columns)),
+            F.expr(f"collect_set(array({period})) AS filled"),
+            *metrics,
+        )
         filled = {value for (value,) in counts.pop("filled")}
-        emptied = None if periods is None else [literal(p) for p in set(periods) - filled]
-        (staging / "_manifest").write_text(json.dumps({"change": change, "emptied": emptied}))
-        (staging / "_staged").make_folder()
+        emptied = None if periods is None else [literal(value) for value in set(periods) - filled]
+        self.staging.seal(change, emptied)
         self.finish_rewrite()
         return counts
 
     def finish_rewrite(self) -> None:
         """Publish the staged rows, unless there are none or that has been done."""
-        published = SharedPath(self.spark, f"{self.staging}/_published")
-        if published.exists() or not (manifest := self._staged_manifest()):
+        manifest = self.staging.unpublished()
+        if not manifest:
             return
-        staged = scan_parquet(self.spark, self.staging, self.spec.stored_columns)
-        if manifest["emptied"] is None:
-            rebuild_table(self._partitioned(staged), self.name)
-        else:
-            replace_partitions(self._partitioned(staged), self.name)
-        for period in manifest["emptied"] or []:
+        staged = scan_parquet(self.spark, self.staging.rows_path, self.spec.stored_columns)
+        publish = rebuild_table if manifest.emptied is None else replace_partitions
+        publish(self._partitioned(staged), self.name)
+        for period in manifest.emptied or []:
             target = f"{self.name} PARTITION ({self.spec.period.name} = {period})"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}} LIMIT 0", rows=staged)
-        published.make_folder()
-
-    def _stage(self, rows: DataFrame) -> None:
-        """Replace the staged rows, and with them the markers of the rewrite before."""
-        rows.select(*self.spec.stored_columns).write.parquet(self.staging, mode="overwrite")
-
-    def _staged_manifest(self) -> dict:
-        staging = SharedPath(self.spark, self.staging)
-        complete = (staging / "_staged").exists()
-        return json.loads((staging / "_manifest").read_text()) if complete else {}
+        self.staging.mark_published(manifest)
 
     def _partitioned(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         if self.spec.by_load:

@@ -77,7 +77,7 @@ def stream_alert_episodes(
         )
         if days := episodes.periods_of(bursts):
             days = _with_days_in_reach(episodes, days)
-            both = episodes.read(days).unionByName(bursts.select(*ALERT_EPISODES.columns))
+            both = episodes.read_to_rewrite(days).union(bursts.select(*ALERT_EPISODES.columns))
             merged = merge_intervals(both, "sensor_id", _gap(), *_episode_totals())
             episodes.rewrite(merged, days, change=batch_key)
 
@@ -96,7 +96,7 @@ def _episode_totals() -> list[Column]:
 def _with_days_in_reach(episodes: Table, alert_days: Periods) -> Periods:
     """The days of new alerts, and the end days of stored episodes that they could touch."""
     spans = (
-        episodes.read()
+        episodes.read_to_rewrite(periods=None)
         .groupBy(F.expr(episodes.spec.period.expression))
         .agg((F.min("started_at") - _gap()).cast("date"))
         .collect()

@@ -64,7 +64,8 @@ class _DualSink:
     def __init__(self, lake: Lake, registry: DataFrame, load_table: bool) -> None:
         self._lake, self._registry, self._load_table = lake, registry, load_table
         self._csv = lake.csv_path(BRONZE_SENSORS)
-        self._table_may_lag = True
+        # The table's next free id; unknown at the start and after a failure, when it may also lag.
+        self._next_id: int | None = None
         self._total_rows = 0
 
     def write(self, messages: DataFrame, batch_key: str) -> None:
@@ -83,17 +84,19 @@ class _DualSink:
             return
         try:
             table = self._lake.table(BRONZE_SENSORS)
-            if self._table_may_lag:
+            if self._next_id is None:
                 self._catch_up(table, batch_key)
+                self._next_id = table.next_id()
             if readings is not None:
-                table.append(readings, load_id=batch_key)
-            self._table_may_lag = False
+                free = F.expr("max(reading_id) + 1 AS next_id")
+                stored = table.append(readings, free, load_id=batch_key, first_id=self._next_id)
+                self._next_id = stored["next_id"] or self._next_id
         except (PySparkException, Py4JJavaError) as error:
-            self._table_may_lag = True
+            self._next_id = None
             log.warning("The Bronze table write failed; going on with the files: %s", error)
 
     def _catch_up(self, table: Table, current_key: str | None) -> None:
-        in_files = set(SharedPath(table.spark, self._csv).folder_names())
+        in_files = set(SharedPath(table.spark, self._csv).names())
         for key in sorted(in_files - table.load_ids() - {current_key}):
             missed = scan_csv(table.spark, f"{self._csv}/{key}", BRONZE_SENSORS.columns, "position")
             table.append(missed.orderBy("position").drop("position"), load_id=key)

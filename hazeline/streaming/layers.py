@@ -125,5 +125,5 @@ def _refresh_gold(lake: Lake, days: Periods) -> None:
         for spec in (LIVE_SENSOR_SILVER, LIVE_STATION_SILVER)
     )
     gold, years = lake.table(LIVE_GOLD), {day.year for day in days}
-    untouched = gold.read(years).where(~is_among(F.col("report_date"), days))
+    untouched = gold.read_to_rewrite(years).where(~is_among(F.col("report_date"), days))
     gold.rewrite(untouched.unionByName(city_daily(union_sources(sensors, stations))), years)

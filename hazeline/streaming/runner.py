@@ -50,7 +50,7 @@ def fold_into(
     """
     periods = table.periods_of(batch)
     if periods != []:
-        both = table.read(periods).select(*batch.columns).unionByName(batch)
+        both = table.read_to_rewrite(periods).select(*batch.columns).unionByName(batch)
         table.rewrite(fold(both), periods, change=batch_key)
     return periods
 
@@ -63,5 +63,6 @@ def upsert_into(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
     with cached(batch):
         periods = table.periods_of(batch)
         if periods != []:
-            untouched = lookup_join(table.read(periods), batch.select(*key), key, "left_anti")
+            stored = table.read_to_rewrite(periods)
+            untouched = lookup_join(stored, batch.select(*key), key, "left_anti")
             table.rewrite(untouched.unionByName(batch), periods)

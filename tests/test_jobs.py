@@ -13,8 +13,16 @@ from hazeline.plans import plain_sql
 from hazeline.schemas import CITY_DAY, CLEAN_READING
 from hazeline.sources import tables
 from hazeline.sources.csv_files import write_csv
-from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, GOLD, LAYERS, SILVER, csv_columns
-from hazeline.sources.parquet import input_path, read_input
+from hazeline.sources.inputs import input_path, read_input
+from hazeline.sources.lake import (
+    BRONZE_SENSORS,
+    BRONZE_STATIONS,
+    GOLD,
+    LAYERS,
+    SILVER,
+    Lake,
+    csv_columns,
+)
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -227,3 +235,12 @@ def test_dashboard_for_one_city_from_the_csv_alone(spark, lake, read, caplog):
     headline = views["headline"]
     assert values(headline, "sensor_rows", "total_readings", "worst_city") == [(3, 2, "Alba")]
     assert dashboard.FROM_CSV in caplog.text
+
+
+def test_dashboard_falls_back_when_the_tables_are_damaged(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    for layer in (SILVER, GOLD):
+        Path(lake.table_path(layer)).mkdir(parents=True)
+        # Made up for the test: not Parquet at all.
+        Path(lake.table_path(layer), "part-0.parquet").write_text("damaged")
+    assert dashboard.scan_with_fallback(lake).origin == dashboard.FROM_CSV

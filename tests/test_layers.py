@@ -8,7 +8,7 @@ import pytest
 from hazeline.analytics import monitoring
 from hazeline.analytics.spikes import flag_spikes
 from hazeline.operators import enrich, gold, selection, silver
-from hazeline.sources.parquet import read_input
+from hazeline.sources.inputs import read_input
 from tests.awkward_data import CITIES
 from tests.support import NOON, assert_same_rows, at, frame, table, values
 

@@ -16,18 +16,12 @@ from hazeline.models.particulates import pm25_from_pm10
 from hazeline.models.profiles import sensor_profile_clusters
 from hazeline.models.zones import zone_classifier
 from hazeline.plans import learning, plain_sql
-from hazeline.sources.parquet import read_input
+from hazeline.sources.inputs import read_input
 from tests.support import assert_same_rows, at, duck, table, values, write_inputs
 
-SENSOR_READINGS = """
-    FROM silver_history
-    WHERE source = 'iot_simulator' AND sensor_id IS NOT NULL AND recorded_at IS NOT NULL
-        AND pm25 > 0 AND pm25 <= 500 AND NOT isnan(pm25)
-"""
 
-
-def as_pandas(data_dir, query):
-    relation = duck(data_dir).sql(query)
+def positive_readings(data_dir):
+    relation = duck(data_dir).sql(plain_sql("exact/positive_sensor_readings"))
     return pd.DataFrame(relation.fetchall(), columns=relation.columns)
 
 
@@ -55,10 +49,10 @@ def relay_dir(tmp_path):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "relay_dir"])
 def test_gains_equal_the_direct_least_squares_solution(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    hourly = "SELECT city, sensor_id, date_trunc('hour', recorded_at) AS hour, ln(avg(pm25)) AS y"
-    observations, expected = as_pandas(data_dir, f"{hourly} {SENSOR_READINGS} GROUP BY ALL"), []
-    for city, seen in observations.groupby("city"):
-        sensors, hours = (pd.get_dummies(seen[name], dtype=float) for name in ("sensor_id", "hour"))
+    effects, expected = ["sensor_id", "hour_start"], []
+    for city, readings in positive_readings(data_dir).groupby("city"):
+        seen = np.log(readings.groupby(effects).pm25.mean()).reset_index(name="y")
+        sensors, hours = (pd.get_dummies(seen[name], dtype=float) for name in effects)
         count = sensors.shape[1]
         design = np.vstack([np.hstack([sensors, hours]), np.eye(count, count + hours.shape[1])])
         solution, *_ = np.linalg.lstsq(design, np.append(seen.y, np.zeros(count)))
@@ -82,11 +76,7 @@ def test_pm25_from_pm10_beats_the_mean_without_seeing_the_answers(spark, large_d
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_pm25_from_pm10_estimates_every_other_row(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    query = """
-        SELECT clean_id, pm10, if(isfinite(pm25), pm25, NULL) AS known FROM silver_history
-        WHERE source = 'openaq_v3' AND pm10 > 0 AND isfinite(pm10) AND recorded_at IS NOT NULL
-            AND (known IS NULL OR recorded_at >= '2025-03-02')
-    """
+    query = plain_sql("exact/pm10_rows_to_estimate")
     rows = learning.pm25_from_pm10(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in rows], duck(data_dir).sql(query).fetchall())
     assert all(0 <= row.estimated_pm25 < math.inf for row in rows)
@@ -113,16 +103,7 @@ def test_the_forecast_beats_the_previous_hour_without_looking_ahead(spark, large
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_the_forecast_covers_every_hour_that_follows_another(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    query = f"""
-        WITH hours AS (
-            SELECT city, hour_start, avg(pm25) AS pm25
-            FROM ({plain_sql("shared/plausible_silver")}) SEMI JOIN city_centroids USING (city)
-            GROUP BY ALL
-        )
-        SELECT later.*, earlier.pm25 FROM hours AS later JOIN hours AS earlier USING (city)
-        WHERE later.hour_start = earlier.hour_start + INTERVAL 1 HOUR
-            AND later.hour_start >= '2025-03-01'
-    """
+    query = plain_sql("exact/hours_to_forecast")
     rows = learning.city_pm25_forecast(spark, data_dir).collect()
     assert_same_rows([row[:4] for row in rows], duck(data_dir).sql(query).fetchall())
     assert all(0 <= row.forecast_pm25 <= 500 for row in rows)
@@ -148,14 +129,10 @@ def test_zones_are_recognised_on_later_days(spark, large_dir):
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_zones_are_given_for_every_full_later_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    query = f"""
-        SELECT sensor_id, recorded_at::DATE AS day, count(*), sensor_registry.zone_type
-        FROM ({plain_sql("shared/kept_sensor_readings")})
-        LEFT JOIN sensor_registry USING (sensor_id)
-        WHERE sensor_id IS NOT NULL AND day >= '2025-03-02' GROUP BY ALL HAVING count(*) >= 12
-    """
-    rows = learning.zone_classifier(spark, data_dir, date(2025, 3, 2)).collect()
-    assert_same_rows([row[:4] for row in rows], duck(data_dir).sql(query).fetchall())
+    full_days = duck(data_dir).sql(plain_sql("exact/full_sensor_days")).fetchall()
+    split = date(2025, 3, 2)
+    rows = learning.zone_classifier(spark, data_dir, split).collect()
+    assert_same_rows([row[:4] for row in rows], [day for day in full_days if day[1] >= split])
     assert {row.predicted_zone for row in rows} <= {"park", "traffic"}
 
 
@@ -171,7 +148,7 @@ def test_zones_from_no_example_or_a_single_one(spark, train_before, zones):
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_profiles_lie_nearest_to_their_own_clusters_mean(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    readings = as_pandas(data_dir, f"SELECT *, hour(recorded_at) AS hour {SENSOR_READINGS}")
+    readings = positive_readings(data_dir)
     hours = readings.pivot_table("pm25", "sensor_id", "hour").dropna()
     profiles = hours.div(hours.mean(axis=1), axis=0)
     clusters = learning.sensor_profile_clusters(spark, data_dir)
@@ -225,10 +202,7 @@ def test_planted_faults_are_told_from_planted_pollution(spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_attributable_reading_gets_a_finite_fault_score(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    query = """
-        SELECT reading_id, coalesce(pm25 < 0, false) FROM sensor_readings
-        WHERE sensor_id IS NOT NULL AND recorded_at IS NOT NULL
-    """
+    query = plain_sql("exact/readings_to_score")
     is_negative = dict(duck(data_dir).sql(query).fetchall())
     rows = learning.sensor_fault_scores(spark, data_dir).collect()
     assert sorted(row.reading_id for row in rows) == sorted(is_negative)

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from hazeline.plans import quality, reports
+from hazeline.plans import plain_sql, quality, reports
 from tests.support import duck
 
 
@@ -34,10 +34,7 @@ def assert_within_rank_error(estimate, ascending, quantile, error):
 
 
 def test_spike_baseline(spark, data_dir):
-    query = """
-        SELECT sensor_id, list(pm25 ORDER BY pm25) FROM silver_history
-        WHERE source = 'iot_simulator' AND sensor_id IS NOT NULL AND NOT isnan(pm25) GROUP BY 1
-    """
+    query = plain_sql("exact/sensor_pm25_values")
     estimates = reports.approx_spike_baseline(spark, data_dir)
     for (count, median, spikes), (ascending,) in paired(estimates, data_dir, query, 1):
         assert count == len(ascending)
@@ -46,11 +43,7 @@ def test_spike_baseline(spark, data_dir):
 
 
 def test_city_percentiles(spark, data_dir):
-    query = """
-        SELECT city, recorded_at::DATE AS day, list(pm25 ORDER BY pm25) FROM silver_history
-        WHERE city IS NOT NULL AND recorded_at IS NOT NULL AND NOT isnan(pm25)
-        GROUP BY city, ROLLUP (day)
-    """
+    query = plain_sql("exact/city_pm25_values")
     estimates = reports.approx_city_percentiles(spark, data_dir)
     for (count, *percentiles), (ascending,) in paired(estimates, data_dir, query, 2):
         assert count == len(ascending) and percentiles == sorted(percentiles)
@@ -59,14 +52,7 @@ def test_city_percentiles(spark, data_dir):
 
 
 def test_ingest_lag(spark, data_dir):
-    query = """
-        SELECT feed, ingested_at::DATE, list_sort(list(epoch_us(ingested_at - recorded_at) / 1e6))
-        FROM (
-            SELECT 'sensors' AS feed, recorded_at, ingested_at FROM sensor_readings
-            UNION ALL SELECT 'stations', recorded_at, ingested_at FROM station_readings
-        )
-        WHERE recorded_at IS NOT NULL GROUP BY ALL
-    """
+    query = plain_sql("exact/ingest_lags")
     estimates = quality.approx_ingest_lag(spark, data_dir)
     for (count, late, p50, p99), (ascending,) in paired(estimates, data_dir, query, 2):
         assert (count, late) == (len(ascending), sum(lag > 86_400 for lag in ascending))
@@ -75,16 +61,7 @@ def test_ingest_lag(spark, data_dir):
 
 
 def test_active_sensors(spark, data_dir):
-    query = """
-        SELECT
-            CASE WHEN day IS NULL THEN 'all' WHEN city IS NULL THEN 'day' ELSE 'city_day' END,
-            city, day, count(*), count(DISTINCT sensor_id), count(DISTINCT (sensor_id, recorded_at))
-        FROM (
-            SELECT *, recorded_at::DATE AS day FROM sensor_readings
-            WHERE COLUMNS('sensor_id|city|recorded_at') IS NOT NULL
-        )
-        GROUP BY ROLLUP (day, city) HAVING count(*) > 0
-    """
+    query = plain_sql("exact/active_sensors")
     estimates = quality.approx_active_sensors(spark, data_dir)
     for (count, *estimated), (rows, *exact) in paired(estimates, data_dir, query, 3):
         assert count == rows and min(estimated) >= 1

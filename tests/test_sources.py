@@ -15,7 +15,7 @@ from hazeline.session import materialize, new_scratch_folder
 from hazeline.sources import station_json
 from hazeline.sources.csv_files import append_csv, scan_csv, write_csv
 from hazeline.sources.csv_lines import broken_lines, parse_csv_lines, scan_csv_lines, sound_records
-from hazeline.sources.parquet import input_path
+from hazeline.sources.inputs import input_path, read_input
 from tests.support import NOON, frame, settings, table, values
 
 COLUMNS = {"id": "bigint", "name": "string", "value": "double", "recorded_at": "timestamp_ntz"}
@@ -144,3 +144,18 @@ def test_stations_can_be_listed_by_country_and_limited(spark, awkward_dir):
 def test_lineage_is_cut_in_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_csv_export_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_configuration_may_be_kept_as_csv(spark, tmp_path):
+    lines = ["city,list_order,latitude,longitude", "Alba,1,28.5,69.25"]
+    (tmp_path / "city_centroids.csv").write_text("\r\n".join(lines) + "\r\n")
+    assert values(read_input(spark, str(tmp_path), "city_centroids")) == [("Alba", 1, 28.5, 69.25)]
+    (tmp_path / "health_advisories.csv").write_text("aqi_category,advice\r\nGood,Go\r\n")
+    assert values(read_input(spark, str(tmp_path), "health_advisories")) == [("Good", "Go")]

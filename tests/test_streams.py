@@ -10,8 +10,8 @@ from pyspark.errors import PySparkRuntimeError, StreamingQueryException
 from hazeline.cli import COMMANDS
 from hazeline.schemas import SENSOR_READING
 from hazeline.sources import catalog
+from hazeline.sources.inputs import input_path, read_input, stream_input
 from hazeline.sources.lake import BRONZE_SENSORS
-from hazeline.sources.parquet import input_path, read_input, stream_input
 from hazeline.sources.tables import Table
 from hazeline.streaming import alerts, boards, ingest, layers
 from tests.awkward_data import awkward_tables

@@ -5,7 +5,7 @@ import pytest
 from hazeline.sources import tables
 from hazeline.sources.catalog import scan_table
 from hazeline.sources.lake import BY_DAY, LAYERS, SILVER, Lake, create_layers
-from hazeline.sources.paths import SharedPath
+from hazeline.sources.staging import Staging
 from hazeline.sources.tables import TableSpec
 from tests.support import NOON, Stop, at, frame, settings, stopping, table, values
 
@@ -30,7 +30,7 @@ def daily(lake, rows):
 
 
 def add_ten(target, days, change=None):
-    stored = target.read(days)
+    stored = target.read_to_rewrite(days)
     target.rewrite(stored.withColumn("total", stored.total + 10), days, change=change)
 
 
@@ -77,7 +77,13 @@ def test_repeating_a_change_does_nothing(daily):
 
 
 @pytest.mark.parametrize(
-    "step", [(tables.Table, "_stage"), (SharedPath, "write_text"), (tables, "replace_partitions")]
+    "step",
+    [
+        (Staging, "write"),
+        (Staging, "seal"),
+        (tables, "replace_partitions"),
+        (Staging, "mark_published"),
+    ],
 )
 def test_a_change_that_stopped_after_any_step_is_applied_once(daily, step):
     with stopping(*step), pytest.raises(Stop):
@@ -86,11 +92,20 @@ def test_a_change_that_stopped_after_any_step_is_applied_once(daily, step):
     assert values(daily.read(), "total") == [2, 3, 11]
 
 
-def test_a_day_lost_while_publishing_comes_back(spark, daily):
+def test_a_day_lost_while_publishing_comes_back(spark, lake, daily):
     with stopping(tables, "replace_partitions"), pytest.raises(Stop):
         add_ten(daily, [TODAY])
     spark.sql(f"ALTER TABLE {daily.name} DROP PARTITION (report_date = '{TODAY}')")
-    assert values(daily.read(), "total") == [2, 3, 11]
+    with pytest.raises(OSError, match="half rewritten"):
+        lake.read(DAILY)
+    assert values(daily.read_to_rewrite(None), "total") == [2, 3, 11]
+
+
+def test_staged_rows_that_were_half_replaced_are_not_published(daily, rows):
+    add_ten(daily, None)
+    with pytest.raises(Exception, match="executor lost"):
+        daily.rewrite(rows.where("isnull(raise_error('executor lost'))"), None)
+    assert values(daily.read_to_rewrite(None), "total") == [11, 12, 13]
 
 
 def test_a_new_catalog_adopts_the_files_of_a_lake(spark, lake, daily):
