@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.analytics.hourly import hourly_means
 from hazeline.functions.aqi import HEALTH_RISKS
 from hazeline.functions.numbers import denoise, percent
+from hazeline.functions.times import hour_start
 from hazeline.operators.cleaning import require_columns
 from hazeline.operators.gold import CITY_DAY_KEY, daily_mean_aqi, dated_city_rows, dominant_risk
-from hazeline.operators.selection import sensor_rows
+from hazeline.operators.selection import select_cities, sensor_rows
 
 GRAINS = {"city_day": CITY_DAY_KEY, "city": ("city",), "day": ("report_date",), "all": ()}
 
@@ -62,6 +64,28 @@ def risk_rollup(silver: DataFrame) -> DataFrame:
     )
 
 
+def city_limit_exceedances(silver: DataFrame, limit: float = 35, min_hours: int = 18) -> DataFrame:
+    """How often each city broke a 24-hour PM2.5 `limit` in µg/m³, by default that of the US EPA.
+
+    As in compliance reports, a day's value is the mean of its hourly means, so a burst of readings
+    does not tilt it, and a day is only judged if it has `min_hours` of them.
+    """
+    judged = F.when(F.col("hours") >= min_hours, F.col("pm25"))
+    return (
+        hourly_means(select_cities(silver), "city")
+        .groupBy("city", hour_start("hour").cast("date"))
+        .agg(denoise(F.avg("pm25")).alias("pm25"), F.count("*").alias("hours"))
+        .groupBy("city")
+        .agg(
+            F.count(judged).alias("judged_days"),
+            F.count_if(judged.isNull()).alias("incomplete_days"),
+            F.count_if(judged > limit).alias("exceeded_days"),
+            F.max(judged).alias("highest_pm25"),
+        )
+        .withColumn("exceeded_pct", percent("exceeded_days", "judged_days"))
+    )
+
+
 def unhealthy_day_streaks(silver: DataFrame, above: float = 150) -> DataFrame:
     """Smog periods: runs of consecutive dates on which a city's mean AQI was `above` a limit."""
     in_order = Window.partitionBy("city").orderBy("report_date")

@@ -1,13 +1,15 @@
-"""Which sensors and stations have gone silent, got stuck or respond to the weather."""
+"""Which sensors and stations have gone silent, got stuck, drift or respond to the weather."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.analytics.hourly import hourly_means
 from hazeline.functions.numbers import finite
 from hazeline.functions.times import hour_number, seconds_between, span
 from hazeline.operators.cleaning import require_columns
+from hazeline.operators.joins import lookup_join
 from hazeline.operators.runs import equal_runs
-from hazeline.operators.selection import newest_time
+from hazeline.operators.selection import newest_time, select_cities, sensor_rows, trailing_window
 from hazeline.operators.silver import SENSOR_KEY, kept_sensor_readings
 
 WEATHER_MEASURES = ("wind_speed_kmh", "humidity_pct", "temperature_c")
@@ -39,6 +41,34 @@ def stuck_sensor_runs(bronze: DataFrame, min_length: int = 6) -> DataFrame:
     return equal_runs(readings, "sensor_id", "pm25", min_length)
 
 
+def sensor_drift(silver: DataFrame, days: float = 30, min_hours: int = 72) -> DataFrame:
+    """How fast each sensor creeps away from the other sensors of its city, in percent per day.
+
+    A line is fitted through the hourly log ratio of the sensor to those others, which takes the
+    weather out. `trend_share` is the part of the ratio's variance that the line explains. Only the
+    last `days` of data count, or one hour from a reset clock would outweigh all the others.
+    """
+    readings = trailing_window(select_cities(sensor_rows(silver)), 24 * days).where("pm25 > 0")
+    hours = hourly_means(readings, "city", "sensor_id").withColumn("level", F.log("pm25"))
+    shared = (
+        hours.groupBy("city", "hour")
+        .agg(F.sum("level").alias("total"), F.count("*").alias("sensors"))
+        .where("sensors >= 3")
+    )
+    excess, day = F.expr("level - (total - level) / (sensors - 1)"), F.col("hour") / 24
+    explained = F.try_divide(F.covar_pop(excess, day) ** 2, F.var_pop(excess) * F.var_pop(day))
+    return (
+        lookup_join(hours, shared, ["city", "hour"], "inner")
+        .groupBy("city", "sensor_id")
+        .agg(
+            F.count("*").alias("hour_count"),
+            (F.expm1(F.regr_slope(excess, day)) * 100).alias("drift_pct_per_day"),
+            explained.alias("trend_share"),
+        )
+        .where(F.col("hour_count") >= min_hours)
+    )
+
+
 def stale_stations(bronze: DataFrame, hours: float = 48) -> DataFrame:
     """Each station's newest reading, and whether it is over `hours` behind the newest of all."""
     newest, last = newest_time(bronze), F.col("last_recorded_at")

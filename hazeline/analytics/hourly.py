@@ -13,7 +13,7 @@ from hazeline.functions.times import hour_number, hour_start
 from hazeline.operators.asof import asof_join
 from hazeline.operators.cleaning import in_range, nan_to_null, require_columns
 from hazeline.operators.index import classify_pm25_ladder, with_aqi_ladder
-from hazeline.operators.selection import from_sensor, from_station, sensor_rows
+from hazeline.operators.selection import from_sensor, from_station, select_cities, sensor_rows
 
 
 def timed_plausible_rows(silver: DataFrame) -> DataFrame:
@@ -61,6 +61,38 @@ def sensor_rolling_day(silver: DataFrame, min_hours: int = 18) -> DataFrame:
     return indexed.withColumnsRenamed({"pm25": "rolling_pm25", "aqi_value": "rolling_aqi"})
 
 
+def city_nowcast(silver: DataFrame) -> DataFrame:
+    """Each city's hourly NowCast, the US EPA's way to rate current air on a scale made for days.
+
+    It averages the last 12 hourly means, each weighing a factor less than the hour after it. That
+    factor is their minimum over their maximum, but at least a half, so it follows a sudden change
+    quickly. It is given for the hours with readings that have another among the two before.
+    """
+    in_order = Window.partitionBy("city").orderBy("hour")
+    half_day = in_order.rangeBetween(-11, 0)
+    steadiness = F.try_divide(F.min("pm25").over(half_day), F.max("pm25").over(half_day))
+    total = "aggregate(recent, 0D, (total, h) -> total + {} * pow(factor, hour - h.hour))".format
+    nowcasts = (
+        hourly_means(select_cities(silver), "city")
+        .withColumns(
+            {
+                "recent": F.collect_list(F.struct("hour", "pm25")).over(half_day),
+                "factor": F.greatest(steadiness, F.lit(0.5)),
+                "hour_before": F.lag("hour").over(in_order),
+            }
+        )
+        .where("hour - hour_before <= 2")
+        .select(
+            "city",
+            hour_start("hour").alias("hour_start"),
+            F.col("pm25").alias("hour_pm25"),
+            denoise(F.expr(f"{total('h.pm25')} / {total('1')}")).alias("pm25"),
+        )
+    )
+    indexed = classify_pm25_ladder(with_aqi_ladder(nowcasts))
+    return indexed.withColumnsRenamed({"pm25": "nowcast_pm25", "aqi_value": "nowcast_aqi"})
+
+
 def zone_hour_profile(silver: DataFrame, registry: DataFrame) -> DataFrame:
     """PM2.5 and CO2 by registered city, zone and UTC hour of day, each sensor weighing the same."""
     per_sensor = (

@@ -2,11 +2,10 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from hazeline.functions.times import utc_now
 from hazeline.operators.gold import city_daily_live, daily_mean_aqi
 from hazeline.operators.selection import select_cities, trailing_window
 from hazeline.schemas import CITY_DAY
+from hazeline.session import side_by_side
 from hazeline.sources.lake import GOLD, LAYERS, SILVER, Lake
 from hazeline.sources.parquet import scan_parquet
 
@@ -92,12 +92,8 @@ def refresh_dashboard(
         "latest_readings": lambda: monitoring.latest_readings(chosen),
         "worst_reading_advisory": lambda: monitoring.worst_reading(chosen, advisories),
     }
-    with ThreadPoolExecutor(len(builders)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(lake.spark)(deliver), name, build)
-            for name, build in builders.items()
-        }
-    views = {name: future.result() for name, future in running.items()}
+    steps = (partial(deliver, name, build) for name, build in builders.items())
+    views = dict(zip(builders, side_by_side(lake.spark, *steps)))
     views["headline"] = deliver("headline", lambda: _headline(silver, chosen, views))
     log.info("Dashboard views are in %s", folder)
     return views | {name: views[name].orderBy(column) for name, column in _VIEW_ORDER.items()}

@@ -11,6 +11,7 @@ from hazeline.jobs.storing import reported
 from hazeline.operators.cleaning import lower_case_columns
 from hazeline.operators.index import Lookup
 from hazeline.operators.silver import sensor_silver_warehouse, station_silver_warehouse
+from hazeline.session import side_by_side
 from hazeline.sources.counting import Counts
 from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, SILVER, Lake, create_layers
 
@@ -54,11 +55,12 @@ def landed_to_gold(
     cities: DataFrame,
 ) -> Counts:
     """Replace all four layers from landed device messages and station JSON."""
-    return {
-        **rebuild_sensor_bronze(lake, messages, registry),
-        **ingest_stations(lake, pages, responses, export_csv=False, table_load="replace").counts,
-        **bronze_to_gold(lake, cities),
-    }
+    sensors, (_, stations) = side_by_side(
+        lake.spark,
+        lambda: rebuild_sensor_bronze(lake, messages, registry),
+        lambda: ingest_stations(lake, pages, responses, export_csv=False, table_load="replace"),
+    )
+    return {**sensors, **stations, **bronze_to_gold(lake, cities)}
 
 
 def warehouse_run(lake: Lake, sensors: DataFrame, stations: DataFrame) -> Counts:

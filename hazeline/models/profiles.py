@@ -1,5 +1,7 @@
 """Sensors grouped by the shape of their daily PM2.5 rhythm."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.analytics.hourly import timed_plausible_rows
 from hazeline.operators.joins import lookup_join
 from hazeline.operators.selection import sensor_rows
-from hazeline.session import materialize
+from hazeline.session import materialize, side_by_side
 
 _HOURS = 24
 
@@ -25,7 +27,8 @@ def sensor_profile_clusters(silver: DataFrame, k: int = 4, starts: int = 3) -> D
     else:
         # The block solver fails when there are fewer distinct profiles than clusters.
         kmeans = KMeans(predictionCol="cluster_id", k=k, maxIter=100, solver="row")
-        fits = [kmeans.setSeed(seed).fit(profiles) for seed in range(starts)]
+        attempts = (partial(kmeans.fit, profiles, {kmeans.seed: seed}) for seed in range(starts))
+        fits = side_by_side(silver.sparkSession, *attempts)
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     centre = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(_HOURS))})")
     centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))

@@ -1,4 +1,4 @@
-"""Checks on the sensors and stations themselves, from their Bronze readings."""
+"""Checks on the sensors and stations themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.stuck_sensor_runs(read_input(spark, data_dir, "sensor_readings"))
 
 
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each sensor has crept away from the rest of its city in the last 30 days."""
+    return health.sensor_drift(read_input(spark, data_dir, "silver_history"))
+
+
 def weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How PM2.5 moves with wind, humidity and temperature at each sensor."""
     return health.weather_correlation(read_input(spark, data_dir, "sensor_readings"))

@@ -16,6 +16,11 @@ def sensor_rolling_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.sensor_rolling_day(read_input(spark, data_dir, "silver_history"))
 
 
+def city_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's current air, hour by hour, as a NowCast concentration and index."""
+    return hourly.city_nowcast(read_input(spark, data_dir, "silver_history"))
+
+
 def zone_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pollution moves through the day in each zone of each city."""
     registry = read_input(spark, data_dir, "sensor_registry")
@@ -42,6 +47,11 @@ def risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.risk_rollup(read_input(spark, data_dir, "silver_history"))
 
 
+def city_limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many well-covered days each city's 24-hour PM2.5 was above 35 µg/m³."""
+    return daily.city_limit_exceedances(read_input(spark, data_dir, "silver_history"))
+
+
 def unhealthy_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive days on which a city's mean AQI was above 150."""
     return daily.unhealthy_day_streaks(read_input(spark, data_dir, "silver_history"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.schemas import Columns, ddl
+from hazeline.sources.paths import SharedPath
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -24,6 +25,8 @@ def stream_parquet(
     spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a Parquet file, or the files that arrive in a folder, as a stream."""
+    if not SharedPath(spark, path).exists():
+        raise FileNotFoundError(path)
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -18,6 +18,7 @@ from hazeline.operators.silver import (
     valid_sensor_readings,
 )
 from hazeline.schemas import CITY_DAY, CLEAN_READING
+from hazeline.session import side_by_side
 from hazeline.sources.lake import BY_DAY, BY_YEAR, Lake
 from hazeline.sources.tables import Periods, TableSpec, is_among
 from hazeline.streaming.runner import REFRESH_SECONDS, fold_into, start_batches
@@ -82,11 +83,12 @@ def stream_bronze_to_gold(
     def upsert(batch: DataFrame, batch_key: str) -> None:
         new_sensors = batch.where("sensor IS NOT NULL").select("sensor.*")
         new_stations = batch.where("station IS NOT NULL").select("station.*")
-        days = {
-            *_upsert_sensors(lake, new_sensors, cities, batch_key),
-            *_upsert_stations(lake, new_stations, cities, batch_key),
-        }
-        _refresh_gold(lake, days - {None})
+        sensor_days, station_days = side_by_side(
+            lake.spark,
+            lambda: _upsert_sensors(lake, new_sensors, cities, batch_key),
+            lambda: _upsert_stations(lake, new_stations, cities, batch_key),
+        )
+        _refresh_gold(lake, {*sensor_days, *station_days} - {None})
 
     return start_batches(feeds, lake, "bronze_to_gold", upsert, every_seconds)
 

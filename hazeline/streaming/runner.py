@@ -1,5 +1,6 @@
 """Starting a stream whose batches are written to a lake's tables."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from hazeline.session import cached
 from hazeline.sources.lake import Lake
 from hazeline.sources.tables import Periods, Table
 
+log = logging.getLogger(__name__)
+
 # Default seconds between batches.
 INGEST_SECONDS = 10
 REFRESH_SECONDS = 30
@@ -32,6 +35,7 @@ def start_batches(
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number:012d}")
+        log.info("Stream %s: batch %d is stored", name, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     if every_seconds is None:

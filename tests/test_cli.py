@@ -31,3 +31,8 @@ def test_writing_a_ready_made_result(spark, sample_dir, tmp_path):
     out = str(tmp_path / "map")
     main(["result", "station_map", "--data", sample_dir, "--out", out])
     assert_matches_sql(spark.read.parquet(out), "station_map", sample_dir)
+
+
+def test_a_stream_over_a_missing_folder_fails_at_once(lake, tmp_path):
+    with pytest.raises(FileNotFoundError, match="silver_history"):
+        main(["stream-monitor", "--lake", lake.root, "--data", str(tmp_path), "--once"])
