@@ -61,7 +61,7 @@ def store_silver(
     """Store stamped Silver rows, and report them per source, in total and without a time."""
     metrics = [*rows_per_source(), F.expr("count_if(recorded_at IS NULL) AS timeless_rows")]
     _, counts = store_layer(
-        lake, SILVER, silver, *metrics, export_csv=export_csv, table_load=table_load
+        lake, SILVER, silver, metrics, export_csv=export_csv, table_load=table_load
     )
     warn_unreadable_times(counts["timeless_rows"], counts["rows"])
     return reported("Silver", silver_rows=counts.pop("rows"), **counts)
@@ -88,8 +88,7 @@ def upsert_sensor_readings(
     counts = table.rewrite(
         others.union(unmatched).unionByName(incoming, allowMissingColumns=True),
         days,
-        F.expr("count_if(is_new) AS inserted"),
-        F.expr("count_if(NOT is_new) AS updated"),
+        [F.expr("count_if(is_new) AS inserted"), F.expr("count_if(NOT is_new) AS updated")],
     )
     return reported("Silver upsert", inserted=counts["inserted"], updated=counts["updated"])
 

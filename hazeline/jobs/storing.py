@@ -3,11 +3,11 @@
 import logging
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from hazeline.operators.cleaning import normalize_timestamps
 from hazeline.session import materialize
-from hazeline.sources.counting import Counts
+from hazeline.sources.counting import Counts, Metrics
 from hazeline.sources.csv_files import write_csv
 from hazeline.sources.lake import Lake, csv_columns
 from hazeline.sources.tables import TableSpec
@@ -28,7 +28,8 @@ def store_layer(
     lake: Lake,
     layer: TableSpec,
     rows: DataFrame,
-    *metrics: Column,
+    metrics: Metrics = (),
+    *,
     export_csv: bool,
     table_load: TableLoad,
 ) -> Stored:
@@ -38,14 +39,14 @@ def store_layer(
     if export_csv and table_load:
         rows = materialize(rows)
     if export_csv:
-        counts = write_csv(rows.select(*csv_columns(layer)), lake.csv_path(layer), *metrics)
+        counts = write_csv(rows.select(*csv_columns(layer)), lake.csv_path(layer), metrics)
         if table_load == "append" and not counts["rows"]:
             log.warning("No rows for %s.%s; skipping the table load", layer.namespace, layer.name)
             return Stored(rows, counts)
     if table_load:
         table = lake.table(layer)
         load = {"append": table.append, "replace": table.replace}[table_load]
-        counts = load(normalize_timestamps(rows), *metrics)
+        counts = load(normalize_timestamps(rows), metrics)
     return Stored(rows, counts)
 
 

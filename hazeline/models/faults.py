@@ -11,9 +11,10 @@ far below the city's, or if any other measure breaks away on its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.analytics.health import stuck_sensor_runs
 from hazeline.functions.times import hour_number
 from hazeline.models.measures import POSSIBLE_RANGES, levels
-from hazeline.operators.cleaning import in_range, nan_to_null, require_columns
+from hazeline.operators.cleaning import in_range, nan_to_null, require_columns, with_report_date
 from hazeline.operators.joins import lookup_join
 from hazeline.operators.silver import SENSOR_KEY
 from hazeline.session import materialize
@@ -29,7 +30,7 @@ _SIGNALS = {
     "wind_speed_kmh": "wind_speed_kmh",
 }
 
-_CARRIED = ("reading_id", "sensor_id", "city", "recorded_at", "impossible")
+_IDENTITY = ("reading_id", "sensor_id", "city", "recorded_at")
 _FOLD = ("city", "hour", "fold")
 _FOLDS = 32
 # For normal noise, the standard deviation is this many times the geometric mean deviation.
@@ -43,28 +44,12 @@ def sensor_fault_scores(
     """Score every reading that has a sensor and a time, and give it a `verdict`.
 
     `fault_score` and `event_score` are in robust standard deviations. From `fault_limit` up, or
-    with an impossible value, the verdict is `device_fault` and `suspect` names the signal. Else
+    with an impossible or stuck value, the verdict is `device_fault` and `suspect` says why. Else
     from `event_limit` up it is `city_event` if the city's other sensors (`peer_count`) saw at least
     half the rise, and `local_event` if not. All other readings are `normal`.
     """
-    departures = materialize(_departures(bronze, registry))
-    compared = (
-        lookup_join(departures, materialize(_city_movement(departures)), _FOLD)
-        .fillna(0, ["peer_count", *(f"{name}_city" for name in _SIGNALS)])
-        .withColumn("has_peers", F.col("peer_count") > 0)
-    )
-    scores = lookup_join(compared, materialize(_spreads(compared)), ["has_peers"]).withColumns(
-        {f"{name}_z": F.expr(f"({name} - {name}_city) / {name}_sigma") for name in _SIGNALS}
-    )
-    unexplained = {name: F.abs(f"{name}_z") for name in _SIGNALS} | {
-        "dust": -F.col("dust_z"),
-        "co2_ppm": F.greatest(
-            -F.col("co2_ppm_z"), F.when(F.col("event_score") < event_limit, F.col("co2_ppm_z"))
-        ),
-    }
-    worst = F.greatest(
-        *(F.struct(z.alias("z"), F.lit(name).alias("signal")) for name, z in unexplained.items())
-    )
+    departures = materialize(_departures(_screened(bronze), registry))
+    at_least = F.when(F.isnotnull("evident_fault"), fault_limit).otherwise(0.0)
     faulty = F.col("fault_score") >= fault_limit
     verdict = (
         F.when(faulty, "device_fault")
@@ -72,36 +57,46 @@ def sensor_fault_scores(
         .when(F.expr("dust_city >= dust / 2"), "city_event")
         .otherwise("local_event")
     )
-    at_least = F.when(F.isnotnull("impossible"), fault_limit).otherwise(0.0)
     return (
-        scores.withColumn("event_score", F.expr("greatest(dust / rise_sigma, dust_z, 0D)"))
-        .withColumn("worst", worst)
+        _standardised(departures)
+        .withColumn("event_score", F.expr("greatest(dust / rise_sigma, dust_z, 0D)"))
+        .withColumn("worst", _least_explained(event_limit))
         .withColumn("fault_score", F.greatest("worst.z", at_least))
         .select(
-            "reading_id",
-            "sensor_id",
-            "city",
-            "recorded_at",
+            *_IDENTITY,
             "peer_count",
             "fault_score",
             "event_score",
             verdict.alias("verdict"),
-            F.when(faulty, F.coalesce("impossible", "worst.signal")).alias("suspect"),
+            F.when(faulty, F.coalesce("evident_fault", "worst.signal")).alias("suspect"),
         )
     )
 
 
-def _departures(bronze: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each signal's departure from the sensor's usual level, and any `impossible` measure."""
-    impossible = F.coalesce(
-        *(
-            F.when(F.isnotnull(name) & ~in_range(name, POSSIBLE_RANGES), name)
-            for name in POSSIBLE_RANGES
-        )
+def _screened(bronze: DataFrame) -> DataFrame:
+    """The readings with their `evident_fault`: the name of an impossible measure, or `stuck`."""
+    run_day = ["sensor_id", "pm25", "report_date"]
+    runs = (
+        stuck_sensor_runs(bronze)
+        .selectExpr("*", "explode(sequence(DATE(started_at), DATE(ended_at))) AS report_date")
+        .groupBy(*run_day)
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
+    )
+    impossible = (
+        F.when(F.isnotnull(name) & ~in_range(name, POSSIBLE_RANGES), name)
+        for name in POSSIBLE_RANGES
     )
-    readings = nan_to_null(require_columns(bronze, SENSOR_KEY)).withColumns(
-        {"impossible": impossible, **levels()}
+    stuck = F.when(F.expr("recorded_at BETWEEN started_at AND ended_at"), "stuck")
+    readings = with_report_date(nan_to_null(require_columns(bronze, SENSOR_KEY)))
+    return lookup_join(readings, materialize(runs), run_day).withColumn(
+        "evident_fault", F.coalesce(*impossible, stuck)
     )
+
+
+def _departures(screened: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each signal's departure from the sensor's usual level."""
+    readings = screened.withColumns(levels())
+    signals = (f"FLOAT({signal}) AS {name}" for name, signal in _SIGNALS.items())
     usual = materialize(
         readings.groupBy("sensor_id")
         .agg(*(F.avg(name).alias(f"{name}_usual") for name in POSSIBLE_RANGES))
@@ -111,11 +106,35 @@ def _departures(bronze: DataFrame, registry: DataFrame) -> DataFrame:
         lookup_join(readings, usual, ["sensor_id"])
         .withColumns({name: F.expr(f"{name} - {name}_usual") for name in POSSIBLE_RANGES})
         .withColumn("city", F.coalesce("registered_city", "city"))
-        .selectExpr(*_CARRIED, *(f"FLOAT({signal}) AS {name}" for name, signal in _SIGNALS.items()))
+        .selectExpr(*_IDENTITY, "evident_fault", *signals)
         .withColumns({"hour": hour_number(), "fold": F.pmod(F.hash("sensor_id"), _FOLDS)})
     )
 
 
+def _standardised(departures: DataFrame) -> DataFrame:
+    """Add a `_z` per signal: how far it strays from the city's movement, in typical strayings."""
+    compared = (
+        lookup_join(departures, materialize(_city_movement(departures)), _FOLD)
+        .fillna(0, ["peer_count", *(f"{name}_city" for name in _SIGNALS)])
+        .withColumn("has_peers", F.col("peer_count") > 0)
+    )
+    return lookup_join(compared, materialize(_spreads(compared)), ["has_peers"]).withColumns(
+        {f"{name}_z": F.expr(f"({name} - {name}_city) / {name}_sigma") for name in _SIGNALS}
+    )
+
+
+def _least_explained(event_limit: float) -> Column:
+    """The `z` and the name of the `signal` that pollution accounts for the least."""
+    without_event = F.col("event_score") < event_limit
+    unexplained = {name: F.abs(f"{name}_z") for name in _SIGNALS} | {
+        "dust": -F.col("dust_z"),
+        "co2_ppm": F.greatest(-F.col("co2_ppm_z"), F.when(without_event, F.col("co2_ppm_z"))),
+    }
+    return F.greatest(
+        *(F.struct(z.alias("z"), F.lit(name).alias("signal")) for name, z in unexplained.items())
+    )
+
+
 def _city_movement(departures: DataFrame) -> DataFrame:
     """Per city, hour and fold, the mean departure of the sensors in the other folds.
 

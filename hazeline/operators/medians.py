@@ -1,9 +1,9 @@
 """Exact medians per key, for keys that may be far too large for one task.
 
-Spark's own `median` gathers a key's values in one task. These narrow instead: they count the
-values in logarithmic bins, keep the bins that hold the middle ranks and look again, more finely,
-inside those. A task sees at most a key's bin counts, and in the end its distinct values within
-0.001% of the median. Of an even count, the median is the sum of the two middle values, halved.
+Spark's own `median` gathers a key's values in one task. These narrow first: they count the values
+in logarithmic bins, keep the bins that hold the middle ranks and look again, more finely, inside
+those, until every key has few enough candidates left to sort. Of an even count, the median is the
+sum of the two middle values, halved.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import require_columns
 from hazeline.operators.joins import lookup_join
+from hazeline.session import materialize
 
-# Bins per factor of e: a coarse bin is about 13% wide, and a fine one 0.001%.
-_COARSE, _FINE = 8, 100_000
+# The most candidates of one key that a task is given to sort.
+MAX_SORTED_VALUES = 100_000
+
+# Bins per factor of e in each pass. The first are 13% wide, and the last hold but a few doubles.
+_RESOLUTIONS = (8, 10**5, 10**9, 10**13)
 
 
 def exact_median(
@@ -25,9 +29,7 @@ def exact_median(
 
     If `df` is a tally, `weight` names the column that says how often each row counts.
     """
-    binned = _binned(_candidates(df, keys, column, weight), _COARSE)
-    middle = _middle_bins(binned, keys)
-    return _finish(_inside(binned, middle, keys), keys)
+    return _select(_candidates(df, keys, column, weight), keys, _RESOLUTIONS)
 
 
 def trailing_median(df: DataFrame, keys: Sequence[str], column: str, days: int) -> DataFrame:
@@ -38,7 +40,7 @@ def trailing_median(df: DataFrame, keys: Sequence[str], column: str, days: int)
     """
     day = [*keys, "report_date"]
     distance = f"explode(sequence(1, {days})) AS distance"
-    binned = _binned(_candidates(df, day, column), _COARSE)
+    binned = _binned(_candidates(df, day, column), _RESOLUTIONS[0])
     looked_back_at = _tally(binned, day, "bin").selectExpr("*", distance)
     middle = _middle_bins(
         looked_back_at.withColumn("report_date", F.date_add("report_date", "distance")), day
@@ -46,7 +48,8 @@ def trailing_median(df: DataFrame, keys: Sequence[str], column: str, days: int)
     wanted = middle.selectExpr("*", "report_date AS wanted_by", distance).withColumn(
         "report_date", F.date_sub("report_date", "distance")
     )
-    return _finish(_inside(binned, wanted, day).withColumn("report_date", F.col("wanted_by")), day)
+    fetched = _inside(binned, wanted, day).withColumn("report_date", F.col("wanted_by"))
+    return _select(materialize(_tally(fetched, day, "value")), day, _RESOLUTIONS[1:])
 
 
 def _candidates(
@@ -62,11 +65,15 @@ def _candidates(
     )
 
 
-def _finish(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From the values in the middle coarse bins to the median."""
-    binned = _binned(_tally(candidates, keys, "value"), _FINE)
-    closest = _inside(binned, _middle_bins(binned, keys), keys)
-    middle_values = _middle_bins(closest.withColumn("bin", F.col("value")), keys)
+def _select(candidates: DataFrame, keys: Sequence[str], resolutions: Sequence[int]) -> DataFrame:
+    """Narrow the candidates while some key has too many, then pick the middle ones."""
+    for resolution in resolutions:
+        if candidates.groupBy(*keys).count().where(F.col("count") > MAX_SORTED_VALUES).isEmpty():
+            break
+        binned = _binned(candidates, resolution)
+        middle = materialize(_middle_bins(binned, keys))
+        candidates = materialize(_tally(_inside(binned, middle, keys), keys, "value"))
+    middle_values = _middle_bins(candidates.withColumn("bin", F.col("value")), keys)
     return middle_values.groupBy(*keys, "value_count").agg(
         F.expr("IF(value_count % 2 = 1, min(bin), (min(bin) + max(bin)) / 2) AS median")
     )

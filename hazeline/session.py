@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,9 +24,13 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -46,10 +51,20 @@ def new_scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.gettempdir()
     folder = SharedPath(spark, f"{shared.rstrip('/')}/hazeline-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    remove = folder.make_temporary_folder()
+    if scope := _scope.get():
+        scope.callback(remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes at its end, for sessions that never exit."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared scratch space and read it back.
 
@@ -76,6 +91,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised once all the steps have ended.
     """
+    # Wrapped one by one, so that each thread gets its own copy of the caller's job properties.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

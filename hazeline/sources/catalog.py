@@ -1,9 +1,9 @@
 """Reading and writing catalog tables. Writes match columns by name and return their counts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators.cleaning import lower_case_columns
-from hazeline.sources.counting import Counts, counted
+from hazeline.sources.counting import Counts, Metrics, counted
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -12,21 +12,21 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return lower_case_columns(spark.table(name))
 
 
-def append_table(df: DataFrame, name: str, *metrics: Column) -> Counts:
+def append_table(df: DataFrame, name: str, metrics: Metrics = ()) -> Counts:
     """Add the rows to the table."""
-    return _insert(df, f"INTO {name}", *metrics)
+    return _insert(df, f"INTO {name}", metrics)
 
 
-def rebuild_table(df: DataFrame, name: str, *metrics: Column) -> Counts:
+def rebuild_table(df: DataFrame, name: str, metrics: Metrics = ()) -> Counts:
     """Empty the table and fill it with these rows."""
-    return _insert(df, f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'static')", *metrics)
+    return _insert(df, f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'static')", metrics)
 
 
-def replace_partitions(df: DataFrame, name: str, *metrics: Column) -> Counts:
+def replace_partitions(df: DataFrame, name: str, metrics: Metrics = ()) -> Counts:
     """Replace the partitions that the rows fall into, and leave the others alone."""
-    return _insert(df, f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'dynamic')", *metrics)
+    return _insert(df, f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'dynamic')", metrics)
 
 
-def _insert(df: DataFrame, target: str, *metrics: Column) -> Counts:
+def _insert(df: DataFrame, target: str, metrics: Metrics) -> Counts:
     statement = f"INSERT {target} BY NAME SELECT * FROM {{rows}}"
-    return counted(df, lambda rows: rows.sparkSession.sql(statement, rows=rows), *metrics)
+    return counted(df, lambda rows: rows.sparkSession.sql(statement, rows=rows), metrics)

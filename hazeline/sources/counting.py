@@ -1,14 +1,15 @@
 """Counting rows while they are written, so that a job's report costs no second pass."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 Counts = dict[str, int]
+Metrics = Sequence[Column]
 
 
-def counted(df: DataFrame, write: Callable[[DataFrame], object], *metrics: Column) -> Counts:
+def counted(df: DataFrame, write: Callable[[DataFrame], object], metrics: Metrics = ()) -> Counts:
     """Call `write` on `df`, and return its number of `rows` and the aggregate `metrics`.
 
     `write` must not shuffle: only in a job's last stage does Spark count a retried task once.

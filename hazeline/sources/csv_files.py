@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import nan_to_null, normalize_timestamps
 from hazeline.schemas import Columns, ddl
-from hazeline.sources.counting import Counts, counted
+from hazeline.sources.counting import Counts, Metrics, counted
 from hazeline.sources.parquet import empty_frame
 from hazeline.sources.paths import SharedPath
 
@@ -57,7 +57,7 @@ def scan_csv(
     return nan_to_null(rows)
 
 
-def write_csv(df: DataFrame, path: str, *metrics: Column) -> Counts:
+def write_csv(df: DataFrame, path: str, metrics: Metrics = ()) -> Counts:
     """Replace the CSV at `path`. A path that holds anything else is refused."""
     if not all(fnmatch(name, "part-*.csv") for name in SharedPath(df.sparkSession, path).names()):
         raise FileExistsError(f"{path} holds more than an earlier CSV export.")
@@ -66,7 +66,7 @@ def write_csv(df: DataFrame, path: str, *metrics: Column) -> Counts:
         files = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).mode("overwrite")
         files.options(header=True, timestampNTZFormat=_TIME_FORMAT, **DIALECT).csv(path)
 
-    return counted(df, write, *metrics)
+    return counted(df, write, metrics)
 
 
 def append_csv(df: DataFrame, path: str, load_id: str) -> Counts:

@@ -88,7 +88,8 @@ class Lake:
         home = literal(SharedPath(self.spark, self.path(spec.namespace)).absolute())
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {home}")
         name = f"{namespace}.{spec.name}"
-        table = Table(self.spark, spec, name, self.table_path(spec), self._staging(spec))
+        id_note = SharedPath(self.spark, self.path("next_ids", spec.namespace, spec.name))
+        table = Table(self.spark, spec, name, self.table_path(spec), self._staging(spec), id_note)
         table.register()
         return table
 
@@ -101,15 +102,16 @@ class Lake:
         """
         if from_csv:
             return self._read_csv(layer, location)
-        if location is None:
-            self._require_whole(layer)
-            return scan_table(self.spark, self.table(layer).name)
-        if SharedPath(self.spark, location).exists():
+        path = location or self.table_path(layer)
+        if not SharedPath(self.spark, path).exists():
+            if "/" not in path and self.spark.catalog.tableExists(path):
+                return scan_table(self.spark, path)
+            log.warning("%s does not exist and is read as empty", path)
+            return empty_frame(self.spark, layer.stored_columns)
+        if location:
             return scan_parquet(self.spark, location, layer.stored_columns)
-        if "/" not in location and self.spark.catalog.tableExists(location):
-            return scan_table(self.spark, location)
-        log.warning("%s does not exist and is read as empty", location)
-        return empty_frame(self.spark, layer.stored_columns)
+        self._require_whole(layer)
+        return scan_table(self.spark, self.table(layer).name)
 
     def snapshot(self, spec: TableSpec) -> DataFrame:
         """A table's present files, unaffected by later loads. The table must exist."""

@@ -1,5 +1,7 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -35,13 +37,22 @@ class SharedPath:
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that did not exist before, and have it removed when Spark exits."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create a folder that did not exist before, and have it removed when Spark exits.
+
+        Returns a function that removes it sooner. No other path can be removed through this class.
+        """
         if self.exists():
             raise FileExistsError(self._text)
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file."""
         stream = self._files.create(self._path)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from hazeline.sources.counting import Counts, Metrics, counted
 from hazeline.sources.paths import SharedPath
 
 
@@ -33,9 +34,9 @@ class Staging:
         self._manifest = folder / "rows/_manifest"
         self._published = folder / "published"
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, metrics: Metrics = ()) -> Counts:
         """Replace the staged rows and withdraw their manifest."""
-        rows.write.parquet(self.rows_path, mode="overwrite")
+        return counted(rows, lambda df: df.write.parquet(self.rows_path, "overwrite"), metrics)
 
     def seal(self, change: str | None, emptied: list[str] | None) -> None:
         """Declare the staged rows complete. From here on, the rewrite will happen."""

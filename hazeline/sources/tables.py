@@ -1,9 +1,10 @@
 """Parquet catalog tables with ids, audit times and writes that can safely be repeated."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from hazeline.operators.cleaning import with_audit_time
 from hazeline.operators.numbering import with_surrogate_id
 from hazeline.schemas import Columns, ddl
 from hazeline.sources.catalog import append_table, rebuild_table, replace_partitions, scan_table
-from hazeline.sources.counting import Counts, counted
+from hazeline.sources.counting import Counts, Metrics
 from hazeline.sources.parquet import empty_frame, scan_parquet
 from hazeline.sources.paths import SharedPath
 from hazeline.sources.staging import Staging
@@ -68,6 +69,7 @@ class Table:
     name: str
     location: str
     staging: Staging
+    id_note: SharedPath
 
     def register(self) -> None:
         """Create the table if the catalog lacks it, adopting any files at its location."""
@@ -107,29 +109,24 @@ class Table:
         return {row.partition.removeprefix("load_id=") for row in partitions}
 
     def next_id(self) -> int:
-        """The id above all stored ones."""
+        """An id above all stored ones: as the last write noted it, or by a scan after a stop."""
+        note = self.id_note.read_text()
+        if note.endswith("\n"):
+            return int(note)
         return (self.read().agg(F.max(self.spec.id_column)).first()[0] or 0) + 1
 
-    def append(
-        self,
-        rows: DataFrame,
-        *metrics: Column,
-        load_id: str | None = None,
-        first_id: int | None = None,
-    ) -> Counts:
-        """Add rows. In a table partitioned by load, repeating a `load_id` replaces that load.
-
-        A writer that keeps track of the `first_id` that is free spares the scan for it.
-        """
+    def append(self, rows: DataFrame, metrics: Metrics = (), load_id: str | None = None) -> Counts:
+        """Add rows. In a table partitioned by load, repeating a `load_id` replaces that load."""
         self.finish_rewrite()
-        write = replace_partitions if load_id and self.spec.by_load else append_table
-        return write(self._stamped(self._partitioned(rows, load_id), first_id), self.name, *metrics)
+        insert = replace_partitions if load_id and self.spec.by_load else append_table
+        write = partial(insert, name=self.name)
+        return self._write_stamped(self._partitioned(rows, load_id), write, metrics)
 
-    def replace(self, rows: DataFrame, *metrics: Column) -> Counts:
-        """Replace all rows with others that do not depend on them."""
+    def replace(self, rows: DataFrame, metrics: Metrics = ()) -> Counts:
+        """Replace all rows with others that do not depend on them. Ids start again from 1."""
         self.finish_rewrite()
-        stamped = self._stamped(self._partitioned(rows), first_id=1)
-        return rebuild_table(stamped, self.name, *metrics)
+        write = partial(rebuild_table, name=self.name)
+        return self._write_stamped(self._partitioned(rows), write, metrics, first_id=1)
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -141,7 +138,11 @@ class Table:
         return self.read(periods)
 
     def rewrite(
-        self, rows: DataFrame, periods: Periods | None, *metrics: Column, change: str | None = None
+        self,
+        rows: DataFrame,
+        periods: Periods | None,
+        metrics: Metrics = (),
+        change: str | None = None,
     ) -> Counts:
         """Make `rows` the content of `periods`, or of the whole table. They may derive from it.
 
@@ -155,12 +156,8 @@ class Table:
             return {}
         # The period is wrapped in an array, because a set would leave out a null.
         period = self.spec.period.expression if self.spec.period else "0"
-        counts = counted(
-            self._stamped(rows),
-            lambda stamped: self.staging.write(stamped.select(*self.spec.stored_columns)),
-            F.expr(f"collect_set(array({period})) AS filled"),
-            *metrics,
-        )
+        periods_filled = F.expr(f"collect_set(array({period})) AS filled")
+        counts = self._write_stamped(rows, self.staging.write, [periods_filled, *metrics])
         filled = {value for (value,) in counts.pop("filled")}
         emptied = None if periods is None else [literal(value) for value in set(periods) - filled]
         self.staging.seal(change, emptied)
@@ -189,12 +186,25 @@ class Table:
             return dated.hint("rebalance", period.name)
         return rows
 
-    def _stamped(self, rows: DataFrame, first_id: int | None = None) -> DataFrame:
-        if self.spec.id_column:
-            rows = with_surrogate_id(rows, self.spec.id_column, first_id or self.next_id())
-        if self.spec.audit_column and self.spec.audit_column not in rows.columns:
-            rows = with_audit_time(rows, self.spec.audit_column)
-        return rows
+    def _write_stamped(
+        self,
+        rows: DataFrame,
+        write: Callable[..., Counts],
+        metrics: Metrics,
+        first_id: int | None = None,
+    ) -> Counts:
+        """Fill in missing audit times and ids, call `write`, and note which id is free next."""
+        audit_column, id_column = self.spec.audit_column, self.spec.id_column
+        if audit_column and audit_column not in rows.columns:
+            rows = with_audit_time(rows, audit_column)
+        if not id_column:
+            return write(rows, metrics=metrics)
+        first_id = first_id or self.next_id()
+        self.id_note.write_text("")
+        last_id = F.greatest(F.max(id_column), F.lit(first_id - 1)).alias("last_id")
+        counts = write(with_surrogate_id(rows, id_column, first_id), metrics=[last_id, *metrics])
+        self.id_note.write_text(f"{counts.pop('last_id') + 1}\n")
+        return counts
 
 
 def is_among(period: Column, periods: Periods) -> Column:

@@ -64,8 +64,7 @@ class _DualSink:
     def __init__(self, lake: Lake, registry: DataFrame, load_table: bool) -> None:
         self._lake, self._registry, self._load_table = lake, registry, load_table
         self._csv = lake.csv_path(BRONZE_SENSORS)
-        # The table's next free id; unknown at the start and after a failure, when it may also lag.
-        self._next_id: int | None = None
+        self._table_may_lag = True
         self._total_rows = 0
 
     def write(self, messages: DataFrame, batch_key: str) -> None:
@@ -84,15 +83,13 @@ class _DualSink:
             return
         try:
             table = self._lake.table(BRONZE_SENSORS)
-            if self._next_id is None:
+            if self._table_may_lag:
                 self._catch_up(table, batch_key)
-                self._next_id = table.next_id()
             if readings is not None:
-                free = F.expr("max(reading_id) + 1 AS next_id")
-                stored = table.append(readings, free, load_id=batch_key, first_id=self._next_id)
-                self._next_id = stored["next_id"] or self._next_id
+                table.append(readings, load_id=batch_key)
+            self._table_may_lag = False
         except (PySparkException, Py4JJavaError) as error:
-            self._next_id = None
+            self._table_may_lag = True
             log.warning("The Bronze table write failed; going on with the files: %s", error)
 
     def _catch_up(self, table: Table, current_key: str | None) -> None:
@@ -127,6 +124,6 @@ def stream_new_measurements(
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
     totals = F.expr("struct(min(first_fetched_at) AS first, sum(times_seen) AS seen) AS totals")
-    return pick_per_key(sightings, _MEASUREMENT_KEY, "last_poll", totals).withColumns(
-        {"first_fetched_at": F.col("totals.first"), "times_seen": F.col("totals.seen")}
-    )
+    latest = pick_per_key(sightings, _MEASUREMENT_KEY, "last_poll", totals)
+    over_all_polls = {"first_fetched_at": F.col("totals.first"), "times_seen": F.col("totals.seen")}
+    return latest.withColumns(over_all_polls).drop("totals")

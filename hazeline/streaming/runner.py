@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.joins import lookup_join
-from hazeline.session import cached
+from hazeline.session import cached, scratch_scope
 from hazeline.sources.lake import Lake
 from hazeline.sources.tables import Periods, Table
 
@@ -34,7 +34,8 @@ def start_batches(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number:012d}")
+        with scratch_scope():
+            handle(batch, f"{stream_id}-{number:012d}")
         log.info("Stream %s: batch %d is stored", name, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)

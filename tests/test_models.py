@@ -189,6 +189,8 @@ def test_planted_faults_are_told_from_planted_pollution(spark):
                 name: level * factors.get(name, 1) * draw.lognormvariate(0, 0.03)
                 for name, level in usual.items()
             }
+            if sensor == 0 and 80 <= hour < 90:
+                truth, measures = "device_fault", measures | {"pm25": 20.0, "pm10": 28.0}
             rows.append({"sensor_id": f"s{sensor}", "recorded_at": at(hours=hour), **measures})
             truths.append(truth)
     bronze, registry = table(spark, "sensor_readings", rows), table(spark, "sensor_registry", [])

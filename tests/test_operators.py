@@ -6,18 +6,18 @@ import statistics
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations, groupby
+from unittest.mock import patch
 
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hazeline.analytics.background import spike_free_baseline
-from hazeline.operators import enrich
+from hazeline.operators import enrich, medians
 from hazeline.operators.asof import asof_join
 from hazeline.operators.components import component_roots
 from hazeline.operators.linkage import with_linked_cluster
-from hazeline.operators.medians import exact_median, trailing_median
 from hazeline.operators.neighbours import NearestSearch
 from hazeline.operators.numbering import with_row_number
 from hazeline.operators.runs import equal_runs
@@ -44,8 +44,9 @@ def lowest_connected(nodes, edges):
     return {node: min(group) for node, group in groups.items()}
 
 
+@pytest.mark.parametrize("max_sorted", [medians.MAX_SORTED_VALUES, 2])
 @given(
-    st.lists(
+    rows=st.lists(
         st.tuples(
             st.sampled_from(["a", "b", None]),
             st.floats(-1e300, 1e300)
@@ -55,17 +56,22 @@ def lowest_connected(nodes, edges):
         )
     )
 )
-def test_weighted_median(spark, rows):
+@example(rows=[("a", 50 + step * 1e-13, 1 + step % 3) for step in range(200)])
+def test_weighted_median(spark, max_sorted, rows):
     series = defaultdict(list)
     for key, value, weight in rows:
         series[key] += [value] * weight
-    with_gaps = [*rows, ("a", None, 1), ("c", math.nan, 1)]
-    medians = exact_median(frame(spark, "k string, x double, n bigint", with_gaps), ["k"], "x", "n")
+    gaps = [("a", None, 1), ("c", math.nan, 1)]
+    tally = frame(spark, "k string, x double, n bigint", rows + gaps)
+    with patch.object(medians, "MAX_SORTED_VALUES", max_sorted):
+        found = medians.exact_median(tally, ["k"], "x", "n")
     expected = {(key, len(xs), statistics.median(xs)) for key, xs in series.items()}
-    assert set(values(medians)) == expected
+    assert set(values(found)) == expected
 
 
-def test_trailing_median_looks_only_at_the_days_before(spark, draw):
+@pytest.mark.parametrize("max_sorted", [medians.MAX_SORTED_VALUES, 2])
+def test_trailing_median_looks_only_at_the_days_before(spark, draw, monkeypatch, max_sorted):
+    monkeypatch.setattr(medians, "MAX_SORTED_VALUES", max_sorted)
     days = [date(2025, 3, 1) + timedelta(offset) for offset in range(20)]
     online = days[:4] + days[9:14]
     rows = [("a", draw.choice(online), draw.lognormvariate(3, 1)) for _ in range(500)]
@@ -74,7 +80,7 @@ def test_trailing_median_looks_only_at_the_days_before(spark, draw):
         if earlier := [x for _, other, x in rows if 1 <= (day - other).days <= 3]:
             expected.add(("a", day, len(earlier), statistics.median(earlier)))
     readings = frame(spark, "k string, report_date date, x double", rows)
-    assert set(values(trailing_median(readings, ["k"], "x", 3))) == expected
+    assert set(values(medians.trailing_median(readings, ["k"], "x", 3))) == expected
 
 
 @pytest.mark.parametrize("max_in_row", [65_535, 100, 1])

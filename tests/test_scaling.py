@@ -12,7 +12,7 @@ from hazeline.plans.catalogue import PLANS
 from hazeline.sources.lake import SILVER
 from tests.support import at, settings, table
 
-# The results that are one lazy plan, which can be inspected without running anything.
+# The results whose main work is one lazy plan, which can be inspected without running it.
 SINGLE_PLANS = """
     approx_active_sensors approx_city_percentiles approx_ingest_lag aqi_by_band aqi_grid
     chosen_cities_kpis city_current_advisory city_daily_live daily_worst_sensors fetch_audit

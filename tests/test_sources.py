@@ -11,11 +11,12 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from hazeline.schemas import ddl
-from hazeline.session import materialize, new_scratch_folder
+from hazeline.session import materialize, new_scratch_folder, scratch_scope, side_by_side
 from hazeline.sources import station_json
 from hazeline.sources.csv_files import append_csv, scan_csv, write_csv
 from hazeline.sources.csv_lines import broken_lines, parse_csv_lines, scan_csv_lines, sound_records
 from hazeline.sources.inputs import input_path, read_input
+from hazeline.sources.paths import SharedPath
 from tests.support import NOON, frame, settings, table, values
 
 COLUMNS = {"id": "bigint", "name": "string", "value": "double", "recorded_at": "timestamp_ntz"}
@@ -159,3 +160,11 @@ def test_configuration_may_be_kept_as_csv(spark, tmp_path):
     assert values(read_input(spark, str(tmp_path), "city_centroids")) == [("Alba", 1, 28.5, 69.25)]
     (tmp_path / "health_advisories.csv").write_text("aqi_category,advice\r\nGood,Go\r\n")
     assert values(read_input(spark, str(tmp_path), "health_advisories")) == [("Good", "Go")]
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = new_scratch_folder(spark)
+    with scratch_scope():
+        (within,) = side_by_side(spark, lambda: new_scratch_folder(spark))
+    folders = before, within, new_scratch_folder(spark)
+    assert [SharedPath(spark, folder).exists() for folder in folders] == [True, False, True]

@@ -41,6 +41,13 @@ def test_appends_match_columns_by_name_and_keep_ids_unique(daily, rows):
     assert len(set(values(daily.read(), "stored_at"))) == 2
 
 
+def test_ids_stay_unique_after_a_stop_right_behind_an_append(daily, rows):
+    with stopping(tables, "append_table"), pytest.raises(Stop):
+        daily.append(rows)
+    daily.append(rows)
+    assert len(set(values(daily.read(), "id"))) == 9
+
+
 def test_repeating_a_load_replaces_it(lake, rows):
     loads = lake.table(LOADS)
     for load_id in ("first", "second", "second"):
