@@ -13,7 +13,7 @@ from hazeline.operators.gold import CITY_DAY_KEY, city_daily, city_daily_warehou
 from hazeline.session import materialize
 from hazeline.sources.counting import Counts
 from hazeline.sources.lake import GOLD, SILVER, Lake
-from hazeline.sources.tables import TableSpec
+from hazeline.sources.tables import TableSpec, is_among
 
 # One row per incremental refresh: the `processed_at` of the newest Silver load it covered.
 COVERED_LOADS = TableSpec("analytics", "city_daily_coverage", {"processed_at": "timestamp_ntz"})
@@ -82,7 +82,7 @@ def refresh_gold(
 def _on_dates(silver: DataFrame, dates: list[date]) -> DataFrame:
     """The rows of these dates, found by partition where Silver is the lake's own."""
     day = F.col("report_date") if "report_date" in silver.columns else utc_date()
-    return silver.where(day.isin(dates))
+    return silver.where(is_among(day, dates))
 
 
 def _upsert_city_days(lake: Lake, figures: DataFrame, touched: DataFrame, years: set[int]) -> None:

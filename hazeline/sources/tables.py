@@ -154,12 +154,12 @@ class Table:
         last = self.staging.sealed()
         if change and last and last.change == change:
             return {}
-        # The period is wrapped in an array, because a set would leave out a null.
+        # Periods are compared as text, which keeps null in the set and very old dates as they are.
         period = self.spec.period.expression if self.spec.period else "0"
-        periods_filled = F.expr(f"collect_set(array({period})) AS filled")
+        periods_filled = F.expr(f"collect_set(coalesce(string({period}), 'None')) AS filled")
         counts = self._write_stamped(rows, self.staging.write, [periods_filled, *metrics])
-        filled = {value for (value,) in counts.pop("filled")}
-        emptied = None if periods is None else [literal(value) for value in set(periods) - filled]
+        filled = set(counts.pop("filled"))
+        emptied = None if periods is None else [literal(p) for p in periods if str(p) not in filled]
         self.staging.seal(change, emptied)
         self.finish_rewrite()
         return counts
@@ -209,5 +209,6 @@ class Table:
 
 def is_among(period: Column, periods: Periods) -> Column:
     """True where `period` is one of `periods`, null included, in a form that prunes partitions."""
-    among = period.isin([value for value in periods if value is not None])
+    # As SQL, because PySpark passes dates through the Julian calendar, which moves very old ones.
+    among = period.isin([F.expr(literal(value)) for value in periods if value is not None])
     return among | period.isNull() if None in periods else among

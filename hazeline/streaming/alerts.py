@@ -1,9 +1,8 @@
 """Alerts on dangerous readings, one by one and folded into episodes."""
 
 import logging
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,19 +77,20 @@ def stream_alert_episodes(
         if days := episodes.periods_of(bursts):
             days = _with_days_in_reach(episodes, days)
             both = episodes.read_to_rewrite(days).union(bursts.select(*ALERT_EPISODES.columns))
-            merged = merge_intervals(both, "sensor_id", _gap(), *_episode_totals())
-            episodes.rewrite(merged, days, change=batch_key)
+            episodes.rewrite(_as_episodes(both), days, change=batch_key)
 
     needed = alerts.select(*SENSOR_KEY, "aqi_value")
     return start_batches(needed, lake, "alert_episodes", update, every_seconds)
 
 
-def _gap() -> Column:
-    return span(minutes=EPISODE_GAP_MINUTES)
-
-
-def _episode_totals() -> list[Column]:
-    return [F.sum("alert_count").alias("alert_count"), F.max("peak_aqi").alias("peak_aqi")]
+def _as_episodes(intervals: DataFrame) -> DataFrame:
+    return merge_intervals(
+        intervals,
+        "sensor_id",
+        span(minutes=EPISODE_GAP_MINUTES),
+        F.sum("alert_count").alias("alert_count"),
+        F.max("peak_aqi").alias("peak_aqi"),
+    )
 
 
 def _with_days_in_reach(episodes: Table, alert_days: Periods) -> Periods:
@@ -98,11 +98,11 @@ def _with_days_in_reach(episodes: Table, alert_days: Periods) -> Periods:
     spans = (
         episodes.read_to_rewrite(periods=None)
         .groupBy(F.expr(episodes.spec.period.expression))
-        .agg((F.min("started_at") - _gap()).cast("date"))
+        .agg(F.min("started_at").cast("date"))
         .collect()
     )
     return {*alert_days} | {
         last
         for last, first in spans
-        if any(first <= day <= last + timedelta(days=1) for day in alert_days)
+        if any(max(first - day, day - last).days <= 1 for day in alert_days)
     }

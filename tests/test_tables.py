@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -72,6 +72,14 @@ def test_a_rewrite_leaves_the_files_of_other_days_alone(daily):
     assert files_of_tomorrow() == before != set()
 
 
+def test_a_rewrite_finds_the_days_of_wildly_wrong_clocks(spark, daily):
+    times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23)]
+    strays = frame(spark, "recorded_at timestamp_ntz, total bigint", [(time, 5) for time in times])
+    daily.append(strays)
+    add_ten(daily, daily.periods_of(strays))
+    assert values(daily.read(), "total") == [1, 2, 3, 15, 15, 15]
+
+
 def test_a_rewrite_can_leave_days_empty(daily):
     daily.rewrite(daily.read([TODAY]).limit(0), [TODAY, None])
     assert values(daily.read(), "total") == [2]
