@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import lookup_join
-from hazeline.session import materialize
+from hazeline.session import LoopState
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     The roots themselves get no row.
     """
     ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = materialize(ordered.distinct())
+    state = LoopState()
+    links = state.store(ordered.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.store(_small_star(_large_star(links)))
     return links
 
 

@@ -40,19 +40,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
-    """Make a fresh folder that every executor can reach and that lasts until Spark exits.
+def new_scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """Make a fresh folder that every executor can reach.
 
-    It lies under `spark.checkpoint.dir`. Only a local session may do without that setting.
+    It lies under `spark.checkpoint.dir`; only a local session may do without that setting. It goes
+    at the end of the enclosing `scratch_scope`, unless it is `lasting`, and when Spark exits.
     """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.gettempdir()
     folder = SharedPath(spark, f"{shared.rstrip('/')}/hazeline-{uuid.uuid4().hex}")
     remove = folder.make_temporary_folder()
-    if scope := _scope.get():
+    if not lasting and (scope := _scope.get()):
         scope.callback(remove)
     return str(folder)
 
@@ -76,6 +77,41 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class LoopState:
+    """What a loop carries from pass to pass. Only the newest pass takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._newest = ExitStack()
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Materialize `df`, and free what the call before this one returned."""
+        older, self._newest = self._newest, ExitStack()
+        if outer := _scope.get():
+            outer.callback(self._newest.close)
+        token = _scope.set(self._newest)
+        try:
+            stored = materialize(df)
+        finally:
+            _scope.reset(token)
+        older.close()
+        return stored
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs room for all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the several actions of a block. Lost blocks are recomputed."""

@@ -53,14 +53,18 @@ class SharedPath:
 
         return remove
 
-    def write_text(self, text: str) -> None:
-        """Write a small UTF-8 file."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._files.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         """Read a small UTF-8 file; a missing one is empty."""
         if not self.exists():
