@@ -27,6 +27,9 @@ from hazeline.llm.vocabularies import SharedCodec
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
+# A control id shows nothing, but parts the bytes around it. It is spelt as a byte that UTF-8 lacks.
+_SILENT = b"\xff"
+
 # SentencePiece replaces each byte of a broken character; Python's own handler replaces them as one.
 codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
 
@@ -94,12 +97,13 @@ class PieceCodec:
         self._compatible = lru_cache(1 << 18)(self._merges_into)
         self._memo = ChunkMemo(lambda words: list(map(self._encode_word, words)))
 
-        surfaces = [b""] * len(pieces)
+        surfaces = [_SILENT] * len(pieces)
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
         for piece, number in self._ids.items():
             surfaces[number] = piece.replace(SPACE_MARK, " ").encode()
         for byte, number in enumerate(self._byte_ids):
-            surfaces[number] = bytes([byte])
+            surfaces[number] = bytes([byte]).replace(_SILENT, "\ufffd".encode())
+        self._is_silent = np.array([surface == _SILENT for surface in surfaces])
         self._surfaces = Ragged.of_buffers(surfaces, np.uint8)
         adds_space = model.normalize("a").startswith(SPACE_MARK)
         self._opens_text = [adds_space and piece.startswith(SPACE_MARK) for piece in pieces]
@@ -117,14 +121,13 @@ class PieceCodec:
         """The text of each row of ids, less the space that encoding puts in front."""
         in_model = (ids.values >= 0) & (ids.values < len(self._surfaces))
         ids = Ragged(np.where(in_model, ids.values, self._model.unk_id()), ids.bounds)
-        shown = ids.keep(self._surfaces.lengths[ids.values] > 0)
-        texts = self._surfaces.take(shown.values).merge(shown.bounds).to_binary().to_pylist()
-        return [
-            text[self._opens_text[shown[row][0]] :].decode(errors="replace_each_byte")
-            if text
-            else ""
-            for row, text in enumerate(texts)
-        ]
+        texts = self._surfaces.take(ids.values).merge(ids.bounds).to_binary().to_pylist()
+        shown = ids.keep(~self._is_silent[ids.values])
+        decoded = []
+        for row, text in enumerate(texts):
+            whole = "".join(part.decode(errors="replace_each_byte") for part in text.split(_SILENT))
+            decoded.append(whole[self._opens_text[shown[row][0]] :] if whole else "")
+        return decoded
 
     def _encode_word(self, word: str) -> bytes:
         # A character that is in no piece stays a token by itself, and is spelt in bytes below.
