@@ -1,7 +1,8 @@
 """The tokens of a text that may be personal data, as a graph for the random field.
 
 A plain lower-case word is taken to be nothing personal, unless it stands before an `@` or soon
-after a word like "password". It is no node then, but still shows in its neighbours' features.
+after a word like "password". A node's features are its shape and the cues before it; without a cue,
+the words around it say nothing, so that chance cannot add up over many mentions.
 """
 
 import math
@@ -37,7 +38,6 @@ GAPS = {
     "space": " ",
     "hyphen": "[-'’]",
     "dot": r"\.",
-    "at": "@",
     "stop": r"\. ",
     "comma": ", ",
     "comma and line": r",\s*\n\s*",
@@ -45,13 +45,12 @@ GAPS = {
     "other": "(?s:.*)",
 }
 
-# A token's kind is its cue class if it has one, and otherwise its shape.
-_KINDS = (*SHAPES, *(f"{cue} cue" for cue in CUES), "no token")
+_CUE_CLASSES = ("none", *CUES)
 _FEATURE_SHAPES = (
-    (len(_KINDS), 2, 2),
-    (len(SHAPES), len(GAPS), len(_KINDS)),
-    (len(SHAPES), len(GAPS), len(_KINDS)),
-    (len(SHAPES), 2, len(_KINDS), len(_KINDS)),
+    (len(SHAPES),),
+    (2, 2, 2),
+    (len(SHAPES), len(_CUE_CLASSES), len(GAPS)),
+    (len(SHAPES), len(_CUE_CLASSES)),
 )
 FEATURES = sum(map(math.prod, _FEATURE_SHAPES))
 
@@ -59,6 +58,7 @@ _IN_TOKEN = byte_table(b for b in range(256) if b > 127 or chr(b).isalnum() or c
 _DIGIT = byte_table(b"0123456789")
 _GAP = re.compile("|".join(f"({pattern})" for pattern in GAPS.values()))
 _GAP_NUMBER = {name: number for number, name in enumerate(GAPS)}
+_LINKING_GAPS = [_GAP_NUMBER["space"], _GAP_NUMBER["assignment"]]
 
 
 class Mentions:
@@ -70,14 +70,13 @@ class Mentions:
         folded = pc.utf8_lower(words.vocabulary)
         shapes = _shapes(words.vocabulary)
         self._owners = words.codes.owners
-        self._kinds = _kinds(folded, shapes)[words.codes.values]
+        self._cues = _cue_classes(folded)[words.codes.values]
 
         is_lower = shapes[words.codes.values] == SHAPES.index("lower")
         is_node = ~is_lower | self._in_telling_place()
         self._nodes = nodes = np.flatnonzero(is_node)
-        before, after = self._gaps_before(nodes), self._gaps_before(nodes + 1)
-        tight = before <= _GAP_NUMBER["dot"]
-        self._continues = tight & (np.diff(nodes, prepend=-2) == 1)
+        gap = self._gaps_before(nodes)
+        self._continues = (gap <= _GAP_NUMBER["dot"]) & (np.diff(nodes, prepend=-2) == 1)
         chain = np.flatnonzero(self._continues)
 
         # Tokens are alike if only their case differs. One that its text also has as a plain word
@@ -90,12 +89,14 @@ class Mentions:
         travels = ~ordinary & (shape != SHAPES.index("few digits"))
         skips = _successive_mentions(identity[nodes], np.flatnonzero(travels))
 
-        last, second_last = self._kinds_at(-1), self._kinds_at(-2)
+        cue, earlier_cue = self._cues_before(1), self._cues_before(2)
+        linked = (cue == _CUE_CLASSES.index("link")) & np.isin(gap, _LINKING_GAPS)
+        echoes = (identity[nodes] == identity[nodes - 1]) & (nodes > 0)
         columns = (
-            (self._kinds[nodes], ordinary, identity[nodes] == np.roll(identity, 1)[nodes]),
-            (shape, before, last),
-            (shape, after, self._kinds_at(1)),
-            (shape, tight, last, second_last),
+            (shape,),
+            (self._cues[nodes] > 0, ordinary, echoes),
+            (shape, cue, gap * (cue > 0)),
+            (shape, earlier_cue * linked),
         )
         firsts = bounds_of(list(map(math.prod, _FEATURE_SHAPES)))[:-1]
         features = np.transpose(list(map(np.ravel_multi_index, columns, _FEATURE_SHAPES))) + firsts
@@ -133,15 +134,13 @@ class Mentions:
         same_text = np.diff(self._owners, prepend=-1) == 0
         before_at = following == ord("@")
         before_at |= np.roll(before_at & same_text, -1) & (following == ord("."))
-        after_cue = np.roll(self._kinds == _KINDS.index("secret cue"), 1) & same_text
+        after_cue = np.roll(self._cues == _CUE_CLASSES.index("secret"), 1) & same_text
         return before_at | after_cue | np.roll(after_cue, 1) & same_text
 
-    def _kinds_at(self, distance: int) -> np.ndarray:
-        others = (self._nodes + distance).clip(0, len(self._kinds) - 1)
-        there = (others - self._nodes == distance) & (
-            self._owners[others] == self._owners[self._nodes]
-        )
-        return np.where(there, self._kinds[others], _KINDS.index("no token"))
+    def _cues_before(self, distance: int) -> np.ndarray:
+        others = self._nodes - distance
+        in_text = others >= self._words.codes.bounds[self._owners[self._nodes]]
+        return self._cues[others.clip(0)] * in_text
 
     def _gaps_before(self, tokens: np.ndarray) -> np.ndarray:
         classes = np.full(len(tokens), _GAP_NUMBER["other"])
@@ -179,10 +178,10 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     return shapes.astype(np.int8)
 
 
-def _kinds(folded: pa.Array, shapes: np.ndarray) -> np.ndarray:
-    cues = {word: _KINDS.index(f"{cue} cue") for cue, words in CUES.items() for word in words}
-    found = pc.index_in(folded, pa.array(list(cues), folded.type)).fill_null(-1).to_numpy()
-    return np.where(found < 0, shapes, np.array(list(cues.values()), np.int8)[found])
+def _cue_classes(folded: pa.Array) -> np.ndarray:
+    classes = {word: _CUE_CLASSES.index(cue) for cue, words in CUES.items() for word in words}
+    found = pc.index_in(folded, pa.array(list(classes), folded.type)).fill_null(len(classes))
+    return np.array([*classes.values(), 0], np.int8)[found.to_numpy()]
 
 
 def _successive_mentions(identity: np.ndarray, nodes: np.ndarray) -> np.ndarray:
