@@ -44,9 +44,10 @@ def format_chats(
     (logged conversations equal to this one, of which the lowest id stands for all). A conversation
     has one row for each span of `part_turns` turn numbers, which is a single row for most.
 
-    Repeated rows count once. Turns without a number come last, and different turns with the same
-    number all stay, in a fixed order. A null text is empty and a null role is `unknown`. Rows
-    without `conv_id` belong to no conversation. Other columns are ignored. No turns give no rows.
+    Repeated rows count once. Turns without a number come last in the row of turn 0, and different
+    turns with one number all stay, in a fixed order. A null text is empty and a null role is
+    `unknown`. Rows without `conv_id` belong to no conversation. Other columns are ignored, and no
+    turns give no rows.
     """
     tidy = _tidy(turns, part_turns)
     prefixes = materialize(_prefix_hashes(tidy))
@@ -69,14 +70,14 @@ def format_chats(
 
 def _tidy(turns: DataFrame, part_turns: int) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), text_or_empty("text")
-    numbered = turns.where("conv_id IS NOT NULL").select(
+    return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
+        F.expr(f"coalesce(turn, 0) DIV {int(part_turns)} AS part"),
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
         F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest"),
     )
-    return numbered.withColumn("part", F.expr(f"turn DIV {int(part_turns)}"))
 
 
 def _prefix_hashes(tidy: DataFrame) -> DataFrame:

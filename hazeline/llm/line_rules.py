@@ -78,8 +78,8 @@ def apply_quality_rules(
         for place, name in enumerate(docs.columns)
         if name.lower() not in added
     }
-    joined = lookup_join(rows, removals, ["host", "digest"])
-    return joined.select(*(column.alias(name) for name, column in (passed | added).items()))
+    columns = passed | added
+    return lookup_join(rows, removals, ["host", "digest"]).select(*columns.values()).toDF(*columns)
 
 
 def text_measures(text: Column, window: int = 5) -> Column:
