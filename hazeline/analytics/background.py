@@ -1,114 +1,62 @@
 """Each sensor's background PM2.5: what is left once spikes are removed until none remain."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.analytics.spikes import SPIKE_FACTOR, is_spike
+from hazeline.analytics.spikes import is_spike
 from hazeline.operators.cleaning import in_range
 from hazeline.operators.joins import lookup_join
 from hazeline.operators.selection import sensor_rows
-from hazeline.session import materialize
-
-# A sensor with at most this many distinct values is settled inside one row. Readings with two
-# decimals never have more.
-MAX_VALUES_IN_ROW = 65_535
+from hazeline.session import LoopState, materialize
 
 
-def spike_free_baseline(silver: DataFrame, max_in_row: int = MAX_VALUES_IN_ROW) -> DataFrame:
+def spike_free_baseline(silver: DataFrame) -> DataFrame:
     """Remove values of at least twice the median, take the median again, and so on to the end.
 
     Gives the last median (`baseline_pm25`), the mean and number of the values left, the number
-    removed and how many `rounds` removed any. The work is done on each sensor's distinct values
-    and their counts: as arrays where they are few, and as a table where they are not.
+    removed and how many `rounds` removed any.
+
+    Each sensor's distinct values are ranked once. What is kept is always the lowest of them, so a
+    round only has to count those and look up the middle ranks; no task holds a sensor's values.
     """
     readings = sensor_rows(silver).where(in_range("pm25"))
-    tally = materialize(readings.groupBy("sensor_id", "pm25").agg(F.count("*").alias("rows")))
-    oversized = tally.groupBy("sensor_id").count().where(F.col("count") > max_in_row)
-    if oversized.isEmpty():
-        outcomes = _settle_in_rows(tally, max_in_row)
-    else:
-        oversized = materialize(oversized)
-        small = lookup_join(tally, oversized, ["sensor_id"], "left_anti")
-        large = lookup_join(tally, oversized, ["sensor_id"], "left_semi")
-        outcomes = _settle_in_rows(small, max_in_row).unionByName(_settle_in_passes(large))
+    steps = materialize(_ranked(readings.groupBy("sensor_id", "pm25").agg(F.expr("count(*) rows"))))
+    state, spiking = LoopState(), is_spike("baseline_pm25", value="highest_kept")
+    outcomes = state.store(_medians(steps, kept=steps.withColumn("rounds", F.lit(0))))
+    while not outcomes.where(spiking).isEmpty():
+        judged = lookup_join(steps, outcomes.where(spiking), ["sensor_id"], "inner")
+        kept = judged.where(~is_spike("baseline_pm25")).withColumn("rounds", F.col("rounds") + 1)
+        outcomes = state.store(outcomes.where(~spiking).unionByName(_medians(steps, kept)))
 
-    kept = "FILTER (WHERE pm25 <= highest_kept)"
+    left = "FILTER (WHERE pm25 <= highest_kept)"
     return (
-        lookup_join(tally, outcomes, ["sensor_id"], "inner")
+        lookup_join(steps, outcomes, ["sensor_id"], "inner")
         .groupBy("sensor_id")
         .agg(
             F.first("baseline_pm25").alias("baseline_pm25"),
-            F.expr(f"sum(pm25 * rows) {kept} / sum(rows) {kept} AS background_mean"),
-            F.expr(f"sum(rows) {kept} AS kept_rows"),
-            F.expr(f"sum(rows) - sum(rows) {kept} AS spike_rows"),
+            F.expr(f"sum(pm25 * rows) {left} / sum(rows) {left} AS background_mean"),
+            F.expr(f"sum(rows) {left} AS kept_rows"),
+            F.expr(f"sum(rows) - sum(rows) {left} AS spike_rows"),
             F.first("rounds").alias("rounds"),
         )
     )
 
 
-def _settle_in_rows(tally: DataFrame, max_values: int) -> DataFrame:
-    """Fold over a sensor's sorted `steps`: each distinct value with the last rank it occupies.
-
-    What is kept is always a prefix of the steps, so a removal and a median are binary searches.
-    Each removal drops at least one step, so there are enough elements to fold over.
-    """
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max_values.bit_length())))
-
-    def search(below: str, finish: str) -> str:
-        advance = f"IF(get(steps, n + stride - 1).{below}, n + stride, n)"
-        return f"aggregate(array({strides}), 0, (n, stride) -> {advance}, {finish})"
-
-    def state(top: str, rounds: str) -> str:
-        lower, upper = (
-            search(f"last_rank * 2 {compare} {top}.last_rank", "middle -> steps[middle].pm25")
-            for compare in ("<", "<=")
-        )
-        return (
-            f"named_struct('highest_kept', {top}.pm25, "
-            f"'baseline_pm25', ({lower} + {upper}) / 2, 'rounds', {rounds})"
-        )
-
-    limit = f"{SPIKE_FACTOR}D * s.baseline_pm25"
-    remove = search(f"pm25 < {limit}", f"kept -> {state('steps[kept - 1]', 's.rounds + 1')}")
-    outcome = f"""aggregate(
-        steps,
-        {state("element_at(steps, -1)", "0")},
-        (s, unused) -> IF(s.baseline_pm25 > 0 AND s.highest_kept >= {limit}, {remove}, s)
-    )"""
-    ascending = Window.partitionBy("sensor_id").orderBy("pm25")
+def _medians(steps: DataFrame, kept: DataFrame) -> DataFrame:
+    """For each sensor with `kept` steps, their highest value and their median."""
+    sensors = kept.groupBy("sensor_id", "rounds").agg(
+        F.max("pm25").alias("highest_kept"), F.max("last_rank").alias("kept_rows")
+    )
     return (
-        tally.withColumn("last_rank", F.sum("rows").over(ascending))
-        .groupBy("sensor_id")
-        .agg(F.sort_array(F.collect_list(F.struct("pm25", "last_rank"))).alias("steps"))
-        .select("sensor_id", F.inline(F.array(F.expr(outcome))))
+        lookup_join(steps, sensors, ["sensor_id"], "inner")
+        .where("kept_rows BETWEEN 2 * (last_rank - rows) AND 2 * last_rank")
+        .groupBy("sensor_id", "rounds", "highest_kept")
+        .agg(F.expr("(min(pm25) + max(pm25)) / 2 AS baseline_pm25"))
     )
 
 
-def _settle_in_passes(tally: DataFrame) -> DataFrame:
-    """The same steps as rows of a table, with a join for each search and a job for each removal."""
-    steps = materialize(_with_last_rank(tally))
-    top = [F.max("pm25").alias("highest_kept"), F.max("last_rank").alias("kept_rows")]
-    kept, settled = steps.groupBy("sensor_id").agg(*top), []
-    while True:
-        outcomes = materialize(
-            lookup_join(steps, kept, ["sensor_id"], "inner")
-            .where("kept_rows BETWEEN 2 * (last_rank - rows) AND 2 * last_rank")
-            .groupBy("sensor_id", "highest_kept")
-            .agg(F.expr("(min(pm25) + max(pm25)) / 2 AS baseline_pm25"))
-            .withColumn("rounds", F.lit(len(settled)))
-        )
-        spiking = is_spike("baseline_pm25", value="highest_kept")
-        settled.append(outcomes.where(~spiking))
-        if outcomes.where(spiking).isEmpty():
-            return reduce(DataFrame.union, settled)
-        judged = lookup_join(steps, outcomes.where(spiking), ["sensor_id"], "inner")
-        kept = materialize(judged.where(~is_spike("baseline_pm25")).groupBy("sensor_id").agg(*top))
-
-
-def _with_last_rank(tally: DataFrame) -> DataFrame:
-    """A running count of `rows` by ascending value, taken within narrow bins and then across."""
+def _ranked(tally: DataFrame) -> DataFrame:
+    """Add `last_rank`, a running count of `rows` by value: within narrow bins and then across."""
     binned = tally.withColumn("bin", F.floor(F.col("pm25") * 100))
     rows_below = F.sum("rows").over(Window.partitionBy("sensor_id").orderBy("bin")) - F.col("rows")
     bins = (

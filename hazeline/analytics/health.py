@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.analytics.hourly import hourly_means
 from hazeline.functions.numbers import finite
-from hazeline.functions.times import hour_number, seconds_between, span
-from hazeline.operators.cleaning import require_columns
+from hazeline.functions.times import hour_number, seconds_between, span, utc_date
+from hazeline.operators.cleaning import in_range, require_columns
 from hazeline.operators.joins import lookup_join
+from hazeline.operators.medians import exact_median
 from hazeline.operators.runs import equal_runs
-from hazeline.operators.selection import newest_time, select_cities, sensor_rows, trailing_window
+from hazeline.operators.selection import newest_time, sensor_rows
 from hazeline.operators.silver import SENSOR_KEY, kept_sensor_readings
+from hazeline.session import materialize
 
 WEATHER_MEASURES = ("wind_speed_kmh", "humidity_pct", "temperature_c")
 
@@ -41,31 +42,45 @@ def stuck_sensor_runs(bronze: DataFrame, min_length: int = 6) -> DataFrame:
     return equal_runs(readings, "sensor_id", "pm25", min_length)
 
 
-def sensor_drift(silver: DataFrame, days: float = 30, min_hours: int = 72) -> DataFrame:
-    """How fast each sensor creeps away from the other sensors of its city, in percent per day.
+def sensor_drift(silver: DataFrame, period: str = "month", min_hours: int = 72) -> DataFrame:
+    """How fast each sensor creeps away from the level of its city, in percent per day.
 
-    A line is fitted through the hourly log ratio of the sensor to those others, which takes the
-    weather out. `trend_share` is the part of the ratio's variance that the line explains. Only the
-    last `days` of data count, or one hour from a reset clock would outweigh all the others.
+    There is a row for each city, sensor and calendar `period` that it has readings in, so a reset
+    clock only makes a period of its own. A line is fitted through the hourly log ratio of the
+    sensor to the median sensor of its city, which takes the weather out and is not pulled along by
+    one that drifts. `trend_share` is the part of the ratio's variance that the line explains.
+
+    `hour_count` counts the hours in which the sensor was one of three or more. With fewer than
+    `min_hours` there is no drift, and `not_judged` says why.
     """
-    readings = trailing_window(select_cities(sensor_rows(silver)), 24 * days).where("pm25 > 0")
-    hours = hourly_means(readings, "city", "sensor_id").withColumn("level", F.log("pm25"))
-    shared = (
-        hours.groupBy("city", "hour")
-        .agg(F.sum("level").alias("total"), F.count("*").alias("sensors"))
-        .where("sensors >= 3")
+    level = F.log(F.avg(F.when(in_range("pm25") & (F.col("pm25") > 0), F.col("pm25"))))
+    start, hour = F.trunc(utc_date(), period).alias("period_start"), hour_number().alias("hour")
+    hours = materialize(
+        sensor_rows(silver).groupBy("city", "sensor_id", start, hour).agg(level.alias("level"))
+    )
+    placed = require_columns(hours, ["city", "hour"])
+    city_levels = exact_median(placed, ["city", "hour"], "level").where("value_count >= 3")
+
+    excess, day = F.expr("level - median"), F.when(F.isnotnull("median"), F.col("hour") / 24)
+    # Rounding hides the noise that would pass for a trend in a sensor that follows the median.
+    explained = F.when(F.round(F.stddev_pop(excess), 9) > 0, F.regr_r2(excess, day))
+    not_judged = (
+        F.when(F.isnull("city"), "no city")
+        .when(F.isnull("period_start"), "no time")
+        .when(F.count("level") < min_hours, "too few hours")
+        .when(F.count(excess) < min_hours, "too few other sensors")
     )
-    excess, day = F.expr("level - (total - level) / (sensors - 1)"), F.col("hour") / 24
-    explained = F.try_divide(F.covar_pop(excess, day) ** 2, F.var_pop(excess) * F.var_pop(day))
     return (
-        lookup_join(hours, shared, ["city", "hour"], "inner")
-        .groupBy("city", "sensor_id")
+        lookup_join(hours, city_levels, ["city", "hour"])
+        .groupBy("city", "sensor_id", "period_start")
         .agg(
-            F.count("*").alias("hour_count"),
-            (F.expm1(F.regr_slope(excess, day)) * 100).alias("drift_pct_per_day"),
-            explained.alias("trend_share"),
+            F.count(excess).alias("hour_count"),
+            F.when(not_judged.isNull(), F.expm1(F.regr_slope(excess, day)) * 100).alias(
+                "drift_pct_per_day"
+            ),
+            F.when(not_judged.isNull(), explained).alias("trend_share"),
+            not_judged.alias("not_judged"),
         )
-        .where(F.col("hour_count") >= min_hours)
     )
 
 

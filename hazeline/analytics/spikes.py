@@ -16,28 +16,31 @@ def is_spike(baseline: str, factor: float = SPIKE_FACTOR, value: str = "pm25") -
     return F.expr(f"coalesce({baseline} > 0 AND {value} >= {factor}D * {baseline}, false)")
 
 
+def sensor_medians(readings: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each sensor's exact `median_pm25`. If the readings are a tally, `weight` names its counts."""
+    medians = exact_median(readings.where("sensor_id IS NOT NULL"), ["sensor_id"], "pm25", weight)
+    return medians.selectExpr("sensor_id", "median AS median_pm25")
+
+
 def flag_spikes(
     readings: DataFrame,
-    history: DataFrame | None = None,
+    medians: DataFrame | None = None,
     factor: float = SPIKE_FACTOR,
     weight: str | None = None,
 ) -> DataFrame:
-    """Add `median_pm25`, the sensor's exact median, and `is_anomaly`.
-
-    The median is taken over `history`, by default the readings themselves. If that is a tally,
-    `weight` names its count column.
-    """
-    attributed = (readings if history is None else history).where("sensor_id IS NOT NULL")
-    medians = exact_median(attributed, ["sensor_id"], "pm25", weight)
-    baselines = medians.selectExpr("sensor_id", "median AS median_pm25")
-    compared = lookup_join(nan_to_null(readings), baselines, ["sensor_id"])
+    """Add `median_pm25` and `is_anomaly`, by the given `sensor_medians` or the readings' own."""
+    medians = sensor_medians(readings, weight) if medians is None else medians
+    compared = lookup_join(nan_to_null(readings), medians, ["sensor_id"])
     return compared.withColumn("is_anomaly", is_spike("median_pm25", factor))
 
 
-def recent_sensor_points(silver: DataFrame, hours: float) -> DataFrame:
+def recent_sensor_points(
+    silver: DataFrame, hours: float, medians: DataFrame | None = None
+) -> DataFrame:
     """The sensor rows of the last `hours` of data, flagged against all their sensor's history."""
     readings = sensor_rows(silver)
-    return flag_spikes(trailing_window(readings, hours), history=readings)
+    medians = sensor_medians(readings) if medians is None else medians
+    return flag_spikes(trailing_window(readings, hours), medians)
 
 
 def spike_count(silver: DataFrame, hours: float = 1) -> DataFrame:

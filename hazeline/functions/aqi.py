@@ -37,11 +37,34 @@ PM25_BANDS: Bands = (
     Band(250.5, 500.4, 301, 500, "Hazardous", "CRITICAL"),
 )
 
+Breakpoints = Sequence[tuple[float, float, int, int]]
+
+# The US EPA breakpoints for PM2.5 as revised in 2024: c_lo, c_hi, i_lo and i_hi of each band.
+REVISED_BREAKPOINTS: Breakpoints = (
+    (0.0, 9.0, 0, 50),
+    (9.1, 35.4, 51, 100),
+    (35.5, 55.4, 101, 150),
+    (55.5, 125.4, 151, 200),
+    (125.5, 225.4, 201, 300),
+    (225.5, 325.4, 301, 500),
+)
+
 # Health risks from mildest to worst, and the severities that raise an alert.
 HEALTH_RISKS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
 ALERT_SEVERITIES = ("UNHEALTHY", "VERY UNHEALTHY", "HAZARDOUS")
 
 
+def bands_with(breakpoints: Breakpoints) -> Bands:
+    """The six bands with other breakpoints, and their labels as they were."""
+    edges = [edge for c_lo, c_hi, *_ in breakpoints for edge in (c_lo, c_hi)]
+    if len(breakpoints) != len(PM25_BANDS) or edges != sorted(edges):
+        raise ValueError(f"Give {len(PM25_BANDS)} bands, with rising concentrations.")
+    return [
+        Band(float(c_lo), float(c_hi), int(i_lo), int(i_hi), old.aqi_category, old.health_risk)
+        for (c_lo, c_hi, i_lo, i_hi), old in zip(breakpoints, PM25_BANDS)
+    ]
+
+
 def closed_band(column: str, bands: Bands = PM25_BANDS) -> Column:
     """The band whose concentration range holds the value, with negatives counting as zero."""
     value = f"greatest({identifier(column)}, 0D)"
@@ -62,6 +85,11 @@ def index_band(column: str, bands: Bands = PM25_BANDS) -> Column:
     )
 
 
+def index_ladder_band(column: str, bands: Bands = PM25_BANDS) -> Column:
+    """The first band whose upper index an AQI does not exceed, so that 50.5 is Moderate."""
+    return _first_band(column, bands, lambda band: f"{identifier(column)} <= {band.i_hi}")
+
+
 def interpolate(band: Column, concentration: Column) -> Column:
     """The unrounded index of a concentration on its band's line, capped at the band's top."""
     return band.slope * (F.least(concentration, band.c_hi) - band.c_lo) + band.i_lo

@@ -31,8 +31,7 @@ _SIGNALS = {
 }
 
 _IDENTITY = ("reading_id", "sensor_id", "city", "recorded_at")
-_FOLD = ("city", "hour", "fold")
-_FOLDS = 32
+_SENSOR_HOUR = ("city", "hour", "sensor_id")
 # For normal noise, the standard deviation is this many times the geometric mean deviation.
 _GEOMETRIC_MEAN_TO_SIGMA = 1.887
 _SMALLEST_DEVIATION = 0.002
@@ -44,15 +43,17 @@ def sensor_fault_scores(
     """Score every reading that has a sensor and a time, and give it a `verdict`.
 
     `fault_score` and `event_score` are in robust standard deviations. From `fault_limit` up, or
-    with an impossible or stuck value, the verdict is `device_fault` and `suspect` says why. Else
-    from `event_limit` up it is `city_event` if the city's other sensors (`peer_count`) saw at least
-    half the rise, and `local_event` if not. All other readings are `normal`.
+    with an impossible, stuck or missing value, the verdict is `device_fault` and `suspect` says why.
+    A reading without PM2.5 scores as a fault too, but has the verdict `no_pm25`. Else from
+    `event_limit` up it is `city_event` if the city's other sensors (`peer_count`) saw at least half
+    the rise, and `local_event` if not. All other readings are `normal`.
     """
     departures = materialize(_departures(_screened(bronze), registry))
     at_least = F.when(F.isnotnull("evident_fault"), fault_limit).otherwise(0.0)
     faulty = F.col("fault_score") >= fault_limit
     verdict = (
-        F.when(faulty, "device_fault")
+        F.when(F.col("evident_fault") == "missing pm25", "no_pm25")
+        .when(faulty, "device_fault")
         .when(F.col("event_score") < event_limit, "normal")
         .when(F.expr("dust_city >= dust / 2"), "city_event")
         .otherwise("local_event")
@@ -74,7 +75,7 @@ def sensor_fault_scores(
 
 
 def _screened(bronze: DataFrame) -> DataFrame:
-    """The readings with their `evident_fault`: the name of an impossible measure, or `stuck`."""
+    """The readings with their `evident_fault`: no PM2.5, an impossible measure, or `stuck`."""
     run_day = ["sensor_id", "pm25", "report_date"]
     runs = (
         stuck_sensor_runs(bronze)
@@ -89,13 +90,18 @@ def _screened(bronze: DataFrame) -> DataFrame:
     stuck = F.when(F.expr("recorded_at BETWEEN started_at AND ended_at"), "stuck")
     readings = with_report_date(nan_to_null(require_columns(bronze, SENSOR_KEY)))
     return lookup_join(readings, materialize(runs), run_day).withColumn(
-        "evident_fault", F.coalesce(*impossible, stuck)
+        "evident_fault", F.coalesce(F.when(F.isnull("pm25"), "missing pm25"), *impossible, stuck)
     )
 
 
 def _departures(screened: DataFrame, registry: DataFrame) -> DataFrame:
     """Each signal's departure from the sensor's usual level."""
     readings = screened.withColumns(levels())
+    # A measure that a sensor never reports is one that it has no probe for.
+    missing = (
+        F.when(F.isnull(name) & F.isnotnull(f"{name}_usual"), f"missing {name}")
+        for name in POSSIBLE_RANGES
+    )
     signals = (f"FLOAT({signal}) AS {name}" for name, signal in _SIGNALS.items())
     usual = materialize(
         readings.groupBy("sensor_id")
@@ -104,17 +110,18 @@ def _departures(screened: DataFrame, registry: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(readings, usual, ["sensor_id"])
+        .withColumn("evident_fault", F.coalesce("evident_fault", *missing))
         .withColumns({name: F.expr(f"{name} - {name}_usual") for name in POSSIBLE_RANGES})
         .withColumn("city", F.coalesce("registered_city", "city"))
         .selectExpr(*_IDENTITY, "evident_fault", *signals)
-        .withColumns({"hour": hour_number(), "fold": F.pmod(F.hash("sensor_id"), _FOLDS)})
+        .withColumn("hour", hour_number())
     )
 
 
 def _standardised(departures: DataFrame) -> DataFrame:
     """Add a `_z` per signal: how far it strays from the city's movement, in typical strayings."""
     compared = (
-        lookup_join(departures, materialize(_city_movement(departures)), _FOLD)
+        lookup_join(departures, materialize(_city_movement(departures)), _SENSOR_HOUR)
         .fillna(0, ["peer_count", *(f"{name}_city" for name in _SIGNALS)])
         .withColumn("has_peers", F.col("peer_count") > 0)
     )
@@ -136,24 +143,23 @@ def _least_explained(event_limit: float) -> Column:
 
 
 def _city_movement(departures: DataFrame) -> DataFrame:
-    """Per city, hour and fold, the mean departure of the sensors in the other folds.
+    """Per city, hour and sensor, the mean departure of all the other sensors there.
 
     So no sensor vouches for itself, and each weighs the same however often it reports.
     """
-    totals = {f"{name}_{how}": f"{how}({name})" for name in _SIGNALS for how in ("sum", "count")}
-    totals["peer_count"] = "count(*)"
-    folds = (
+    sensors = materialize(
         departures.where("city IS NOT NULL")
-        .groupBy(*_FOLD, "sensor_id")
+        .groupBy(*_SENSOR_HOUR)
         .agg(*(F.avg(name).alias(name) for name in _SIGNALS))
-        .groupBy(*_FOLD)
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
     )
-    others = folds.withColumns(
-        {name: F.expr(f"sum({name}) OVER (PARTITION BY city, hour) - {name}") for name in totals}
+    totals = (F.expr(f"{how}({name}) {name}_{how}") for name in _SIGNALS for how in ("sum", "count"))
+    cities = sensors.groupBy("city", "hour").agg(F.expr("count(*) - 1 AS peer_count"), *totals)
+    means = (
+        f"try_divide({x}_sum - coalesce({x}, 0), {x}_count - INT({x} IS NOT NULL)) AS {x}_city"
+        for x in _SIGNALS
     )
-    means = (f"try_divide({name}_sum, {name}_count) AS {name}_city" for name in _SIGNALS)
-    return others.selectExpr(*_FOLD, "peer_count", *means)
+    compared = lookup_join(sensors, cities, ["city", "hour"])
+    return compared.selectExpr(*_SENSOR_HOUR, "peer_count", *means)
 
 
 def _spreads(compared: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ a city, so it is never built. Conjugate gradients only need to multiply by it, w
 """
 
 import logging
-from functools import reduce
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,16 @@ from pyspark.sql import functions as F
 from hazeline.analytics.hourly import hourly_means
 from hazeline.operators.joins import lookup_join
 from hazeline.operators.selection import select_cities, sensor_rows
-from hazeline.session import cached, materialize
+from hazeline.session import LoopState, cached, materialize
 
 log = logging.getLogger(__name__)
 
 _SENSOR = ["city", "sensor_id"]
 _HOUR = ["city", "hour"]
 
+# The search has stalled when this many iterations in a row bring no smaller residual.
+_PATIENCE = 50
+
 
 def sensor_relative_gain(silver: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Each sensor's `gain`, e to its offset, within a relative `tolerance` of the exact solution.
@@ -67,15 +71,18 @@ def _solve(shared: DataFrame, tolerance: float) -> DataFrame:
         F.expr("0D AS offset"),
         F.expr("0D AS momentum"),
     )
-    settled = []
-    while True:
-        state = materialize(_with_direction(state))
-        settled.append(state.where(F.col("largest") <= tolerance).select(*_SENSOR, "offset"))
-        state = state.where(F.col("largest") > tolerance)
-        if state.isEmpty():
-            log.info("The gains settled after %d iterations", len(settled) - 1)
-            return reduce(DataFrame.union, settled)
-        state = _after_step(materialize(_with_product(state, shared)))
+    passes, best, best_iteration = LoopState(), math.inf, 0
+    for iteration in count():
+        state = passes.store(_with_product(_with_direction(state), shared, tolerance))
+        largest = state.agg(F.max("largest")).first()[0] or 0.0
+        if largest <= tolerance:
+            log.info("The gains settled after %d iterations", iteration)
+            return state.select(*_SENSOR, "offset")
+        if largest < best:
+            best, best_iteration = largest, iteration
+        elif iteration - best_iteration >= _PATIENCE:
+            raise ArithmeticError(f"The gains stalled at a residual of {best:g}.")
+        state = _after_step(state)
 
 
 def _with_direction(state: DataFrame) -> DataFrame:
@@ -94,26 +101,28 @@ def _with_direction(state: DataFrame) -> DataFrame:
     )
 
 
-def _with_product(state: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add `product`: the system's matrix times `direction`."""
+def _with_product(state: DataFrame, shared: DataFrame, tolerance: float) -> DataFrame:
+    """Add `product`: the system's matrix times `direction`, or null in a city that has settled."""
+    searching = state.where(F.col("largest") > tolerance)
     hour_means = (
-        shared.join(state, _SENSOR).groupBy(*_HOUR).agg(F.avg("direction").alias("hour_mean"))
+        shared.join(searching, _SENSOR).groupBy(*_HOUR).agg(F.avg("direction").alias("hour_mean"))
     )
     common = (
         lookup_join(shared, hour_means, _HOUR, "inner")
         .groupBy(*_SENSOR)
         .agg(F.sum("hour_mean").alias("common"))
     )
-    return state.join(common, _SENSOR).selectExpr("*", "diagonal * direction - common AS product")
+    multiplied = state.join(common, _SENSOR, "left")
+    return multiplied.selectExpr("*", "diagonal * direction - common AS product")
 
 
 def _after_step(state: DataFrame) -> DataFrame:
     """Move each city's offsets as far along `direction` as lowers its error."""
-    steps = state.groupBy("city").agg(F.expr("first(energy) / sum(direction * product) AS step"))
-    return lookup_join(state, steps, ["city"]).selectExpr(
+    step = F.expr("try_divide(first(energy), sum(direction * product)) AS step")
+    return lookup_join(state, state.groupBy("city").agg(step), ["city"]).selectExpr(
         *_SENSOR,
         "diagonal",
-        "residual - step * product AS residual",
-        "offset + step * direction AS offset",
-        "direction / energy AS momentum",
+        "residual - coalesce(step * product, 0) AS residual",
+        "offset + coalesce(step * direction, 0) AS offset",
+        "coalesce(try_divide(direction, energy), 0) AS momentum",
     )

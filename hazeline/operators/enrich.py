@@ -1,25 +1,19 @@
 """Looking readings up in the configuration tables: cities, sensor registry and advisories."""
 
-from collections.abc import Sequence
+import json
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import squared_distance
 from hazeline.functions.numbers import finite
-from hazeline.functions.sql_text import literal
 from hazeline.operators.cleaning import nan_to_null, normalize_timestamps
 from hazeline.operators.index import classify_pm25, with_aqi
 from hazeline.operators.joins import lookup_join
-from hazeline.operators.neighbours import NearestSearch
 
 NO_ADVICE = "\N{EM DASH}"
 
-# Up to this many cities are compared in one expression; a longer list is searched on a grid.
-MAX_INLINE_CITIES = 64
-
 _POSITION = ("latitude", "longitude")
-_CITY_ORDER = ("list_order", "city")
 
 
 def with_city_centroid(df: DataFrame, cities: DataFrame) -> DataFrame:
@@ -52,45 +46,25 @@ def with_nearest_city(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Add `nearest_city` and `distance_deg`, however far the nearest centroid is.
 
     Ties go to the city listed first. Both are null unless the coordinates are finite numbers.
+    The list of cities is configuration and does not grow with the readings, so it becomes a
+    constant array, and no row is shuffled.
     """
-    located = df.withColumns(
-        {f"_{axis}": finite(F.col(axis).try_cast("double")) for axis in _POSITION}
+    listed = cities.select("list_order", "city", *_POSITION).collect()
+    as_json = F.lit(json.dumps([city.asDict() for city in sorted(listed)]))
+    centroids = F.from_json(as_json, "array<struct<city string, latitude double, longitude double>>")
+    north, east = (finite(F.col(axis).try_cast("double")) for axis in _POSITION)
+    squares = F.transform(
+        centroids, lambda city: squared_distance(north - city.latitude, east - city.longitude)
     )
-    listed = cities.orderBy(*_CITY_ORDER).take(MAX_INLINE_CITIES + 1)
-    if 0 < len(listed) <= MAX_INLINE_CITIES:
-        matched = _compare_inline(located, listed)
-    else:
-        matched = _search_grid(located, cities)
-    return matched.select(*df.columns, "nearest_city", "distance_deg")
+    nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
+    matched = {
+        "nearest_city": F.get(centroids, nearest).city,
+        "distance_deg": F.sqrt(F.array_min("_squares")),
+    }
+    return df.withColumn("_squares", squares).withColumns(matched).drop("_squares")
 
 
 def snap_nearest_city(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Replace `city`, which stations fill with any locality text, by the nearest listed city."""
     snapped = with_nearest_city(df, cities).withColumn("city", F.col("nearest_city"))
     return snapped.drop("nearest_city", "distance_deg")
-
-
-def _compare_inline(located: DataFrame, cities: Sequence[Row]) -> DataFrame:
-    def squared(city: Row) -> str:
-        offsets = (f"(_{axis} - {literal(city[axis])})" for axis in _POSITION)
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
-
-    names = f"array({', '.join(literal(city.city) for city in cities)})"
-    measured = located.withColumn("_squares", F.expr(f"array({', '.join(map(squared, cities))})"))
-    return measured.withColumn("_least", F.array_min("_squares")).selectExpr(
-        "*",
-        f"get({names}, INT(array_position(_squares, _least)) - 1) AS nearest_city",
-        "sqrt(_least) AS distance_deg",
-    )
-
-
-def _search_grid(located: DataFrame, cities: DataFrame) -> DataFrame:
-    keys = [f"_{axis}" for axis in _POSITION]
-    positions = located.select(*keys).dropna().distinct().toDF(*_POSITION)
-    search = NearestSearch(k=1, tie_break=_CITY_ORDER, distance=squared_distance)
-    nearest = search.run(positions, cities).selectExpr(
-        *(f"{axis} AS _{axis}" for axis in _POSITION),
-        "get(nearest, 0).city AS nearest_city",
-        "sqrt(get(nearest, 0).distance) AS distance_deg",
-    )
-    return lookup_join(located, nearest, keys)

@@ -44,9 +44,10 @@ def classify_pm25_ladder(df: DataFrame, bands: Bands = PM25_BANDS) -> DataFrame:
     return _with_labels(df, aqi.ladder_band("pm25", bands), ("aqi_category", "health_risk"))
 
 
-def classify_aqi(df: DataFrame, bands: Bands = PM25_BANDS) -> DataFrame:
-    """Set the three labels from `aqi_value`. Not for means: 50.5 is in no band, so Hazardous."""
-    return _with_labels(df, aqi.index_band("aqi_value", bands), _LABELS)
+def classify_aqi(df: DataFrame, bands: Bands = PM25_BANDS, lookup: Lookup = "closed") -> DataFrame:
+    """Set the three labels from `aqi_value`. In no closed band, 50.5 is Hazardous; else Moderate."""
+    band_of = {"closed": aqi.index_band, "ladder": aqi.index_ladder_band}[lookup]
+    return _with_labels(df, band_of("aqi_value", bands), _LABELS)
 
 
 def with_display_band(df: DataFrame, column: str, bands: Bands = PM25_BANDS) -> DataFrame:

@@ -1,12 +1,13 @@
 """Exact medians per key, for keys that may be far too large for one task.
 
-Spark's own `median` gathers a key's values in one task. These narrow first: they count the values
-in logarithmic bins, keep the bins that hold the middle ranks and look again, more finely, inside
-those, until every key has few enough candidates left to sort. Of an even count, the median is the
-sum of the two middle values, halved.
+Spark's own `median` gathers a key's values in one task. These always narrow first: they count the
+values in logarithmic bins and keep the bins that hold the middle ranks. A key whose counts show too
+many values even there is looked at again, more finely, until few enough are left to sort. Of an
+even count, the median is the sum of the two middle values, halved.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def trailing_median(df: DataFrame, keys: Sequence[str], column: str, days: int)
         "report_date", F.date_sub("report_date", "distance")
     )
     fetched = _inside(binned, wanted, day).withColumn("report_date", F.col("wanted_by"))
-    return _select(materialize(_tally(fetched, day, "value")), day, _RESOLUTIONS[1:])
+    return _select(fetched, day, _RESOLUTIONS[1:])
 
 
 def _candidates(
@@ -60,19 +61,25 @@ def _candidates(
         *keys,
         f"{column} AS value",
         f"{weight or '1L'} AS weight",
+        "1L AS values",
         "0L AS skipped",
         "CAST(NULL AS BIGINT) AS value_count",
     )
 
 
 def _select(candidates: DataFrame, keys: Sequence[str], resolutions: Sequence[int]) -> DataFrame:
-    """Narrow the candidates while some key has too many, then pick the middle ones."""
+    """Narrow each key's candidates until they are few, and then pick the middle ones."""
+    narrowed = []
     for resolution in resolutions:
-        if candidates.groupBy(*keys).count().where(F.col("count") > MAX_SORTED_VALUES).isEmpty():
-            break
-        binned = _binned(candidates, resolution)
+        distinct = materialize(_tally(candidates, keys, "value")).withColumn("values", F.lit(1))
+        binned = _binned(distinct, resolution)
         middle = materialize(_middle_bins(binned, keys))
-        candidates = materialize(_tally(_inside(binned, middle, keys), keys, "value"))
+        few = (F.col("values") <= MAX_SORTED_VALUES) | F.lit(resolution == resolutions[-1])
+        narrowed.append(_inside(binned, middle.where(few), keys))
+        if middle.where(~few).isEmpty():
+            break
+        candidates = _inside(binned, middle.where(~few), keys)
+    candidates = reduce(DataFrame.unionByName, narrowed)
     middle_values = _middle_bins(candidates.withColumn("bin", F.col("value")), keys)
     return middle_values.groupBy(*keys, "value_count").agg(
         F.expr("IF(value_count % 2 = 1, min(bin), (min(bin) + max(bin)) / 2) AS median")
@@ -86,11 +93,11 @@ def _binned(candidates: DataFrame, resolution: int) -> DataFrame:
 
 def _tally(candidates: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     groups = candidates.groupBy(*keys, "skipped", "value_count", by)
-    return groups.agg(F.expr("sum(weight) AS weight"))
+    return groups.agg(F.expr("sum(weight) AS weight"), F.expr("sum(values) AS values"))
 
 
 def _middle_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The one or two bins with a key's middle ranks, and how many values are `skipped` below."""
+    """The one or two bins with a key's middle ranks, their `values`, and the `skipped` below."""
     per_key = Window.partitionBy(*keys).orderBy("bin")
     so_far = F.sum("weight").over(per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -102,8 +109,10 @@ def _middle_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     middle = ranked.where("value_count BETWEEN 2 * (last_rank - weight) AND 2 * last_rank")
     skipped = F.min(F.expr("last_rank - weight")).over(whole_key)
-    return middle.select(*keys, "bin", "value_count", skipped.alias("skipped"))
+    values = F.sum("values").over(whole_key).alias("values")
+    return middle.select(*keys, "bin", "value_count", skipped.alias("skipped"), values)
 
 
 def _inside(binned: DataFrame, middle: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup_join(binned.drop("skipped", "value_count"), middle, [*keys, "bin"], "inner")
+    rows = binned.drop("skipped", "value_count", "values")
+    return lookup_join(rows, middle, [*keys, "bin"], "inner")

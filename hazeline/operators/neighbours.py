@@ -1,12 +1,11 @@
 """Exact nearest-neighbour search on a grid whose cells adapt to how dense the positions are."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import DISTANCE_RESOLUTION, cells_at, grid_cell, rounded_distance
@@ -29,9 +28,8 @@ class NearestSearch:
 
     k: int
     tie_break: Sequence[str]
-    radius: float = math.inf
+    radius: float
     by: Sequence[str] = ()
-    distance: Callable[[Column, Column], Column] = rounded_distance
 
     def run(self, points: DataFrame, sites: DataFrame) -> DataFrame:
         """Add `nearest` to the distinct `points`: up to `k` site structs, nearest first.
@@ -59,7 +57,7 @@ class NearestSearch:
 
     def _reaches(self, sites: DataFrame) -> list[float]:
         """The cell widths to search, from one at which no cell is crowded up to the radius."""
-        reaches = sorted({min(self.radius, _WIDER_THAN_THE_GLOBE), self.radius})
+        reaches = [min(self.radius, _WIDER_THAN_THE_GLOBE)]
         while reaches[0] > DISTANCE_RESOLUTION:
             cells = sites.withColumns(grid_cell(reaches[0])).groupBy(*self.by, "cell_y", "cell_x")
             if cells.count().where(F.col("count") > _SITES_PER_CELL).isEmpty():
@@ -75,11 +73,11 @@ class NearestSearch:
         placed = placed.toDF("site", "site_y", "site_x")
         probes = points.withColumns(cell).select("*", cells_at(product((-1, 0, 1), repeat=2)))
 
-        distance = self.distance(
+        distance = rounded_distance(
             F.expr("latitude - site.latitude"), F.expr("longitude - site.longitude")
         )
         same_cell = ["near_y = site_y", "near_x = site_x", *(f"{c} = site.{c}" for c in self.by)]
-        in_reach = distance <= self.distance(F.lit(reach), F.lit(0.0))
+        in_reach = distance <= rounded_distance(F.lit(reach), F.lit(0.0))
         matches = probes.join(placed, F.expr(" AND ".join(same_cell)) & in_reach)
         # Unlike an outer join, this lets Spark split a cell that is crowded with sites.
         pairs = matches.unionByName(points, allowMissingColumns=True)

@@ -45,10 +45,12 @@ def aqi_by_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.classify_pm25_ladder(index.with_aqi_ladder(_station_pm25(spark, data_dir)))
 
 
-def labels_by_reported_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+def labels_by_reported_aqi(
+    spark: SparkSession, data_dir: str, lookup: index.Lookup = "closed"
+) -> DataFrame:
     """The labels that each sensor reading's own index implies, whatever its PM2.5."""
     reported = read_input(spark, data_dir, "sensor_readings").select("reading_id", "aqi_value")
-    return index.classify_aqi(nan_to_null(reported))
+    return index.classify_aqi(nan_to_null(reported), lookup=lookup)
 
 
 def station_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:

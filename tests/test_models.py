@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.models import gain
 from hazeline.models.faults import sensor_fault_scores
 from hazeline.models.forecast import city_pm25_forecast
 from hazeline.models.particulates import pm25_from_pm10
@@ -201,6 +202,28 @@ def test_planted_faults_are_told_from_planted_pollution(spark):
         assert outcomes[truth, truth] >= 0.95 * planted, truth
 
 
+def test_every_other_sensor_of_the_city_is_a_peer_whatever_its_name(spark):
+    rows = [
+        {"sensor_id": f"s{n}", "recorded_at": at(hours=hour), "pm25": dust, "pm10": 1.5 * dust}
+        for n in range(40)
+        for hour in range(12)
+        for dust in [(20.0 + hour % 3) * (5 if hour == 6 else 1)]
+    ]
+    rows[0]["pm25"] = rows[1]["humidity_pct"] = None
+    bronze, registry = table(spark, "sensor_readings", rows), table(spark, "sensor_registry", [])
+    scores = sensor_fault_scores(bronze, registry).collect()
+    assert {row.peer_count for row in scores} == {39}
+    verdicts = {"city_event": 40, "no_pm25": 1, "device_fault": 1, "normal": 438}
+    assert Counter(row.verdict for row in scores) == verdicts
+
+
+def test_a_search_for_gains_that_stalls_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(gain, "_PATIENCE", 2)
+    silver = table(spark, "silver_history", [{}, {"sensor_id": "s2"}])
+    with pytest.raises(ArithmeticError, match="stalled"):
+        gain.sensor_relative_gain(silver, tolerance=-1)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_attributable_reading_gets_a_finite_fault_score(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -210,5 +233,5 @@ def test_every_attributable_reading_gets_a_finite_fault_score(spark, request, fo
     assert sorted(row.reading_id for row in rows) == sorted(is_negative)
     for row in rows:
         assert 0 <= row.fault_score < math.inf and 0 <= row.event_score < math.inf
-        assert (row.verdict == "device_fault") == (row.suspect is not None)
+        assert (row.verdict in ("device_fault", "no_pm25")) == (row.suspect is not None)
         assert row.suspect == "pm25" or not is_negative[row.reading_id]

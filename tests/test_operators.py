@@ -83,8 +83,7 @@ def test_trailing_median_looks_only_at_the_days_before(spark, draw, monkeypatch,
     assert set(values(medians.trailing_median(readings, ["k"], "x", 3))) == expected
 
 
-@pytest.mark.parametrize("max_in_row", [65_535, 100, 1])
-def test_background_is_the_same_in_rows_and_in_passes(spark, draw, max_in_row):
+def test_background_after_any_number_of_rounds(spark, draw):
     series = {
         "skewed": [min(500.0, draw.lognormvariate(3, 1)) for _ in range(400)],
         "coarse": [float(draw.choice([5, 6, 7, 11, 12, 40])) for _ in range(99)],
@@ -100,7 +99,7 @@ def test_background_is_the_same_in_rows_and_in_passes(spark, draw, max_in_row):
         spikes = len(everything) - len(left)
         expected.append((name, median, statistics.fmean(left), len(left), spikes, removals))
     rows = [{"sensor_id": name, "pm25": pm25} for name in series for pm25 in series[name]]
-    baselines = spike_free_baseline(table(spark, "silver_history", rows), max_in_row)
+    baselines = spike_free_baseline(table(spark, "silver_history", rows))
     assert_same_rows(baselines.collect(), expected)
 
 
@@ -151,10 +150,10 @@ def test_nearest_search_across_very_different_densities(spark, draw):
     assert values(found, "id", "nearest.id") == expected
 
 
-def test_a_long_list_of_cities_is_searched_on_the_grid(spark, draw):
+def test_the_nearest_of_a_long_list_of_cities(spark, draw):
     cities = [
         {"city": f"c{n}", "list_order": n % 7, "latitude": n // 20 / 2, "longitude": n % 20 / 2}
-        for n in range(4 * enrich.MAX_INLINE_CITIES)
+        for n in range(256)
     ]
     near = [(draw.randrange(-8, 40) / 4, draw.randrange(-8, 48) / 4) for _ in range(200)]
     points = [(n, *position) for n, position in enumerate([*near, (-80.0, 170.0), (1e6, 0.0)])]
