@@ -12,7 +12,7 @@ from hazeline.operators.gold import CITY_DAY_KEY
 from hazeline.operators.index import with_aqi_ladder
 from hazeline.operators.selection import from_sensor, from_station, recency_cutoff
 from hazeline.operators.silver import SENSOR_KEY, valid_sensor_readings
-from hazeline.sources.station_json import is_json_object, results, station_bronze, succeeded
+from hazeline.sources.station_json import parse_and_store, station_bronze
 
 
 def run_metrics(
@@ -44,15 +44,12 @@ def run_metrics(
 
 def fetch_audit(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """For each fetch run, how its listed stations turned into Bronze rows."""
-    listed = pages.select("fetch_id", F.array_size(results(is_json_object())).alias("listed"))
-    requests = (
-        responses.withColumn("succeeded", succeeded())
-        .groupBy("fetch_id")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(~F.col("succeeded")).alias("failed_responses"),
-            F.sum(F.array_size(results(F.col("succeeded")))).alias("measurements"),
-        )
+    pages, responses = parse_and_store(pages, responses)
+    listed = pages.select("fetch_id", F.array_size("results").alias("listed"))
+    requests = responses.groupBy("fetch_id").agg(
+        F.count("*").alias("responses"),
+        F.count_if(~F.col("succeeded")).alias("failed_responses"),
+        F.sum(F.array_size("results")).alias("measurements"),
     )
     bronze = station_bronze(pages, responses, "fetch_id")
     loaded = bronze.groupBy("fetch_id").agg(F.count("*").alias("bronze_rows"))

@@ -16,6 +16,7 @@ SELECT
         THEN (entry ->> 'value')::DOUBLE
     END AS pollutant_value,
     coalesce(nullif(entry ->> '$.datetime.utc', ''), entry ->> '$.datetime.local') AS recorded_text,
+    request_path,
     fetch_id,
     fetched_at
 FROM entries

@@ -8,3 +8,4 @@ SELECT
     pollutant_type, pollutant_value, unit, recorded_text, fetch_id
 FROM instruments JOIN ({{shared/measurements}}) USING (fetch_id, location_id, instrument_id)
 WHERE pollutant_type IN ('pm25', 'pm10', 'co2')
+    AND request_path = '/locations/' || location_id || '/latest'

@@ -1 +1 @@
-SELECT * EXCLUDE (fetch_id, fetched_at) FROM ({{shared/measurements}})
+SELECT * EXCLUDE (request_path, fetch_id, fetched_at) FROM ({{shared/measurements}})

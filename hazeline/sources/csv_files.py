@@ -1,10 +1,12 @@
 """CSV copies of the layers: a folder of part files, each with a header."""
 
+import csv
 from fnmatch import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.sql_text import identifier
 from hazeline.operators.cleaning import nan_to_null, normalize_timestamps
 from hazeline.schemas import Columns, ddl
 from hazeline.sources.counting import Counts, Metrics, counted
@@ -43,15 +45,22 @@ def scan_csv(
 ) -> DataFrame:
     """Read a layer's CSV. Empty text and NaN are null, and a missing path is an empty table.
 
+    Columns are found by the names in the header, which must be the same in all files.
     `order_column` adds the rows' `file_order` under that name.
     """
     order = {order_column: file_order()} if order_column else {}
-    if not SharedPath(spark, path).exists():
+    reader = spark.read.options(multiLine=True, recursiveFileLookup=True, **DIALECT)
+    first_line = SharedPath(spark, path).exists() and reader.text(path).head()
+    if not first_line:
         return empty_frame(spark, {**columns, **dict.fromkeys(order, "string")})
+    (header,) = csv.reader([first_line.value.removeprefix("\N{BYTE ORDER MARK}").lower()])
+    if missing := [name for name in columns if name not in header]:
+        raise ValueError(f"The header in {path} lacks {', '.join(missing)}.")
     times = [name for name, kind in columns.items() if kind == "timestamp_ntz"]
-    as_written = {**columns, **dict.fromkeys(times, "string")}
-    reader = spark.read.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT)
-    rows = reader.csv(path, ddl(as_written)).withColumns(order)
+    typed = {name: kind for name, kind in columns.items() if name not in times}
+    as_written = ddl({identifier(name): typed.get(name, "string") for name in header})
+    rows = reader.csv(path, as_written, header=True, enforceSchema=False)
+    rows = rows.withColumns(order).select(*columns, *order)
     for name in times:
         rows = normalize_timestamps(rows, name)
     return nan_to_null(rows)

@@ -1,17 +1,19 @@
 """Landed responses of the station API: lists of stations, and each station's latest values.
 
-Bodies are parsed one `results` element at a time with explicit schemas, so a field of the wrong
-type costs only that field and an unreadable body only that request.
+A body is parsed once, and its fields are then taken by name and type. So a field of the wrong type
+costs only that field, and an unreadable body only that request. The functions here take landed or
+parsed rows alike: store the parsed ones where they are needed more than once.
 """
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.cleaning import keep_pollutants, pick_per_key
 from hazeline.operators.joins import lookup_join
 from hazeline.schemas import INPUTS, STATION, STATION_READING
+from hazeline.session import materialize, side_by_side
 from hazeline.sources.parquet import scan_parquet
 
 log = logging.getLogger(__name__)
@@ -19,19 +21,39 @@ log = logging.getLogger(__name__)
 DEFAULT_COUNTRY = "PK"
 BRONZE_POLLUTANTS = ("pm25", "pm10", "co2")
 
-_STATION_ENTRY = """
-    id bigint,
-    name string,
-    locality string,
-    country struct<code: string>,
-    coordinates struct<latitude: double, longitude: double>,
-    sensors array<struct<id: bigint, parameter: struct<name: string, units: string>>>
-"""
-_MEASUREMENT_ENTRY = """
-    sensorsId bigint, sensors_id bigint, value double, datetime struct<utc: string, local: string>
-"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LATEST_VALUES_PATH = r"\A/locations/(-?\d+)/latest\z"
+_NUMBER_TYPES = {"bigint": "'BIGINT'", "double": "'BIGINT', 'DECIMAL', 'DOUBLE'"}
+
+
+def _field(node: str, path: str, kind: str = "string") -> str:
+    """SQL for a field of a JSON value. A number must be one in the JSON too, not text."""
+    value = f"try_variant_get({node}, '$.{path}', '{kind}')"
+    if kind not in _NUMBER_TYPES:
+        return value
+    found = f"substring_index(schema_of_variant(variant_get({node}, '$.{path}')), '(', 1)"
+    return f"IF({found} IN ({_NUMBER_TYPES[kind]}), {value}, NULL)"
+
+
+_STATION_ENTRY = f"""struct(
+    {_field("e", "id", "bigint")} AS location_id,
+    {_field("e", "name")} AS station_name,
+    {_field("e", "locality")} AS locality,
+    {_field("e", "country.code")} AS country_code,
+    {_field("e", "coordinates.latitude", "double")} AS latitude,
+    {_field("e", "coordinates.longitude", "double")} AS longitude,
+    transform({_field("e", "sensors", "array<variant>")}, s -> struct(
+        {_field("s", "id", "bigint")} AS instrument_id,
+        {_field("s", "parameter.name")} AS pollutant_type,
+        {_field("s", "parameter.units")} AS unit
+    )) AS sensors
+)"""
+_MEASUREMENT_ENTRY = f"""struct(
+    {_field("e", "sensorsId", "bigint")} AS id,
+    {_field("e", "sensors_id", "bigint")} AS other_id,
+    {_field("e", "value", "double")} AS pollutant_value,
+    {_field("e", "datetime.utc")} AS utc_time,
+    {_field("e", "datetime.local")} AS local_time
+)"""
 
 
 def scan_stations(
@@ -44,87 +66,72 @@ def scan_stations(
 
 def scan_measurements(spark: SparkSession, path: str) -> DataFrame:
     """The values in the landed responses at `path`. Failed requests are logged and skipped."""
-    responses = scan_parquet(spark, path, INPUTS["station_responses"])
+    responses = materialize(parse_responses(scan_parquet(spark, path, INPUTS["station_responses"])))
     log_failed_responses(responses)
     return flatten_measurements(responses)
 
 
-def log_failed_responses(responses: DataFrame) -> int:
-    """Warn about the requests that gave no readings, and return their number."""
-    failures = responses.where(~succeeded())
-    failed, example = failures.agg(F.count("*"), F.min("request_path")).first()
-    if failed:
-        log.warning("Skipping %d failed station requests, such as %s", failed, example)
-    return failed
-
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Replace `body` by `succeeded` and the typed `results`, which are null without that array."""
+    return _parse(pages, "true", _STATION_ENTRY)
 
-def is_json_object() -> Column:
-    """True where `body` is exactly one valid JSON object.
 
-    Spark's parser keeps what it read before an error and ignores what follows the first value, so
-    the body is wrapped: it must come out as one object, without an error, up to a flag behind it.
-    """
-    wrapped = F.concat(F.lit('{"objects":['), "body", F.lit('],"complete":true}'))
-    schema = "objects array<struct<_unused: string>>, complete boolean, _corrupt_record string"
-    sound = F.expr("struct(array(struct(NULL)), true, NULL)").cast(f"struct<{schema}>")
-    return F.from_json(wrapped, schema, _STRICT_JSON).eqNullSafe(sound)
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """As `parse_pages`. A response has succeeded if it has no error status and is a JSON object."""
+    return _parse(responses, "http_status < 400", _MEASUREMENT_ENTRY)
 
 
-def succeeded() -> Column:
-    """True for a response that arrived, has no error status and is valid JSON; never null."""
-    return F.expr("http_status IS NOT NULL AND http_status < 400") & is_json_object()
+def parse_and_store(pages: DataFrame, responses: DataFrame) -> list[DataFrame]:
+    """Both inputs parsed, in scratch space."""
+    return side_by_side(
+        pages.sparkSession,
+        lambda: materialize(parse_pages(pages)),
+        lambda: materialize(parse_responses(responses)),
+    )
 
 
-def results(readable: Column) -> Column:
-    """The JSON text of each element of the body's `results`; null without such an array."""
-    return F.when(readable, F.from_json("body", "results array<string>", _STRICT_JSON).results)
+def log_failed_responses(responses: DataFrame) -> int:
+    """Warn about the requests that gave no readings, and return their number."""
+    failures = parse_responses(responses).where("NOT succeeded")
+    failed, example = failures.agg(F.count("*"), F.min("request_path")).first()
+    if failed:
+        log.warning("Skipping %d failed station requests, such as %s", failed, example)
+    return failed
 
 
 def flatten_stations(pages: DataFrame) -> DataFrame:
     """One row per listed station with an id: its description and its `sensors` array."""
-    entries = _entries(pages, is_json_object(), _STATION_ENTRY)
-    return entries.where("id IS NOT NULL").selectExpr(
-        "fetch_id",
-        "fetched_at",
-        "entry_no",
-        "id AS location_id",
-        "name AS station_name",
-        "coalesce(nullif(locality, ''), name) AS city",
-        f"coalesce(country.code, '{DEFAULT_COUNTRY}') AS country_code",
-        "coordinates.latitude",
-        "coordinates.longitude",
-        "sensors",
+    entries = _entries(parse_pages(pages)).where("location_id IS NOT NULL")
+    described = entries.withColumns(
+        {
+            "city": F.expr("coalesce(nullif(locality, ''), station_name)"),
+            "country_code": F.coalesce("country_code", F.lit(DEFAULT_COUNTRY)),
+        }
     )
+    return described.select("fetch_id", "fetched_at", "entry_no", *STATION, "sensors")
 
 
 def flatten_measurements(responses: DataFrame) -> DataFrame:
     """One row per value of each successful response. Times stay text, in `recorded_text`."""
     station = F.regexp_extract("request_path", _LATEST_VALUES_PATH, 1).try_cast("bigint")
-    addressed = responses.withColumn("location_id", station)
-    return _entries(addressed, succeeded(), _MEASUREMENT_ENTRY).selectExpr(
+    return _entries(parse_responses(responses).withColumn("location_id", station)).selectExpr(
         "response_id",
         "fetch_id",
         "fetched_at",
         "entry_no",
         "location_id",
-        "coalesce(nullif(sensorsId, 0), sensors_id) AS instrument_id",
-        "value AS pollutant_value",
-        "coalesce(nullif(datetime.utc, ''), datetime.local) AS recorded_text",
+        "coalesce(nullif(id, 0), other_id) AS instrument_id",
+        "pollutant_value",
+        "coalesce(nullif(utc_time, ''), local_time) AS recorded_text",
     )
 
 
 def explode_station_sensors(stations: DataFrame) -> DataFrame:
     """The pollutant and unit of each instrument per fetch and station; the last mention wins."""
-    mentions = stations.select("*", F.posexplode("sensors").alias("position", "sensor")).selectExpr(
-        "fetch_id",
-        "location_id",
-        "sensor.id AS instrument_id",
-        "sensor.parameter.name AS pollutant_type",
-        "sensor.parameter.units AS unit",
-        "struct(entry_no, position) AS mention",
+    mentions = _mentions(stations).selectExpr(
+        "fetch_id", "location_id", "sensor.*", "struct(entry_no, position) AS mention"
     )
-    identified = mentions.where("instrument_id IS NOT NULL")
-    last = pick_per_key(identified, ["fetch_id", "location_id", "instrument_id"], "mention")
+    last = pick_per_key(mentions, ["fetch_id", "location_id", "instrument_id"], "mention")
     return last.drop("mention")
 
 
@@ -139,35 +146,62 @@ def station_directory(pages: DataFrame, country: str = DEFAULT_COUNTRY) -> DataF
     return newest.selectExpr(*STATION, "first_listed_at", "fetched_at AS last_listed_at")
 
 
-def attach_station(measurements: DataFrame, stations: DataFrame) -> DataFrame:
-    """Pair each measurement with its station as the same fetch listed it."""
-    listed = stations.select("fetch_id", *STATION, "sensors")
-    return lookup_join(measurements, listed, ["fetch_id", "location_id"], "inner")
+def resolve_parameters(stations: DataFrame) -> DataFrame:
+    """A row for each instrument of each station entry; of an id that an entry repeats, the last."""
+    later_ids = "slice(sensors.instrument_id, position + 2, size(sensors))"
+    last = _mentions(stations).where(f"array_position({later_ids}, sensor.instrument_id) = 0")
+    return last.select("fetch_id", *STATION, "sensor.*")
 
 
-def resolve_parameters(measurements: DataFrame) -> DataFrame:
-    """Look the instrument up in the attached station's `sensors`; of a repeated id, the last."""
-    parameter = F.expr("try_element_at(filter(sensors, s -> s.id = instrument_id), -1).parameter")
-    resolved = measurements.withColumn("parameter", parameter).selectExpr(
-        "*", "parameter.name AS pollutant_type", "parameter.units AS unit"
-    )
-    return resolved.drop("sensors", "parameter")
+def attach_station(measurements: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Pair each measurement with its instrument and station as the same fetch listed them.
+
+    Neither side is broadcast: both grow, and their exploded rows far outweigh their files.
+    """
+    key = ["fetch_id", "location_id", "instrument_id"]
+    return lookup_join(measurements, instruments.hint("merge"), key, "inner")
 
 
 def station_bronze(pages: DataFrame, responses: DataFrame, *extra: str) -> DataFrame:
-    """Landed JSON as the long Bronze station table and any `extra` columns. Times stay text."""
-    attached = attach_station(flatten_measurements(responses), flatten_stations(pages))
-    readings = keep_pollutants(resolve_parameters(attached), BRONZE_POLLUTANTS)
+    """Landed JSON as the long Bronze station table and any `extra` columns. Times stay text.
+
+    A response belongs to a station only if its path spells the id as it is written: 7, not 007.
+    """
+    instruments = keep_pollutants(resolve_parameters(flatten_stations(pages)), BRONZE_POLLUTANTS)
+    addressed = responses.where(~F.col("request_path").rlike(r"\A/locations/(-0|0\d)"))
+    readings = attach_station(flatten_measurements(addressed), instruments)
     timed = readings.withColumnRenamed("recorded_text", "recorded_at")
     return timed.select(*STATION_READING, *extra)
 
 
-def _entries(landed: DataFrame, readable: Column, schema: str) -> DataFrame:
-    """A row per `results` element, with its fields and its `entry_no` from 1."""
-    elements = landed.select("*", F.posexplode(results(readable)).alias("position", "element"))
-    return elements.select(
-        *(name for name in landed.columns if name != "body"),
-        F.expr("position + 1 AS entry_no"),
-        # Through a generator, so that later filters are not pushed down to parse each entry again.
-        F.inline_outer(F.array(F.from_json("element", schema, _STRICT_JSON))),
+def _parse(landed: DataFrame, arrived: str, entry: str) -> DataFrame:
+    """Spark's parser ignores what follows the first value, so the body is wrapped in an array.
+
+    It is one valid value only if the parser gets past it, to a checksum that it cannot contain.
+    """
+    if "body" not in landed.columns:
+        return landed
+    # JSON allows a key twice, and the last counts. Spark has no option for that but this setting.
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = f"IF({arrived}, try_parse_json(concat('[', body, ',', xxhash64(body), ']')), NULL)"
+    whole = "try_variant_get(json, '$[1]', 'bigint') <=> xxhash64(body)"
+    elements = "try_variant_get(json, '$[0].results', 'array<variant>')"
+    others = [name for name in landed.columns if name != "body"]
+    # Through generators, so that later filters are not pushed down to do the work again.
+    return (
+        landed.selectExpr("*", f"explode(array({wrapped})) AS json")
+        .selectExpr(*others, "json", rf"{whole} AND body RLIKE r'\A\s*\{{' AS succeeded")
+        .selectExpr("*", f"explode(array(IF(succeeded, transform({elements}, e -> {entry}), NULL)))")
+        .selectExpr(*others, "succeeded", "col AS results")
     )
+
+
+def _entries(parsed: DataFrame) -> DataFrame:
+    """A row per `results` element, with its fields and its `entry_no` from 1."""
+    elements = parsed.select("*", F.posexplode("results")).drop("results")
+    return elements.selectExpr("*", "pos + 1 AS entry_no", "col.*").drop("pos", "col")
+
+
+def _mentions(stations: DataFrame) -> DataFrame:
+    mentions = stations.select("*", F.posexplode("sensors").alias("position", "sensor"))
+    return mentions.where("sensor.instrument_id IS NOT NULL")

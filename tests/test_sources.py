@@ -11,7 +11,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from hazeline.schemas import ddl
-from hazeline.session import materialize, new_scratch_folder, scratch_scope, side_by_side
+from hazeline.session import LoopState, materialize, new_scratch_folder, scratch_scope, side_by_side
 from hazeline.sources import station_json
 from hazeline.sources.csv_files import append_csv, scan_csv, write_csv
 from hazeline.sources.csv_lines import broken_lines, parse_csv_lines, scan_csv_lines, sound_records
@@ -53,6 +53,17 @@ def test_a_missing_csv_is_empty(spark, tmp_path):
     assert parse_csv_lines(scan_csv_lines(spark, missing), COLUMNS).isEmpty()
 
 
+def test_csv_columns_are_found_by_their_names(spark, tmp_path):
+    position = {"latitude": "double", "longitude": "double"}
+    (tmp_path / "a.csv").write_text("\N{BYTE ORDER MARK}Longitude,note,latitude\n70,x,30\n")
+    assert values(scan_csv(spark, str(tmp_path), position)) == [(30.0, 70.0)]
+    with pytest.raises(ValueError, match="lacks city"):
+        scan_csv(spark, str(tmp_path), {"city": "string"})
+    (tmp_path / "b.csv").write_text("latitude,note,longitude\n30,x,70\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(tmp_path), position).collect()
+
+
 def test_appended_loads_keep_their_order_and_repeat_no_header(spark, tmp_path):
     for load_id, number in [("a", 1), ("b", 2), ("b", 2)]:
         append_csv(frame(spark, ddl(COLUMNS), [(number, "x", 1.0, NOON)]), str(tmp_path), load_id)
@@ -115,6 +126,17 @@ def test_a_partly_legible_body_gives_no_measurements(spark, body):
     assert station_json.log_failed_responses(responses) == 1
 
 
+def test_only_a_number_in_an_object_is_a_value(spark):
+    elements = [json.dumps({"sensorsId": 6, "value": 1}), {"sensorsId": 6, "value": "1"}, None, [2]]
+    twice = '{"results": [{"sensorsId": 7, "value": 1, "value": 2.5e0}]}'
+    bodies = [{"body": json.dumps({"results": elements})}, {"body": twice}]
+    found = station_json.flatten_measurements(table(spark, "station_responses", bodies))
+    assert found.select("instrument_id", "pollutant_value").collect() == [
+        *[(None, None), (6, None), (None, None), (None, None)],
+        (7, 2.5),
+    ]
+
+
 def test_station_json_falls_back_and_skips_what_it_cannot_place(spark):
     def instrument(number, name):
         return {"id": number, "parameter": {"name": name, "units": "µg/m³"}}
@@ -127,9 +149,10 @@ def test_station_json_falls_back_and_skips_what_it_cannot_place(spark):
         {"sensorsId": 3, "value": 9},
     ]
     response = {"request_path": "/locations/5/latest", "body": json.dumps({"results": latest})}
+    others = [response | {"http_status": 500}, response | {"request_path": "/locations/005/latest"}]
     bronze = station_json.station_bronze(
         table(spark, "station_pages", [{"body": json.dumps(page)}]),
-        table(spark, "station_responses", [response, {**response, "http_status": 500}]),
+        table(spark, "station_responses", [response, *others]),
     )
     assert values(bronze) == [
         (5, "Depot", "Depot", "PK", None, None, "pm25", 7.0, "µg/m³", "noon"),
@@ -168,3 +191,11 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
         (within,) = side_by_side(spark, lambda: new_scratch_folder(spark))
     folders = before, within, new_scratch_folder(spark)
     assert [SharedPath(spark, folder).exists() for folder in folders] == [True, False, True]
+
+
+def test_a_loop_keeps_only_its_newest_pass(spark):
+    state = LoopState()
+    first = state.store(spark.range(3))
+    second = state.store(first.selectExpr("id + 1 AS id"))
+    assert not SharedPath(spark, first.inputFiles()[0]).exists()
+    assert values(second, "id") == [1, 2, 3]
