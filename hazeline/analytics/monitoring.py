@@ -16,14 +16,18 @@ from hazeline.operators.numbering import with_row_number
 from hazeline.operators.selection import from_sensor, from_station, trailing_window
 from hazeline.schemas import CLEAN_READING
 
+TREND_HOURS = 6
+
 
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` of each named `layer`."""
-    counts = (
-        rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count"))
-        for name, rows in layers.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    return stack_counts({name: rows.selectExpr("count(*)") for name, rows in layers.items()})
+
+
+def stack_counts(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Tables that hold one number each as rows of `layer` and `row_count`."""
+    rows = (count.select(F.lit(name), "*") for name, count in counts.items())
+    return reduce(DataFrame.union, rows).toDF("layer", "row_count")
 
 
 def rows_per_source() -> list[Column]:
@@ -110,14 +114,19 @@ def station_map(silver: DataFrame) -> DataFrame:
     return points.agg(F.avg("aqi_value").alias("mean_aqi"), F.count("*").alias("reading_count"))
 
 
-def sensor_trend(silver: DataFrame, hours: float = 6) -> DataFrame:
-    """Every sensor's points in the last `hours` of data, in time order and with spikes marked."""
+def sensor_trend(
+    silver: DataFrame, hours: float = TREND_HOURS, medians: DataFrame | None = None
+) -> DataFrame:
+    """Every sensor's points in the last `hours` of data, in time order and with spikes marked.
+
+    With the `sensor_medians` given, `silver` need only hold those hours.
+    """
     shown = ["sensor_id", "city", "recorded_at", "pm25", "aqi_value", "is_anomaly"]
-    points = recent_sensor_points(silver, hours).select(*_stored_id(silver), *shown)
+    points = recent_sensor_points(silver, hours, medians).select(*_stored_id(silver), *shown)
     return points.orderBy("recorded_at", "sensor_id", *_stored_id(silver))
 
 
-def spike_markers(silver: DataFrame, hours: float = 6) -> DataFrame:
+def spike_markers(silver: DataFrame, hours: float = TREND_HOURS) -> DataFrame:
     """Only the marked points of `sensor_trend`."""
     return sensor_trend(silver, hours).where("is_anomaly").drop("is_anomaly")
 

@@ -1,6 +1,7 @@
 """The command line: one command per job and stream. Run `python -m hazeline --help`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -9,12 +10,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.jobs import bronze, dashboard, flows, gold, silver
+from hazeline.jobs import bronze, dashboard, flows, gold, restatement, silver
 from hazeline.plans.catalogue import PLANS
-from hazeline.session import build_session
-from hazeline.sources.inputs import read_input, stream_input
-from hazeline.sources.lake import Lake, create_layers
-from hazeline.streaming import alerts, boards, ingest, layers
+from hazeline.session import build_session, scratch_scope
+from hazeline.sources.inputs import input_path, read_input, stream_input
+from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, Lake, create_layers
+from hazeline.sources.paths import SharedPath
+from hazeline.streaming import alerts, boards, flow, ingest, layers, monitor
+from hazeline.streaming.runner import follow
 
 
 class Command(NamedTuple):
@@ -29,7 +32,15 @@ class Command(NamedTuple):
 # The keyword arguments of the jobs, as `add_argument` takes them. Defaults stay with the jobs.
 OPTIONS: dict[str, dict[str, Any]] = {
     "as_of": {"type": datetime.fromisoformat, "help": "the UTC time of the run (default: now)"},
+    "breakpoints": {
+        "nargs": 6,
+        "type": lambda band: tuple(map(float, band.split(","))),
+        "metavar": "C_LO,C_HI,I_LO,I_HI",
+        "help": "the revised bands (default: those of 2024)",
+    },
+    "built_at": {"type": datetime.fromisoformat, "help": "the UTC time of the first Gold"},
     "cities": {"nargs": "*", "help": "the cities to show (default: every named city)"},
+    "days": {"type": float, "help": "how many days count as recent"},
     "every_seconds": {"type": float, "help": "the time between batches"},
     "export_csv": {"action": argparse.BooleanOptionalAction, "help": "replace the CSV copy"},
     "feed": {"choices": list(bronze.CSV_FEEDS), "required": True},
@@ -44,6 +55,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "silver_path": {"help": "a Parquet path to read instead of the lake's Silver"},
     "stations_at": {"help": "a path or table to read instead of the lake's station Bronze"},
     "table_load": {"choices": ["append", "replace"], "help": "also load the table"},
+    "train_before": {"type": datetime.fromisoformat, "help": "where a model's training data ends"},
+    "use_gold": {"action": argparse.BooleanOptionalAction, "help": "rank the cities by stored Gold"},
 }
 
 _CITIES = {"cities": "city_centroids"}
@@ -55,6 +68,13 @@ _BOTH_FEEDS = {"sensors": "sensor_readings", "stations": "station_readings"}
 _SILVER = {"silver": "silver_history"}
 _FROM_BRONZE = ["from_csv", "sensors_at", "stations_at", "export_csv", "lookup", "as_of"]
 _PACE = ["every_seconds"]
+_ADVICE = {"advisories": "health_advisories"}
+
+# The streamed inputs that a lake has itself.
+_BRONZE = {layer.name: layer for layer in (BRONZE_SENSORS, BRONZE_STATIONS)}
+# The options of ready-made results, and those of them that have no sensible default.
+_PLAN_OPTIONS = ["as_of", "built_at", "cities", "days", "lookup", "train_before"]
+_PLAN_DATES = {"built_at", "train_before"}
 
 COMMANDS = {
     "create-layers": Command(create_layers),
@@ -75,8 +95,14 @@ COMMANDS = {
         flows.landed_to_gold, tables=_MESSAGES | _REGISTRY | _STATION_JSON | _CITIES
     ),
     "warehouse": Command(flows.warehouse_run, tables=_BOTH_FEEDS),
-    "dashboard": Command(
-        dashboard.refresh_dashboard, ["cities", "silver_path"], {"advisories": "health_advisories"}
+    "restate": Command(restatement.restate_aqi, ["breakpoints"]),
+    "compact": Command(flow.compact_lake),
+    "dashboard": Command(dashboard.refresh_dashboard, ["cities", "silver_path", "use_gold"], _ADVICE),
+    "gold-to-dashboard": Command(
+        flows.gold_to_dashboard, ["recent_days", "as_of", "cities", "silver_path"], _ADVICE
+    ),
+    "csv-to-dashboard": Command(
+        flows.csv_to_dashboard, ["sensors_at", "stations_at"], _CITIES | _ADVICE
     ),
     "count-layers": Command(dashboard.layer_counts, ["from_csv"]),
     "stream-alerts": Command(alerts.stream_alerts, _PACE, _REGISTRY, _MESSAGES),
@@ -92,7 +118,13 @@ COMMANDS = {
     "stream-city-daily": Command(boards.stream_city_daily, _PACE, streams=_SILVER),
     "stream-city-trend": Command(boards.stream_city_trend, _PACE, streams=_SILVER),
     "stream-sensor-status": Command(boards.stream_sensor_status, _PACE, _REGISTRY, _MESSAGES),
-    "stream-monitor": Command(boards.stream_monitor, _PACE, streams=_SILVER),
+    "stream-monitor": Command(monitor.stream_monitor, _PACE, streams=_SILVER),
+    "stream-dashboard": Command(
+        flow.stream_landed_to_dashboard,
+        _PACE,
+        _REGISTRY | {"pages": "station_pages"} | _CITIES | _ADVICE,
+        _MESSAGES | {"responses": "station_responses"},
+    ),
 }
 
 
@@ -102,7 +134,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hazeline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    args.run(spark, args)
+    with scratch_scope():
+        args.run(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,40 +149,75 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--prefix", default="", help="the prefix of its catalog namespaces")
         if inputs := [*command.tables.values(), *command.streams.values()]:
             options.add_argument("--data", required=True, help=f"the folder of {', '.join(inputs)}")
-        for option in command.options:
-            flag = "--" + option.replace("_", "-")
-            options.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
+        _add_options(options, command.options)
         if command.streams:
             options.add_argument("--once", action="store_true", help="stop when no input is left")
             options.add_argument("--files-per-batch", type=int, help="the most to read at a time")
+        if _BRONZE.keys() & command.streams.values():
+            options.add_argument(
+                "--from-lake",
+                action=argparse.BooleanOptionalAction,
+                help="follow the lake's own Bronze (default: if the data folder has none)",
+            )
 
     result = commands.add_parser("result", help="Compute a ready-made result over a data folder.")
     result.set_defaults(run=_run_plan)
     result.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s")
     result.add_argument("--data", required=True, help="the data folder")
     result.add_argument("--out", help="a new folder for all rows, instead of showing the first")
+    _add_options(result, _PLAN_OPTIONS)
     return parser
 
 
+def _flag(option: str) -> str:
+    return "--" + option.replace("_", "-")
+
+
+def _add_options(parser: argparse.ArgumentParser, names: Sequence[str]) -> None:
+    for name in names:
+        parser.add_argument(_flag(name), default=argparse.SUPPRESS, **OPTIONS[name])
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     command: Command = args.command
+    lake = Lake(spark, args.lake, args.prefix)
     arguments = {name: value for name, value in vars(args).items() if name in command.options}
     for parameter, table in command.tables.items():
         arguments[parameter] = read_input(spark, args.data, table)
     for parameter, table in command.streams.items():
-        arguments[parameter] = stream_input(spark, args.data, table, args.files_per_batch)
+        if table in _BRONZE and _follows_lake(spark, args):
+            arguments[parameter] = follow(lake, _BRONZE[table])
+        else:
+            arguments[parameter] = stream_input(spark, args.data, table, args.files_per_batch)
     if command.streams and args.once:
         arguments["every_seconds"] = None
 
-    outcome = command.job(lake=Lake(spark, args.lake, args.prefix), **arguments)
+    outcome = command.job(lake=lake, **arguments)
+    if isinstance(outcome, dict):
+        outcome = outcome.get("headline")
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame):
         outcome.show(truncate=False)
 
 
+def _follows_lake(spark: SparkSession, args: argparse.Namespace) -> bool:
+    if args.from_lake is not None:
+        return args.from_lake
+    paths = (input_path(args.data, table) for table in args.command.streams.values())
+    return not any(SharedPath(spark, path).exists() for path in paths)
+
+
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows = PLANS[args.name](spark, args.data)
+    plan = PLANS[args.name]
+    takes = inspect.signature(plan).parameters.keys()
+    given = {name: value for name, value in vars(args).items() if name in _PLAN_OPTIONS}
+    if unknown := given.keys() - takes:
+        raise SystemExit(f"{args.name} takes no {_flag(min(unknown))}.")
+    if missing := (takes & _PLAN_DATES) - given.keys():
+        raise SystemExit(f"{args.name} needs {_flag(min(missing))}.")
+    wall_clock = dict.fromkeys(takes & {"as_of"})
+    rows = plan(spark, args.data, **wall_clock | given)
     if args.out:
         rows.write.parquet(args.out)
     else:

@@ -7,12 +7,12 @@ from hazeline.jobs.storing import Stored, TableLoad, reported, store_layer
 from hazeline.operators.cleaning import normalize_timestamps
 from hazeline.operators.enrich import enrich_readings
 from hazeline.schemas import SENSOR_READING
-from hazeline.session import materialize
+from hazeline.session import materialize, side_by_side
+from hazeline.sources import station_json
 from hazeline.sources.counting import Counts
 from hazeline.sources.csv_lines import broken_lines, parse_csv_lines, scan_csv_lines, sound_records
 from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, Lake
-from hazeline.sources.station_json import flatten_stations, log_failed_responses, station_bronze
-from hazeline.sources.tables import TableSpec
+from hazeline.sources.tables import COMPACTED, TableSpec
 
 CSV_FEEDS = {"sensors": BRONZE_SENSORS, "stations": BRONZE_STATIONS}
 
@@ -49,15 +49,17 @@ def load_csv_lines(lake: Lake, feed: str, lines: DataFrame, load_id: str | None
     return Stored(records, counts)
 
 
-def in_arrival_order(readings: DataFrame) -> DataFrame:
-    """Enriched device messages as Bronze rows, sorted so that a later message gets a higher id."""
-    return readings.orderBy("message_id").select(*SENSOR_READING)
+def in_arrival_order(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Device messages as Bronze rows with their `message_id`, sorted by it for numbering."""
+    # The second sort key lets many redeliveries of one message spread over several tasks.
+    copies = messages.withColumn("copy", F.monotonically_increasing_id())
+    readings = enrich_readings(copies, registry).orderBy("message_id", "copy")
+    return readings.select("message_id", *SENSOR_READING)
 
 
 def rebuild_sensor_bronze(lake: Lake, messages: DataFrame, registry: DataFrame) -> Counts:
     """Replace the Bronze sensor table with the readings of all landed device messages."""
-    readings = in_arrival_order(enrich_readings(messages, registry))
-    stored = lake.table(BRONZE_SENSORS).replace(readings)
+    stored = lake.table(BRONZE_SENSORS).replace(in_arrival_order(messages, registry))
     return reported("Sensor ingest", bronze_sensor_rows=stored["rows"])
 
 
@@ -70,14 +72,49 @@ def ingest_stations(
     table_load: TableLoad = None,
 ) -> Stored:
     """Flatten landed station JSON into Bronze. Stations whose request failed are skipped."""
-    readings = station_bronze(pages, responses)
-    stored = store_layer(
-        lake, BRONZE_STATIONS, readings, export_csv=export_csv, table_load=table_load
+    pages, responses = station_json.parse_and_store(pages, responses)
+    readings = station_json.station_bronze(pages, responses)
+    stored, found, failed = side_by_side(
+        lake.spark,
+        lambda: store_layer(
+            lake, BRONZE_STATIONS, readings, export_csv=export_csv, table_load=table_load
+        ),
+        lambda: station_json.flatten_stations(pages).select("location_id").distinct().count(),
+        lambda: station_json.log_failed_responses(responses),
     )
     counts = reported(
         "Station ingest",
-        stations_found=flatten_stations(pages).select("location_id").distinct().count(),
-        failed_responses=log_failed_responses(responses),
+        stations_found=found,
+        failed_responses=failed,
         bronze_station_rows=stored.counts["rows"],
     )
     return Stored(stored.rows, counts)
+
+
+def compact_sensor_bronze(lake: Lake) -> DataFrame:
+    """Merge the batches of each finished day of the Bronze sensor table into few files.
+
+    Returns `describe_sensor_bronze` from before the compaction.
+    """
+    table = lake.table(BRONZE_SENSORS)
+    table.finish_rewrite()
+    before = materialize(describe_sensor_bronze(lake))
+    reported("Bronze compaction", **table.compact_loads())
+    return before
+
+
+def describe_sensor_bronze(lake: Lake) -> DataFrame:
+    """For each `ingest_date` of the Bronze sensor table: its batches, rows, ids and `files`."""
+    rows = lake.read(BRONZE_SENSORS).withColumn("file", F.input_file_name())
+    parts = rows.groupBy("load_date", "segment", "load_id", "file", "sensor_id").agg(
+        F.expr("count(*) AS rows"), F.expr("min(reading_id) low"), F.expr("max(reading_id) high")
+    )
+    return parts.groupBy(F.col("load_date").alias("ingest_date")).agg(
+        F.bool_and(F.col("segment") == COMPACTED).alias("is_compacted"),
+        F.count_distinct("load_id").alias("batch_count"),
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("sensor_id").alias("sensor_count"),
+        F.min("low").alias("first_reading_id"),
+        F.max("high").alias("last_reading_id"),
+        F.count_distinct("file").alias("files"),
+    )

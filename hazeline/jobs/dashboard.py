@@ -1,7 +1,7 @@
 """Serving the monitoring page: where its data comes from, and a refresh of all its views."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -10,20 +10,27 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.analytics import monitoring
-from hazeline.functions.times import utc_now
-from hazeline.operators.gold import city_daily_live, daily_mean_aqi
-from hazeline.operators.selection import select_cities, trailing_window
+from hazeline.analytics import monitoring, summary
+from hazeline.analytics.spikes import sensor_medians
+from hazeline.functions.numbers import round_half_even
+from hazeline.functions.times import span, utc_now
+from hazeline.operators.cleaning import nan_to_null
+from hazeline.operators.gold import city_daily_live
+from hazeline.operators.selection import newest_time, select_cities, sensor_rows, trailing_window
 from hazeline.schemas import CITY_DAY
-from hazeline.session import side_by_side
+from hazeline.session import materialize, scratch_scope, side_by_side
 from hazeline.sources.lake import GOLD, LAYERS, SILVER, Lake
 from hazeline.sources.parquet import scan_parquet
+from hazeline.sources.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
 FROM_TABLES = "Stored tables"
 FROM_CSV = "Local CSV"
 
+Views = dict[str, DataFrame]
+
+_UNREADABLE = (OSError, PySparkException, Py4JJavaError)
 _VIEW_ORDER = {
     "sensor_trend": "recorded_at",
     "city_aqi_ranking": "aqi_rank",
@@ -35,19 +42,23 @@ _VIEW_ORDER = {
 class Served(NamedTuple):
     """Gold and Silver, and the `origin` that served them."""
 
-    gold: DataFrame
+    gold: DataFrame | None
     silver: DataFrame
     origin: str
 
 
-def scan_with_fallback(lake: Lake) -> Served:
+def scan_with_fallback(lake: Lake, silver_path: str | None = None, use_gold: bool = True) -> Served:
     """The stored Gold and Silver; if they cannot be read, the Silver CSV and figures from it."""
     try:
-        served = Served(lake.snapshot(GOLD).select(*CITY_DAY), lake.snapshot(SILVER), FROM_TABLES)
-        # Reading is lazy, so touch a row of each to learn now whether it works.
-        served.gold.head()
-        served.silver.head()
-    except (OSError, PySparkException, Py4JJavaError) as error:
+        if silver_path:
+            silver = scan_parquet(lake.spark, silver_path, SILVER.stored_columns)
+        else:
+            silver = _tried(lake.snapshot(SILVER))
+        gold = _tried(lake.snapshot(GOLD).select(*CITY_DAY)) if use_gold else None
+        served = Served(gold, silver, FROM_TABLES)
+    except _UNREADABLE as error:
+        if silver_path:
+            raise
         log.warning("Cannot read the stored tables (%s); using the Silver CSV", error)
         silver = lake.read(SILVER, from_csv=True)
         served = Served(city_daily_live(silver), silver, FROM_CSV)
@@ -55,10 +66,29 @@ def scan_with_fallback(lake: Lake) -> Served:
     return served
 
 
-def layer_counts(lake: Lake, from_csv: bool = False) -> DataFrame:
-    """The number of rows in each layer's table or CSV copy; 0 for one that is missing."""
-    layers = {name: lake.read(layer, from_csv) for name, layer in LAYERS.items()}
-    return monitoring.layer_counts(layers)
+def layer_counts(
+    lake: Lake, from_csv: bool = False, logger_lines: Mapping[str, DataFrame] = {}
+) -> DataFrame:
+    """The number of rows in each layer's table or, where that cannot be read, in its CSV files.
+
+    `logger_lines` are the lines of Bronze files from outside the lake, by layer: all but one header
+    a file count. Missing files have 0 rows, but a Gold that was never stored has no count.
+    """
+
+    def count(name: str) -> DataFrame:
+        layer = LAYERS[name]
+        if not from_csv:
+            try:
+                return _tried(lake.snapshot(layer)).selectExpr("count(*)")
+            except _UNREADABLE as error:
+                log.warning("Cannot count the %s table (%s); using its CSV files", name, error)
+        if name in logger_lines:
+            return logger_lines[name].selectExpr("count(*) - count(DISTINCT file_name)")
+        if layer == GOLD and not SharedPath(lake.spark, lake.csv_path(GOLD)).exists():
+            return lake.spark.sql("SELECT BIGINT(NULL)")
+        return lake.read(layer, from_csv=True).selectExpr("count(*)")
+
+    return monitoring.stack_counts({name: count(name) for name in LAYERS})
 
 
 def refresh_dashboard(
@@ -66,42 +96,110 @@ def refresh_dashboard(
     advisories: DataFrame,
     cities: Sequence[str] | None = None,
     silver_path: str | None = None,
-) -> dict[str, DataFrame]:
+    use_gold: bool | None = None,
+    count_layers: bool = False,
+) -> Views:
     """Compute and store every view for the chosen `cities`, and return the views by name.
 
+    With `use_gold`, the ranking and the worst city follow stored Gold; without it, all of Silver.
+    It is on unless `silver_path` names a Silver outside the lake.
+
     All views show one state of Silver, because its files are listed once, before the first of
-    them runs. They go to a new folder under `dashboard/`, which is complete once it has `headline`.
+    them runs. They go to a new folder under `dashboard/`, which `latest_views` then serves.
     """
-    if silver_path:
-        silver = scan_parquet(lake.spark, silver_path, SILVER.stored_columns)
-    else:
-        silver = scan_with_fallback(lake).silver
-    chosen = select_cities(silver, cities)
-    folder = lake.path("dashboard", f"{utc_now():%Y%m%dT%H%M%S%f}")
-
-    def deliver(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        view = build()
-        view.write.parquet(f"{folder}/{name}")
-        return lake.spark.read.schema(view.schema).parquet(f"{folder}/{name}")
-
-    builders = {
-        "sensor_trend": lambda: monitoring.sensor_trend(chosen),
-        "city_aqi_ranking": lambda: monitoring.city_aqi_ranking(daily_mean_aqi(chosen)),
-        "cities": lambda: monitoring.distinct_cities(silver),
-        "station_map": lambda: monitoring.station_map(chosen),
-        "latest_readings": lambda: monitoring.latest_readings(chosen),
-        "worst_reading_advisory": lambda: monitoring.worst_reading(chosen, advisories),
-    }
-    steps = (partial(deliver, name, build) for name, build in builders.items())
-    views = dict(zip(builders, side_by_side(lake.spark, *steps)))
-    views["headline"] = deliver("headline", lambda: _headline(silver, chosen, views))
-    log.info("Dashboard views are in %s", folder)
+    served = scan_with_fallback(lake, silver_path, not silver_path if use_gold is None else use_gold)
+    refresh, views = f"{utc_now():%Y%m%dT%H%M%S%f}", {}
+
+    def deliver(name: str, build: Callable[[], DataFrame]) -> None:
+        view, path = build(), lake.path("dashboard", refresh, name)
+        view.write.parquet(path)
+        views[name] = lake.spark.read.schema(view.schema).parquet(path)
+
+    # Silver is read four times: for the summary, the medians, the latest and the notable rows.
+    chosen = select_cities(served.silver, cities)
+    with scratch_scope():
+        whole, medians, _ = side_by_side(
+            lake.spark,
+            lambda: materialize(summary.summarise(served.silver)),
+            lambda: sensor_medians(sensor_rows(chosen)),
+            lambda: deliver("latest_readings", lambda: monitoring.latest_readings(chosen)),
+        )
+        totals = select_cities(whole, cities)
+
+        def deliver_notable() -> None:
+            notable = materialize(_notable_rows(chosen, totals))
+            trend = partial(monitoring.sensor_trend, notable, medians=medians)
+            worst = partial(monitoring.worst_reading, notable, advisories)
+            side_by_side(
+                lake.spark,
+                partial(deliver, "sensor_trend", trend),
+                partial(deliver, "worst_reading_advisory", worst),
+            )
+
+        builders = {
+            "city_aqi_ranking": lambda: monitoring.city_aqi_ranking(_days(served, totals, cities)),
+            "cities": lambda: summary.cities(whole),
+            "station_map": lambda: summary.station_map(totals),
+        }
+        if count_layers:
+            builders["layer_counts"] = lambda: layer_counts(lake)
+        side_by_side(lake.spark, deliver_notable, *(partial(deliver, *b) for b in builders.items()))
+        deliver("headline", lambda: _headline(whole, totals, views, served.origin))
+    SharedPath(lake.spark, lake.path("dashboard", "latest")).write_note(refresh)
+    log.info("Dashboard views are in %s", lake.path("dashboard", refresh))
+    return _in_order(views)
+
+
+def latest_views(lake: Lake) -> Views:
+    """The views of the last complete refresh; none before the first."""
+    if not (refresh := SharedPath(lake.spark, lake.path("dashboard", "latest")).read_note()):
+        return {}
+    folder = SharedPath(lake.spark, lake.path("dashboard", refresh))
+    return _in_order({name: lake.spark.read.parquet(str(folder / name)) for name in folder.names()})
+
+
+def health_strip(headline: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row with the `origin`, the `layer_counts` and the main figures of a refresh."""
+    sizes = counts.groupBy().pivot("layer", list(LAYERS)).max("row_count").selectExpr("struct(*)")
+    return headline.withColumn("sizes", sizes.scalar()).selectExpr(
+        "origin",
+        "sizes.bronze_sensors AS bronze_sensor_rows",
+        "sizes.bronze_stations AS bronze_station_rows",
+        "sizes.silver AS silver_rows",
+        "sizes.gold AS gold_rows",
+        *headline.drop("origin", "sensor_rows", "station_rows", "advice").columns,
+    )
+
+
+def _tried(rows: DataFrame) -> DataFrame:
+    """Reading is lazy, so touch a row to learn now whether it works."""
+    rows.select(F.to_json(F.struct("*"))).head()
+    return rows
+
+
+def _in_order(views: Views) -> Views:
     return views | {name: views[name].orderBy(column) for name, column in _VIEW_ORDER.items()}
 
 
-def _headline(silver: DataFrame, chosen: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
+def _notable_rows(chosen: DataFrame, totals: DataFrame) -> DataFrame:
+    """The rows that the trend or the worst reading can show."""
+    since = newest_time(totals, "newest_sensor_time") - span(hours=monitoring.TREND_HOURS)
+    is_top = F.col("aqi_value").eqNullSafe(totals.agg(F.max("top_aqi")).scalar())
+    return nan_to_null(chosen).where((F.col("recorded_at") >= since) | is_top)
+
+
+def _days(served: Served, totals: DataFrame, cities: Sequence[str] | None) -> DataFrame:
+    """The daily means to rank by: as stored, as Gold would store them, or unrounded from CSV."""
+    if served.origin == FROM_CSV:
+        return summary.daily_means(totals)
+    if served.gold is None:
+        return summary.daily_means(totals).withColumn("avg_aqi", round_half_even("avg_aqi"))
+    return select_cities(served.gold, cities)
+
+
+def _headline(whole: DataFrame, totals: DataFrame, views: Views, origin: str) -> DataFrame:
     """One row of figures. The source counts cover all of Silver, whatever cities are chosen."""
-    sources = monitoring.source_counts(silver).selectExpr("struct(*)")
+    sources = summary.source_counts(whole).selectExpr("struct(*)")
     worst_city = (
         views["city_aqi_ranking"]
         .where("aqi_rank = 1")
@@ -110,7 +208,7 @@ def _headline(silver: DataFrame, chosen: DataFrame, views: dict[str, DataFrame])
     top = views["worst_reading_advisory"].selectExpr("struct(aqi_value AS top_aqi, advice)")
     spikes = trailing_window(views["sensor_trend"], hours=1).agg(F.count_if("is_anomaly"))
     return (
-        monitoring.snapshot_kpis(chosen)
+        summary.snapshot_kpis(totals)
         .select(
             sources.scalar().alias("sources"),
             F.struct("*").alias("snapshot"),
@@ -119,4 +217,5 @@ def _headline(silver: DataFrame, chosen: DataFrame, views: dict[str, DataFrame])
             spikes.scalar().alias("spikes_last_hour"),
         )
         .select("sources.*", "snapshot.*", "worst.*", "top.*", "spikes_last_hour")
+        .withColumn("origin", F.lit(origin))
     )

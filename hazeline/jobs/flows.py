@@ -1,19 +1,36 @@
 """Runs across several layers. Each replaces what it writes, so a rerun adds no rows."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.jobs.bronze import ingest_stations, rebuild_sensor_bronze
+from hazeline.jobs.dashboard import health_strip, layer_counts, refresh_dashboard
 from hazeline.jobs.gold import rebuild_gold, run_gold
-from hazeline.jobs.silver import run_silver
+from hazeline.jobs.silver import run_silver, store_silver
 from hazeline.jobs.storing import reported
 from hazeline.operators.cleaning import lower_case_columns
 from hazeline.operators.index import Lookup
-from hazeline.operators.silver import sensor_silver_warehouse, station_silver_warehouse
+from hazeline.operators.selection import select_cities
+from hazeline.operators.silver import (
+    build_silver,
+    sensor_silver_warehouse,
+    station_silver_warehouse,
+)
 from hazeline.session import side_by_side
 from hazeline.sources.counting import Counts
-from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, SILVER, Lake, create_layers
+from hazeline.sources.csv_lines import scan_csv_lines
+from hazeline.sources.lake import (
+    BRONZE_SENSORS,
+    BRONZE_STATIONS,
+    GOLD,
+    SILVER,
+    Lake,
+    bronze_from_lines,
+    create_layers,
+)
 
 
 def bronze_to_gold(
@@ -41,7 +58,12 @@ def bronze_to_gold(
         as_of=as_of,
     )
     gold = run_gold(
-        lake, export_csv=export_csv, table_load="replace", recent_days=recent_days, as_of=as_of
+        lake,
+        export_csv=export_csv,
+        table_load="replace",
+        recent_days=recent_days,
+        as_of=as_of,
+        silver_rows=silver["silver_rows"],
     )
     return {**silver, **gold}
 
@@ -76,3 +98,61 @@ def warehouse_run(lake: Lake, sensors: DataFrame, stations: DataFrame) -> Counts
         station_rows=silver.append(station_silver_warehouse(raw_stations.read()))["rows"],
         **rebuild_gold(lake),
     )
+
+
+def gold_to_dashboard(
+    lake: Lake,
+    advisories: DataFrame,
+    recent_days: float | None = None,
+    as_of: datetime | None = None,
+    cities: Sequence[str] | None = None,
+    silver_path: str | None = None,
+) -> DataFrame:
+    """Replace stored Gold with the recent days, and refresh the dashboard from Silver and Gold.
+
+    Returns each chosen city's readings in all of Silver and in Gold, and its place in the ranking.
+    """
+    recent = {"recent_days": recent_days, "as_of": as_of}
+    run_gold(lake, silver_at=silver_path, export_csv=False, table_load="replace", **recent)
+    views = refresh_dashboard(lake, advisories, cities, silver_path, use_gold=True)
+    in_gold = lake.snapshot(GOLD).groupBy("city").agg(F.sum("reading_count").alias("gold_readings"))
+    ranked = views["city_aqi_ranking"][["city", "day_count", "mean_aqi", "aqi_rank", "display_band"]]
+    return (
+        select_cities(views["cities"], cities)
+        .join(in_gold, "city", "left")
+        .join(ranked, "city", "left")
+        .fillna(0, ["gold_readings", "day_count", "display_band"])
+        .withColumn("origin", views["headline"].select("origin").scalar())
+    )
+
+
+def csv_to_dashboard(
+    lake: Lake,
+    cities: DataFrame,
+    advisories: DataFrame,
+    sensors_at: str | None = None,
+    stations_at: str | None = None,
+) -> DataFrame:
+    """Go from Bronze CSV files to the Silver CSV, the dashboard and the layer counts.
+
+    No table is needed. Returns the `health_strip`.
+    """
+    sensor_lines = scan_csv_lines(lake.spark, sensors_at or lake.csv_path(BRONZE_SENSORS))
+    station_lines = scan_csv_lines(lake.spark, stations_at or lake.csv_path(BRONZE_STATIONS))
+    return lines_to_dashboard(lake, sensor_lines, station_lines, cities, advisories)
+
+
+def lines_to_dashboard(
+    lake: Lake,
+    sensor_lines: DataFrame,
+    station_lines: DataFrame,
+    cities: DataFrame,
+    advisories: DataFrame,
+) -> DataFrame:
+    """`csv_to_dashboard` from the lines of the files."""
+    sensors = bronze_from_lines(sensor_lines, BRONZE_SENSORS)
+    stations = bronze_from_lines(station_lines, BRONZE_STATIONS)
+    store_silver(lake, build_silver(sensors, stations, cities))
+    lines = {"bronze_sensors": sensor_lines, "bronze_stations": station_lines}
+    views = refresh_dashboard(lake, advisories)
+    return health_strip(views["headline"], layer_counts(lake, logger_lines=lines))

@@ -1,22 +1,31 @@
 """Building and refreshing stored Gold."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import utc_date, utc_literal
+from hazeline.functions.times import utc_literal, utc_now
 from hazeline.jobs.storing import TableLoad, reported, store_layer
 from hazeline.operators import selection
-from hazeline.operators.cleaning import with_audit_time
+from hazeline.operators.cleaning import with_report_date
 from hazeline.operators.gold import CITY_DAY_KEY, city_daily, city_daily_warehouse, dated_city_rows
+from hazeline.operators.joins import lookup_join
+from hazeline.schemas import CITY_DAY
 from hazeline.session import materialize
 from hazeline.sources.counting import Counts
 from hazeline.sources.lake import GOLD, SILVER, Lake
-from hazeline.sources.tables import TableSpec, is_among
+from hazeline.sources.tables import Period, Periods, TableSpec
 
-# One row per incremental refresh: the `processed_at` of the newest Silver load it covered.
-COVERED_LOADS = TableSpec("analytics", "city_daily_coverage", {"processed_at": "timestamp_ntz"})
+# What the last incremental refresh saw of Silver: the rows of each load on each date.
+COVERED_LOADS = TableSpec(
+    "analytics",
+    "city_daily_coverage",
+    {"report_date": "date", "processed_at": "timestamp_ntz", "covered_rows": "bigint"},
+)
+
+_LOAD_KEY = ["report_date", "processed_at"]
+_DATE = Period("report_date", "date", "report_date")
 
 
 def run_gold(
@@ -28,15 +37,17 @@ def run_gold(
     table_load: TableLoad = None,
     recent_days: float | None = None,
     as_of: datetime | None = None,
+    silver_rows: int | None = None,
 ) -> Counts:
     """Summarise Silver, read from its table or CSV, per city and day, and store that as Gold.
 
     `silver_at` names an input outside the lake. `recent_days` counts back from `as_of`, by default
-    the wall clock, and keeps stations that stopped long ago from adding old dates.
+    the wall clock, and keeps stations that stopped long ago from adding old dates. A caller that
+    has just stored Silver can give its `silver_rows`, which saves counting them for the report.
     """
     silver = lake.read(SILVER, from_csv, silver_at)
     kept = selection.recent_days(silver, recent_days, as_of)
-    counts = {"silver_rows": silver.count()}
+    counts = {"silver_rows": silver.count() if silver_rows is None else silver_rows}
     if recent_days is not None:
         counts["dated_rows"] = silver.where("recorded_at IS NOT NULL").count()
         counts["recent_rows"] = kept.count()
@@ -53,41 +64,42 @@ def rebuild_gold(lake: Lake, silver_at: str | None = None) -> Counts:
 def refresh_gold(
     lake: Lake, silver_at: str | None = None, loaded_before: datetime | None = None
 ) -> DataFrame:
-    """Upsert the city-days that Silver loads have touched since the last refresh.
+    """Bring Gold up to date for the dates whose Silver loads have changed since the last refresh.
 
-    Returns those city-days with their number of `new_rows`. `loaded_before` leaves later loads to
-    a later refresh. The figures are recomputed from Silver, not added to, so a refresh that
-    stopped before it recorded its progress can simply be run again. It expects loads to append:
-    after an upsert that moved readings to another city, replace Gold with `run_gold`.
+    Returns the city-days that got rows, with their number of `new_rows`. `loaded_before` leaves
+    later loads to a later refresh. Loads are told by their `processed_at` and their number of rows,
+    so appends, upserts and backdated loads all show. The figures are recomputed from Silver, not
+    added to, so a refresh that stopped before it recorded its progress can simply be run again.
     """
     silver, coverage = lake.read(SILVER, location=silver_at), lake.table(COVERED_LOADS)
+    if "report_date" not in silver.columns:
+        silver = with_report_date(silver)
     if loaded_before:
         silver = silver.where(F.col("processed_at") < utc_literal(loaded_before))
-    covered = coverage.read().agg(F.max("processed_at")).first()[0]
-    new_rows = silver.where(F.col("processed_at") > utc_literal(covered)) if covered else silver
-    touched = materialize(
-        dated_city_rows(new_rows)
-        .groupBy(*CITY_DAY_KEY)
-        .agg(F.count("*").alias("new_rows"), F.max("processed_at").alias("processed_at"))
+    present = silver.where("report_date IS NOT NULL").groupBy(*_LOAD_KEY).count()
+    covered = coverage.read_to_rewrite(periods=None)
+    loads = materialize(present.join(covered, _LOAD_KEY, "full").fillna(0))
+
+    changed = loads.where("count <> covered_rows")
+    dates = _DATE.of(changed)
+    on_dates = silver.where(_DATE.among(dates, silver))
+    arrived = lookup_join(on_dates, loads.where("count > covered_rows"), _LOAD_KEY, "left_semi")
+    touched = dated_city_rows(arrived).groupBy(*CITY_DAY_KEY).agg(F.count("*").alias("new_rows"))
+    if dates:
+        _replace_dates(lake, city_daily(on_dates), dates, GOLD.period.of(changed))
+        now_covered = loads.where("count > 0").selectExpr(*_LOAD_KEY, "count AS covered_rows")
+        coverage.rewrite(now_covered, periods=None)
+    reported("Gold refresh", dates=len(dates))
+    return materialize(touched)
+
+
+def _replace_dates(lake: Lake, figures: DataFrame, dates: Periods, years: Periods) -> None:
+    """Make `figures` the content of these dates. A row that is as it was keeps its id and time."""
+    gold = lake.table(GOLD)
+    stored = gold.read_to_rewrite(years)
+    on_dates = _DATE.among(dates, stored)
+    earlier = stored.where(on_dates).dropDuplicates(list(CITY_DAY))
+    refreshed = lookup_join(figures, earlier, list(CITY_DAY)).withColumn(
+        "created_at", F.coalesce("created_at", utc_literal(utc_now()))
     )
-    per_date = dict(touched.groupBy("report_date").count().collect())
-    if per_date:
-        figures = city_daily(_on_dates(silver, list(per_date)))
-        _upsert_city_days(lake, figures, touched, {day.year for day in per_date})
-        coverage.append(touched.agg(F.max("processed_at").alias("processed_at")))
-    reported("Gold refresh", dates=len(per_date), city_days=sum(per_date.values()))
-    return touched.drop("processed_at")
-
-
-def _on_dates(silver: DataFrame, dates: list[date]) -> DataFrame:
-    """The rows of these dates, found by partition where Silver is the lake's own."""
-    day = F.col("report_date") if "report_date" in silver.columns else utc_date()
-    return silver.where(is_among(day, dates))
-
-
-def _upsert_city_days(lake: Lake, figures: DataFrame, touched: DataFrame, years: set[int]) -> None:
-    """Take the `touched` city-days from `figures`; all others keep their row, id and time."""
-    gold, key = lake.table(GOLD), list(CITY_DAY_KEY)
-    untouched = gold.read_to_rewrite(years).join(touched, key, "left_anti")
-    refreshed = with_audit_time(figures.join(touched, key, "left_semi"), "created_at")
-    gold.rewrite(untouched.unionByName(refreshed, allowMissingColumns=True), years)
+    gold.rewrite(stored.where(~on_dates).unionByName(refreshed), years)

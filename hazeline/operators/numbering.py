@@ -1,6 +1,7 @@
 """Row numbers and surrogate ids, without the single task that a global window would need."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +18,39 @@ def with_row_number(df: DataFrame, name: str, order_by: Sequence[Column | str])
     The rows are sorted across many partitions and stored with their place in each. Only the size
     of each partition is collected, to tell where its numbers begin.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    placed = materialize(
-        df.orderBy(*order_by).withColumns({"_part": F.spark_partition_id(), name: position})
-    )
-    sizes = dict(placed.groupBy("_part").count().collect())
-    firsts = [1]
-    for part in range(max(sizes, default=0)):
-        firsts.append(firsts[-1] + sizes.get(part, 0))
-    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_part]")
-    return placed.withColumn(name, first + F.col(name)).drop("_part")
+    placed = materialize(_with_place(df.orderBy(*order_by), name))
+    return _numbered(placed, name, start=1)
 
 
 def with_surrogate_id(df: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Give each row that has no id yet a unique one from `start` up, in the order of `df`.
+    """Give the rows consecutive ids from `start`, in the order of `df`.
+
+    The partitions are counted first, so cache a `df` that is costly or sorted. Should one come out
+    larger the second time, that is an error rather than a repeated id.
+    """
+    return _numbered(_with_place(df, name), name, start)
+
+
+def with_sparse_id(df: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Give each row that has no id yet a unique one from `start` up, without counting first.
 
-    Ids leave gaps between partitions; they last for a billion written partitions. Call this last
-    before a write: a retried task then renumbers only rows whose first attempt was discarded.
+    Each partition uses up 2**33 ids, so this suits bulk loads and not streams. Call it last before
+    a write: a retried task then renumbers only rows whose first attempt was discarded.
     """
     fresh = F.monotonically_increasing_id() + start
     return df.withColumn(name, F.coalesce(name, fresh) if name in df.columns else fresh)
+
+
+def _with_place(df: DataFrame, name: str) -> DataFrame:
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    return df.withColumns({"_part": F.spark_partition_id(), name: position})
+
+
+def _numbered(placed: DataFrame, name: str, start: int) -> DataFrame:
+    sizes = dict(placed.groupBy("_part").count().collect())
+    in_order = (sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))
+    firsts = F.from_json(F.lit(str(list(accumulate(in_order, initial=start)))), "array<bigint>")
+    number = F.get(firsts, F.col("_part")) + F.col(name)
+    as_counted = F.when(number < F.get(firsts, F.col("_part") + 1), number)
+    checked = as_counted.otherwise(F.raise_error("The rows changed while they were numbered."))
+    return placed.withColumn(name, checked).drop("_part")

@@ -161,21 +161,19 @@ def pivot_by_city(bronze: DataFrame) -> DataFrame:
     return nan_to_null(totals)
 
 
-def silver_from_totals(
-    totals: DataFrame, cities: DataFrame, *extra: str, lookup: Lookup = "closed"
-) -> DataFrame:
-    """Finish the rows of `pivot_by_station`: means, index, labels and nearest city."""
+def rate_totals(totals: DataFrame, lookup: Lookup = "closed") -> DataFrame:
+    """Add to particulate totals their means, and the index and labels that those give."""
     index, classify = {
         "closed": (with_aqi, classify_aqi),
         "ladder": (with_aqi_ladder, classify_pm25_ladder),
     }[lookup]
-    labelled = classify(index(_with_means(totals)))
-    return conform_silver(snap_nearest_city(labelled, cities), STATION_SOURCE, *extra)
+    return classify(index(_with_means(totals)))
 
 
 def station_silver(bronze: DataFrame, cities: DataFrame, lookup: Lookup = "closed") -> DataFrame:
     """Clean station readings: one wide row per station and instant, under its nearest city."""
-    return silver_from_totals(pivot_by_station(bronze), cities, lookup=lookup)
+    rated = rate_totals(pivot_by_station(bronze), lookup)
+    return conform_silver(snap_nearest_city(rated, cities), STATION_SOURCE)
 
 
 def station_silver_warehouse(bronze: DataFrame) -> DataFrame:

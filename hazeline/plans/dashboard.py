@@ -1,19 +1,21 @@
 """The monitoring page: each of its views, and a refresh of them all."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.analytics import monitoring
 from hazeline.analytics.spikes import flag_spikes
+from hazeline.jobs import flows
 from hazeline.jobs.dashboard import refresh_dashboard, scan_with_fallback
 from hazeline.operators import selection
 from hazeline.operators.cleaning import nan_to_null
 from hazeline.operators.gold import daily_mean_aqi
 from hazeline.operators.selection import select_cities, sensor_rows
 from hazeline.sources.csv_files import write_csv
-from hazeline.sources.inputs import input_path, read_input
+from hazeline.sources.inputs import input_path, read_csv_feed, read_input
 from hazeline.sources.lake import SILVER, Lake, csv_columns
 
 
@@ -23,7 +25,32 @@ def dashboard_refresh(
     """Refresh every view for the chosen cities, by default all; returns the headline figures."""
     advisories = read_input(spark, data_dir, "health_advisories")
     silver_path = input_path(data_dir, "silver_history")
-    return refresh_dashboard(Lake.scratch(spark), advisories, cities, silver_path)["headline"]
+    views = refresh_dashboard(Lake.scratch(spark), advisories, cities, silver_path)
+    return views["headline"].drop("origin")
+
+
+def gold_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    days: float = 2,
+    as_of: datetime | None = datetime(2025, 3, 3, 18),
+    cities: Sequence[str] | None = None,
+) -> DataFrame:
+    """Each city as a dashboard shows it that is served from Silver and a stored, recent Gold."""
+    advisories = read_input(spark, data_dir, "health_advisories")
+    lake, silver_path = Lake.scratch(spark), input_path(data_dir, "silver_history")
+    return flows.gold_to_dashboard(lake, advisories, days, as_of, cities, silver_path)
+
+
+def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layer counts and headline figures of a run from the CSV feeds, without any table."""
+    return flows.lines_to_dashboard(
+        Lake.scratch(spark),
+        read_csv_feed(spark, data_dir, "sensors"),
+        read_csv_feed(spark, data_dir, "stations"),
+        read_input(spark, data_dir, "city_centroids"),
+        read_input(spark, data_dir, "health_advisories"),
+    )
 
 
 def dashboard_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hazeline.analytics.audits import run_metrics
 from hazeline.jobs import flows
 from hazeline.jobs.gold import rebuild_gold, refresh_gold, run_gold
+from hazeline.jobs.restatement import restate_aqi
+from hazeline.jobs.silver import copy_into_silver
 from hazeline.operators import gold
 from hazeline.operators.silver import build_silver
 from hazeline.schemas import CITY_DAY
@@ -88,6 +90,14 @@ def gold_incremental_refresh(
     return figures.fillna({"new_rows": 0}).withColumn("merge_action", action)
 
 
+def aqi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after a copy of Silver is restated by the revised breakpoints, with what changed."""
+    lake = Lake.scratch(spark)
+    rows = copy_into_silver(lake, read_input(spark, data_dir, "silver_history"))["rows"]
+    run_gold(lake, export_csv=False, table_load="replace", silver_rows=rows)
+    return restate_aqi(lake)
+
+
 def city_daily_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded daily figures straight from Silver, with nothing stored."""
     return gold.city_daily_live(read_input(spark, data_dir, "silver_history"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.analytics import audits, health, sketches, spatial
+from hazeline.analytics import audits, health, history, sketches, spatial
 from hazeline.sources.inputs import read_input
 
 
@@ -33,7 +33,7 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each sensor has crept away from the rest of its city in the last 30 days."""
+    """How fast each sensor creeps away from the rest of its city, month by month."""
     return health.sensor_drift(read_input(spark, data_dir, "silver_history"))
 
 
@@ -47,6 +47,11 @@ def stale_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.stale_stations(read_input(spark, data_dir, "station_readings"))
 
 
+def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name and position that each station has had, and when."""
+    return history.station_history(read_input(spark, data_dir, "station_readings"))
+
+
 def station_neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily PM2.5 beside that of its three nearest neighbours."""
     return spatial.station_neighbour_check(read_input(spark, data_dir, "station_readings"))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.jobs.dashboard import health_strip, latest_views, refresh_dashboard
 from hazeline.schemas import CLEAN_READING
 from hazeline.sources.inputs import read_input, stream_input
 from hazeline.sources.lake import BRONZE_SENSORS, Lake
-from hazeline.streaming import alerts, boards, ingest, layers
+from hazeline.sources.live import LIVE_GOLD, LIVE_SENSOR_SILVER, LIVE_STATION_SILVER
+from hazeline.streaming import alerts, boards, flow, ingest, layers, monitor
 
 
 def sensor_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +31,14 @@ def stream_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's alerts as episodes with a start, an end and a peak."""
     lake, bronze = Lake.scratch(spark), stream_input(spark, data_dir, "sensor_readings")
     alerts.stream_alert_episodes(bronze, lake, every_seconds=None).awaitTermination()
-    return lake.table(alerts.ALERT_EPISODES).read()
+    return lake.journal(alerts.ALERT_EPISODES).read()
 
 
 def stream_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled station measurement once, with its newest value."""
     lake, responses = Lake.scratch(spark), stream_input(spark, data_dir, "station_responses")
     ingest.stream_new_measurements(responses, lake, every_seconds=None).awaitTermination()
-    return lake.table(ingest.MEASUREMENT_HISTORY).read().drop("last_poll")
+    return lake.journal(ingest.MEASUREMENT_HISTORY).read()
 
 
 def stream_sensor_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def stream_sensor_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, bronze = Lake.scratch(spark), stream_input(spark, data_dir, "sensor_readings")
     cities = read_input(spark, data_dir, "city_centroids")
     layers.stream_sensor_silver(bronze, cities, lake, every_seconds=None).awaitTermination()
-    return lake.table(layers.LIVE_SENSOR_SILVER).read()
+    return lake.journal(LIVE_SENSOR_SILVER).read().drop("processed_at")
 
 
 def stream_station_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +54,7 @@ def stream_station_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, bronze = Lake.scratch(spark), stream_input(spark, data_dir, "station_readings")
     cities = read_input(spark, data_dir, "city_centroids")
     layers.stream_station_silver(bronze, cities, lake, every_seconds=None).awaitTermination()
-    stored = lake.table(layers.LIVE_STATION_SILVER).read()
+    stored = lake.journal(LIVE_STATION_SILVER).read()
     return stored.selectExpr("location_id", *CLEAN_READING, "pm25_count + pm10_count value_count")
 
 
@@ -66,21 +68,21 @@ def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         lake,
         every_seconds=None,
     ).awaitTermination()
-    return lake.table(layers.LIVE_GOLD).read()
+    return lake.journal(LIVE_GOLD).read()
 
 
 def stream_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded daily city figures, kept current from Silver."""
     lake, silver = Lake.scratch(spark), stream_input(spark, data_dir, "silver_history")
     boards.stream_city_daily(silver, lake, every_seconds=None).awaitTermination()
-    return lake.table(boards.CITY_FIGURES).read()
+    return lake.journal(boards.CITY_FIGURES).read()
 
 
 def stream_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's six-hour moving AQI, advanced hourly."""
     lake, silver = Lake.scratch(spark), stream_input(spark, data_dir, "silver_history")
     boards.stream_city_trend(silver, lake, every_seconds=None).awaitTermination()
-    return lake.table(boards.CITY_TREND).read()
+    return lake.journal(boards.CITY_TREND).read()
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +90,28 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, messages = Lake.scratch(spark), stream_input(spark, data_dir, "device_feed")
     registry = read_input(spark, data_dir, "sensor_registry")
     boards.stream_sensor_status(messages, registry, lake, every_seconds=None).awaitTermination()
-    return lake.table(boards.SENSOR_STATUS).read()
+    return lake.journal(boards.SENSOR_STATUS).read()
 
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures and spike counts as last published."""
     lake, silver = Lake.scratch(spark), stream_input(spark, data_dir, "silver_history")
-    boards.stream_monitor(silver, lake, every_seconds=None).awaitTermination()
-    return boards.current_monitor_figures(lake)
+    monitor.stream_monitor(silver, lake, every_seconds=None).awaitTermination()
+    return monitor.current_monitor_figures(lake)
+
+
+def stream_landed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layer counts and headline figures once both landed feeds have reached the dashboard."""
+    lake, advisories = Lake.scratch(spark), read_input(spark, data_dir, "health_advisories")
+    flow.stream_landed_to_dashboard(
+        messages=stream_input(spark, data_dir, "device_feed"),
+        responses=stream_input(spark, data_dir, "station_responses"),
+        registry=read_input(spark, data_dir, "sensor_registry"),
+        pages=read_input(spark, data_dir, "station_pages"),
+        cities=read_input(spark, data_dir, "city_centroids"),
+        advisories=advisories,
+        lake=lake,
+        every_seconds=None,
+    ).awaitTermination()
+    views = latest_views(lake) or refresh_dashboard(lake, advisories, count_layers=True)
+    return health_strip(views["headline"], views["layer_counts"]).drop("origin")

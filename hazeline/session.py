@@ -1,10 +1,12 @@
 """Spark session settings, and the means for work of several steps: scratch space and threads."""
 
+import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -30,6 +32,7 @@ SETTINGS = {
 }
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_persisting = threading.Lock()
 
 
 def build_session(
@@ -66,6 +69,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def at_scope_end(spark: SparkSession, tidy_up: Callable[[], object]) -> None:
+    """Call `tidy_up` at the end of the enclosing `scratch_scope`, or at exit if Spark still runs."""
+    if scope := _scope.get():
+        scope.callback(tidy_up)
+    else:
+        atexit.register(lambda: spark.sparkContext._jsc and tidy_up())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared scratch space and read it back.
 
@@ -98,12 +109,8 @@ class LoopState:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
-
-    Otherwise they stay until a garbage collection, and a job of many steps needs room for all.
-    """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Switch a setting of the session on for a block."""
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
     try:
@@ -112,10 +119,24 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each action in a block as soon as that action ends.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs room for all.
+    """
+    return enabled(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` cached for the several actions of a block. Lost blocks are recomputed."""
-    df.persist()
+    if df.is_cached:
+        yield df
+        return
+    # Without this, Spark would neither merge the small partitions of `df` nor split the large.
+    adaptive = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with _persisting, enabled(df.sparkSession, adaptive):
+        df.persist()
     try:
         yield df
     finally:

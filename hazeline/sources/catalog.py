@@ -17,9 +17,13 @@ def append_table(df: DataFrame, name: str, metrics: Metrics = ()) -> Counts:
     return _insert(df, f"INTO {name}", metrics)
 
 
-def rebuild_table(df: DataFrame, name: str, metrics: Metrics = ()) -> Counts:
-    """Empty the table and fill it with these rows."""
-    return _insert(df, f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'static')", metrics)
+def rebuild_table(
+    df: DataFrame, name: str, metrics: Metrics = (), partition: str | None = None
+) -> Counts:
+    """Empty the table, or one `partition` of it, and fill it with these rows."""
+    within = f" PARTITION ({partition})" if partition else ""
+    target = f"OVERWRITE {name} WITH ('partitionOverwriteMode' = 'static'){within}"
+    return _insert(df, target, metrics)
 
 
 def replace_partitions(df: DataFrame, name: str, metrics: Metrics = ()) -> Counts:

@@ -3,25 +3,26 @@
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.functions.sql_text import literal
 from hazeline.schemas import CITY_DAY, CLEAN_READING, SENSOR_READING, STATION_READING, Columns
-from hazeline.session import new_scratch_folder
+from hazeline.session import at_scope_end, new_scratch_folder
+from hazeline.sources import live
 from hazeline.sources.catalog import scan_table
 from hazeline.sources.csv_files import scan_csv
 from hazeline.sources.csv_lines import parse_csv_lines, scan_csv_lines, sound_records
+from hazeline.sources.journal import Journal, JournalSpec
+from hazeline.sources.live import BY_DAY, BY_YEAR
 from hazeline.sources.parquet import empty_frame, scan_parquet
 from hazeline.sources.paths import SharedPath
 from hazeline.sources.staging import Staging
-from hazeline.sources.tables import Period, Table, TableSpec
+from hazeline.sources.tables import Periods, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
-BY_DAY = Period("report_date", "date", "CAST(recorded_at AS DATE)")
-BY_YEAR = Period("report_year", "int", "year(report_date)")
-
 BRONZE_SENSORS = TableSpec(
     "raw",
     "sensor_readings",
@@ -58,7 +59,8 @@ class Lake:
     """Everything that the jobs store, in folders of their own naming under one `root`.
 
     Tables are registered as `{prefix}raw.*`, `{prefix}clean.*` and `{prefix}analytics.*`, so lakes
-    that share a catalog need different prefixes.
+    that share a catalog need different prefixes. Silver and Gold are read as they were last
+    written: from their tables after a batch job, and from their journals after a stream's batch.
     """
 
     spark: SparkSession
@@ -67,8 +69,16 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared scratch space, which lasts until Spark exits."""
-        return cls(spark, new_scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}_")
+        """An empty lake that lasts, with its namespaces, as long as other scratch space does."""
+        prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
+
+        def drop_namespaces() -> None:
+            for (namespace,) in spark.sql(f"SHOW NAMESPACES LIKE '{prefix}*'").collect():
+                spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+        lake = cls(spark, new_scratch_folder(spark), prefix)
+        at_scope_end(spark, drop_namespaces)
+        return lake
 
     def path(self, *parts: str) -> str:
         """A path inside the lake."""
@@ -82,17 +92,42 @@ class Lake:
         """Where the files of a table lie."""
         return self.path(spec.namespace, spec.name)
 
+    def has(self, spec: TableSpec) -> bool:
+        """Whether the table has been created."""
+        return SharedPath(self.spark, self.table_path(spec)).exists()
+
     def table(self, spec: TableSpec) -> Table:
         """A table of this lake. It and its namespace are created if they are absent."""
-        namespace = f"{self.prefix}{spec.namespace}"
         home = literal(SharedPath(self.spark, self.path(spec.namespace)).absolute())
+        namespace = f"{self.prefix}{spec.namespace}"
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {home}")
-        name = f"{namespace}.{spec.name}"
-        id_note = SharedPath(self.spark, self.path("next_ids", spec.namespace, spec.name))
-        table = Table(self.spark, spec, name, self.table_path(spec), self._staging(spec), id_note)
+        table = self._unregistered(spec)
         table.register()
         return table
 
+    def journal(self, spec: JournalSpec) -> Journal:
+        """A journal of this lake. Its table is created by the first compaction."""
+        table, register = self._unregistered(spec.table), partial(self.table, spec.table)
+        return Journal(spec, table, register, self._folder("journals", spec.table))
+
+    def serve_streamed(self, *layers: TableSpec) -> None:
+        """Have these layers read from their journals, until a batch job writes their tables."""
+        for layer in layers:
+            if not self.is_streamed(layer):
+                (self._folder("notes", layer) / "streamed").write_note(True)
+
+    def is_streamed(self, layer: TableSpec) -> bool:
+        """Whether the layer is read from its journals."""
+        return bool((self._folder("notes", layer) / "streamed").read_note())
+
+    def streamed_silver(self, days: Periods | None = None) -> DataFrame:
+        """Silver, or some days of it, as streams have kept it. Its rows have no `clean_id`."""
+        sensors, stations = (
+            self.journal(spec).read(days).select(*live.PROCESSED_READING)
+            for spec in (live.LIVE_SENSOR_SILVER, live.LIVE_STATION_SILVER)
+        )
+        return sensors.union(stations)
+
     def read(
         self, layer: TableSpec, from_csv: bool = False, location: str | None = None
     ) -> DataFrame:
@@ -102,6 +137,10 @@ class Lake:
         """
         if from_csv:
             return self._read_csv(layer, location)
+        if not location and self.is_streamed(layer):
+            return self.snapshot(layer)
+        if not location:
+            self._unregistered(layer).require_whole()
         path = location or self.table_path(layer)
         if not SharedPath(self.spark, path).exists():
             if "/" not in path and self.spark.catalog.tableExists(path):
@@ -110,22 +149,24 @@ class Lake:
             return empty_frame(self.spark, layer.stored_columns)
         if location:
             return scan_parquet(self.spark, location, layer.stored_columns)
-        self._require_whole(layer)
         return scan_table(self.spark, self.table(layer).name)
 
     def snapshot(self, spec: TableSpec) -> DataFrame:
         """A table's present files, unaffected by later loads. The table must exist."""
-        if not SharedPath(self.spark, self.table_path(spec)).exists():
+        if self.is_streamed(spec):
+            return self.streamed_silver() if spec == SILVER else self.journal(live.LIVE_GOLD).read()
+        if not self.has(spec):
             raise FileNotFoundError(f"no table at {self.table_path(spec)}")
-        self._require_whole(spec)
+        self._unregistered(spec).require_whole()
         return scan_parquet(self.spark, self.table_path(spec), spec.stored_columns)
 
-    def _staging(self, spec: TableSpec) -> Staging:
-        return Staging(SharedPath(self.spark, self.path("staging", spec.namespace, spec.name)))
+    def _folder(self, kind: str, spec: TableSpec) -> SharedPath:
+        return SharedPath(self.spark, self.path(kind, spec.namespace, spec.name))
 
-    def _require_whole(self, spec: TableSpec) -> None:
-        if self._staging(spec).unpublished():
-            raise OSError(f"{spec.namespace}.{spec.name} is half rewritten; let that job finish.")
+    def _unregistered(self, spec: TableSpec) -> Table:
+        name = f"{self.prefix}{spec.namespace}.{spec.name}"
+        staging, notes = Staging(self._folder("staging", spec)), self._folder("notes", spec)
+        return Table(self.spark, spec, name, self.table_path(spec), staging, notes)
 
     def _read_csv(self, layer: TableSpec, location: str | None) -> DataFrame:
         if layer not in (BRONZE_SENSORS, BRONZE_STATIONS):
@@ -150,7 +191,7 @@ def bronze_from_lines(lines: DataFrame, layer: TableSpec) -> DataFrame:
 def create_layers(lake: Lake) -> None:
     """Create the three namespaces if absent, and the four layer tables anew and empty."""
     for layer in LAYERS.values():
-        if SharedPath(lake.spark, lake.table_path(layer)).exists():
+        if lake.has(layer):
             lake.spark.sql(f"DROP TABLE {lake.table(layer).name}")
             lake.table(layer).clear()
         else:

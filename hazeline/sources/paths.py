@@ -1,6 +1,8 @@
 """Paths on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+import json
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,11 @@ class SharedPath:
     def __truediv__(self, child: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{child}")
 
+    @property
+    def parent(self) -> "SharedPath":
+        """The folder that holds this path."""
+        return SharedPath(self._spark, self._text.rpartition("/")[0])
+
     def exists(self) -> bool:
         """Whether anything matches the path, which may be a glob."""
         return bool(self._files.globStatus(self._path))
@@ -61,16 +68,17 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a small UTF-8 file."""
-        self.write_bytes(text.encode())
+    def write_note(self, value: Any) -> None:
+        """Write a small value as a line of JSON."""
+        self.write_bytes(f"{json.dumps(value)}\n".encode())
 
-    def read_text(self) -> str:
-        """Read a small UTF-8 file; a missing one is empty."""
-        if not self.exists():
-            return ""
+    def read_note(self) -> Any:
+        """The value that was noted; `None` if the file is missing or a stop cut it off."""
+        if not self._files.exists(self._path):
+            return None
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            line = bytes(stream.readAllBytes())
         finally:
             stream.close()
+        return json.loads(line) if line.endswith(b"\n") else None

@@ -1,6 +1,5 @@
 """Where a table's next rows wait, so that a rewrite can be finished after a stop at any point."""
 
-import json
 import uuid
 from typing import NamedTuple
 
@@ -13,8 +12,8 @@ from hazeline.sources.paths import SharedPath
 class Manifest(NamedTuple):
     """What a complete set of staged rows is for.
 
-    `emptied` lists, as SQL literals, the partitions that are to lose all their rows. If it is
-    `None`, the staged rows replace the whole table.
+    `emptied` lists, as SQL literals, the partitions that are to lose all their old rows. If it
+    is `None`, the staged rows replace the whole table.
     """
 
     stage_id: str
@@ -34,26 +33,31 @@ class Staging:
         self._manifest = folder / "rows/_manifest"
         self._published = folder / "published"
 
-    def write(self, rows: DataFrame, metrics: Metrics = ()) -> Counts:
+    def write(
+        self, rows: DataFrame, metrics: Metrics = (), partition_by: str | None = None
+    ) -> Counts:
         """Replace the staged rows and withdraw their manifest."""
-        return counted(rows, lambda df: df.write.parquet(self.rows_path, "overwrite"), metrics)
+
+        def write(df: DataFrame) -> None:
+            files = df.write.option("partitionOverwriteMode", "static")
+            files.parquet(self.rows_path, "overwrite", partition_by)
+
+        return counted(rows, write, metrics)
 
     def seal(self, change: str | None, emptied: list[str] | None) -> None:
         """Declare the staged rows complete. From here on, the rewrite will happen."""
-        self._manifest.write_text(json.dumps(Manifest(uuid.uuid4().hex, change, emptied)._asdict()))
+        self._manifest.write_note(Manifest(uuid.uuid4().hex, change, emptied)._asdict())
 
     def sealed(self) -> Manifest | None:
         """The manifest of the staged rows, unless it is missing or was cut off."""
-        try:
-            return Manifest(**json.loads(self._manifest.read_text()))
-        except json.JSONDecodeError:
-            return None
+        fields = self._manifest.read_note()
+        return fields and Manifest(**fields)
 
     def unpublished(self) -> Manifest | None:
         """The manifest of sealed rows that have yet to reach the table."""
         manifest = self.sealed()
-        return manifest if manifest and manifest.stage_id != self._published.read_text() else None
+        return manifest if manifest and manifest.stage_id != self._published.read_note() else None
 
     def mark_published(self, manifest: Manifest) -> None:
         """Record that the staged rows are in the table."""
-        self._published.write_text(manifest.stage_id)
+        self._published.write_note(manifest.stage_id)

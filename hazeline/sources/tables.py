@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -11,31 +11,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import literal
+from hazeline.functions.times import utc_literal, utc_now
 from hazeline.operators.cleaning import with_audit_time
-from hazeline.operators.numbering import with_surrogate_id
+from hazeline.operators.numbering import with_sparse_id, with_surrogate_id
 from hazeline.schemas import Columns, ddl
+from hazeline.session import cached
 from hazeline.sources.catalog import append_table, rebuild_table, replace_partitions, scan_table
 from hazeline.sources.counting import Counts, Metrics
 from hazeline.sources.parquet import empty_frame, scan_parquet
 from hazeline.sources.paths import SharedPath
 from hazeline.sources.staging import Staging
 
-Periods = Collection[date | int | None]
+# Periods are handled as text, because wrong clocks give dates that Python cannot hold.
+Periods = Collection[str | None]
+
+# The segment that holds a day's loads once they are merged, and the fewest rows of its files.
+COMPACTED = "compacted"
+ROWS_PER_FILE = 500_000
 
 
 class Period(NamedTuple):
-    """A partition column that holds a calendar period, and the SQL that derives it from a row."""
+    """A partition column, most often a calendar period, and the SQL that derives it from a row."""
 
     name: str
     kind: str
     expression: str
 
+    def of(self, rows: DataFrame) -> Periods:
+        """The periods that these rows fall into."""
+        return [row[0] for row in rows.selectExpr(f"STRING({self.expression})").distinct().collect()]
+
+    def among(self, periods: Periods, rows: DataFrame) -> Column:
+        """True for the `rows` of these periods, and never null. It prunes their partitions."""
+        value = F.expr(self.name if self.name in rows.columns else self.expression)
+        named = [F.lit(str(period)).cast(self.kind) for period in periods if period is not None]
+        return (value.isNotNull() & value.isin(named)) | (value.isNull() & F.lit(None in periods))
+
+
+LOAD_DATE = Period("load_date", "date", "load_date")
+
+
+class BatchKey(NamedTuple):
+    """A stream's batch. They are numbered from 0, and only the newest can come again."""
+
+    stream: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.stream}-{self.number:012d}"
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """What a table holds and how it is partitioned: by a `period`, `by_load` or not at all.
 
-    `id_column` and `audit_column` come on top of `columns`, and are filled in on writing.
+    `id_column` and `audit_column` come on top of `columns`, and are filled in on writing. A table
+    `by_load` has a segment for each load within the day on which it was stored.
     """
 
     namespace: str
@@ -48,28 +79,33 @@ class TableSpec:
 
     @property
     def stored_columns(self) -> Columns:
-        """All columns but the partition column."""
+        """All columns but those that say where a row is kept."""
         stored = {self.id_column: "bigint", **self.columns, self.audit_column: "timestamp_ntz"}
         return {name: kind for name, kind in stored.items() if name}
 
+    @property
+    def file_columns(self) -> Columns:
+        """All columns but the partition columns."""
+        return {**self.stored_columns, "load_id": "string"} if self.by_load else self.stored_columns
+
     @property
     def partition_columns(self) -> Columns:
-        """The partition column, if there is one."""
+        """The partition columns, if there are any."""
         if self.period:
             return {self.period.name: self.period.kind}
-        return {"load_id": "string"} if self.by_load else {}
+        return {"load_date": "date", "segment": "string"} if self.by_load else {}
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a lake. It takes one writer at a time."""
+    """One table of a lake, and the small `notes` on its state. It takes one writer at a time."""
 
     spark: SparkSession
     spec: TableSpec
     name: str
     location: str
     staging: Staging
-    id_note: SharedPath
+    notes: SharedPath
 
     def register(self) -> None:
         """Create the table if the catalog lacks it, adopting any files at its location."""
@@ -84,49 +120,85 @@ class Table:
         partitions = self.spec.partition_columns
         layout = f"PARTITIONED BY ({ddl(partitions)})" if partitions else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl(self.spec.stored_columns)}) USING parquet "
+            f"CREATE TABLE {self.name} ({ddl(self.spec.file_columns)}) USING parquet "
             f"{layout} LOCATION {literal(folder.absolute())} COMMENT {literal(description)}"
         )
         if partitions and has_files:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def read(self, periods: Periods | None = None) -> DataFrame:
-        """All rows, or those of some periods, without the partition column."""
+    def require_whole(self) -> None:
+        """Raise an OSError if a write that stopped or is under way has left rows missing."""
+        if self.staging.unpublished():
+            raise OSError(f"{self.name} is half rewritten; let that job finish.")
+        if (self.notes / "replacing").read_note():
+            raise OSError(f"{self.name} is half replaced; let that job finish, or run it again.")
+
+    def read(self, periods: Periods | None = None, without: Periods = ()) -> DataFrame:
+        """All rows, or those of some `periods`, or those `without` some, in the stored columns."""
         rows = scan_table(self.spark, self.name)
         if periods is not None:
-            rows = rows.where(is_among(F.col(self.spec.period.name), periods))
+            rows = rows.where(self.spec.period.among(periods, rows))
+        if without:
+            rows = rows.where(~self.spec.period.among(without, rows))
         return rows.select(*self.spec.stored_columns)
 
     def periods_of(self, rows: DataFrame) -> Periods | None:
         """The partitions that these rows belong to; the calendar bounds how many there are."""
-        if not self.spec.period:
-            return None
-        return [row[0] for row in rows.selectExpr(self.spec.period.expression).distinct().collect()]
-
-    def load_ids(self) -> set[str]:
-        """The loads that a table partitioned by load holds rows of."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.removeprefix("load_id=") for row in partitions}
+        return self.spec.period and self.spec.period.of(rows)
 
     def next_id(self) -> int:
         """An id above all stored ones: as the last write noted it, or by a scan after a stop."""
-        note = self.id_note.read_text()
-        if note.endswith("\n"):
-            return int(note)
+        if noted := (self.notes / "next_id").read_note():
+            return noted
+        if not SharedPath(self.spark, f"{self.location}/*").exists():
+            return 1
         return (self.read().agg(F.max(self.spec.id_column)).first()[0] or 0) + 1
 
-    def append(self, rows: DataFrame, metrics: Metrics = (), load_id: str | None = None) -> Counts:
-        """Add rows. In a table partitioned by load, repeating a `load_id` replaces that load."""
+    def next_batch(self, stream: str) -> int:
+        """The number of the first batch of a stream that the table does not hold in full."""
+        begun, _ = (self.notes / f"begun/{stream}").read_note() or (0, None)
+        return max(begun, (self.notes / f"next_batch/{stream}").read_note() or 0)
+
+    def append(
+        self, rows: DataFrame, metrics: Metrics = (), load_id: BatchKey | str | None = None
+    ) -> Counts:
+        """Add rows. In a table by load, repeating a `load_id` doubles nothing.
+
+        A named load then replaces its earlier self. A stream's batch, or a load that has since been
+        compacted, is left as it is.
+        """
         self.finish_rewrite()
-        insert = replace_partitions if load_id and self.spec.by_load else append_table
-        write = partial(insert, name=self.name)
-        return self._write_stamped(self._partitioned(rows, load_id), write, metrics)
+        self.require_whole()
+        if not self.spec.by_load:
+            return self._write(self._by_period(rows), partial(append_table, name=self.name), metrics)
+
+        write = partial(replace_partitions if load_id else append_table, name=self.name)
+        place = self._place_of_load(rows, load_id)
+        if load_id and self._holds(load_id, rows.withColumns(place)):
+            return self._write(self._placed(rows.limit(0), place), write, metrics)
+        if self.spec.id_column in (None, *rows.columns):
+            counts = self._write(self._placed(rows, place), write, metrics)
+        else:
+            with cached(rows):
+                numbered = with_surrogate_id(rows, self.spec.id_column, self.next_id())
+                counts = self._write(self._placed(numbered, place), write, metrics)
+        if isinstance(load_id, BatchKey):
+            (self.notes / f"next_batch/{load_id.stream}").write_note(load_id.number + 1)
+        return counts
 
     def replace(self, rows: DataFrame, metrics: Metrics = ()) -> Counts:
-        """Replace all rows with others that do not depend on them. Ids start again from 1."""
+        """Replace all rows with others that do not depend on them. Ids start again from 1.
+
+        The old rows go first, so the table is marked until the new ones are all there.
+        """
         self.finish_rewrite()
+        if self.spec.by_load:
+            rows = self._placed(rows, self._place_of_load(rows, load_id=None))
+        (self.notes / "replacing").write_note(True)
         write = partial(rebuild_table, name=self.name)
-        return self._write_stamped(self._partitioned(rows), write, metrics, first_id=1)
+        counts = self._write(self._by_period(rows), write, metrics, first_id=1)
+        (self.notes / "replacing").write_note(False)
+        return counts
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -135,6 +207,7 @@ class Table:
     def read_to_rewrite(self, periods: Periods | None) -> DataFrame:
         """The rows that a `rewrite` of these periods starts from."""
         self.finish_rewrite()
+        self.require_whole()
         return self.read(periods)
 
     def rewrite(
@@ -148,45 +221,107 @@ class Table:
 
         Plain Parquet has no transactions, so the rows are staged first and published second. After
         a stop in between, the table's next writer publishes them again. Repeating the last named
-        `change` does nothing, which makes a replayed batch harmless even when it adds up counts.
+        `change` does nothing, which makes a replay harmless even when it adds up counts.
         """
         self.finish_rewrite()
         last = self.staging.sealed()
         if change and last and last.change == change:
             return {}
-        # Periods are compared as text, which keeps null in the set and very old dates as they are.
         period = self.spec.period.expression if self.spec.period else "0"
         periods_filled = F.expr(f"collect_set(coalesce(string({period}), 'None')) AS filled")
-        counts = self._write_stamped(rows, self.staging.write, [periods_filled, *metrics])
+        counts = self._write(rows, self.staging.write, [periods_filled, *metrics])
         filled = set(counts.pop("filled"))
         emptied = None if periods is None else [literal(p) for p in periods if str(p) not in filled]
         self.staging.seal(change, emptied)
         self.finish_rewrite()
         return counts
 
+    def compact_loads(self) -> Counts:
+        """Merge the loads of each day but the newest into few files. Ids and values stay."""
+        self.finish_rewrite()
+        self.require_whole()
+        stored = scan_table(self.spark, self.name)
+        loose = F.bool_or(F.col("segment") != COMPACTED)
+        by_day = stored.groupBy("load_date").agg(loose.alias("loose")).orderBy("load_date")
+        finished = by_day.selectExpr("STRING(load_date)", "loose").collect()[:-1]
+        if not (days := [day for day, has_loose_loads in finished if has_loose_loads]):
+            return {"days": 0, "rows": 0}
+        rows = stored.where(LOAD_DATE.among(days, stored)).drop("segment")
+        counts = self.staging.write(rows.hint("rebalance", "load_date"), partition_by="load_date")
+        self.staging.seal(change=None, emptied=list(map(literal, days)))
+        self.finish_rewrite()
+        return {"days": len(days), **counts}
+
     def finish_rewrite(self) -> None:
         """Publish the staged rows, unless there are none or that has been done."""
         manifest = self.staging.unpublished()
         if not manifest:
             return
-        staged = scan_parquet(self.spark, self.staging.rows_path, self.spec.stored_columns)
-        publish = rebuild_table if manifest.emptied is None else replace_partitions
-        publish(self._partitioned(staged), self.name)
-        for period in manifest.emptied or []:
-            target = f"{self.name} PARTITION ({self.spec.period.name} = {period})"
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}} LIMIT 0", rows=staged)
+        staged = scan_parquet(self.spark, self.staging.rows_path, self.spec.file_columns)
+        if self.spec.by_load:
+            for day in manifest.emptied:
+                rows = staged.where(f"load_date = {day}").drop("load_date")
+                files = rows.repartition(max(1, rows.count() // ROWS_PER_FILE))
+                merged = files.withColumn("segment", F.lit(COMPACTED))
+                rebuild_table(merged, self.name, partition=f"load_date = {day}, segment")
+        elif manifest.emptied is None:
+            rebuild_table(self._by_period(staged), self.name)
+        else:
+            replace_partitions(self._by_period(staged), self.name)
+            for period in manifest.emptied:
+                partition = f"{self.spec.period.name} = {period}"
+                rebuild_table(staged.limit(0), self.name, partition=partition)
         self.staging.mark_published(manifest)
 
-    def _partitioned(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        if self.spec.by_load:
-            return rows.withColumn("load_id", F.lit(load_id or f"load-{uuid.uuid4().hex}"))
+    def _by_period(self, rows: DataFrame) -> DataFrame:
         if period := self.spec.period:
             # Rebalancing gathers each period into few files, yet splits one that is large.
             dated = rows.withColumn(period.name, F.expr(period.expression))
             return dated.hint("rebalance", period.name)
         return rows
 
-    def _write_stamped(
+    def _place_of_load(self, rows: DataFrame, load_id: BatchKey | str | None) -> dict[str, Column]:
+        """The columns that say when and where a load is stored. The rows may bring their own."""
+        audit_column = self.spec.audit_column
+        if audit_column in rows.columns:
+            time = F.col(audit_column)
+        else:
+            time = utc_literal(self._first_attempt(load_id) if load_id else utc_now())
+        if "load_id" in rows.columns and not load_id:
+            name = F.col("load_id")
+        else:
+            name = F.lit(str(load_id or f"load-{uuid.uuid4().hex}"))
+        place = {audit_column: time, "load_date": time.cast("date"), "load_id": name, "segment": name}
+        return {column: value for column, value in place.items() if column}
+
+    def _placed(self, rows: DataFrame, place: dict[str, Column]) -> DataFrame:
+        return rows.drop(*set(rows.columns) - set(self.spec.file_columns)).withColumns(place)
+
+    def _first_attempt(self, load_id: BatchKey | str) -> datetime:
+        """When a load was first stored, so that a repeat of it falls on the same day."""
+        series, number = load_id if isinstance(load_id, BatchKey) else (load_id, 0)
+        note = self.notes / f"begun/{series}"
+        begun, time = note.read_note() or (-1, None)
+        if begun < number:
+            time = utc_now().isoformat()
+            note.write_note([number, time])
+        return datetime.fromisoformat(time)
+
+    def _holds(self, load_id: BatchKey | str, rows: DataFrame) -> bool:
+        """Whether the load is stored for good: as a finished batch, or in a compacted day."""
+        if isinstance(load_id, BatchKey) and load_id.number < self.next_batch(load_id.stream):
+            return True
+        if not SharedPath(self.spark, self.staging.rows_path).parent.exists():
+            return False
+        for day in LOAD_DATE.of(rows):
+            segment = SharedPath(self.spark, f"{self.location}/load_date={day}/segment={COMPACTED}")
+            if segment.exists():
+                loads = scan_parquet(self.spark, str(segment), {"load_id": "string"})
+                if not loads.where(F.col("load_id") == str(load_id)).isEmpty():
+                    return True
+        return False
+
+    def _write(
         self,
         rows: DataFrame,
         write: Callable[..., Counts],
@@ -194,21 +329,16 @@ class Table:
         first_id: int | None = None,
     ) -> Counts:
         """Fill in missing audit times and ids, call `write`, and note which id is free next."""
+        if (self.notes / "streamed").read_note():
+            (self.notes / "streamed").write_note(False)
         audit_column, id_column = self.spec.audit_column, self.spec.id_column
         if audit_column and audit_column not in rows.columns:
             rows = with_audit_time(rows, audit_column)
         if not id_column:
             return write(rows, metrics=metrics)
         first_id = first_id or self.next_id()
-        self.id_note.write_text("")
+        (self.notes / "next_id").write_note(None)
         last_id = F.greatest(F.max(id_column), F.lit(first_id - 1)).alias("last_id")
-        counts = write(with_surrogate_id(rows, id_column, first_id), metrics=[last_id, *metrics])
-        self.id_note.write_text(f"{counts.pop('last_id') + 1}\n")
+        counts = write(with_sparse_id(rows, id_column, first_id), metrics=[last_id, *metrics])
+        (self.notes / "next_id").write_note(counts.pop("last_id") + 1)
         return counts
-
-
-def is_among(period: Column, periods: Periods) -> Column:
-    """True where `period` is one of `periods`, null included, in a form that prunes partitions."""
-    # As SQL, because PySpark passes dates through the Julian calendar, which moves very old ones.
-    among = period.isin([F.expr(literal(value)) for value in periods if value is not None])
-    return among | period.isNull() if None in periods else among

@@ -2,5 +2,6 @@
 
 Each ends with the same rows as its batch counterpart, whatever the arrival order, the batch
 boundaries or the restarts. No row is ever too late, so there are no watermarks. State that is
-small by nature lives in Spark's state store, and state as large as the data lives in the tables.
+small by nature lives in Spark's state store, and state as large as the data lives in journals,
+to which a batch only appends.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.functions.aqi import ALERT_SEVERITIES
 from hazeline.functions.times import hour_number, span
 from hazeline.operators.cleaning import nan_to_null, require_columns
 from hazeline.operators.enrich import enrich_readings
@@ -13,31 +14,45 @@ from hazeline.operators.runs import merge_intervals
 from hazeline.operators.selection import severity_alerts
 from hazeline.operators.silver import SENSOR_KEY
 from hazeline.schemas import ALERT
+from hazeline.sources.journal import JournalSpec
 from hazeline.sources.lake import Lake
-from hazeline.sources.tables import Period, Periods, Table, TableSpec
-from hazeline.streaming.runner import INGEST_SECONDS, REFRESH_SECONDS, start_batches
+from hazeline.sources.tables import BatchKey, TableSpec
+from hazeline.streaming.runner import INGEST_SECONDS, REFRESH_SECONDS, needed, start_batches
 
 log = logging.getLogger(__name__)
 
-ALERTS = TableSpec("analytics", "alerts", {"message_id": "bigint", **ALERT}, by_load=True)
-ALERT_EPISODES = TableSpec(
-    "analytics",
-    "alert_episodes",
-    {
-        "sensor_id": "string",
-        "started_at": "timestamp_ntz",
-        "ended_at": "timestamp_ntz",
-        "alert_count": "bigint",
-        "peak_aqi": "double",
-    },
-    Period("end_date", "date", "CAST(ended_at AS DATE)"),
-)
-
 # An alert that comes this long after the one before starts a new episode.
 EPISODE_GAP_MINUTES = 90
 
 
-def emit_alerts(lake: Lake, readings: DataFrame, batch_key: str) -> None:
+def _as_episodes(intervals: DataFrame) -> DataFrame:
+    return merge_intervals(
+        intervals,
+        "sensor_id",
+        span(minutes=EPISODE_GAP_MINUTES),
+        F.sum("alert_count").alias("alert_count"),
+        F.max("peak_aqi").alias("peak_aqi"),
+    )
+
+
+ALERTS = TableSpec("analytics", "alerts", {"message_id": "bigint", **ALERT}, by_load=True)
+ALERT_EPISODES = JournalSpec(
+    TableSpec(
+        "analytics",
+        "alert_episodes",
+        {
+            "sensor_id": "string",
+            "started_at": "timestamp_ntz",
+            "ended_at": "timestamp_ntz",
+            "alert_count": "bigint",
+            "peak_aqi": "double",
+        },
+    ),
+    merge=_as_episodes,
+)
+
+
+def emit_alerts(lake: Lake, readings: DataFrame, batch_key: BatchKey) -> None:
     """Append the alerts of a batch of enriched messages; a replay replaces the first attempt."""
     alerts = severity_alerts(readings, "message_id")
     if raised := lake.table(ALERTS).append(alerts, load_id=batch_key)["rows"]:
@@ -52,21 +67,19 @@ def stream_alerts(
 ) -> StreamingQuery:
     """Raise an alert for every dangerous message, for lakes that do not run `stream_ingest`."""
 
-    def alert(batch: DataFrame, batch_key: str) -> None:
+    def alert(batch: DataFrame, batch_key: BatchKey) -> None:
         emit_alerts(lake, enrich_readings(batch, registry), batch_key)
 
-    needed = messages.select("message_id", "sensor_id", "pm25")
-    return start_batches(needed, lake, "alerts", alert, every_seconds)
+    values = messages.select("message_id", "sensor_id", "pm25")
+    return start_batches(values, lake, "alerts", alert, every_seconds)
 
 
 def stream_alert_episodes(
     bronze: DataFrame, lake: Lake, every_seconds: float | None = REFRESH_SECONDS
 ) -> StreamingQuery:
     """Fold each sensor's alerts into episodes. A late alert may extend one or join two."""
-    alerts = nan_to_null(severity_alerts(require_columns(bronze, SENSOR_KEY), "recorded_at"))
-    episodes = lake.table(ALERT_EPISODES)
 
-    def update(batch: DataFrame, batch_key: str) -> None:
+    def update(batch: DataFrame, batch_key: BatchKey) -> None:
         # The gap is longer than an hour, so the alerts of a clock hour are in one episode.
         bursts = batch.groupBy("sensor_id", hour_number()).agg(
             F.min("recorded_at").alias("started_at"),
@@ -74,35 +87,8 @@ def stream_alert_episodes(
             F.count("*").alias("alert_count"),
             F.max("aqi_value").alias("peak_aqi"),
         )
-        if days := episodes.periods_of(bursts):
-            days = _with_days_in_reach(episodes, days)
-            both = episodes.read_to_rewrite(days).union(bursts.select(*ALERT_EPISODES.columns))
-            episodes.rewrite(_as_episodes(both), days, change=batch_key)
-
-    needed = alerts.select(*SENSOR_KEY, "aqi_value")
-    return start_batches(needed, lake, "alert_episodes", update, every_seconds)
-
+        lake.journal(ALERT_EPISODES).append(bursts, batch_key)
 
-def _as_episodes(intervals: DataFrame) -> DataFrame:
-    return merge_intervals(
-        intervals,
-        "sensor_id",
-        span(minutes=EPISODE_GAP_MINUTES),
-        F.sum("alert_count").alias("alert_count"),
-        F.max("peak_aqi").alias("peak_aqi"),
-    )
-
-
-def _with_days_in_reach(episodes: Table, alert_days: Periods) -> Periods:
-    """The days of new alerts, and the end days of stored episodes that they could touch."""
-    spans = (
-        episodes.read_to_rewrite(periods=None)
-        .groupBy(F.expr(episodes.spec.period.expression))
-        .agg(F.min("started_at").cast("date"))
-        .collect()
-    )
-    return {*alert_days} | {
-        last
-        for last, first in spans
-        if any(max(first - day, day - last).days <= 1 for day in alert_days)
-    }
+    dangerous = require_columns(bronze, SENSOR_KEY).where(F.col("severity").isin(*ALERT_SEVERITIES))
+    alerts = nan_to_null(needed(dangerous, *SENSOR_KEY, "aqi_value"))
+    return start_batches(alerts, lake, "alert_episodes", update, every_seconds)

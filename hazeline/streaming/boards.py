@@ -4,76 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.analytics.spikes import flag_spikes
-from hazeline.functions.numbers import percent
-from hazeline.functions.times import span
-from hazeline.operators.cleaning import in_range, nan_to_null, normalize_timestamps, require_columns
+from hazeline.operators.cleaning import in_range, normalize_timestamps, require_columns
 from hazeline.operators.enrich import enrich_readings
 from hazeline.operators.gold import CITY_DAY_KEY, MEANS, dated_city_rows
-from hazeline.operators.selection import from_sensor, newest_time, select_cities
 from hazeline.operators.silver import SENSOR_KEY
 from hazeline.schemas import CITY_DAY
-from hazeline.sources.lake import BY_YEAR, Lake
-from hazeline.sources.tables import Period, TableSpec
-from hazeline.streaming.runner import (
-    INGEST_SECONDS,
-    REFRESH_SECONDS,
-    fold_into,
-    start_batches,
-    upsert_into,
+from hazeline.sources.journal import BATCH_NO, JournalSpec, newest_per
+from hazeline.sources.lake import Lake
+from hazeline.sources.live import BY_YEAR
+from hazeline.sources.tables import BatchKey, Period, TableSpec
+from hazeline.streaming.runner import INGEST_SECONDS, REFRESH_SECONDS, start_batches
+
+_WINDOW = {
+    "city": "string",
+    "window_start": "timestamp_ntz",
+    "window_end": "timestamp_ntz",
+    "avg_aqi": "double",
+    "max_aqi": "double",
+    "reading_count": "bigint",
+}
+_STATUS = {
+    "sensor_id": "string",
+    "city": "string",
+    "message_id": "bigint",
+    "recorded_at": "timestamp_ntz",
+    "pm25": "double",
+    "aqi_value": "double",
+    "severity": "string",
+}
+_BY_START = Period("start_date", "date", "CAST(window_start AS DATE)")
+
+CITY_FIGURES = JournalSpec(
+    TableSpec("analytics", "city_figures", {**CITY_DAY, **BATCH_NO}, BY_YEAR),
+    merge=newest_per(CITY_DAY_KEY),
 )
-
-CITY_FIGURES = TableSpec("analytics", "city_figures", CITY_DAY, BY_YEAR)
-CITY_TREND = TableSpec(
-    "analytics",
-    "city_trend",
-    {
-        "city": "string",
-        "window_start": "timestamp_ntz",
-        "window_end": "timestamp_ntz",
-        "avg_aqi": "double",
-        "max_aqi": "double",
-        "reading_count": "bigint",
-    },
-    Period("start_year", "int", "year(window_start)"),
-)
-SENSOR_STATUS = TableSpec(
-    "analytics",
-    "sensor_status",
-    {
-        "sensor_id": "string",
-        "city": "string",
-        "message_id": "bigint",
-        "recorded_at": "timestamp_ntz",
-        "pm25": "double",
-        "aqi_value": "double",
-        "severity": "string",
-    },
-)
-MONITOR_FIGURES = TableSpec(
-    "analytics",
-    "monitor_figures",
-    {
-        "total_readings": "bigint",
-        "avg_pm25": "double",
-        "critical_pct": "double",
-        "spike_rows": "bigint",
-        "newest_at": "timestamp_ntz",
-        "spikes_last_hour": "bigint",
-    },
+CITY_TREND = JournalSpec(
+    TableSpec("analytics", "city_trend", {**_WINDOW, **BATCH_NO}, _BY_START),
+    merge=newest_per(["city", "window_start"]),
 )
-# All that the monitor remembers of Silver: how often each sensor showed each value. Only the last
-# hour's rows keep their time, and rows of no sensor have neither id nor time.
-_MONITOR_TALLY = TableSpec(
-    "analytics",
-    "monitor_tally",
-    {
-        "sensor_id": "string",
-        "pm25": "double",
-        "recorded_at": "timestamp_ntz",
-        "readings": "bigint",
-        "critical": "bigint",
-    },
+SENSOR_STATUS = JournalSpec(
+    TableSpec("analytics", "sensor_status", {**_STATUS, **BATCH_NO}),
+    merge=newest_per(["sensor_id"]),
 )
 
 
@@ -89,11 +60,7 @@ def stream_city_daily(
         F.mode("health_risk", deterministic=True).alias("dominant_risk"),
         F.count("aqi_value").alias("reading_count"),
     )
-    table = lake.table(CITY_FIGURES)
-
-    def update(changed: DataFrame, batch_key: str) -> None:
-        upsert_into(table, changed, CITY_DAY_KEY)
-
+    update = lake.journal(CITY_FIGURES).append
     return start_batches(figures, lake, "city_daily", update, every_seconds)
 
 
@@ -112,11 +79,7 @@ def stream_city_trend(
         .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
         .drop("window")
     )
-    table = lake.table(CITY_TREND)
-
-    def update(changed: DataFrame, batch_key: str) -> None:
-        upsert_into(table, changed, ["city", "window_start"])
-
+    update = lake.journal(CITY_TREND).append
     return start_batches(windows, lake, "city_trend", update, every_seconds)
 
 
@@ -130,64 +93,8 @@ def stream_sensor_status(
     usable = require_columns(normalize_timestamps(messages.where(in_range("pm25"))), SENSOR_KEY)
     reading = F.struct("recorded_at", "message_id", "sensor_id", "pm25")
     newest = usable.groupBy("sensor_id").agg(F.max(reading).alias("newest")).select("newest.*")
-    board = lake.table(SENSOR_STATUS)
 
-    def update(changed: DataFrame, batch_key: str) -> None:
-        readings = enrich_readings(changed, registry)
-        upsert_into(board, readings.select(*SENSOR_STATUS.columns), ["sensor_id"])
+    def update(changed: DataFrame, batch_key: BatchKey) -> None:
+        lake.journal(SENSOR_STATUS).append(enrich_readings(changed, registry), batch_key)
 
     return start_batches(newest, lake, "sensor_status", update, every_seconds)
-
-
-def stream_monitor(
-    silver: DataFrame, lake: Lake, every_seconds: float | None = REFRESH_SECONDS
-) -> StreamingQuery:
-    """Publish the headline figures and spike counts over all Silver rows so far.
-
-    New rows move the medians and so change old flags. Counting each sensor's values keeps that
-    exact without reading earlier Silver rows again.
-    """
-    sensor = from_sensor() & F.isnotnull("sensor_id")
-    entries = nan_to_null(select_cities(silver)).select(
-        F.when(sensor, F.col("sensor_id")).alias("sensor_id"),
-        "pm25",
-        F.when(sensor, F.col("recorded_at")).alias("recorded_at"),
-        F.expr("1L AS readings"),
-        F.expr("BIGINT(health_risk <=> 'CRITICAL') AS critical"),
-    )
-    tally, figures = lake.table(_MONITOR_TALLY), lake.table(MONITOR_FIGURES)
-
-    def refresh(batch: DataFrame, batch_key: str) -> None:
-        fold_into(tally, batch, _condense, batch_key)
-        figures.rewrite(_monitor_figures(tally.read()), periods=None)
-
-    return start_batches(entries, lake, "monitor", refresh, every_seconds)
-
-
-def current_monitor_figures(lake: Lake) -> DataFrame:
-    """The row that `stream_monitor` published last; before the first, that of an empty Silver."""
-    published = lake.table(MONITOR_FIGURES).read()
-    return _monitor_figures(lake.table(_MONITOR_TALLY).read()) if published.isEmpty() else published
-
-
-def _condense(entries: DataFrame) -> DataFrame:
-    """Add the counts up. The newest time only grows, so times before the last hour can go."""
-    time = F.col("recorded_at")
-    recent_time = F.when(time >= newest_time(entries) - span(hours=1), time)
-    return (
-        entries.withColumn("recorded_at", recent_time)
-        .groupBy("sensor_id", "pm25", "recorded_at")
-        .agg(F.sum("readings").alias("readings"), F.sum("critical").alias("critical"))
-    )
-
-
-def _monitor_figures(tally: DataFrame) -> DataFrame:
-    readings = "coalesce(sum(readings) FILTER (WHERE {}), 0)".format
-    return flag_spikes(tally, weight="readings").agg(
-        F.expr(f"{readings('true')} AS total_readings"),
-        F.expr(f"try_divide(sum(pm25 * readings), {readings('pm25 IS NOT NULL')}) AS avg_pm25"),
-        percent(F.sum("critical"), F.sum("readings")).alias("critical_pct"),
-        F.expr(f"{readings('is_anomaly')} AS spike_rows"),
-        F.max("recorded_at").alias("newest_at"),
-        F.expr(f"{readings('is_anomaly AND recorded_at IS NOT NULL')} AS spikes_last_hour"),
-    )

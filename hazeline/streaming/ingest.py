@@ -11,36 +11,49 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.functions.times import parse_iso_utc
 from hazeline.jobs.bronze import in_arrival_order
 from hazeline.operators.cleaning import pick_per_key, require_columns
-from hazeline.operators.enrich import enrich_readings
 from hazeline.session import cached
 from hazeline.sources.csv_files import append_csv, scan_csv
-from hazeline.sources.lake import BRONZE_SENSORS, BY_DAY, Lake
+from hazeline.sources.journal import JournalSpec
+from hazeline.sources.lake import BRONZE_SENSORS, Lake
+from hazeline.sources.live import BY_DAY
 from hazeline.sources.paths import SharedPath
 from hazeline.sources.station_json import flatten_measurements
-from hazeline.sources.tables import Table, TableSpec
+from hazeline.sources.tables import BatchKey, TableSpec
 from hazeline.streaming.alerts import emit_alerts
-from hazeline.streaming.runner import INGEST_SECONDS, REFRESH_SECONDS, fold_into, start_batches
+from hazeline.streaming.runner import INGEST_SECONDS, REFRESH_SECONDS, start_batches
 
 log = logging.getLogger(__name__)
 
-MEASUREMENT_HISTORY = TableSpec(
-    "raw",
-    "station_measurements",
-    {
-        "location_id": "bigint",
-        "instrument_id": "bigint",
-        "recorded_at": "timestamp_ntz",
-        "pollutant_value": "double",
-        "first_fetched_at": "timestamp_ntz",
-        "times_seen": "bigint",
-        "last_poll": "struct<fetched_at: timestamp_ntz, response_id: bigint, entry_no: int>",
-    },
-    BY_DAY,
-)
-
 _MEASUREMENT_KEY = ("location_id", "instrument_id", "recorded_at")
 
 
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    totals = F.expr("struct(min(first_fetched_at) AS first, sum(times_seen) AS seen) AS totals")
+    latest = pick_per_key(sightings, _MEASUREMENT_KEY, "last_poll", totals)
+    over_all_polls = {"first_fetched_at": F.col("totals.first"), "times_seen": F.col("totals.seen")}
+    return latest.withColumns(over_all_polls)
+
+
+MEASUREMENT_HISTORY = JournalSpec(
+    TableSpec(
+        "raw",
+        "station_measurements",
+        {
+            "location_id": "bigint",
+            "instrument_id": "bigint",
+            "recorded_at": "timestamp_ntz",
+            "pollutant_value": "double",
+            "first_fetched_at": "timestamp_ntz",
+            "times_seen": "bigint",
+            "last_poll": "struct<fetched_at: timestamp_ntz, response_id: bigint, entry_no: int>",
+        },
+        BY_DAY,
+    ),
+    merge=_merge_sightings,
+    show=lambda history: history.drop("last_poll"),
+)
+
+
 def stream_ingest(
     messages: DataFrame,
     registry: DataFrame,
@@ -50,7 +63,7 @@ def stream_ingest(
 ) -> StreamingQuery:
     """Append arriving device messages to the Bronze CSV and, optionally, table; raise alerts."""
     sink = _DualSink(lake, registry, load_table)
-    sink.write_table()
+    sink.catch_up()
     return start_batches(messages, lake, "sensor_ingest", sink.write, every_seconds)
 
 
@@ -64,39 +77,40 @@ class _DualSink:
     def __init__(self, lake: Lake, registry: DataFrame, load_table: bool) -> None:
         self._lake, self._registry, self._load_table = lake, registry, load_table
         self._csv = lake.csv_path(BRONZE_SENSORS)
-        self._table_may_lag = True
+        self._last_missed = SharedPath(lake.spark, lake.path("notes", "missed_batch"))
         self._total_rows = 0
 
-    def write(self, messages: DataFrame, batch_key: str) -> None:
-        """Store one batch under its key, so that a replay replaces the first attempt."""
-        enriched = enrich_readings(messages, self._registry)
-        readings = in_arrival_order(enriched)
-        rows = append_csv(readings, self._csv, batch_key)["rows"]
-        emit_alerts(self._lake, enriched, batch_key)
-        self.write_table(readings, batch_key)
+    def write(self, messages: DataFrame, key: BatchKey) -> None:
+        """Store one batch under its key. It is read, enriched and sorted once for all sinks."""
+        with cached(messages), cached(in_arrival_order(messages, self._registry)) as readings:
+            rows = append_csv(readings.drop("message_id"), self._csv, str(key))["rows"]
+            emit_alerts(self._lake, readings, key)
+            self._load(key, readings)
         self._total_rows += rows
-        log.info("Batch %s: %d readings, %d in this run", batch_key, rows, self._total_rows)
+        log.info("Batch %s: %d readings, %d in this run", key, rows, self._total_rows)
 
-    def write_table(self, readings: DataFrame | None = None, batch_key: str | None = None) -> None:
-        """Load any batches that the table has missed, and then these readings."""
+    def catch_up(self) -> None:
+        """Load the batches that the table missed in an earlier run."""
+        if newest := self._last_missed.read_note():
+            self._load(BatchKey(*newest))
+
+    def _load(self, newest: BatchKey, readings: DataFrame | None = None) -> None:
+        """Load the table up to the `newest` batch, whose `readings` may be at hand."""
         if not self._load_table:
             return
         try:
             table = self._lake.table(BRONZE_SENSORS)
-            if self._table_may_lag:
-                self._catch_up(table, batch_key)
-            if readings is not None:
-                table.append(readings, load_id=batch_key)
-            self._table_may_lag = False
-        except (PySparkException, Py4JJavaError) as error:
-            self._table_may_lag = True
+            for number in range(table.next_batch(newest.stream), newest.number + 1):
+                key = BatchKey(newest.stream, number)
+                at_hand = key == newest and readings is not None
+                table.append(readings if at_hand else self._from_files(key), load_id=key)
+        except (OSError, PySparkException, Py4JJavaError) as error:
+            self._last_missed.write_note(newest)
             log.warning("The Bronze table write failed; going on with the files: %s", error)
 
-    def _catch_up(self, table: Table, current_key: str | None) -> None:
-        in_files = set(SharedPath(table.spark, self._csv).names())
-        for key in sorted(in_files - table.load_ids() - {current_key}):
-            missed = scan_csv(table.spark, f"{self._csv}/{key}", BRONZE_SENSORS.columns, "position")
-            table.append(missed.orderBy("position").drop("position"), load_id=key)
+    def _from_files(self, key: BatchKey) -> DataFrame:
+        rows = scan_csv(self._lake.spark, f"{self._csv}/{key}", BRONZE_SENSORS.columns, "position")
+        return rows.orderBy("position")
 
 
 def stream_new_measurements(
@@ -113,17 +127,5 @@ def stream_new_measurements(
         "1L AS times_seen",
         "struct(fetched_at, response_id, entry_no) AS last_poll",
     )
-    history = lake.table(MEASUREMENT_HISTORY)
-
-    def upsert(batch: DataFrame, batch_key: str) -> None:
-        with cached(batch):
-            fold_into(history, batch, _merge_sightings, batch_key)
-
+    upsert = lake.journal(MEASUREMENT_HISTORY).append
     return start_batches(sightings, lake, "new_measurements", upsert, every_seconds)
-
-
-def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    totals = F.expr("struct(min(first_fetched_at) AS first, sum(times_seen) AS seen) AS totals")
-    latest = pick_per_key(sightings, _MEASUREMENT_KEY, "last_poll", totals)
-    over_all_polls = {"first_fetched_at": F.col("totals.first"), "times_seen": F.col("totals.seen")}
-    return latest.withColumns(over_all_polls).drop("totals")

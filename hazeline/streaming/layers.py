@@ -4,43 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.operators.cleaning import dedupe_keep_last
+from hazeline.operators.cleaning import with_audit_time
+from hazeline.operators.enrich import snap_nearest_city
 from hazeline.operators.gold import city_daily
 from hazeline.operators.silver import (
-    PARTICULATE_TOTALS,
     SENSOR_KEY,
     SENSOR_VALUES,
-    add_up_totals,
     silver_from_kept,
-    silver_from_totals,
     station_values,
-    union_sources,
     valid_sensor_readings,
 )
-from hazeline.schemas import CITY_DAY, CLEAN_READING
 from hazeline.session import side_by_side
-from hazeline.sources.lake import BY_DAY, BY_YEAR, Lake
-from hazeline.sources.tables import Periods, TableSpec, is_among
-from hazeline.streaming.runner import REFRESH_SECONDS, fold_into, start_batches
-
-LIVE_SENSOR_SILVER = TableSpec(
-    "clean", "sensor_readings_live", {"reading_id": "bigint", **CLEAN_READING}, BY_DAY
-)
-# Beside its Silver columns, a station row keeps its key and its totals, for later values to join.
-LIVE_STATION_SILVER = TableSpec(
-    "clean",
-    "station_readings_live",
-    {
-        "location_id": "bigint",
-        **CLEAN_READING,
-        "station_name": "string",
-        "locality": "string",
-        "country_code": "string",
-        **PARTICULATE_TOTALS,
-    },
-    BY_DAY,
-)
-LIVE_GOLD = TableSpec("analytics", "city_daily_live", CITY_DAY, BY_YEAR)
+from hazeline.sources.lake import GOLD, SILVER, Lake
+from hazeline.sources.live import BY_DAY, LIVE_GOLD, LIVE_SENSOR_SILVER, LIVE_STATION_SILVER
+from hazeline.sources.tables import BatchKey
+from hazeline.streaming.runner import REFRESH_SECONDS, interleaved, needed, part_of, start_batches
 
 
 def stream_sensor_silver(
@@ -48,10 +26,10 @@ def stream_sensor_silver(
 ) -> StreamingQuery:
     """Keep the valid copy with the highest id of each sensor reading, whenever it arrives."""
 
-    def upsert(batch: DataFrame, batch_key: str) -> None:
-        _upsert_sensors(lake, batch, cities, batch_key)
+    def upsert(batch: DataFrame, key: BatchKey) -> None:
+        _upsert_sensors(lake, batch, cities, key)
 
-    return start_batches(_sensor_updates(bronze), lake, "sensor_silver", upsert, every_seconds)
+    return start_batches(sensor_updates(bronze), lake, "sensor_silver", upsert, every_seconds)
 
 
 def stream_station_silver(
@@ -59,10 +37,10 @@ def stream_station_silver(
 ) -> StreamingQuery:
     """Keep one wide row per station and instant, with means over all its values so far."""
 
-    def upsert(batch: DataFrame, batch_key: str) -> None:
-        _upsert_stations(lake, batch, cities, batch_key)
+    def upsert(batch: DataFrame, key: BatchKey) -> None:
+        _upsert_stations(lake, batch, cities, key)
 
-    return start_batches(_station_updates(bronze), lake, "station_silver", upsert, every_seconds)
+    return start_batches(bronze, lake, "station_silver", upsert, every_seconds)
 
 
 def stream_bronze_to_gold(
@@ -72,60 +50,50 @@ def stream_bronze_to_gold(
     lake: Lake,
     every_seconds: float | None = REFRESH_SECONDS,
 ) -> StreamingQuery:
-    """Do the work of both Silver streams, and refresh Gold for the days that each batch touches.
+    """Keep the lake's Silver and Gold current from both Bronze feeds.
 
     The feeds are read by one query, so that Gold has one writer and each batch one commit.
     """
-    sensor_feed = _sensor_updates(sensors).selectExpr("struct(*) AS sensor")
-    station_feed = _station_updates(stations).selectExpr("struct(*) AS station")
-    feeds = sensor_feed.unionByName(station_feed, allowMissingColumns=True)
-
-    def upsert(batch: DataFrame, batch_key: str) -> None:
-        new_sensors = batch.where("sensor IS NOT NULL").select("sensor.*")
-        new_stations = batch.where("station IS NOT NULL").select("station.*")
-        sensor_days, station_days = side_by_side(
-            lake.spark,
-            lambda: _upsert_sensors(lake, new_sensors, cities, batch_key),
-            lambda: _upsert_stations(lake, new_stations, cities, batch_key),
-        )
-        _refresh_gold(lake, {*sensor_days, *station_days} - {None})
-
-    return start_batches(feeds, lake, "bronze_to_gold", upsert, every_seconds)
-
 
-def _sensor_updates(bronze: DataFrame) -> DataFrame:
-    return valid_sensor_readings(bronze).select("reading_id", *SENSOR_KEY, *SENSOR_VALUES)
+    def upsert(batch: DataFrame, key: BatchKey) -> None:
+        update_layers(lake, part_of(batch, "sensor"), part_of(batch, "station"), cities, key)
 
-
-def _station_updates(bronze: DataFrame) -> DataFrame:
-    return station_values(bronze).withColumnRenamed("city", "locality")
+    feeds = interleaved(sensor=sensor_updates(sensors), station=stations)
+    return start_batches(feeds, lake, "bronze_to_gold", upsert, every_seconds)
 
 
-def _upsert_sensors(lake: Lake, updates: DataFrame, cities: DataFrame, batch_key: str) -> Periods:
-    def keep_last(copies: DataFrame) -> DataFrame:
-        return silver_from_kept(dedupe_keep_last(copies, SENSOR_KEY), cities, "reading_id")
+def sensor_updates(bronze: DataFrame) -> DataFrame:
+    """The rows and columns of Bronze sensor readings that can change Silver."""
+    return needed(valid_sensor_readings(bronze), "reading_id", *SENSOR_KEY, *SENSOR_VALUES)
 
-    return fold_into(lake.table(LIVE_SENSOR_SILVER), updates, keep_last, batch_key)
 
+def update_layers(
+    lake: Lake, sensors: DataFrame, stations: DataFrame, cities: DataFrame, key: BatchKey
+) -> None:
+    """Upsert a batch of `sensor_updates` and station readings, and refresh Gold for their days.
 
-def _upsert_stations(lake: Lake, updates: DataFrame, cities: DataFrame, batch_key: str) -> Periods:
-    key = [name for name in updates.columns if name not in PARTICULATE_TOTALS]
-    extra = [name for name in updates.columns if name not in CLEAN_READING]
+    Whole days are recomputed, because a correction may take a reading out of another city.
+    """
+    times = sensors.select("recorded_at").union(stations.select("recorded_at")).dropna()
+    days, *_ = side_by_side(
+        lake.spark,
+        lambda: BY_DAY.of(times),
+        lambda: _upsert_sensors(lake, sensors, cities, key),
+        lambda: _upsert_stations(lake, stations, cities, key),
+    )
+    dates = F.explode(F.lit(days).cast("array<date>")).alias("report_date")
+    figures = city_daily(lake.streamed_silver(days)).unionByName(
+        lake.spark.range(1).select(dates), allowMissingColumns=True
+    )
+    lake.journal(LIVE_GOLD).append(figures, key)
+    lake.serve_streamed(SILVER, GOLD)
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return silver_from_totals(add_up_totals(totals, key), cities, *extra)
 
-    return fold_into(lake.table(LIVE_STATION_SILVER), updates, add_up, batch_key)
+def _upsert_sensors(lake: Lake, updates: DataFrame, cities: DataFrame, key: BatchKey) -> None:
+    rows = with_audit_time(silver_from_kept(updates, cities, "reading_id"), "processed_at")
+    lake.journal(LIVE_SENSOR_SILVER).append(rows, key)
 
 
-def _refresh_gold(lake: Lake, days: Periods) -> None:
-    """Recompute whole days, because a correction may take a reading out of another city."""
-    if not days:
-        return
-    sensors, stations = (
-        lake.table(spec).read(days).select(*CLEAN_READING)
-        for spec in (LIVE_SENSOR_SILVER, LIVE_STATION_SILVER)
-    )
-    gold, years = lake.table(LIVE_GOLD), {day.year for day in days}
-    untouched = gold.read_to_rewrite(years).where(~is_among(F.col("report_date"), days))
-    gold.rewrite(untouched.unionByName(city_daily(union_sources(sensors, stations))), years)
+def _upsert_stations(lake: Lake, bronze: DataFrame, cities: DataFrame, key: BatchKey) -> None:
+    values = snap_nearest_city(station_values(bronze).withColumn("locality", F.col("city")), cities)
+    lake.journal(LIVE_STATION_SILVER).append(with_audit_time(values, "processed_at"), key)

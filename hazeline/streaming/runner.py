@@ -1,15 +1,18 @@
-"""Starting a stream whose batches are written to a lake's tables."""
+"""Starting a stream whose batches are written to a lake, and following a lake's own Bronze."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.operators.joins import lookup_join
-from hazeline.session import cached, scratch_scope
+from hazeline.session import scratch_scope
 from hazeline.sources.lake import Lake
-from hazeline.sources.tables import Periods, Table
+from hazeline.sources.parquet import stream_parquet
+from hazeline.sources.paths import SharedPath
+from hazeline.sources.tables import COMPACTED, BatchKey, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -17,25 +20,58 @@ log = logging.getLogger(__name__)
 INGEST_SECONDS = 10
 REFRESH_SECONDS = 30
 
+Handler = Callable[[DataFrame, BatchKey], object]
+
+# The column that tells `start_batches` where a followed row came from.
+_ORIGIN = "_origin"
+
+
+def follow(lake: Lake, bronze: TableSpec) -> DataFrame:
+    """A Bronze table of the lake as a stream of its rows, each once, compactions or not."""
+    rows = stream_parquet(lake.spark, lake.table(bronze).location, bronze.stored_columns)
+    origin = F.struct(
+        F.lit(bronze.name).alias("layer"),
+        F.col(bronze.id_column).alias("id"),
+        F.col("_metadata.file_path").contains(f"/segment={COMPACTED}/").alias("compacted"),
+    )
+    return rows.withColumn(_ORIGIN, origin)
+
+
+def needed(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select what a batch needs from a stream that may come from `follow`."""
+    return rows.select(*columns, *{_ORIGIN} & set(rows.columns))
+
+
+def interleaved(**feeds: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share each batch and its commit. See `part_of`."""
+    wrapped = (
+        needed(rows, F.struct(*rows.drop(_ORIGIN).columns).alias(name))
+        for name, rows in feeds.items()
+    )
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
+
+
+def part_of(batch: DataFrame, feed: str) -> DataFrame:
+    """The rows of one feed in a batch of `interleaved` feeds."""
+    return batch.where(F.isnotnull(feed)).select(f"{feed}.*")
+
 
 def start_batches(
-    rows: DataFrame,
-    lake: Lake,
-    name: str,
-    handle: Callable[[DataFrame, str], object],
-    every_seconds: float | None,
+    rows: DataFrame, lake: Lake, name: str, handle: Handler, every_seconds: float | None
 ) -> StreamingQuery:
     """Call `handle(batch, batch_key)` with the new or changed rows of each batch.
 
-    A batch that is replayed after a stop has the same rows and the same key, and the keys of one
-    stream sort in batch order. With `every_seconds=None`, the stream works off what has arrived
-    and stops.
+    A batch that is replayed after a stop has the same rows and the same key. With
+    `every_seconds=None`, the stream works off what has arrived and stops.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        stream_id = lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        key = BatchKey(lake.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         with scratch_scope():
-            handle(batch, f"{stream_id}-{number:012d}")
+            if _ORIGIN in batch.columns:
+                _handle_unseen(lake, batch, key, handle)
+            else:
+                handle(batch, key)
         log.info("Stream %s: batch %d is stored", name, number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
@@ -46,28 +82,15 @@ def start_batches(
     return writer.start(checkpointLocation=lake.path("checkpoints", name))
 
 
-def fold_into(
-    table: Table, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], batch_key: str
-) -> Periods | None:
-    """Rewrite the periods that `batch` touches as `fold` of their rows and its own, just once.
-
-    `fold` sees the columns of `batch`. Returns the periods.
-    """
-    periods = table.periods_of(batch)
-    if periods != []:
-        both = table.read_to_rewrite(periods).select(*batch.columns).unionByName(batch)
-        table.rewrite(fold(both), periods, change=batch_key)
-    return periods
-
-
-def upsert_into(table: Table, batch: DataFrame, key: Sequence[str]) -> None:
-    """Let the rows of `batch` replace the stored ones of equal `key`, in the periods it touches.
-
-    The batch is cached, so that a stateful stream updates its state once and not per action.
-    """
-    with cached(batch):
-        periods = table.periods_of(batch)
-        if periods != []:
-            stored = table.read_to_rewrite(periods)
-            untouched = lookup_join(stored, batch.select(*key), key, "left_anti")
-            table.rewrite(untouched.unionByName(batch), periods)
+def _handle_unseen(lake: Lake, batch: DataFrame, key: BatchKey, handle: Handler) -> None:
+    """Compaction shows old rows in new files. They are told by ids that the stream has passed."""
+    notes = SharedPath(lake.spark, lake.path("notes", "followers", key.stream))
+    # Two notes take turns, so that a replayed batch still finds the one from before it.
+    passed = (notes / str(key.number % 2)).read_note() or {}
+    origin, unseen = F.col(_ORIGIN), batch
+    for layer, last_id in passed.items():
+        unseen = unseen.where(~origin.compacted | (origin.layer != layer) | (origin.id > last_id))
+    handle(unseen.drop(_ORIGIN), key)
+    for layer, last_id in batch.groupBy(origin.layer).agg(F.max(origin.id)).collect():
+        passed[layer] = max(last_id, passed.get(layer, last_id))
+    (notes / str(1 - key.number % 2)).write_note(passed)

@@ -133,6 +133,20 @@ def settings(spark, **changes):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def counting_rows(spark):
+    """After the block, the dictionary says how many rows Spark's tasks have `read` and `written`."""
+    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0}
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            counts["read"] += stage.inputRecords()
+            counts["written"] += stage.outputRecords()
+
+
 class Stop(Exception):
     """Stands for the death of a job."""
 

@@ -1,10 +1,15 @@
 import inspect
+import json
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from hazeline.cli import COMMANDS, OPTIONS, main
-from hazeline.sources.lake import GOLD
-from tests.support import assert_matches_sql
+from hazeline.jobs.dashboard import latest_views
+from hazeline.sources import tables
+from hazeline.sources.lake import GOLD, SILVER
+from tests.support import NOON, as_arrow, assert_matches_sql, at, table, values, write_inputs
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -27,6 +32,66 @@ def test_from_landed_input_to_gold_one_command_at_a_time(lake, data_root, capsys
     assert "bronze_stations" in capsys.readouterr().out
 
 
+def test_arriving_readings_reach_the_dashboard_through_one_lake(lake, tmp_path, capsys):
+    probe = {"id": 1, "parameter": {"name": "pm25"}}
+    station = {"id": 1, "name": "Depot", "coordinates": {"latitude": 30, "longitude": 70}}
+    data_dir = write_inputs(
+        tmp_path,
+        sensor_registry=[{"sensor_id": "s1"}],
+        city_centroids=[{"city": "Alba"}],
+        health_advisories=[],
+        station_pages=[{"body": json.dumps({"results": [station | {"sensors": [probe]}]})}],
+    )
+    in_lake = ["--lake", lake.root, "--prefix", lake.prefix]
+    (tmp_path / "device_feed.parquet").mkdir()
+
+    def arrive(day, time, value):
+        message = as_arrow("device_feed", [{"message_id": day, "recorded_at": time}])
+        pq.write_table(message, tmp_path / f"device_feed.parquet/{day}.parquet")
+        latest = {"results": [{"sensorsId": 1, "value": value, "datetime": {"utc": str(NOON)}}]}
+        response = {"request_path": "/locations/1/latest", "body": json.dumps(latest)}
+        write_inputs(tmp_path, station_responses=[response])
+        with patch.object(tables, "utc_now", lambda: at(days=day)):
+            main(["ingest-sensors", *in_lake, "--data", data_dir, "--load-table", "--once"])
+            main(["ingest-stations", *in_lake, "--data", data_dir, "--table-load", "append"])
+
+    arrive(0, str(NOON), 10)
+    main(["stream-gold", *in_lake, "--data", data_dir, "--once"])
+    # Of the two days that are compacted, the stream has read one and has yet to read the other.
+    arrive(1, "0001-01-01T00:00:00+05:00", 20)
+    arrive(2, "9999-12-31T23:00:00-05:00", 60)
+    main(["compact", *in_lake])
+    main(["stream-gold", *in_lake, "--data", data_dir, "--once"])
+    main(["dashboard", *in_lake, "--data", data_dir])
+    main(["count-layers", *in_lake])
+
+    assert values(lake.read(SILVER), "pm25") == [10.0, 10.0, 10.0, 30.0]
+    headline = latest_views(lake)["headline"]
+    assert values(headline, "total_readings", "worst_city") == [(4, "Alba")]
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(f"|{row}|" in shown for row in ("bronze_sensors|3", "silver|4", "gold|3"))
+
+
+def test_the_ranking_follows_the_days_that_gold_kept(spark, lake, awkward_dir):
+    long_ago = {"city": "Dara", "aqi_value": 400.0, "recorded_at": at(days=-9)}
+    lake.table(SILVER).append(table(spark, "silver_history", [{}, long_ago]))
+    in_lake = ["--lake", lake.root, "--prefix", lake.prefix]
+    main(["gold", *in_lake, "--table-load", "replace", "--recent-days", "2", "--as-of", str(NOON)])
+    for options, worst in [([], "Alba"), (["--no-use-gold"], "Dara")]:
+        main(["dashboard", *in_lake, "--data", awkward_dir, *options])
+        assert values(latest_views(lake)["headline"], "total_readings", "worst_city") == [(2, worst)]
+
+
+def test_a_result_takes_its_dates_from_the_command_line(spark, sample_dir, tmp_path):
+    command = ["result", "gold_recent_days", "--data", sample_dir, "--out"]
+    main([*command, str(tmp_path / "now")])
+    main([*command, str(tmp_path / "then"), "--as-of", "2025-03-03T18:00"])
+    assert spark.read.parquet(str(tmp_path / "now")).isEmpty()
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "then")), "gold_recent_days", sample_dir)
+    with pytest.raises(SystemExit, match="--train-before"):
+        main(["result", "zone_classifier", "--data", sample_dir])
+
+
 def test_writing_a_ready_made_result(spark, sample_dir, tmp_path):
     out = str(tmp_path / "map")
     main(["result", "station_map", "--data", sample_dir, "--out", out])

@@ -6,9 +6,11 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from hazeline.analytics import monitoring
-from hazeline.jobs import bronze, dashboard, flows, gold, silver
+from hazeline.analytics import summary
+from hazeline.jobs import bronze, dashboard, flows, gold, restatement, silver
+from hazeline.operators.gold import city_daily
 from hazeline.plans import plain_sql
 from hazeline.schemas import CITY_DAY, CLEAN_READING
 from hazeline.sources import tables
@@ -28,10 +30,12 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    counting_rows,
     duck,
     stopping,
     table,
     values,
+    write_inputs,
 )
 
 
@@ -207,17 +211,62 @@ def test_gold_refresh_leaves_untouched_city_days_as_they_were(spark, lake):
     assert values(lake.read(GOLD), "city", "reading_count") == [("Alba", 1), ("Dara", 2)]
 
 
+def test_a_refresh_equals_a_rebuild_after_a_move_and_a_backdated_load(spark, lake, read):
+    loads = [({"city": "Alba"}, 0), ({"city": "Dara"}, 1), ({"recorded_at": at(days=3)}, -5)]
+    for reading, stamp in loads:
+        readings = table(spark, "sensor_readings", [reading])
+        silver.upsert_sensor_readings(lake, readings, read("city_centroids"), at(hours=stamp))
+        gold.refresh_gold(lake)
+        assert values(lake.read(GOLD), *CITY_DAY) == values(city_daily(lake.read(SILVER)))
+
+
+def test_restating_again_after_a_stop_between_the_layers(lake, read, ask):
+    silver.copy_into_silver(lake, read("silver_history"))
+    with stopping(tables.Table, "rewrite"), pytest.raises(Stop):
+        restatement.restate_aqi(lake)
+    assert set(values(restatement.restate_aqi(lake), "relabelled_rows")) == {0}
+    assert values(lake.read(SILVER), "clean_id") == values(read("silver_history"), "clean_id")
+    expected = ask("aqi_restatement", f"SELECT {', '.join(CITY_DAY)} FROM r")
+    assert_same_rows(values(lake.read(GOLD), *CITY_DAY), expected)
+
+
+def test_the_dashboard_reads_silver_at_most_four_times(spark, lake, read, tmp_path):
+    rows = [{"recorded_at": at(minutes=n), "aqi_value": float(n % 400)} for n in range(20_000)]
+    path = input_path(write_inputs(tmp_path, silver_history=rows), "silver_history")
+    with counting_rows(spark) as counted:
+        dashboard.refresh_dashboard(lake, read("health_advisories"), silver_path=path)
+    assert len(rows) <= counted["read"] < 4.3 * len(rows)
+
+
+def test_a_failed_replace_sends_the_dashboard_and_the_counts_to_the_csv(lake, read, feeds):
+    stored = flows.bronze_to_gold(lake, read("city_centroids"), **feeds, export_csv=True)
+    with pytest.raises(Exception, match="disk full"):
+        failing = [F.expr("max(STRING(raise_error('disk full'))) AS never")]
+        lake.table(SILVER).replace(read("silver_history"), failing)
+    served, counts = dashboard.scan_with_fallback(lake), dict(dashboard.layer_counts(lake).collect())
+    assert served.origin == dashboard.FROM_CSV
+    assert served.silver.count() == counts["silver"] == stored["silver_rows"]
+
+
+def test_from_csv_files_to_the_dashboard(lake, read, csv_feeds, ask):
+    cities, advisories = read("city_centroids"), read("health_advisories")
+    strip = flows.csv_to_dashboard(lake, cities, advisories, **csv_feeds)
+    shown = ["origin", *strip.columns[3:]]
+    expected = ask("csv_to_dashboard", f"SELECT {', '.join(shown)} FROM r")
+    assert_same_rows(values(strip, *shown), expected)
+
+
 def test_dashboard_views_ignore_a_load_during_the_refresh(spark, lake, read, awkward_dir):
     lake.table(SILVER).append(read("silver_history"))
     gold.run_gold(lake, table_load="replace")
     assert dashboard.scan_with_fallback(lake).origin == dashboard.FROM_TABLES
-    station_map = monitoring.station_map
+    station_map = summary.station_map
 
     def load_then_map(chosen):
         lake.table(SILVER).append(table(spark, "silver_history", [{"aqi_value": 999.0}]))
         return station_map(chosen)
 
-    with patch.object(monitoring, "station_map", load_then_map):
+    with patch.object(summary, "station_map", load_then_map):
         views = dashboard.refresh_dashboard(lake, read("health_advisories"))
     assert_matches_sql(views.pop("headline"), "dashboard_refresh", awkward_dir)
     names = [row.city for row in views.pop("cities").collect()]

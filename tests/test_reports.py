@@ -4,8 +4,8 @@ import math
 
 import pytest
 
-from hazeline.analytics import daily, health, hourly
-from tests.support import NOON, at, table, values
+from hazeline.analytics import daily, health, history, hourly
+from tests.support import NOON, assert_same_rows, at, table, values
 
 
 def series(spark, name, pm25_by_hour, **columns):
@@ -54,8 +54,29 @@ def test_drift_is_measured_against_the_city_whatever_the_weather(spark):
             "pm25": (50 + 30 * math.sin(hour / 9)) * growth ** (max(hour, 0) / 24),
         }
         for name, growth in [("creeping", 1.05), ("steady", 1.0), ("stable", 1.0)]
-        for hour in [-200_000, *range(96)]
+        for hour in [-220_000, *range(96), 90_000]
     ]
+    rows += [{"sensor_id": "alone", "city": "Dara", "recorded_at": at(hours=n)} for n in range(96)]
+    rows += [{"sensor_id": "lost", "city": None}, {"sensor_id": "late", "recorded_at": None}]
     drifts = health.sensor_drift(table(spark, "silver_history", rows))
-    creeping = drifts.where("sensor_id = 'creeping'").drop("city", "sensor_id").first()
-    assert tuple(creeping) == pytest.approx((96, 5.0, 1.0))
+    judged = drifts.where("not_judged IS NULL").drop("city", "period_start", "not_judged")
+    expected = [("creeping", 96, 5.0, 1.0), ("steady", 96, 0.0, None), ("stable", 96, 0.0, None)]
+    assert_same_rows(judged.collect(), expected)
+    assert dict(values(drifts.where("drift_pct_per_day IS NULL"), "sensor_id", "not_judged")) == {
+        **dict.fromkeys(["creeping", "steady", "stable"], "too few hours"),
+        "alone": "too few other sensors",
+        "lost": "no city",
+        "late": "no time",
+    }
+
+
+def test_a_station_that_returns_to_an_old_name_gets_a_new_version(spark):
+    described = [{}, {}, {"station_name": None}, {"latitude": math.nan}, {"latitude": None}, {}]
+    rows = [{"ingested_at": at(hours=n), **row} for n, row in enumerate(described)]
+    versions = history.station_history(table(spark, "station_readings", rows))
+    assert values(versions, "version_no", "valid_to", "change_type", "row_count") == [
+        (1, at(hours=2), "first", 2),
+        (2, at(hours=3), "renamed", 1),
+        (3, at(hours=5), "both", 2),
+        (4, None, "moved", 1),
+    ]

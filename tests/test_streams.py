@@ -1,5 +1,6 @@
 """Each stream ends with its batch result, though rows come out of order and it dies on the way."""
 
+import json
 from pathlib import Path
 from unittest.mock import patch
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.errors import PySparkRuntimeError, StreamingQueryException
 
 from hazeline.cli import COMMANDS
+from hazeline.jobs.dashboard import health_strip, latest_views
 from hazeline.schemas import SENSOR_READING
-from hazeline.sources import catalog
+from hazeline.sources import catalog, live
 from hazeline.sources.inputs import input_path, read_input, stream_input
-from hazeline.sources.lake import BRONZE_SENSORS
+from hazeline.sources.journal import Journal, JournalSpec
+from hazeline.sources.lake import BRONZE_SENSORS, GOLD
 from hazeline.sources.tables import Table
-from hazeline.streaming import alerts, boards, ingest, layers
+from hazeline.streaming import alerts, boards, flow, ingest, monitor
 from tests.awkward_data import awkward_tables
 from tests.support import (
     NOON,
@@ -22,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     at,
     completed,
+    counting_rows,
     stopping,
     values,
 )
@@ -31,13 +35,13 @@ STREAMS = {
     "stream-alerts": (alerts.ALERTS, "stream_alerts"),
     "stream-episodes": (alerts.ALERT_EPISODES, "stream_alert_episodes"),
     "stream-measurements": (ingest.MEASUREMENT_HISTORY, "stream_new_measurements"),
-    "stream-sensor-silver": (layers.LIVE_SENSOR_SILVER, "stream_sensor_silver"),
-    "stream-station-silver": (layers.LIVE_STATION_SILVER, "station_silver"),
-    "stream-gold": (layers.LIVE_GOLD, "bronze_to_gold"),
+    "stream-sensor-silver": (live.LIVE_SENSOR_SILVER, "stream_sensor_silver"),
+    "stream-station-silver": (live.LIVE_STATION_SILVER, "station_silver"),
+    "stream-gold": (live.LIVE_GOLD, "bronze_to_gold"),
     "stream-city-daily": (boards.CITY_FIGURES, "stream_city_daily"),
     "stream-city-trend": (boards.CITY_TREND, "stream_city_trend"),
     "stream-sensor-status": (boards.SENSOR_STATUS, "stream_sensor_status"),
-    "stream-monitor": (boards.MONITOR_FIGURES, "stream_monitor"),
+    "stream-monitor": (monitor.MONITOR_FIGURES, "stream_monitor"),
 }
 
 
@@ -69,14 +73,15 @@ class Feed:
         query = self.command.job(lake=self.lake, every_seconds=None, **streams, **self.arguments)
         query.awaitTermination()
 
-    def run_with_stops(self):
-        """Work off all rows, dying once inside a table write and once just before a commit."""
+    def run_with_stops(self, write=(catalog, "_insert")):
+        """Work off all rows, dying once after a write and once just before a commit."""
         self.deliver_third(0)
         self.run()
         self.deliver_third(1)
-        with stopping(catalog, "_insert"), pytest.raises(StreamingQueryException, match="Stop"):
+        with stopping(*write), pytest.raises(StreamingQueryException, match="Stop"):
             self.run()
         self.run()
+        flow.compact_lake(self.lake)
         (checkpoint,) = Path(self.lake.path("checkpoints").removeprefix("file:")).iterdir()
         for last_commit in checkpoint.glob("commits/*1*"):
             last_commit.unlink()
@@ -92,8 +97,67 @@ def feed(lake, tmp_path, awkward_dir):
 @pytest.mark.parametrize("command", STREAMS)
 def test_ends_with_the_batch_result(feed, lake, awkward_dir, command):
     spec, expected = STREAMS[command]
-    feed(command).run_with_stops()
-    assert_matches_sql(lake.table(spec).read(), expected, awkward_dir)
+    if isinstance(spec, JournalSpec):
+        feed(command).run_with_stops(write=(Journal, "append"))
+        assert_matches_sql(lake.journal(spec).read(), expected, awkward_dir)
+    else:
+        feed(command).run_with_stops()
+        assert_matches_sql(lake.table(spec).read(), expected, awkward_dir)
+
+
+def test_the_dashboard_ends_up_current_after_a_stop_between_the_layers(feed, lake, awkward_dir):
+    feed("stream-dashboard").run_with_stops(write=(Journal, "append"))
+    views = latest_views(lake)
+    strip = health_strip(views["headline"], views["layer_counts"])
+    assert_matches_sql(strip, "stream_landed_to_dashboard", awkward_dir)
+    assert_matches_sql(lake.read(GOLD), "landed_to_gold", awkward_dir)
+
+
+def poll(time):
+    body = {"results": [{"sensorsId": 1, "value": 5, "datetime": {"utc": str(time)}}]}
+    return {"request_path": "/locations/1/latest", "body": json.dumps(body)}
+
+
+@pytest.mark.parametrize("command", sorted({*STREAMS} - {"stream-alerts", "stream-sensor-status"}))
+def test_a_batch_writes_no_more_when_ten_times_as_much_is_stored(spark, feed, command):
+    stream, written = feed(command), []
+
+    def run_with(numbers):
+        rows = [
+            {"sensor_id": f"s{n}", "city": f"c{n % 2}", "severity": "HAZARDOUS", "pm25": 1.0 + n}
+            | {"recorded_at": at(minutes=20 * n)}
+            | poll(at(minutes=20 * n))
+            for n in numbers
+        ]
+        for name in stream.command.streams.values():
+            stream.deliver(name, rows)
+        stream.run()
+
+    for history in (range(20), range(20, 200)):
+        run_with(history)
+        with counting_rows(spark) as rows:
+            run_with([0])
+        written.append(rows["written"])
+    assert 0 < written[0] == written[1] < 12
+
+
+def test_times_beyond_the_calendar_stop_no_stream(feed, lake):
+    times = ["0001-01-01T00:00:00+05:00", "9999-12-31T23:00:00-05:00"]
+    stream = feed("stream-measurements")
+    for _ in range(2):
+        stream.deliver("station_responses", list(map(poll, times)))
+        stream.run()
+        flow.compact_lake(lake)
+    assert values(lake.journal(ingest.MEASUREMENT_HISTORY).read(), "times_seen") == [2, 2]
+
+
+def test_ingest_reads_a_batch_once(spark, feed, lake):
+    stream = feed("ingest-sensors", load_table=True)
+    stream.deliver("device_feed", [{"recorded_at": str(NOON)}] * 2000)
+    with counting_rows(spark) as rows:
+        stream.run()
+    assert 2000 <= rows["read"] < 2200
+    assert values(lake.read(BRONZE_SENSORS), "reading_id") == list(range(1, 2001))
 
 
 def test_ingest_keeps_table_files_and_alerts_whole(feed, lake, awkward_dir):
@@ -133,7 +197,7 @@ def test_a_correction_can_make_a_city_day_disappear(feed, lake):
         correction, outdated = {"reading_id": reading_id, "city": city}, {"reading_id": 1}
         stream.deliver("sensor_readings", [correction, outdated])
         stream.run()
-        assert values(lake.table(layers.LIVE_GOLD).read(), "city") == cities
+        assert values(lake.read(GOLD), "city") == cities
 
 
 def test_a_late_alert_joins_two_episodes_across_days(feed, lake):
@@ -143,13 +207,13 @@ def test_a_late_alert_joins_two_episodes_across_days(feed, lake):
     stream = feed("stream-episodes")
     stream.deliver("sensor_readings", alerts_at([11.5, *range(13, 80)]))
     stream.run()
-    assert values(lake.table(alerts.ALERT_EPISODES).read(), "alert_count") == [1, 67]
+    assert values(lake.journal(alerts.ALERT_EPISODES).read(), "alert_count") == [1, 67]
     stream.deliver("sensor_readings", alerts_at([12.5]))
     stream.run()
-    episodes = lake.table(alerts.ALERT_EPISODES).read()
+    episodes = lake.journal(alerts.ALERT_EPISODES).read()
     assert values(episodes) == [("s1", at(hours=11.5), at(hours=79), 69, 42.0)]
 
 
 def test_the_monitor_has_figures_before_its_first_batch(feed, lake):
     feed("stream-monitor").run()
-    assert values(boards.current_monitor_figures(lake)) == [(0, None, None, 0, None, 0)]
+    assert values(monitor.current_monitor_figures(lake)) == [(0, None, None, 0, None, 0)]

@@ -1,17 +1,26 @@
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from hazeline.sources import tables
+from hazeline.session import scratch_scope
+from hazeline.sources import journal, tables
 from hazeline.sources.catalog import scan_table
-from hazeline.sources.lake import BY_DAY, LAYERS, SILVER, Lake, create_layers
+from hazeline.sources.journal import JournalSpec
+from hazeline.sources.lake import LAYERS, SILVER, Lake, create_layers
+from hazeline.sources.live import BY_DAY
 from hazeline.sources.staging import Staging
-from hazeline.sources.tables import TableSpec
+from hazeline.sources.tables import BatchKey, TableSpec
 from tests.support import NOON, Stop, at, frame, settings, stopping, table, values
 
 COLUMNS = {"total": "bigint", "recorded_at": "timestamp_ntz"}
 DAILY = TableSpec("clean", "daily", COLUMNS, BY_DAY, id_column="id", audit_column="stored_at")
 LOADS = TableSpec("raw", "loads", COLUMNS, by_load=True, id_column="id")
+TOTALS = JournalSpec(
+    TableSpec("clean", "totals", COLUMNS, BY_DAY),
+    merge=lambda rows: rows.groupBy("recorded_at").agg(F.sum("total").alias("total")),
+)
 TODAY, TOMORROW = date(2025, 3, 10), date(2025, 3, 11)
 
 
@@ -34,6 +43,10 @@ def add_ten(target, days, change=None):
     target.rewrite(stored.withColumn("total", stored.total + 10), days, change=change)
 
 
+def on_day(number):
+    return patch.object(tables, "utc_now", lambda: at(days=number))
+
+
 def test_appends_match_columns_by_name_and_keep_ids_unique(daily, rows):
     assert daily.append(rows.repartition(3)) == {"rows": 3}
     assert values(daily.read(), "total") == [1, 1, 2, 2, 3, 3]
@@ -50,12 +63,68 @@ def test_ids_stay_unique_after_a_stop_right_behind_an_append(daily, rows):
 
 def test_repeating_a_load_replaces_it(lake, rows):
     loads = lake.table(LOADS)
-    for load_id in ("first", "second", "second"):
-        loads.append(rows, load_id=load_id)
-    assert loads.load_ids() == {"first", "second"}
+    for day, load_id in enumerate(("first", "second", "second")):
+        with on_day(day):
+            loads.append(rows, load_id=load_id)
+    assert set(values(lake.read(LOADS), "load_id")) == {"first", "second"}
     assert len(set(values(loads.read(), "id"))) == loads.read().count() == 6
 
 
+def test_the_ids_of_loads_are_dense(lake, rows):
+    for number in range(3):
+        lake.table(LOADS).append(rows.repartition(7), load_id=BatchKey("feed", number))
+    assert values(lake.read(LOADS), "id") == list(range(1, 10))
+
+
+@pytest.mark.parametrize("step", [(Staging, "write"), (tables, "rebuild_table")])
+def test_compaction_keeps_every_row_once_through_a_stop_and_a_replay(lake, rows, step):
+    loads = lake.table(LOADS)
+    for number, day in enumerate([0, 0, 1, 2, 2]):
+        with on_day(day):
+            loads.append(rows.coalesce(1), load_id=f"load{number}")
+    before, files = values(loads.read()), set(loads.read().inputFiles())
+    with stopping(*step), pytest.raises(Stop):
+        loads.compact_loads()
+    loads.compact_loads()
+    assert loads.append(rows, load_id="load0") == {"rows": 0}
+    assert loads.compact_loads()["days"] == 0 and values(loads.read()) == before
+    after = set(loads.read().inputFiles())
+    assert (len(after), len(after & files)) == (4, 2)
+
+
+def test_a_failed_replace_is_refused_until_it_is_run_again(lake, daily, rows):
+    with pytest.raises(Exception, match="executor lost"):
+        daily.replace(rows.where("isnull(raise_error('executor lost'))"))
+    for use in (lake.read, lake.snapshot, lambda _: daily.append(rows)):
+        with pytest.raises(OSError, match="half replaced"):
+            use(DAILY)
+    daily.replace(rows)
+    assert values(lake.read(DAILY), "total") == [1, 2, 3]
+
+
+@pytest.mark.parametrize("step", [(Staging, "write"), (tables, "replace_partitions")])
+def test_a_journal_counts_each_batch_once_whenever_it_is_compacted(lake, rows, monkeypatch, step):
+    monkeypatch.setattr(journal, "MOST_WAITING_BATCHES", 2)
+    totals = lake.journal(TOTALS)
+    for number in (0, 0, 1, 2):
+        totals.append(rows, BatchKey("feed", number))
+    assert values(totals.table.read(), "total") == [2, 4, 6]
+    with stopping(*step), pytest.raises(Stop):
+        totals.compact()
+    totals.append(rows, BatchKey("feed", 2))
+    totals.append(rows.where("total = 1"), BatchKey("feed", 3))
+    assert values(totals.read(), "total") == [4, 6, 9]
+    assert values(totals.read([TODAY, None]), "total") == [4, 9]
+    with pytest.raises(ValueError, match="another stream"):
+        totals.append(rows, BatchKey("other", 0))
+
+
+def test_a_scratch_lake_leaves_no_namespace_behind(spark):
+    with scratch_scope():
+        name = Lake.scratch(spark).table(DAILY).name
+    assert not spark.catalog.databaseExists(name.partition(".")[0])
+
+
 def test_replacing_empties_the_table_whatever_the_sessions_overwrite_mode(spark, daily, rows):
     with settings(spark, sources_partitionOverwriteMode="dynamic"):
         daily.replace(rows.where("total = 2"))
@@ -75,9 +144,11 @@ def test_a_rewrite_leaves_the_files_of_other_days_alone(daily):
 def test_a_rewrite_finds_the_days_of_wildly_wrong_clocks(spark, daily):
     times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23)]
     strays = frame(spark, "recorded_at timestamp_ntz, total bigint", [(time, 5) for time in times])
+    beyond = ("TIMESTAMP_NTZ '0000-12-31 19:00:00'", "TIMESTAMP_NTZ '+10000-01-01 04:00:00'")
+    strays = strays.union(spark.sql(f"SELECT explode(array({', '.join(beyond)})), 5L"))
     daily.append(strays)
     add_ten(daily, daily.periods_of(strays))
-    assert values(daily.read(), "total") == [1, 2, 3, 15, 15, 15]
+    assert values(daily.read(), "total") == [1, 2, 3, *[15] * 5]
 
 
 def test_a_rewrite_can_leave_days_empty(daily):
@@ -139,5 +210,5 @@ def test_creating_the_layers_again_replaces_the_old_tables(spark, lake):
     create_layers(lake)
     for layer in LAYERS.values():
         stored = scan_table(spark, f"{lake.prefix}{layer.namespace}.{layer.name}")
-        assert stored.dtypes == [*layer.stored_columns.items(), *layer.partition_columns.items()]
+        assert stored.dtypes == [*layer.file_columns.items(), *layer.partition_columns.items()]
         assert stored.isEmpty()
