@@ -35,8 +35,8 @@ def extract_main_text(
 
     Template is what the cohort's pages have in common, and what their markup calls a menu, advert,
     comment or the like; a page alone on its host has only the markup to go by. Pages without a host
-    are each read alone. Null or empty HTML gives the empty text. Repeated rows stay and get the same
-    text. Other columns are left behind, and no pages give no rows.
+    are each read alone. Null or empty HTML gives the empty text. Repeated rows stay and get the
+    same text. Other columns are left behind, and no pages give no rows.
     """
     ship_library(pages.sparkSession)
     rows = pages.select(

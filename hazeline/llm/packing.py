@@ -55,7 +55,8 @@ def cut_pieces(
         start = (np.arange(by_doc[-1]) - np.repeat(by_doc[:-1], counts)) * capacity
         length = np.minimum(doc_tokens - start, capacity)
         content = Ragged(ended.astype("<u4"), bounds_of(length)).to_binary()
-        return [struct_lists(by_doc, start=start, length=length, ids=content, doc_tokens=doc_tokens)]
+        fields = {"start": start, "length": length, "ids": content, "doc_tokens": doc_tokens}
+        return [struct_lists(by_doc, **fields)]
 
     columns, doc_id = f"pieces array<struct<{_PIECE}>>", F.col(identifier(key)).alias("doc_id")
     pieces = with_computed(docs, text_or_empty(text), cut, columns, keep=[doc_id])

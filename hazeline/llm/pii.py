@@ -33,9 +33,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Add `spans`: `(kind, start, end)` in code points, in the order of KINDS and then by start.
 
-    The patterns' spans always stay, and those of different kinds may overlap. The tagger's are added
-    unless they lie within one. A null or empty text has none. Each row is tagged on its own, so
-    repeated rows stay; a column called `spans` is replaced; no rows give no rows.
+    The patterns' spans always stay, and those of different kinds may overlap. The tagger's are
+    added unless they lie within one. A null or empty text has none. Each row is tagged on its own,
+    so repeated rows stay; a column called `spans` is replaced; no rows give no rows.
     """
     tagger = tagger or default_tagger()
     return with_computed(docs, text_or_empty(text), lambda texts: [tag(texts, tagger)], _SPANS)

@@ -104,8 +104,8 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.n
 def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = once.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= neighbours)
+    ranked = once.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
 def _calibrate(

@@ -88,7 +88,8 @@ class Wrapper:
         """Mark what is constant. Returns the varying characters of the block outside links."""
         slot = self._slots[block]
         least, share = _CONSTANT_PROSE if block.tag in PROSE else _CONSTANT_CONTAINER
-        if slot.contents[block.digest] >= max(least, share * could_have) and not block.holds_article:
+        recurs = slot.contents[block.digest] >= max(least, share * could_have)
+        if recurs and not block.holds_article:
             self._constant.add(block)
             varying = 0
         elif _runs(block):
