@@ -20,8 +20,9 @@ def station_history(bronze: DataFrame) -> DataFrame:
     is seen `first`, was `renamed` or `moved`, or `both`. Rows are numbered across all stations and
     meet their neighbours by number, so a busy station's rows are spread like any others.
     """
-    described = bronze.where("location_id IS NOT NULL").select(*_DESCRIPTION, "ingested_at", "raw_id")
-    rows = with_row_number(nan_to_null(described), "row", ["location_id", "ingested_at", "raw_id"])
+    stored_order = ["location_id", "ingested_at", "raw_id"]
+    described = bronze.where("location_id IS NOT NULL")[[*stored_order, "station_name", *_POSITION]]
+    rows = with_row_number(nan_to_null(described), "row", stored_order)
     change = (
         F.when(_differs(["location_id"]), "first")
         .when(~_differs(_POSITION), "renamed")
@@ -29,7 +30,8 @@ def station_history(bronze: DataFrame) -> DataFrame:
         .otherwise("both")
     )
     changes = _beside(rows, "row", -1, _DESCRIPTION).where(_differs(_DESCRIPTION))
-    starts = with_row_number(changes.withColumn("change_type", change).drop("other"), "nth", ["row"])
+    typed = changes.withColumn("change_type", change).drop("other")
+    starts = with_row_number(typed, "nth", ["row"])
 
     firsts = starts.where("change_type = 'first'").selectExpr("location_id", "nth AS first_nth")
     versions = _beside(starts, "nth", 1, ["location_id", "ingested_at", "row"])

@@ -21,7 +21,8 @@ def summarise(silver: DataFrame) -> DataFrame:
     return groups.agg(
         F.count("*").alias("rows"),
         F.expr("count_if(health_risk = 'CRITICAL') AS critical"),
-        *(F.expr(f"{how}({x}) {x}_{how}") for x in ("aqi_value", "pm25") for how in ("sum", "count")),
+        *(F.sum(name).alias(f"{name}_sum") for name in ("aqi_value", "pm25")),
+        *(F.count(name).alias(f"{name}_count") for name in ("aqi_value", "pm25")),
         F.max("aqi_value").alias("top_aqi"),
         F.max(sensor_time).alias("newest_sensor_time"),
     )

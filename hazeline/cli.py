@@ -56,7 +56,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "stations_at": {"help": "a path or table to read instead of the lake's station Bronze"},
     "table_load": {"choices": ["append", "replace"], "help": "also load the table"},
     "train_before": {"type": datetime.fromisoformat, "help": "where a model's training data ends"},
-    "use_gold": {"action": argparse.BooleanOptionalAction, "help": "rank the cities by stored Gold"},
+    "use_gold": {"action": argparse.BooleanOptionalAction, "help": "rank cities by stored Gold"},
 }
 
 _CITIES = {"cities": "city_centroids"}
@@ -97,7 +97,9 @@ COMMANDS = {
     "warehouse": Command(flows.warehouse_run, tables=_BOTH_FEEDS),
     "restate": Command(restatement.restate_aqi, ["breakpoints"]),
     "compact": Command(flow.compact_lake),
-    "dashboard": Command(dashboard.refresh_dashboard, ["cities", "silver_path", "use_gold"], _ADVICE),
+    "dashboard": Command(
+        dashboard.refresh_dashboard, ["cities", "silver_path", "use_gold"], _ADVICE
+    ),
     "gold-to-dashboard": Command(
         flows.gold_to_dashboard, ["recent_days", "as_of", "cities", "silver_path"], _ADVICE
     ),

@@ -107,7 +107,8 @@ def refresh_dashboard(
     All views show one state of Silver, because its files are listed once, before the first of
     them runs. They go to a new folder under `dashboard/`, which `latest_views` then serves.
     """
-    served = scan_with_fallback(lake, silver_path, not silver_path if use_gold is None else use_gold)
+    use_gold = not silver_path if use_gold is None else use_gold
+    served = scan_with_fallback(lake, silver_path, use_gold)
     refresh, views = f"{utc_now():%Y%m%dT%H%M%S%f}", {}
 
     def deliver(name: str, build: Callable[[], DataFrame]) -> None:

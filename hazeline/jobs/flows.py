@@ -116,7 +116,8 @@ def gold_to_dashboard(
     run_gold(lake, silver_at=silver_path, export_csv=False, table_load="replace", **recent)
     views = refresh_dashboard(lake, advisories, cities, silver_path, use_gold=True)
     in_gold = lake.snapshot(GOLD).groupBy("city").agg(F.sum("reading_count").alias("gold_readings"))
-    ranked = views["city_aqi_ranking"][["city", "day_count", "mean_aqi", "aqi_rank", "display_band"]]
+    place = ["day_count", "mean_aqi", "aqi_rank", "display_band"]
+    ranked = views["city_aqi_ranking"].select("city", *place)
     return (
         select_cities(views["cities"], cities)
         .join(in_gold, "city", "left")

@@ -43,8 +43,8 @@ def sensor_fault_scores(
     """Score every reading that has a sensor and a time, and give it a `verdict`.
 
     `fault_score` and `event_score` are in robust standard deviations. From `fault_limit` up, or
-    with an impossible, stuck or missing value, the verdict is `device_fault` and `suspect` says why.
-    A reading without PM2.5 scores as a fault too, but has the verdict `no_pm25`. Else from
+    with an impossible, stuck or missing value, the verdict is `device_fault` and `suspect` says
+    why. A reading without PM2.5 scores as a fault too, but has the verdict `no_pm25`. Else from
     `event_limit` up it is `city_event` if the city's other sensors (`peer_count`) saw at least half
     the rise, and `local_event` if not. All other readings are `normal`.
     """
@@ -152,7 +152,7 @@ def _city_movement(departures: DataFrame) -> DataFrame:
         .groupBy(*_SENSOR_HOUR)
         .agg(*(F.avg(name).alias(name) for name in _SIGNALS))
     )
-    totals = (F.expr(f"{how}({name}) {name}_{how}") for name in _SIGNALS for how in ("sum", "count"))
+    totals = (F.expr(f"{how}({x}) AS {x}_{how}") for x in _SIGNALS for how in ("sum", "count"))
     cities = sensors.groupBy("city", "hour").agg(F.expr("count(*) - 1 AS peer_count"), *totals)
     means = (
         f"try_divide({x}_sum - coalesce({x}, 0), {x}_count - INT({x} IS NOT NULL)) AS {x}_city"

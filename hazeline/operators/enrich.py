@@ -51,7 +51,8 @@ def with_nearest_city(df: DataFrame, cities: DataFrame) -> DataFrame:
     """
     listed = cities.select("list_order", "city", *_POSITION).collect()
     as_json = F.lit(json.dumps([city.asDict() for city in sorted(listed)]))
-    centroids = F.from_json(as_json, "array<struct<city string, latitude double, longitude double>>")
+    centroid = "struct<city string, latitude double, longitude double>"
+    centroids = F.from_json(as_json, f"array<{centroid}>")
     north, east = (finite(F.col(axis).try_cast("double")) for axis in _POSITION)
     squares = F.transform(
         centroids, lambda city: squared_distance(north - city.latitude, east - city.longitude)

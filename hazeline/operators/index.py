@@ -45,7 +45,7 @@ def classify_pm25_ladder(df: DataFrame, bands: Bands = PM25_BANDS) -> DataFrame:
 
 
 def classify_aqi(df: DataFrame, bands: Bands = PM25_BANDS, lookup: Lookup = "closed") -> DataFrame:
-    """Set the three labels from `aqi_value`. In no closed band, 50.5 is Hazardous; else Moderate."""
+    """Set the three labels from `aqi_value`. 50.5 is Hazardous if closed, Moderate by ladder."""
     band_of = {"closed": aqi.index_band, "ladder": aqi.index_ladder_band}[lookup]
     return _with_labels(df, band_of("aqi_value", bands), _LABELS)
 

@@ -70,7 +70,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def at_scope_end(spark: SparkSession, tidy_up: Callable[[], object]) -> None:
-    """Call `tidy_up` at the end of the enclosing `scratch_scope`, or at exit if Spark still runs."""
+    """Call `tidy_up` when the enclosing `scratch_scope` ends, or at exit if Spark still runs."""
     if scope := _scope.get():
         scope.callback(tidy_up)
     else:
@@ -93,12 +93,12 @@ class LoopState:
 
     def __init__(self) -> None:
         self._newest = ExitStack()
+        if scope := _scope.get():
+            scope.callback(lambda: self._newest.close())
 
     def store(self, df: DataFrame) -> DataFrame:
         """Materialize `df`, and free what the call before this one returned."""
         older, self._newest = self._newest, ExitStack()
-        if outer := _scope.get():
-            outer.callback(self._newest.close)
         token = _scope.set(self._newest)
         try:
             stored = materialize(df)

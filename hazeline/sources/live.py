@@ -28,7 +28,9 @@ def _newest_days(rows: DataFrame) -> DataFrame:
 
 
 LIVE_SENSOR_SILVER = JournalSpec(
-    TableSpec("clean", "sensor_readings_live", {"reading_id": "bigint", **PROCESSED_READING}, BY_DAY),
+    TableSpec(
+        "clean", "sensor_readings_live", {"reading_id": "bigint", **PROCESSED_READING}, BY_DAY
+    ),
     merge=lambda copies: dedupe_keep_last(copies, SENSOR_KEY),
 )
 

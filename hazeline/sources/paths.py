@@ -21,11 +21,6 @@ class SharedPath:
     def __truediv__(self, child: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{child}")
 
-    @property
-    def parent(self) -> "SharedPath":
-        """The folder that holds this path."""
-        return SharedPath(self._spark, self._text.rpartition("/")[0])
-
     def exists(self) -> bool:
         """Whether anything matches the path, which may be a glob."""
         return bool(self._files.globStatus(self._path))

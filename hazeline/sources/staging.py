@@ -61,3 +61,7 @@ class Staging:
     def mark_published(self, manifest: Manifest) -> None:
         """Record that the staged rows are in the table."""
         self._published.write_note(manifest.stage_id)
+
+    def was_used(self) -> bool:
+        """Whether any rows have ever been published from here."""
+        return self._published.exists()

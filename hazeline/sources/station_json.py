@@ -185,13 +185,13 @@ def _parse(landed: DataFrame, arrived: str, entry: str) -> DataFrame:
     landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = f"IF({arrived}, try_parse_json(concat('[', body, ',', xxhash64(body), ']')), NULL)"
     whole = "try_variant_get(json, '$[1]', 'bigint') <=> xxhash64(body)"
-    elements = "try_variant_get(json, '$[0].results', 'array<variant>')"
+    results = f"transform(try_variant_get(json, '$[0].results', 'array<variant>'), e -> {entry})"
     others = [name for name in landed.columns if name != "body"]
     # Through generators, so that later filters are not pushed down to do the work again.
     return (
         landed.selectExpr("*", f"explode(array({wrapped})) AS json")
         .selectExpr(*others, "json", rf"{whole} AND body RLIKE r'\A\s*\{{' AS succeeded")
-        .selectExpr("*", f"explode(array(IF(succeeded, transform({elements}, e -> {entry}), NULL)))")
+        .selectExpr("*", f"explode(array(IF(succeeded, {results}, NULL)))")
         .selectExpr(*others, "succeeded", "col AS results")
     )
 

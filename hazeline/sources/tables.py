@@ -39,7 +39,8 @@ class Period(NamedTuple):
 
     def of(self, rows: DataFrame) -> Periods:
         """The periods that these rows fall into."""
-        return [row[0] for row in rows.selectExpr(f"STRING({self.expression})").distinct().collect()]
+        periods = rows.selectExpr(f"STRING({self.expression})").distinct()
+        return [period for (period,) in periods.collect()]
 
     def among(self, periods: Periods, rows: DataFrame) -> Column:
         """True for the `rows` of these periods, and never null. It prunes their partitions."""
@@ -169,10 +170,11 @@ class Table:
         """
         self.finish_rewrite()
         self.require_whole()
+        insert = replace_partitions if load_id and self.spec.by_load else append_table
+        write = partial(insert, name=self.name)
         if not self.spec.by_load:
-            return self._write(self._by_period(rows), partial(append_table, name=self.name), metrics)
+            return self._write(self._by_period(rows), write, metrics)
 
-        write = partial(replace_partitions if load_id else append_table, name=self.name)
         place = self._place_of_load(rows, load_id)
         if load_id and self._holds(load_id, rows.withColumns(place)):
             return self._write(self._placed(rows.limit(0), place), write, metrics)
@@ -291,8 +293,8 @@ class Table:
             name = F.col("load_id")
         else:
             name = F.lit(str(load_id or f"load-{uuid.uuid4().hex}"))
-        place = {audit_column: time, "load_date": time.cast("date"), "load_id": name, "segment": name}
-        return {column: value for column, value in place.items() if column}
+        place = {"load_date": time.cast("date"), "load_id": name, "segment": name}
+        return place | {audit_column: time} if audit_column else place
 
     def _placed(self, rows: DataFrame, place: dict[str, Column]) -> DataFrame:
         return rows.drop(*set(rows.columns) - set(self.spec.file_columns)).withColumns(place)
@@ -311,7 +313,7 @@ class Table:
         """Whether the load is stored for good: as a finished batch, or in a compacted day."""
         if isinstance(load_id, BatchKey) and load_id.number < self.next_batch(load_id.stream):
             return True
-        if not SharedPath(self.spark, self.staging.rows_path).parent.exists():
+        if not self.staging.was_used():
             return False
         for day in LOAD_DATE.of(rows):
             segment = SharedPath(self.spark, f"{self.location}/load_date={day}/segment={COMPACTED}")

@@ -109,7 +109,8 @@ def _figures(lake: Lake) -> DataFrame:
     sensors = lake.journal(SENSOR_SUMMARIES).read()
     fleet = materialize(sensors.agg(F.sum("spike_rows").alias("spike_rows"), *_totals()))
     hour_ends = F.explode(F.array("recorded_at", F.col("recorded_at") - span(hours=1)))
-    recent = lake.journal(RECENT_VALUES).read(BY_DAY.of(fleet.select(hour_ends.alias("recorded_at"))))
+    days = BY_DAY.of(fleet.select(hour_ends.alias("recorded_at")))
+    recent = lake.journal(RECENT_VALUES).read(days)
     last_hour = recent.where(F.col("recorded_at") >= newest_time(fleet) - span(hours=1))
     compared = lookup_join(last_hour, sensors.select("sensor_id", "median"), ["sensor_id"])
     spikes = compared.where(is_spike("median")).agg(F.sum("readings"))

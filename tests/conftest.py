@@ -16,6 +16,9 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
+# The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +26,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tables are tiny, so the optimising compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A half-hour offset and a clock change in March: no result may notice either.

@@ -135,7 +135,7 @@ def settings(spark, **changes):
 
 @contextmanager
 def counting_rows(spark):
-    """After the block, the dictionary says how many rows Spark's tasks have `read` and `written`."""
+    """After the block, says how many rows Spark's tasks have `read` and `written` in it."""
     context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0}
     first = context.dagScheduler().nextStageId()
     yield counts

@@ -79,7 +79,8 @@ def test_the_ranking_follows_the_days_that_gold_kept(spark, lake, awkward_dir):
     main(["gold", *in_lake, "--table-load", "replace", "--recent-days", "2", "--as-of", str(NOON)])
     for options, worst in [([], "Alba"), (["--no-use-gold"], "Dara")]:
         main(["dashboard", *in_lake, "--data", awkward_dir, *options])
-        assert values(latest_views(lake)["headline"], "total_readings", "worst_city") == [(2, worst)]
+        headline = latest_views(lake)["headline"]
+        assert values(headline, "total_readings", "worst_city") == [(2, worst)]
 
 
 def test_a_result_takes_its_dates_from_the_command_line(spark, sample_dir, tmp_path):

@@ -243,7 +243,8 @@ def test_a_failed_replace_sends_the_dashboard_and_the_counts_to_the_csv(lake, re
     with pytest.raises(Exception, match="disk full"):
         failing = [F.expr("max(STRING(raise_error('disk full'))) AS never")]
         lake.table(SILVER).replace(read("silver_history"), failing)
-    served, counts = dashboard.scan_with_fallback(lake), dict(dashboard.layer_counts(lake).collect())
+    served = dashboard.scan_with_fallback(lake)
+    counts = dict(dashboard.layer_counts(lake).collect())
     assert served.origin == dashboard.FROM_CSV
     assert served.silver.count() == counts["silver"] == stored["silver_rows"]
 

@@ -34,7 +34,7 @@ def test_calibration_finds_the_line_under_the_scatter(result):
     rows = []
     for hour, (sensor, station) in enumerate([(10, 24), (10, 26), (20, 44), (20, 46)] * 6):
         rows.append({"recorded_at": at(hours=hour), "pm25": float(sensor)})
-        rows.append(rows[-1] | {"source": STATION_SOURCE, "sensor_id": None, "pm25": float(station)})
+        rows.append(rows[-1] | {"source": STATION_SOURCE, "pm25": float(station)})
     fitted = result("sensor_calibration", silver_history=rows)
     assert_same_rows(fitted.collect(), [("Alba", "s1", 24, 2.0, 5.0, 1.0, 426**0.5)])
 
