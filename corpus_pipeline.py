@@ -14,7 +14,7 @@ from hazeline.llm.line_rules import apply_quality_rules
 from hazeline.llm.pii import redact_personal_data
 from hazeline.llm.plans import packed_layout, quality_model, read_table
 from hazeline.operators.joins import lookup_join
-from hazeline.session import LoopState, materialize, releasing_shuffles
+from hazeline.session import LoopState, materialize, releasing_shuffles, scratch_scope
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,15 +69,16 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder, storing each result as Parquet."""
     docs, stored = read_table(spark, data_dir, "documents"), LoopState()
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
+    for _, stage in STAGES:
+        with releasing_shuffles(spark), scratch_scope():
             docs = stored.store(stage(spark, docs, data_dir))
     return docs
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text, and the other columns in a struct, where no operator's column can replace one."""
-    return docs.select("text", F.struct(*map(identifier, docs.drop("text").columns)).alias("others"))
+    others = F.struct(*map(identifier, docs.drop("text").columns))
+    return docs.select("text", others.alias("others"))
 
 
 def _unwrapped(wrapped: DataFrame, like: DataFrame, new_text: str) -> DataFrame:
