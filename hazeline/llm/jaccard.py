@@ -12,31 +12,30 @@ Sets that meet are compared by the Hamming distance of their sketches, and then
 No link is lost, short of a collision between the 64-bit hashes of two shingles of one pair.
 """
 
+from itertools import count
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import identifier
 from hazeline.llm.arrays import struct_lists
 from hazeline.llm.batches import with_computed
 from hazeline.llm.expressions import text_or_empty
-from hazeline.llm.parity_sketch import (
-    BAND_MASK,
-    SINGLE_BIT,
-    Similarity,
-    Sketches,
-    set_digests,
-    shingle_sets,
-)
-from hazeline.operators.components import component_roots
+from hazeline.llm.linking import roots_of, stored_lookup, with_root
+from hazeline.llm.parity_sketch import SINGLE_BIT, Similarity, Sketches, set_digests, shingle_sets
 from hazeline.operators.joins import lookup_join
 from hazeline.session import LoopState, materialize, releasing_shuffles
 
 _DIGEST = ["high", "low"]
 
-# The sets that hold one block are dealt into lanes of about this size, which are joined apart.
+# The first blocks of a sketch, by which a set looks for the one that it may be a near copy of.
+_VOTING_BLOCKS = 9
+# The holders of a block lead in passes: so many in the first, its square in the second, and so on.
+_LEADERS = 64
+# The holders of a block are dealt into lanes of about this many, which are joined apart.
 _LANE_SETS, _MOST_LANES = 256, 1024
-_LEADER_GROWTH = 30
 
 
 def near_duplicate_components(
@@ -52,20 +51,12 @@ def near_duplicate_components(
     behind, and no rows give no rows.
     """
     with releasing_shuffles(docs.sparkSession):
-        members = _members(docs, key, text, similarity)
-        nodes = _nodes(docs, members, key, text, similarity)
-        roots = _connect(nodes, similarity)
-
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("linked_id"))
-    linked = lookup_join(rooted, lowest, ["root"]).select(*_DIGEST, "linked_id")
-    sets = _distinct_sets(members).join(linked, _DIGEST, "left")
-    components = sets.select(*_DIGEST, F.coalesce("linked_id", "doc_id").alias("component_id"))
-    return lookup_join(members, components, _DIGEST).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-    )
+        members, sets, nodes = _screen(docs, key, text, similarity)
+        rooted = with_root(nodes, _connect(nodes, similarity))
+    lowest = stored_lookup(rooted.groupBy("root").agg(F.min("doc_id").alias("lowest")))
+    linked = rooted.join(lowest, "root").select(*_DIGEST, "lowest")
+    named = _named(members, sets.select(*_DIGEST, "doc_id").union(linked), "component_id")
+    return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
 def similar_pairs(
@@ -78,209 +69,233 @@ def similar_pairs(
     which is the better choice if groups of near copies can be large.
     """
     with releasing_shuffles(docs.sparkSession):
-        members = _members(docs, key, text, similarity)
-        nodes = _nodes(docs, members, key, text, similarity)
+        members, sets, nodes = _screen(docs, key, text, similarity)
+        nodes = materialize(nodes.dropDuplicates(_DIGEST).withColumn("root", F.col("node")))
         postings = materialize(_postings(nodes, similarity))
-    links = _verify(_meetings(postings.where("slack >= 0"), postings, similarity), nodes, similarity)
-    names = _distinct_sets(members).select(*_DIGEST, F.col("doc_id").alias("set_id"))
-    named = lookup_join(members, names, _DIGEST)
-    return (
-        links.select("set_id", "other_id", "jaccard"),
-        named.select("doc_id", F.coalesce("set_id", "doc_id").alias("set_id")),
-    )
+    meetings = _meetings(postings.where("slack >= 0"), postings, similarity)
+    links = _verify(meetings, nodes, similarity)
+    pairs = links.selectExpr("least(a_id, b_id) set_id", "greatest(a_id, b_id) other_id", "jaccard")
+    return pairs, _named(members, sets, "set_id").select("doc_id", "set_id")
 
 
-def _members(docs: DataFrame, key: str, text: str, similarity: Similarity) -> DataFrame:
-    """For each row its `doc_id`, and the `size` and digest of its set."""
+def _named(members: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """Add the lowest `doc_id` that `names` has for each row's set, or else the row's own."""
+    lowest = stored_lookup(names.groupBy(*_DIGEST).agg(F.min("doc_id").alias(column)))
+    return members.join(lowest, _DIGEST, "left").withColumn(column, F.coalesce(column, "doc_id"))
 
-    def describe(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, similarity.words)
-        return [sets.lengths, *set_digests(sets)]
 
-    described = with_computed(
-        docs,
-        text_or_empty(text),
-        describe,
-        "size long, high long, low long",
-        keep=[F.col(identifier(key)).alias("doc_id")],
+def _screen(
+    docs: DataFrame, key: str, text: str, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The digest of each row's set; the distinct sets; and a node for each that may have a link."""
+    texts = docs.select(F.col(identifier(key)).alias("doc_id"), text_or_empty(text).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    members = materialize(_describe(texts, similarity))
+    own_blocks = _own_blocks(texts, similarity)
+    sets = materialize(
+        members.where("size > 0")
+        .unionByName(own_blocks, allowMissingColumns=True)
+        .groupBy(*_DIGEST)
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("row").alias("row"),
+            F.count("band_parity").alias("own_blocks"),
+            (_isolated_in_band(0) & _isolated_in_band(1)).alias("isolated"),
+        )
     )
-    return materialize(described)
+    wanted = stored_lookup(sets.where("NOT isolated").select("row", "doc_id", "own_blocks", "high"))
+    chosen = texts.drop("doc_id").join(wanted.withColumnRenamed("high", "wanted"), "row")
+    nodes = _sketched(chosen, similarity).where("high = wanted")
+    return members, sets, materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _distinct_sets(members: DataFrame) -> DataFrame:
-    return members.where("size > 0").groupBy(*_DIGEST, "size").agg(F.min("doc_id").alias("doc_id"))
+def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `size` and digest of each set, and the differences it allows in its even and odd band.
 
+    A set is in one band or in two adjacent ones. In a band that it is not in, it allows -1.
+    """
+
+    def describe(some: pa.Array) -> list:
+        sets = shingle_sets(some, similarity.words)
+        parities = np.array(similarity.bands(sets.lengths)) % 2
+        most = similarity.most_differences(sets.lengths)
+        allowed = (np.where((parities == parity).any(axis=0), most, -1) for parity in (0, 1))
+        return [sets.lengths, *set_digests(sets), *allowed]
+
+    columns = "size long, high long, low long, allowed_0 int, allowed_1 int"
+    return with_computed(texts, F.col("text"), describe, columns, keep=["doc_id", "row"])
 
-def _isolated_sets(docs: DataFrame, text: str, similarity: Similarity) -> DataFrame:
-    """The digests of the sets that have, in each of their bands, too many blocks to themselves."""
+
+def _own_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each block, in the leading part of the sketches, that only one set has."""
     # Enough of each sketch to settle a set that shares up to about a quarter of its shingles.
-    share = max(0.1, 1.5 * (100 - similarity.percent) / similarity.percent)
+    share = max(0.1, 1.35 * (100 - similarity.percent) / similarity.percent)
 
-    def probe(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, similarity.words)
+    def leading(some: pa.Array) -> list:
+        sets = shingle_sets(some, similarity.words)
         sketches = Sketches(sets, similarity)
-        keys = sketches.leading_keys(share).merge(sketches.by_set)
-        bands = sketches.by_set[1:] - sketches.by_set[:-1]
-        return [*set_digests(sets), similarity.most_differences(sets.lengths), bands, keys.to_lists()]
+        return [*set_digests(sets), sketches.leading_keys(share).merge(sketches.by_set).to_lists()]
 
-    columns = "high long, low long, allowed int, bands int, keys array<long>"
-    owner = [*_DIGEST, "allowed", "bands"]
     return (
-        with_computed(docs, text_or_empty(text), probe, columns, keep=[])
-        .select(*owner, F.explode("keys").alias("key"))
+        with_computed(texts, F.col("text"), leading, "high long, low long, keys array<long>", [])
+        .select(*_DIGEST, F.explode("keys").alias("key"))
         .groupBy("key")
-        .agg(*(F.min(name).alias(name) for name in owner), F.max("high").alias("last_owner"))
-        .where("high = last_owner")
-        .groupBy(*owner, F.col("key").bitwiseAND(BAND_MASK))
-        .count()
-        .where("count > allowed")
-        .groupBy(*_DIGEST, "bands")
-        .count()
-        .where("count = bands")
-        .select(*_DIGEST)
+        .agg(*(F.min(half).alias(half) for half in _DIGEST), F.max("high").alias("last_holder"))
+        .where("high = last_holder")
+        .selectExpr(*_DIGEST, "key & 1 AS band_parity")
     )
 
 
-def _nodes(
-    docs: DataFrame, members: DataFrame, key: str, text: str, similarity: Similarity
-) -> DataFrame:
-    """One numbered `node` for each set that may have a link, with its shingles and sketches."""
+def _isolated_in_band(parity: int) -> Column:
+    return F.count_if(F.col("band_parity") == parity) > F.min(f"allowed_{parity}")
 
-    def sketch(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, similarity.words)
+
+def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace `text` by its set and its sketches."""
+
+    def sketch(some: pa.Array) -> list:
+        sets = shingle_sets(some, similarity.words)
         sketches = Sketches(sets, similarity)
-        keys = sketches.keys().merge(sketches.by_set)
-        bits = sketches.parity_bits().to_lists()
-        return [
-            *set_digests(sets),
-            sets.lengths,
-            sets.to_lists().view(pa.list_(pa.int64())),
-            keys.to_lists(),
-            struct_lists(sketches.by_set, band=sketches.bands, bits=bits),
-        ]
-
-    isolated = _isolated_sets(docs, text, similarity)
-    wanted = materialize(_distinct_sets(members).join(isolated, _DIGEST, "left_anti")[["doc_id"]])
-    texts = docs.select(F.col(identifier(key)).alias("doc_id"), text_or_empty(text).alias("text"))
+        keys = sketches.keys()
+        by_band = struct_lists(
+            sketches.by_set,
+            band=sketches.bands,
+            bits=sketches.parity_bits().to_lists(),
+            keys=keys.to_lists(),
+            blocks=keys.lengths,
+            singles=keys.keep(keys.values >> SINGLE_BIT & 1 == 1).lengths,
+        )
+        shingles = sets.to_lists().view(pa.list_(pa.int64()))
+        return [*set_digests(sets), sets.lengths, shingles, by_band]
+
     columns = (
-        "high long, low long, size long, shingles array<long>, keys array<long>, "
-        "sketches array<struct<band long, bits array<long>>>"
+        "high long, low long, size long, shingles array<long>, sketches "
+        "array<struct<band int, bits array<long>, keys array<long>, blocks long, singles long>>"
     )
-    chosen = lookup_join(texts, wanted, ["doc_id"], "left_semi")
-    sketched = with_computed(chosen, F.col("text"), sketch, columns, keep=["doc_id"])
-    # Only repeated keys bring a set here twice.
-    turn = F.row_number().over(Window.partitionBy(*_DIGEST).orderBy(F.asc_nulls_last("doc_id")))
-    once = sketched.withColumn("node", turn).where("node = 1")
-    return materialize(once.withColumn("node", F.monotonically_increasing_id()))
+    return with_computed(texts, F.col("text"), sketch, columns, texts.drop("text").columns)
+
+
+def _connect(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Map each linked `node` to the `root` of its component.
+
+    Each set is first compared with its likeliest original, which connects most groups. The exact
+    search then only has to look between components. In each pass, some holders of a block lead:
+    they are compared with all its holders outside their component, and leave the block.
+    """
+    roots = roots_of(_verify(_likely_originals(nodes), nodes, similarity).select("a", "b"))
+    state = LoopState()
+    postings = state.store(_postings(with_root(nodes, roots), similarity))
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("slack"), "node"))
+    for leading in (_LEADERS**power for power in count(1)):
+        # One component of each block need not lead, as all the others are compared with it.
+        ranked = postings.where("root <> main").withColumn("turn", turn)
+        leaders = stored_lookup(ranked.where(F.col("turn") <= leading))
+        links = _verify(_meetings(leaders, postings, similarity), nodes, similarity)
+        roots = roots_of(links.select("a", "b").union(roots))
+        if leaders.where(F.col("turn") == leading).isEmpty():
+            return roots
+        postings = state.store(_unsettled(postings.join(leaders, ["key", "node"], "anti"), roots))
+        if postings.isEmpty():
+            return roots
+
+
+def _most_central(column: str) -> Column:
+    """An aggregate: `column` of the set with the fewest blocks of its own, as an original has."""
+    return F.min_by(column, F.expr("shiftleft(own_blocks, 32) + hash(node)"))
+
+
+def _likely_originals(nodes: DataFrame) -> DataFrame:
+    """Each set `a` with `b`, the most central holder of most of its first blocks."""
+    first_keys = F.explode(F.slice(F.col("sketches")[0]["keys"], 1, _VOTING_BLOCKS))
+    votes = nodes.select("node", "own_blocks", first_keys.alias("key"))
+    central = votes.groupBy("key").agg(_most_central("node").alias("b"), F.expr("count(*) holders"))
+    cast = votes.join(stored_lookup(central.where("holders > 1")), "key")
+    return cast.groupBy(F.col("node").alias("a")).agg(F.mode("b").alias("b")).where("a <> b")
 
 
 def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rarest blocks of each sketch that some other sketch has too.
+    """Those of each sketch's k + 1 rarest blocks that a set under another `root` has too.
 
-    If a block is the first that two sketches share, each block of a single shingle before it, in
-    either sketch, is a difference of its own. `slack` is a set's share of the allowed differences
-    less those, so two sets can only be linked if somewhere their slacks add up to 0 or more.
+    Blocks that stay within a component count as the rarest. If a block is the first that two
+    sketches share, each block of a single shingle before it, in either sketch, is a difference of
+    its own. `slack` is a set's share of the allowed differences less those, so two sets can only be
+    linked if somewhere their slacks add up to 0 or more.
     """
     percent = similarity.percent
-    blocks = nodes.select("node", "size", F.explode("keys").alias("key"))
-    shared = blocks.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    sketch = Window.partitionBy("node", F.col("key").bitwiseAND(BAND_MASK))
-    so_far = sketch.orderBy("holders", "key").rowsBetween(Window.unboundedPreceding, 0)
-    single = F.bit_get("key", F.lit(SINGLE_BIT))
-    differences = F.sum(single).over(so_far) - single
+    sketches = nodes.select("node", "root", "size", "own_blocks", F.inline("sketches"))
+    blocks = sketches.withColumn("key", F.explode("keys")).drop("keys", "bits")
+    shared = blocks.groupBy("key").agg(
+        F.count("*").alias("holders"),
+        _most_central("root").alias("main"),
+        F.expr("min(root) < max(root) AS crosses"),
+    )
+    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
+    from_here = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    differences = F.col("singles") - F.sum(F.bit_get("key", F.lit(SINGLE_BIT))).over(from_here)
+    measures = {
+        "rarer": F.col("blocks") - F.count("*").over(from_here),
+        "slack": (100 - percent) * F.col("size") - (100 + percent) * differences,
+    }
     return (
-        lookup_join(blocks, shared, ["key"])
-        .select(
-            "*",
-            F.count("*").over(so_far).alias("place"),
-            F.count_if(F.isnull("holders")).over(so_far).alias("oddity"),
-            ((100 - percent) * F.col("size") - (100 + percent) * differences).alias("slack"),
-        )
-        .where(f"holders > 1 AND {percent} * (place - 1) <= {100 - percent} * size")
-        .drop("place")
+        blocks.join(stored_lookup(shared.where("crosses")), "key")
+        .withColumns(measures)
+        .where(f"{percent} * rarer <= {100 - percent} * size")
+        .select("key", "holders", "main", "node", "root", "size", "slack")
     )
 
 
 def _meetings(leaders: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `(a, b, band)` of a leader and another holder of its block that may be linked."""
+    """The pairs `(a, b)` of a leader and another holder of its block that may be linked.
+
+    Two holders without slack cannot be, so they are kept apart by the join's key.
+    """
     lanes = F.least(F.ceil(F.col("holders") / _LANE_SETS), F.lit(_MOST_LANES))
-    left = leaders.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    right = postings.withColumn("lane", F.pmod(F.xxhash64("node"), lanes))
-    group = "root" if "root" in postings.columns else "node"
+    left = leaders.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumn(
+        "has_slack", F.expr("explode(IF(slack >= 0, array(true, false), array(true)))")
+    )
+    right = postings.withColumns(
+        {"lane": F.pmod(F.xxhash64("node"), lanes), "has_slack": F.col("slack") >= 0}
+    )
     return (
         left.alias("a")
-        .join(right.alias("b"), ["key", "lane"])
-        .where(f"a.{group} <> b.{group} AND a.slack + b.slack >= 0")
+        .join(right.hint("merge").alias("b"), ["key", "lane", "has_slack"])
+        .where("a.root <> b.root AND a.slack + b.slack >= 0")
         .where(f"100 * least(a.size, b.size) >= {similarity.percent} * greatest(a.size, b.size)")
-        .selectExpr(
-            "least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b", f"key & {BAND_MASK} band"
-        )
+        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
         .distinct()
     )
 
 
-def _verify(meetings: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The meetings that are links. Shingles are only fetched for those whose sketches are close."""
+def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that are links, with their `jaccard`. The sketches are compared first."""
     percent = similarity.percent
-    sketches = nodes.select("node", "size", F.inline("sketches"))
-    for side in "ab":
-        own = sketches.toDF(side, f"{side}_size", "band", f"{side}_bits")
-        meetings = lookup_join(meetings, own, [side, "band"])
-    hamming = "aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0L, (n, m) -> n + m)"
-    close = meetings.where(f"{100 + percent} * {hamming} <= {100 - percent} * (a_size + b_size)")
-
-    pairs = close.select("a", "b").distinct()
+    pairs = stored_lookup(pairs)
     for side in "ab":
-        own = nodes.select("node", "doc_id", "shingles").toDF(side, f"{side}_id", f"{side}_set")
-        pairs = lookup_join(pairs, own, [side])
+        own = nodes.select("node", "doc_id", "size", "shingles", "sketches.band", "sketches.bits")
+        names = (f"{side}_{name}" for name in ("id", "size", "set", "bands", "bits"))
+        pairs = pairs.join(own.toDF(side, *names), side)
+    band = "greatest(a_bands[0], b_bands[0])"
+    bits = ", ".join(f"get({side}_bits, {band} - {side}_bands[0])" for side in "ab")
+    hamming = f"aggregate(zip_with({bits}, (x, y) -> bit_count(x ^ y)), 0L, (n, m) -> n + m)"
+    close = f"{100 + percent} * {hamming} <= {100 - percent} * (a_size + b_size)"
+    common = f"IF({close}, BIGINT(size(array_intersect(a_set, b_set))), 0)"
+    # Through a generator, so that the filter does not count the common shingles again.
     return (
-        pairs.withColumn("common", F.size(F.array_intersect("a_set", "b_set")).cast("long"))
-        .withColumn("either", F.size("a_set") + F.size("b_set") - F.col("common"))
-        .where(f"100 * common >= {percent} * either")
-        .selectExpr(
-            "a",
-            "b",
-            "least(a_id, b_id) AS set_id",
-            "greatest(a_id, b_id) AS other_id",
-            "common / either AS jaccard",
-        )
+        pairs.selectExpr("*", f"explode(array({common})) AS common")
+        .where(f"{100 + percent} * common >= {percent} * (a_size + b_size)")
+        .selectExpr("a", "b", "a_id", "b_id", "common / (a_size + b_size - common) AS jaccard")
     )
 
 
-def _connect(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Map each linked `node` to the `root` of its component.
-
-    In each pass, some holders of a block lead: they are compared with all its holders outside their
-    component, and leave the block. A block is settled when one component is left in it. The first
-    leader is the set with the fewest blocks of its own, which for near copies is their original.
-    """
-    state, leaders_per_block = LoopState(), 1
-    alone = {"root": F.col("node"), "may_lead": F.lit(True)}
-    postings = state.store(_postings(nodes, similarity).withColumns(alone))
-    roots = postings.select("node", "root").limit(0)
-    while not postings.isEmpty():
-        turn = F.row_number().over(Window.partitionBy("key").orderBy("oddity", "node"))
-        ranked = postings.where("may_lead").withColumn("turn", turn)
-        leaders = ranked.where(F.col("turn") <= leaders_per_block)
-        verified = _verify(_meetings(leaders, postings, similarity), nodes, similarity)
-        links = materialize(verified.select("a", "b"))
-        if not links.isEmpty():
-            roots = component_roots(links.union(roots))
-        postings = state.store(_unsettled(postings.join(leaders, ["key", "node"], "anti"), roots))
-        leaders_per_block *= _LEADER_GROWTH
-    return roots
-
-
 def _unsettled(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The postings of blocks that may yet join components; the largest one there need not lead."""
-    rooted = postings.drop("root", "may_lead").join(roots, "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    """The postings that may yet join two components; the largest in a block becomes its `main`."""
+    rooted = with_root(postings.drop("root", "main"), roots)
     blocks = (
         rooted.groupBy("key", "root")
         .agg(F.count("*").alias("sets"), F.max("slack").alias("slack"))
         .groupBy("key")
-        .agg(F.expr("max_by(root, sets) AS main"), F.expr("count(*) > 1 AND max(slack) >= 0 open"))
-        .where("open")
+        .agg(*map(F.expr, ["max_by(root, sets) main", "max(slack) most_slack", "count(*) roots"]))
+        .where("roots > 1")
     )
-    staying = lookup_join(rooted, blocks, ["key"], "inner")
-    return staying.withColumn("may_lead", F.expr("root <> main")).drop("main", "open")
+    hopeful = lookup_join(rooted, blocks, ["key"], "inner").where("slack + most_slack >= 0")
+    return hopeful.drop("most_slack", "roots")

@@ -16,11 +16,12 @@ import xxhash
 from hazeline.llm.arrays import Ragged, Words, bounds_of, mix
 
 # A block's key is a hash of its value. The lowest bits name the band and mark a single shingle.
-BAND_MASK, SINGLE_BIT = 0b11111, 5
+SINGLE_BIT = 5
 
-# Band b holds the sizes below 4 ** (b + 3), and has four blocks for each shingle at that size.
+# Band b holds the sizes below 4 ** (b + 3), and has 64 blocks for each shingle at that size.
+# Only filled blocks are ever stored. Parity bits are stored in full, folded 16 to one.
 _BAND_ENDS = 4 ** np.arange(3, 20)
-_NARROWEST_BITS = 8
+_NARROWEST_BITS, _FOLD_BITS = 12, 4
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Similarity:
         """The largest symmetric difference between a set of each size and one linked to it."""
         return sizes * (100 - self.percent) // self.percent
 
+    def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each size, the band of the smallest set that it can be linked to, and its own."""
+        smallest = -(-sizes * self.percent // 100)
+        return tuple(np.searchsorted(_BAND_ENDS, [smallest, sizes], side="right"))
+
 
 def shingle_sets(texts: pa.Array, words: int) -> Ragged:
     """For each text, the sorted 64-bit hashes of its distinct shingles, with A-Z in lower case.
@@ -71,8 +77,7 @@ class Sketches:
 
     def __init__(self, sets: Ragged, similarity: Similarity) -> None:
         sizes = sets.lengths
-        own = np.searchsorted(_BAND_ENDS, sizes, side="right")
-        lowest = np.searchsorted(_BAND_ENDS, -(-sizes * similarity.percent // 100), side="right")
+        lowest, own = similarity.bands(sizes)
         counts = np.where(sizes > 0, own - lowest + 1, 0)
         self.by_set = bounds_of(counts)
         rows = np.repeat(np.arange(len(sets)), counts)
@@ -107,10 +112,11 @@ class Sketches:
         return Ragged(values, self._keys.bounds + bounds_of(few))
 
     def parity_bits(self) -> Ragged:
-        """The last bit of every block of each sketch, 64 to a number."""
-        bounds = bounds_of(self._widths)
-        bits = np.zeros(bounds[-1], bool)
-        bits[bounds[self._places.owners] + self._places.values.view(np.int64)] = self._blocks & 1
+        """The last bits of the blocks of each sketch, folded by XOR and packed 64 to a number."""
+        bounds = bounds_of(self._widths >> _FOLD_BITS)
+        places = bounds[self._places.owners] + (self._places.values.view(np.int64) >> _FOLD_BITS)
+        bits = np.zeros(bounds[-1], np.uint8)
+        np.bitwise_xor.at(bits, places, (self._blocks & 1).astype(np.uint8))
         return Ragged(np.packbits(bits).view(np.int64), bounds // 64)
 
 
