@@ -24,7 +24,7 @@ from hazeline.llm.arrays import struct_lists
 from hazeline.llm.batches import with_computed
 from hazeline.llm.expressions import text_or_empty
 from hazeline.llm.linking import roots_of, stored_lookup, with_root
-from hazeline.llm.parity_sketch import SINGLE_BIT, Similarity, Sketches, set_digests, shingle_sets
+from hazeline.llm.parity_sketch import Similarity, Sketches, set_digests, shingle_sets
 from hazeline.operators.joins import lookup_join
 from hazeline.session import LoopState, materialize, releasing_shuffles
 
@@ -32,8 +32,8 @@ _DIGEST = ["high", "low"]
 
 # The first blocks of a sketch, by which a set looks for the one that it may be a near copy of.
 _VOTING_BLOCKS = 9
-# The holders of a block lead in passes: so many in the first, its square in the second, and so on.
-_LEADERS = 64
+# One holder of a block leads in the first pass, and this many times more in each later one.
+_LEADER_GROWTH = 64
 # The holders of a block are dealt into lanes of about this many, which are joined apart.
 _LANE_SETS, _MOST_LANES = 256, 1024
 
@@ -72,7 +72,7 @@ def similar_pairs(
         members, sets, nodes = _screen(docs, key, text, similarity)
         nodes = materialize(nodes.dropDuplicates(_DIGEST).withColumn("root", F.col("node")))
         postings = materialize(_postings(nodes, similarity))
-    meetings = _meetings(postings.where("slack >= 0"), postings, similarity)
+    meetings = _meetings(postings.where("reach >= need"), postings, similarity)
     links = _verify(meetings, nodes, similarity)
     pairs = links.selectExpr("least(a_id, b_id) set_id", "greatest(a_id, b_id) other_id", "jaccard")
     return pairs, _named(members, sets, "set_id").select("doc_id", "set_id")
@@ -128,8 +128,8 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _own_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each block, in the leading part of the sketches, that only one set has."""
-    # Enough of each sketch to settle a set that shares up to about a quarter of its shingles.
-    share = max(0.1, 1.35 * (100 - similarity.percent) / similarity.percent)
+    # Enough of each sketch to settle a set that shares up to about a third of its shingles.
+    share = max(0.1, 1.5 * (100 - similarity.percent) / similarity.percent)
 
     def leading(some: pa.Array) -> list:
         sets = shingle_sets(some, similarity.words)
@@ -163,14 +163,14 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
             bits=sketches.parity_bits().to_lists(),
             keys=keys.to_lists(),
             blocks=keys.lengths,
-            singles=keys.keep(keys.values >> SINGLE_BIT & 1 == 1).lengths,
+            crowded=sketches.crowded,
         )
         shingles = sets.to_lists().view(pa.list_(pa.int64()))
         return [*set_digests(sets), sets.lengths, shingles, by_band]
 
     columns = (
         "high long, low long, size long, shingles array<long>, sketches "
-        "array<struct<band int, bits array<long>, keys array<long>, blocks long, singles long>>"
+        "array<struct<band int, bits array<long>, keys array<long>, blocks long, crowded long>>"
     )
     return with_computed(texts, F.col("text"), sketch, columns, texts.drop("text").columns)
 
@@ -185,11 +185,12 @@ def _connect(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     roots = roots_of(_verify(_likely_originals(nodes), nodes, similarity).select("a", "b"))
     state = LoopState()
     postings = state.store(_postings(with_root(nodes, roots), similarity))
-    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("slack"), "node"))
-    for leading in (_LEADERS**power for power in count(1)):
-        # One component of each block need not lead, as all the others are compared with it.
-        ranked = postings.where("root <> main").withColumn("turn", turn)
-        leaders = stored_lookup(ranked.where(F.col("turn") <= leading))
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.expr("need - reach"), "node"))
+    for leading in (_LEADER_GROWTH**power for power in count()):
+        # The first leader is the block's most promising holder. After that, its main component need
+        # not lead, as all the others are compared with it.
+        eligible = postings.where("root <> main") if leading > 1 else postings
+        leaders = materialize(eligible.withColumn("turn", turn).where(F.col("turn") <= leading))
         links = _verify(_meetings(leaders, postings, similarity), nodes, similarity)
         roots = roots_of(links.select("a", "b").union(roots))
         if leaders.where(F.col("turn") == leading).isEmpty():
@@ -217,49 +218,50 @@ def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Those of each sketch's k + 1 rarest blocks that a set under another `root` has too.
 
     Blocks that stay within a component count as the rarest. If a block is the first that two
-    sketches share, each block of a single shingle before it, in either sketch, is a difference of
-    its own. `slack` is a set's share of the allowed differences less those, so two sets can only be
-    linked if somewhere their slacks add up to 0 or more.
+    sketches share, each block before it has a shingle that the other set lacks, unless it is
+    crowded there. That bounds their overlap: they can only be linked if, in some block, the `reach`
+    of each is at least the `need` of the other.
     """
     percent = similarity.percent
-    sketches = nodes.select("node", "root", "size", "own_blocks", F.inline("sketches"))
+    sketches = nodes.select("node", "root", "size", "own_blocks", F.inline("sketches")).withColumn(
+        "need", F.expr(f"{percent} * size - {100 + percent} * crowded")
+    )
     blocks = sketches.withColumn("key", F.explode("keys")).drop("keys", "bits")
     shared = blocks.groupBy("key").agg(
         F.count("*").alias("holders"),
+        F.min("need").alias("least_need"),
         _most_central("root").alias("main"),
         F.expr("min(root) < max(root) AS crosses"),
     )
-    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
-    from_here = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    differences = F.col("singles") - F.sum(F.bit_get("key", F.lit(SINGLE_BIT))).over(from_here)
-    measures = {
-        "rarer": F.col("blocks") - F.count("*").over(from_here),
-        "slack": (100 - percent) * F.col("size") - (100 + percent) * differences,
-    }
+    # The key that stands for a whole band is no difference, so it counts as the commonest.
+    commonest_first = Window.partitionBy("node", "band").orderBy(
+        F.expr("IF(key = band, NULL, -holders)"), "key"
+    )
     return (
-        blocks.join(stored_lookup(shared.where("crosses")), "key")
-        .withColumns(measures)
-        .where(f"{percent} * rarer <= {100 - percent} * size")
-        .select("key", "holders", "main", "node", "root", "size", "slack")
+        blocks.join(materialize(shared.where("crosses")).hint("merge"), "key")
+        .withColumn("rarer", F.col("blocks") - F.row_number().over(commonest_first))
+        .withColumn("reach", F.expr(f"100 * size - {100 + percent} * rarer"))
+        .where(f"{percent} * rarer <= {100 - percent} * size AND reach >= least_need")
+        .select("key", "holders", "main", "node", "root", "size", "reach", "need")
     )
 
 
 def _meetings(leaders: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs `(a, b)` of a leader and another holder of its block that may be linked.
 
-    Two holders without slack cannot be, so they are kept apart by the join's key.
+    One of the two must be `strong`, and reach its own need. The join's key keeps the others apart.
     """
     lanes = F.least(F.ceil(F.col("holders") / _LANE_SETS), F.lit(_MOST_LANES))
     left = leaders.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumn(
-        "has_slack", F.expr("explode(IF(slack >= 0, array(true, false), array(true)))")
+        "strong", F.expr("explode(IF(reach >= need, array(true, false), array(true)))")
     )
     right = postings.withColumns(
-        {"lane": F.pmod(F.xxhash64("node"), lanes), "has_slack": F.col("slack") >= 0}
+        {"lane": F.pmod(F.xxhash64("node"), lanes), "strong": F.expr("reach >= need")}
     )
     return (
         left.alias("a")
-        .join(right.hint("merge").alias("b"), ["key", "lane", "has_slack"])
-        .where("a.root <> b.root AND a.slack + b.slack >= 0")
+        .join(right.hint("merge").alias("b"), ["key", "lane", "strong"])
+        .where("a.root <> b.root AND a.reach >= b.need AND b.reach >= a.need")
         .where(f"100 * least(a.size, b.size) >= {similarity.percent} * greatest(a.size, b.size)")
         .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
         .distinct()
@@ -292,10 +294,10 @@ def _unsettled(postings: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = with_root(postings.drop("root", "main"), roots)
     blocks = (
         rooted.groupBy("key", "root")
-        .agg(F.count("*").alias("sets"), F.max("slack").alias("slack"))
+        .agg(F.count("*").alias("sets"), F.min("need").alias("need"))
         .groupBy("key")
-        .agg(*map(F.expr, ["max_by(root, sets) main", "max(slack) most_slack", "count(*) roots"]))
+        .agg(*map(F.expr, ["max_by(root, sets) main", "min(need) least_need", "count(*) roots"]))
         .where("roots > 1")
     )
-    hopeful = lookup_join(rooted, blocks, ["key"], "inner").where("slack + most_slack >= 0")
-    return hopeful.drop("most_slack", "roots")
+    hopeful = lookup_join(rooted, blocks, ["key"], "inner").where("reach >= least_need")
+    return hopeful.drop("least_need", "roots")

@@ -15,13 +15,13 @@ import xxhash
 
 from hazeline.llm.arrays import Ragged, Words, bounds_of, mix
 
-# A block's key is a hash of its value. The lowest bits name the band and mark a single shingle.
-SINGLE_BIT = 5
+# A block's key is a hash of its value. The lowest bits name the band.
+_BAND_BITS = 5
 
-# Band b holds the sizes below 4 ** (b + 3), and has 64 blocks for each shingle at that size.
-# Only filled blocks are ever stored. Parity bits are stored in full, folded 16 to one.
+# Band b holds the sizes below 4 ** (b + 3), and has 1024 blocks for each shingle at that size.
+# Only filled blocks are ever stored. Parity bits are stored in full, folded 256 to one.
 _BAND_ENDS = 4 ** np.arange(3, 20)
-_NARROWEST_BITS, _FOLD_BITS = 12, 4
+_NARROWEST_BITS, _FOLD_BITS = 16, 8
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,8 @@ def set_digests(sets: Ragged) -> np.ndarray:
 class Sketches:
     """The sketch of each set in its own band, and in the band below if it may be linked there.
 
-    The sketches of set `i` are those from `by_set[i]` up to `by_set[i + 1]`.
+    The sketches of set `i` are those from `by_set[i]` up to `by_set[i + 1]`. At most `crowded`
+    blocks of a sketch hold more than one shingle.
     """
 
     def __init__(self, sets: Ragged, similarity: Similarity) -> None:
@@ -93,9 +94,9 @@ class Sketches:
         self._places = places.keep(begins)
         # With the last bit of each hash set, the last bit of a block is the parity of its count.
         self._blocks = np.bitwise_xor.reduceat(members.values | 1, firsts)
-        single = (np.diff(firsts, append=len(begins)) == 1).astype(np.uint64)
-        keys = (mix(self._blocks) << 1 | single) << SINGLE_BIT | band[firsts]
+        keys = mix(self._blocks) << _BAND_BITS | band[firsts]
         self._keys = Ragged(keys.view(np.int64), self._places.bounds)
+        self.crowded = sizes[rows] - self._keys.lengths
 
     def leading_keys(self, share: float) -> Ragged:
         """The keys of the filled blocks in the first `share` of each sketch."""

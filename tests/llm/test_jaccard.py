@@ -75,7 +75,7 @@ def test_borderline_and_odd_texts_equal_brute_force(spark, drifting, similarity)
 
 
 def test_the_result_is_the_same_in_many_passes_and_without_broadcasts(spark, drifting, monkeypatch):
-    monkeypatch.setattr(jaccard, "_LEADERS", 2)
+    monkeypatch.setattr(jaccard, "_LEADER_GROWTH", 2)
     monkeypatch.setattr(linking, "BROADCAST_ROWS", 0)
     found = near_duplicate_components(documents(spark, drifting))
     assert values(found) == brute_force(dict(enumerate(drifting)))[0]
