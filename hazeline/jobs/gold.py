@@ -80,7 +80,9 @@ def refresh_gold(
     covered = coverage.read_to_rewrite(periods=None)
     loads = materialize(present.join(covered, _LOAD_KEY, "full").fillna(0))
 
-    changed = loads.where("count <> covered_rows")
+    # Another job may have taken dates out of Gold since they were covered.
+    absent = loads.join(lake.table(GOLD).read_to_rewrite(periods=None), "report_date", "left_anti")
+    changed = materialize(loads.where("count <> covered_rows").unionByName(absent))
     dates = _DATE.of(changed)
     on_dates = silver.where(_DATE.among(dates, silver))
     arrived = lookup_join(on_dates, loads.where("count > covered_rows"), _LOAD_KEY, "left_semi")

@@ -54,8 +54,8 @@ class Journal:
     register: Callable[[], object]
     folder: SharedPath
 
-    def append(self, rows: DataFrame, key: BatchKey) -> None:
-        """Store a batch. A replay replaces its first attempt."""
+    def append(self, rows: DataFrame, key: BatchKey) -> DataFrame:
+        """Store a batch, and return its rows as stored. A replay replaces its first attempt."""
         owner = self.folder / "stream"
         if owner.read_note() is None:
             owner.write_note(key.stream)
@@ -67,6 +67,7 @@ class Journal:
         merged = self._merged(rows.withColumn("batch_no", F.lit(key.number)))
         merged.write.parquet(str(batch), "overwrite")
         (batch / "_whole").write_note(True)
+        return self._scan([batch])
 
     def read(self, periods: Periods | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of some `periods`, or those that match some `keys`."""

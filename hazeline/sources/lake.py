@@ -137,19 +137,18 @@ class Lake:
         """
         if from_csv:
             return self._read_csv(layer, location)
-        if not location and self.is_streamed(layer):
-            return self.snapshot(layer)
         if not location:
+            if self.is_streamed(layer):
+                return self.snapshot(layer)
             self._unregistered(layer).require_whole()
-        path = location or self.table_path(layer)
-        if not SharedPath(self.spark, path).exists():
-            if "/" not in path and self.spark.catalog.tableExists(path):
-                return scan_table(self.spark, path)
-            log.warning("%s does not exist and is read as empty", path)
-            return empty_frame(self.spark, layer.stored_columns)
-        if location:
+            if self.has(layer):
+                return scan_table(self.spark, self.table(layer).name)
+        elif SharedPath(self.spark, location).exists():
             return scan_parquet(self.spark, location, layer.stored_columns)
-        return scan_table(self.spark, self.table(layer).name)
+        elif "/" not in location and self.spark.catalog.tableExists(location):
+            return scan_table(self.spark, location)
+        log.warning("%s does not exist and is read as empty", location or self.table_path(layer))
+        return empty_frame(self.spark, layer.stored_columns)
 
     def snapshot(self, spec: TableSpec) -> DataFrame:
         """A table's present files, unaffected by later loads. The table must exist."""

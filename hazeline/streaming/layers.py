@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.operators.cleaning import with_audit_time
+from hazeline.operators.cleaning import keep_pollutants, with_audit_time
 from hazeline.operators.enrich import snap_nearest_city
 from hazeline.operators.gold import city_daily
 from hazeline.operators.silver import (
+    PARTICULATES,
     SENSOR_KEY,
     SENSOR_VALUES,
+    STATION_KEY,
     silver_from_kept,
     station_values,
     valid_sensor_readings,
@@ -40,7 +42,7 @@ def stream_station_silver(
     def upsert(batch: DataFrame, key: BatchKey) -> None:
         _upsert_stations(lake, batch, cities, key)
 
-    return start_batches(bronze, lake, "station_silver", upsert, every_seconds)
+    return start_batches(station_updates(bronze), lake, "station_silver", upsert, every_seconds)
 
 
 def stream_bronze_to_gold(
@@ -58,7 +60,7 @@ def stream_bronze_to_gold(
     def upsert(batch: DataFrame, key: BatchKey) -> None:
         update_layers(lake, part_of(batch, "sensor"), part_of(batch, "station"), cities, key)
 
-    feeds = interleaved(sensor=sensor_updates(sensors), station=stations)
+    feeds = interleaved(sensor=sensor_updates(sensors), station=station_updates(stations))
     return start_batches(feeds, lake, "bronze_to_gold", upsert, every_seconds)
 
 
@@ -67,20 +69,25 @@ def sensor_updates(bronze: DataFrame) -> DataFrame:
     return needed(valid_sensor_readings(bronze), "reading_id", *SENSOR_KEY, *SENSOR_VALUES)
 
 
+def station_updates(bronze: DataFrame) -> DataFrame:
+    """The rows and columns of Bronze station readings that can change Silver."""
+    particulates = keep_pollutants(bronze, PARTICULATES)
+    return needed(particulates, *STATION_KEY, "pollutant_type", "pollutant_value")
+
+
 def update_layers(
     lake: Lake, sensors: DataFrame, stations: DataFrame, cities: DataFrame, key: BatchKey
 ) -> None:
-    """Upsert a batch of `sensor_updates` and station readings, and refresh Gold for their days.
+    """Upsert `sensor_updates` and `station_updates`, and refresh Gold for their days.
 
     Whole days are recomputed, because a correction may take a reading out of another city.
     """
-    times = sensors.select("recorded_at").union(stations.select("recorded_at")).dropna()
-    days, *_ = side_by_side(
+    new_sensors, new_stations = side_by_side(
         lake.spark,
-        lambda: BY_DAY.of(times),
-        lambda: _upsert_sensors(lake, sensors, cities, key),
-        lambda: _upsert_stations(lake, stations, cities, key),
+        lambda: _upsert_sensors(lake, sensors, cities, key).select("recorded_at"),
+        lambda: _upsert_stations(lake, stations, cities, key).select("recorded_at"),
     )
+    days = BY_DAY.of(new_sensors.union(new_stations).dropna())
     dates = F.explode(F.lit(days).cast("array<date>")).alias("report_date")
     figures = city_daily(lake.streamed_silver(days)).unionByName(
         lake.spark.range(1).select(dates), allowMissingColumns=True
@@ -89,11 +96,11 @@ def update_layers(
     lake.serve_streamed(SILVER, GOLD)
 
 
-def _upsert_sensors(lake: Lake, updates: DataFrame, cities: DataFrame, key: BatchKey) -> None:
-    rows = with_audit_time(silver_from_kept(updates, cities, "reading_id"), "processed_at")
-    lake.journal(LIVE_SENSOR_SILVER).append(rows, key)
+def _upsert_sensors(lake: Lake, updates: DataFrame, cities: DataFrame, key: BatchKey) -> DataFrame:
+    rows = silver_from_kept(updates, cities, "reading_id")
+    return lake.journal(LIVE_SENSOR_SILVER).append(with_audit_time(rows, "processed_at"), key)
 
 
-def _upsert_stations(lake: Lake, bronze: DataFrame, cities: DataFrame, key: BatchKey) -> None:
-    values = snap_nearest_city(station_values(bronze).withColumn("locality", F.col("city")), cities)
-    lake.journal(LIVE_STATION_SILVER).append(with_audit_time(values, "processed_at"), key)
+def _upsert_stations(lake: Lake, updates: DataFrame, cities: DataFrame, key: BatchKey) -> DataFrame:
+    rows = snap_nearest_city(station_values(updates).withColumn("locality", F.col("city")), cities)
+    return lake.journal(LIVE_STATION_SILVER).append(with_audit_time(rows, "processed_at"), key)

@@ -218,6 +218,9 @@ def test_a_refresh_equals_a_rebuild_after_a_move_and_a_backdated_load(spark, lak
         silver.upsert_sensor_readings(lake, readings, read("city_centroids"), at(hours=stamp))
         gold.refresh_gold(lake)
         assert values(lake.read(GOLD), *CITY_DAY) == values(city_daily(lake.read(SILVER)))
+    lake.table(GOLD).clear()
+    gold.refresh_gold(lake)
+    assert values(lake.read(GOLD), "city") == ["Alba", "Dara"]
 
 
 def test_restating_again_after_a_stop_between_the_layers(lake, read, ask):

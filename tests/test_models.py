@@ -235,3 +235,12 @@ def test_every_attributable_reading_gets_a_finite_fault_score(spark, request, fo
         assert 0 <= row.fault_score < math.inf and 0 <= row.event_score < math.inf
         assert (row.verdict in ("device_fault", "no_pm25")) == (row.suspect is not None)
         assert row.suspect == "pm25" or not is_negative[row.reading_id]
+
+
+def test_verdicts_agree_with_the_technicians_reviews(spark, large_dir):
+    reviews = spark.read.parquet(f"{large_dir}/reading_reviews.parquet")
+    judged = learning.sensor_fault_scores(spark, large_dir).join(reviews, "reading_id")
+    rows = collected(judged.select(F.lower(F.trim("finding")).alias("finding"), "verdict"))
+    accused, faulty = rows.verdict.isin(["device_fault", "no_pm25"]), rows.finding == "device_fault"
+    assert accused[faulty].mean() >= 0.9 and faulty[accused].mean() >= 0.9
+    assert (rows[rows.verdict.str.endswith("_event")].finding == "pollution_event").mean() >= 0.9
