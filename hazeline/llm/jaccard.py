@@ -23,7 +23,7 @@ from hazeline.functions.sql_text import identifier
 from hazeline.llm.arrays import struct_lists
 from hazeline.llm.batches import with_computed
 from hazeline.llm.expressions import text_or_empty
-from hazeline.llm.linking import roots_of, stored_lookup, with_root
+from hazeline.llm.linking import as_lookup, roots_of, stored_lookup, with_root
 from hazeline.llm.parity_sketch import Similarity, Sketches, set_digests, shingle_sets
 from hazeline.operators.joins import lookup_join
 from hazeline.session import LoopState, materialize, releasing_shuffles
@@ -91,18 +91,7 @@ def _screen(
     texts = docs.select(F.col(identifier(key)).alias("doc_id"), text_or_empty(text).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     members = materialize(_describe(texts, similarity))
-    own_blocks = _own_blocks(texts, similarity)
-    sets = materialize(
-        members.where("size > 0")
-        .unionByName(own_blocks, allowMissingColumns=True)
-        .groupBy(*_DIGEST)
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.min("row").alias("row"),
-            F.count("band_parity").alias("own_blocks"),
-            (_isolated_in_band(0) & _isolated_in_band(1)).alias("isolated"),
-        )
-    )
+    sets = materialize(_distinct_sets(members, _own_blocks(texts, similarity), similarity))
     wanted = stored_lookup(sets.where("NOT isolated").select("row", "doc_id", "own_blocks", "high"))
     chosen = texts.drop("doc_id").join(wanted.withColumnRenamed("high", "wanted"), "row")
     nodes = _sketched(chosen, similarity).where("high = wanted")
@@ -110,44 +99,68 @@ def _screen(
 
 
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `size` and digest of each set, and the differences it allows in its even and odd band.
-
-    A set is in one band or in two adjacent ones. In a band that it is not in, it allows -1.
-    """
+    """The `size` and digest of each set, its one or two bands, and its most `crowded` sketch."""
 
     def describe(some: pa.Array) -> list:
         sets = shingle_sets(some, similarity.words)
-        parities = np.array(similarity.bands(sets.lengths)) % 2
-        most = similarity.most_differences(sets.lengths)
-        allowed = (np.where((parities == parity).any(axis=0), most, -1) for parity in (0, 1))
-        return [sets.lengths, *set_digests(sets), *allowed]
+        sketches, crowded = Sketches(sets, similarity), np.zeros(len(sets), np.int64)
+        np.maximum.at(crowded, sketches.sets, sketches.crowded)
+        return [sets.lengths, *set_digests(sets), *similarity.bands(sets.lengths), crowded]
 
-    columns = "size long, high long, low long, allowed_0 int, allowed_1 int"
+    columns = "size long, high long, low long, lower_band int, own_band int, crowded long"
     return with_computed(texts, F.col("text"), describe, columns, keep=["doc_id", "row"])
 
 
 def _own_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each block, in the leading part of the sketches, that only one set has."""
+    """How many leading blocks only one set has, in its `even` and its `odd` band.
+
+    This is the largest shuffle, so a set goes by half its digest here.
+    """
     # Enough of each sketch to settle a set that shares up to about a third of its shingles.
-    share = max(0.1, 1.5 * (100 - similarity.percent) / similarity.percent)
+    share = max(0.1, 1.6 * (100 - similarity.percent) / 100)
 
     def leading(some: pa.Array) -> list:
         sets = shingle_sets(some, similarity.words)
         sketches = Sketches(sets, similarity)
-        return [*set_digests(sets), sketches.leading_keys(share).merge(sketches.by_set).to_lists()]
+        keys = sketches.leading_keys(share).merge(sketches.by_set)
+        return [set_digests(sets)[0], keys.to_lists()]
 
     return (
-        with_computed(texts, F.col("text"), leading, "high long, low long, keys array<long>", [])
-        .select(*_DIGEST, F.explode("keys").alias("key"))
+        with_computed(texts, F.col("text"), leading, "high long, keys array<long>", keep=[])
+        .select("high", F.explode("keys").alias("key"))
         .groupBy("key")
-        .agg(*(F.min(half).alias(half) for half in _DIGEST), F.max("high").alias("last_holder"))
+        .agg(F.min("high").alias("high"), F.max("high").alias("last_holder"))
         .where("high = last_holder")
-        .selectExpr(*_DIGEST, "key & 1 AS band_parity")
+        .groupBy("high")
+        .agg(F.expr("count_if(key & 1 = 0) AS even"), F.expr("count_if(key & 1 = 1) AS odd"))
     )
 
 
-def _isolated_in_band(parity: int) -> Column:
-    return F.count_if(F.col("band_parity") == parity) > F.min(f"allowed_{parity}")
+def _distinct_sets(members: DataFrame, own_blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with its lowest `doc_id`, one `row` that has it, and whether it is `isolated`.
+
+    A block of its own has a shingle that any other set lacks, unless it is crowded there.
+    """
+    bands, spare = ("lower_band", "own_band"), 100 - similarity.percent
+    by_band = members.select(F.explode(F.array(*bands)), "crowded").groupBy("col").max("crowded")
+    most_crowded = by_band.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+
+    def isolated_in(band: str) -> str:
+        lacking = f"size * {spare} DIV 100 + most_crowded[{band}]"
+        differing = f"size * {spare} DIV {similarity.percent}"
+        return f"IF({band} % 2 = 0, even, odd) > least({lacking}, {differing})"
+
+    return (
+        members.where("size > 0")
+        .groupBy(*_DIGEST, "size", *bands)
+        .agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("row"))
+        .join(own_blocks, "high", "left")
+        .fillna(0, ["even", "odd"])
+        .withColumns({"most_crowded": most_crowded, "own_blocks": F.expr("even + odd")})
+        .withColumn("sole", F.count("*").over(Window.partitionBy("high")) == 1)
+        .withColumn("isolated", F.expr(" AND ".join(["sole", *map(isolated_in, bands)])))
+        .select(*_DIGEST, "doc_id", "row", "own_blocks", "isolated")
+    )
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -271,11 +284,11 @@ def _meetings(leaders: DataFrame, postings: DataFrame, similarity: Similarity) -
 def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are links, with their `jaccard`. The sketches are compared first."""
     percent = similarity.percent
-    pairs = stored_lookup(pairs)
-    for side in "ab":
+    pairs = materialize(pairs)
+    for side, named in (("a", pairs.select("a")), ("b", pairs.select("b"))):
         own = nodes.select("node", "doc_id", "size", "shingles", "sketches.band", "sketches.bits")
         names = (f"{side}_{name}" for name in ("id", "size", "set", "bands", "bits"))
-        pairs = pairs.join(own.toDF(side, *names), side)
+        pairs = pairs.join(own.toDF(side, *names).join(as_lookup(named), side, "semi"), side)
     band = "greatest(a_bands[0], b_bands[0])"
     bits = ", ".join(f"get({side}_bits, {band} - {side}_bands[0])" for side in "ab")
     hamming = f"aggregate(zip_with({bits}, (x, y) -> bit_count(x ^ y)), 0L, (n, m) -> n + m)"

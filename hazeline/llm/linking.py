@@ -17,14 +17,19 @@ BROADCAST_ROWS = 500_000
 BLOCK_LINKS = 1_000_000
 
 
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """Have a narrow, stored table broadcast if its counted rows allow that."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def stored_lookup(df: DataFrame) -> DataFrame:
-    """Materialize a narrow table, and have it broadcast if its counted rows allow that."""
-    return _broadcast_if_small(materialize(df))
+    """Materialize a narrow table, to be used `as_lookup`."""
+    return as_lookup(materialize(df))
 
 
 def with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add the `root` of each `node`, which is the node itself unless `roots_of` has another."""
-    rooted = nodes.join(_broadcast_if_small(roots), "node", "left")
+    rooted = nodes.join(as_lookup(roots), "node", "left")
     return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
@@ -50,10 +55,6 @@ def roots_of(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     return component_roots(blocks.mapInArrow(to_stars, "a long, b long"))
 
 
-def _broadcast_if_small(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
-
-
 def _stars(links: pa.Table) -> pa.RecordBatch:
     """A link from each node to the lowest one that these links connect it with."""
     nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)

@@ -72,8 +72,8 @@ def set_digests(sets: Ragged) -> np.ndarray:
 class Sketches:
     """The sketch of each set in its own band, and in the band below if it may be linked there.
 
-    The sketches of set `i` are those from `by_set[i]` up to `by_set[i + 1]`. At most `crowded`
-    blocks of a sketch hold more than one shingle.
+    The sketches of set `i` are those from `by_set[i]` up to `by_set[i + 1]`, and `sets` has the set
+    of each. At most `crowded` blocks of a sketch hold more than one shingle.
     """
 
     def __init__(self, sets: Ragged, similarity: Similarity) -> None:
@@ -81,7 +81,7 @@ class Sketches:
         lowest, own = similarity.bands(sizes)
         counts = np.where(sizes > 0, own - lowest + 1, 0)
         self.by_set = bounds_of(counts)
-        rows = np.repeat(np.arange(len(sets)), counts)
+        self.sets = rows = np.repeat(np.arange(len(sets)), counts)
         self.bands = lowest[rows] + np.arange(len(rows)) - self.by_set[rows]
         self._most_differences = similarity.most_differences(sizes[rows])
 
