@@ -55,6 +55,9 @@ class _Writer(random.Random):
                 phrases += self.mentions(kind, value, self.choice([0, 1, 2, 3, 5]))
         for kind in self.sample(["name", "name", "heading", "figure", *_INTRODUCTIONS], 4):
             phrases += self.mentions(None, self.value(kind), self.choice([1, 1, 1, 2, 3, 12]))
+        kind = self.choice(list(_INTRODUCTIONS))
+        listed = " ".join(self.value(kind) for _ in range(self.choice([2, 2, 3, 8])))
+        phrases += [("*", None, listed)] * self.choice([1, 1, 1, 6])
         self.shuffle(phrases)
 
         text, spans = "", []

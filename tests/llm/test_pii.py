@@ -89,8 +89,11 @@ def test_one_introduction_marks_distant_mentions_through_the_skip_edges():
         ("use account number 48210937 for it, 48210937 only", [("account", "48210937")] * 2),
         ("set api_key=k9Zq2-x/Lm+7 first", [("secret", "k9Zq2-x/Lm+7")]),
         ("The Apache License, Version 2.0 applies. " * 30, []),
+        ("4821093711223345 7730019284756102 1999 2000 2001 and " * 20, []),
+        ("A Long Heading With Every Word In Title Case, again. " * 20, []),
         ("a token gesture, a secret garden, a name for 48210937 stars", []),
     ],
+    ids=range(8),
 )
 def test_context_decides(text, expected):
     assert tagged(text) == expected
