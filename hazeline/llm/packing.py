@@ -40,6 +40,7 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each text, append `end_id`, and cut the ids after every `capacity` of them.
 
+    A document that is cut anyway gives its end in two halves, as short pieces are what fills gaps.
     A piece has `doc_id`, `start` (the ids of its document before it), `length`, `ids` (as
     little-endian 32-bit numbers) and `doc_tokens`. A null or empty text is `end_id` alone. A
     repeated row is another document, a null key stays null, and other columns are left behind.
@@ -49,11 +50,10 @@ def cut_pieces(
     def cut(texts: pa.Array) -> list:
         ids = codec.get().encode(Ragged.of_texts(texts))
         ended, totals = np.insert(ids.values, ids.bounds[1:], end_id), ids.lengths + 1
-        counts = -(-totals // capacity)
-        by_doc = bounds_of(counts)
-        doc_tokens = np.repeat(totals, counts)
-        start = (np.arange(by_doc[-1]) - np.repeat(by_doc[:-1], counts)) * capacity
-        length = np.minimum(doc_tokens - start, capacity)
+        lengths = [_piece_lengths(total, capacity) for total in totals.tolist()]
+        by_doc, length = bounds_of(list(map(len, lengths))), np.concatenate(lengths)
+        doc_tokens = np.repeat(totals, np.diff(by_doc))
+        start = bounds_of(length)[:-1] - np.repeat(bounds_of(totals)[:-1], np.diff(by_doc))
         content = Ragged(ended.astype("<u4"), bounds_of(length)).to_binary()
         fields = {"start": start, "length": length, "ids": content, "doc_tokens": doc_tokens}
         return [struct_lists(by_doc, **fields)]
@@ -63,6 +63,12 @@ def cut_pieces(
     return pieces.select("doc_id", F.inline("pieces"))
 
 
+def _piece_lengths(total: int, capacity: int) -> list[int]:
+    full, rest = divmod(total, capacity)
+    end = (rest - rest // 2, rest // 2) if full else (rest,)
+    return [capacity] * full + [length for length in end if length]
+
+
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add the `sequence_id` (from 0) of each piece, and its `offset` there, gapless from 0.
 
@@ -123,21 +129,22 @@ def plan_patterns(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[Cou
 
 
 def fullest_subset(stock: Mapping[int, int], room: int) -> Counter[int]:
-    """The lengths from `stock` with the largest sum up to `room`, sparing the short ones."""
+    """The lengths from `stock` with the largest sum up to `room`, preferring long ones."""
     # Bit n of `sums` says that the lengths tried so far can add up to n.
     sums, within_room, tried = 1, (2 << room) - 1, []
-    for length in sorted((length for length in stock if length <= room), reverse=True):
+    for length in sorted(length for length in stock if length <= room):
         tried.append((length, sums))
         for _ in range(min(stock[length], room // length)):
             sums |= sums << length & within_room
-        if sums >> room:
-            break
 
     total, chosen = sums.bit_length() - 1, Counter()
-    for length, sums_without in reversed(tried):
-        while not sums_without >> total & 1:
-            chosen[length] += 1
-            total -= length
+    for length, sums_of_shorter in reversed(tried):
+        count = min(stock[length], total // length)
+        while not sums_of_shorter >> total - count * length & 1:
+            count -= 1
+        if count:
+            chosen[length] = count
+            total -= count * length
     return chosen
 
 

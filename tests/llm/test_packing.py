@@ -71,7 +71,7 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_texts,
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(whole) for doc_id, whole in ids.items()}
     filled = sequence_lengths(pieces)
-    assert max(filled.values()) <= 1024 and filled.total() > 0.99 * 1024 * len(filled)
+    assert max(filled.values()) <= 1024 and filled.total() > 0.995 * 1024 * len(filled)
     assert len(filled) <= first_fit_decreasing(piece.length for piece in pieces)
 
 
