@@ -23,7 +23,7 @@ from hazeline.functions.sql_text import identifier
 from hazeline.llm.arrays import struct_lists
 from hazeline.llm.batches import with_computed
 from hazeline.llm.expressions import text_or_empty
-from hazeline.llm.linking import as_lookup, roots_of, stored_lookup, with_root
+from hazeline.llm.linking import roots_of, stored_lookup, with_root
 from hazeline.llm.parity_sketch import Similarity, Sketches, set_digests, shingle_sets
 from hazeline.operators.joins import lookup_join
 from hazeline.session import LoopState, materialize, releasing_shuffles
@@ -284,11 +284,11 @@ def _meetings(leaders: DataFrame, postings: DataFrame, similarity: Similarity) -
 def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are links, with their `jaccard`. The sketches are compared first."""
     percent = similarity.percent
-    pairs = materialize(pairs)
-    for side, named in (("a", pairs.select("a")), ("b", pairs.select("b"))):
-        own = nodes.select("node", "doc_id", "size", "shingles", "sketches.band", "sketches.bits")
-        names = (f"{side}_{name}" for name in ("id", "size", "set", "bands", "bits"))
-        pairs = pairs.join(own.toDF(side, *names).join(as_lookup(named), side, "semi"), side)
+    sets = nodes.select("node", "doc_id", "size", "shingles", "sketches.band", "sketches.bits")
+    parts = ("", "_id", "_size", "_set", "_bands", "_bits")
+    firsts, seconds = (sets.toDF(*(side + part for part in parts)) for side in "ab")
+    wanted = stored_lookup(pairs)
+    pairs = firsts.join(wanted, "a").join(seconds.join(wanted.select("b"), "b", "semi"), "b")
     band = "greatest(a_bands[0], b_bands[0])"
     bits = ", ".join(f"get({side}_bits, {band} - {side}_bands[0])" for side in "ab")
     hamming = f"aggregate(zip_with({bits}, (x, y) -> bit_count(x ^ y)), 0L, (n, m) -> n + m)"
