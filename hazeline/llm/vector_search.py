@@ -8,6 +8,7 @@ The leaves are laid end to end and cut into shards of equal size, so a crowded l
 many shards. A query travels to each shard in which it visits a leaf; the vectors move only there.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,7 +40,7 @@ class Search:
     leaf_sample_rows: int = 96
     # At most this many queries, chosen in the same way, are also answered by brute force.
     calibration_queries: int = 256
-    # A task compares about this many vectors with at most about as many queries.
+    # A task compares at most about this many vectors with at most about as many queries.
     shard_rows: int = 8_192
 
 
@@ -135,6 +136,11 @@ def _calibrate(
     return visits, float(recall_after[visits])
 
 
+def _shard_rows(sizes: np.ndarray, search: Search) -> int:
+    """The size of the fewest equal shards that stay within the limit."""
+    return math.ceil(sizes.sum() / math.ceil(sizes.sum() / search.shard_rows))
+
+
 def _shard(sizes: np.ndarray, search: Search) -> Column:
     """A vector's shard, from a place by hash within the stretch that its leaf takes up."""
 
@@ -142,15 +148,16 @@ def _shard(sizes: np.ndarray, search: Search) -> Column:
         return F.from_json(F.lit(str(values.tolist())), "array<long>")[F.col("leaf")]
 
     place = of_leaf(bounds_of(sizes)) + F.pmod(F.xxhash64("id"), of_leaf(sizes))
-    return F.floor(place / search.shard_rows)
+    return F.floor(place / _shard_rows(sizes, search))
 
 
 def _probes(
     queries: DataFrame, tree: KMeansTree, sizes: np.ndarray, visits: int, search: Search
 ) -> DataFrame:
     """A row for each query and `shard` that it goes to, with the `leaves` to visit there."""
+    shard_rows = _shard_rows(sizes, search)
     shards_of = [
-        range(start // search.shard_rows, (start + size - 1) // search.shard_rows + 1)
+        range(start // shard_rows, (start + size - 1) // shard_rows + 1)
         for start, size in zip(bounds_of(sizes).tolist(), sizes.tolist(), strict=False)
     ]
 
