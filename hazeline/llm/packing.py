@@ -1,9 +1,13 @@
 """Packing documents into training sequences by minimum bin slack.
 
-A document is cut only where it is longer than a sequence. Each sequence takes the longest piece
-that is left, and then the lengths that come closest to filling it, found by subset sum on a bitset
-(Gupta and Ho, 1999; Fleszar and Hindi, 2002). Pieces of one length are interchangeable, so the plan
-needs only the count of each length, and its size depends on the capacity, not on the corpus.
+Each sequence takes the longest piece that is left, and then the lengths that come closest to
+filling it, found by subset sum on a bitset (Gupta and Ho, 1999; Fleszar and Hindi, 2002). Pieces of
+one length are interchangeable, so the plan needs only the count of each length, and its size
+depends on the capacity, not on the corpus.
+
+A document is cut where it is longer than a sequence. Some lengths fit together badly whatever the
+plan, as when all are just over half a sequence. The emptiest sequences are then given up, and their
+pieces laid end to end, at the price of one more cut for each sequence that they fill.
 """
 
 from collections import Counter
@@ -12,7 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import identifier
@@ -20,14 +24,21 @@ from hazeline.llm.arrays import Ragged, bounds_of, struct_lists
 from hazeline.llm.batches import with_computed
 from hazeline.llm.byte_bpe import ByteBpe
 from hazeline.llm.expressions import text_or_empty
+from hazeline.llm.linking import stored_lookup
 from hazeline.llm.vocabularies import SharedCodec
+from hazeline.operators.joins import lookup_join
 from hazeline.operators.numbering import with_row_number
 from hazeline.session import materialize
 
 CAPACITY = 1024
+# Padding is preferred to further cuts up to this share of the ids, not counting the last sequence.
+MAX_PADDING = 0.002
 
 _PIECE = "start long, length long, ids binary, doc_tokens long"
-_SLOT = ("length", "first_rank", "pieces", "per_sequence", "first_sequence", "first_offset")
+_SLOT = ("length", "first_rank", "pieces", "per_repeat", "first_position")
+
+# The number of pieces of each length in a sequence, and how many sequences are like that.
+Pattern = tuple[Counter[int], int]
 
 
 def cut_pieces(
@@ -69,11 +80,15 @@ def _piece_lengths(total: int, capacity: int) -> list[int]:
     return [capacity] * full + [length for length in end if length]
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, max_padding: float = MAX_PADDING
+) -> DataFrame:
     """Add the `sequence_id` (from 0) of each piece, and its `offset` there, gapless from 0.
 
-    Only `doc_id`, `start` and `length` are read; other columns ride along, so drop `ids` if the
-    layout is all that is needed. Pieces of one length are placed in order of `doc_id` and `start`.
+    A piece that is cut to stay within `max_padding` gives two rows, each with its own `start`,
+    `length` and, if there is such a column, `ids`. With a `max_padding` of 1, none is cut.
+
+    Other columns ride along. Pieces of one length are placed in order of `doc_id` and `start`.
     Columns called `sequence_id` or `offset` are replaced. No pieces give no rows.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
@@ -84,18 +99,60 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     whole = stored.select("length", F.struct("*").alias("piece"))
     ranked = with_row_number(whole, "rank", ["length", "piece.doc_id", "piece.start"])
-    slots = np.array(list(_slots(stock, capacity)), np.int64).reshape(-1, len(_SLOT))
+    patterns = _within_padding(list(plan_patterns(stock, capacity)), capacity, max_padding)
+    slots = np.array(list(_slots(stock, patterns, capacity)), np.int64).reshape(-1, len(_SLOT))
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT, slots.T, strict=True))))
-    return (
+    position = f"first_position + turn DIV per_repeat * {capacity} + turn % per_repeat * length"
+    parts = (
         ranked.join(F.broadcast(plan), "length")
         .withColumn("turn", F.expr("rank - first_rank"))
         .where("turn >= 0 AND turn < pieces")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + turn DIV per_sequence AS sequence_id",
-            "first_offset + turn % per_sequence * length AS offset",
-        )
+        .withColumn("position", F.expr(position))
+        .withColumn("head", F.expr(f"least(length, {capacity} - position % {capacity})"))
+        .selectExpr("piece", "position", "stack(2, 0L, head, head, length - head) AS (skip, take)")
+        .where("take > 0")
     )
+    changed = {
+        "start": F.expr("piece.start + skip"),
+        "length": F.col("take"),
+        "ids": _some_ids("piece.ids", F.col("skip"), F.col("take")),
+    }
+    return parts.select(
+        *(changed.get(name, F.col("piece")[name]).alias(name) for name in stored.columns),
+        F.expr(f"(position + skip) DIV {capacity} AS sequence_id"),
+        F.expr(f"(position + skip) % {capacity} AS offset"),
+    )
+
+
+def pack_layout(
+    docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, max_padding: float = MAX_PADDING
+) -> DataFrame:
+    """Cut and place the pieces of `docs` (`doc_id`, `text`), with `ids_crc32` instead of `ids`.
+
+    This plans a corpus without storing or sorting its ids. The documents of the pieces that placing
+    cuts are encoded once more, for the checksums of the parts. Odd rows are as in `cut_pieces`.
+    """
+
+    def pieces_of(some: DataFrame) -> DataFrame:
+        pieces = cut_pieces(some, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
+        return pieces.withColumn("uncut", F.struct("start", "length"))
+
+    layout = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    placed = materialize(place_pieces(pieces_of(docs).drop("ids"), capacity, max_padding))
+    parts = placed.where("length < uncut.length")
+    if parts.isEmpty():
+        return placed.select(layout)
+
+    piece = ["doc_id", "uncut", "ids_crc32"]
+    again = lookup_join(docs, stored_lookup(parts.select("doc_id").distinct()), ["doc_id"], "semi")
+    ids = pieces_of(again).select(*piece, "ids").dropDuplicates(piece)
+    own_ids = _some_ids("ids", F.expr("start - uncut.start"), F.col("length"))
+    summed = lookup_join(parts, ids, piece, "inner").withColumn("ids_crc32", F.crc32(own_ids))
+    return placed.where("length = uncut.length").select(layout).union(summed.select(layout))
+
+
+def _some_ids(ids: str, skip: Column, take: Column) -> Column:
+    return F.substring(ids, (4 * skip + 1).cast("int"), (4 * take).cast("int"))
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
@@ -117,7 +174,7 @@ def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
 
 
-def plan_patterns(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
+def plan_patterns(stock: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
     """Use up `stock`, the number of pieces of each length: patterns, and how often each is used."""
     left = Counter(stock)
     while left:
@@ -148,15 +205,40 @@ def fullest_subset(stock: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
-def _slots(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """Hand each length of each pattern a run of the pieces, which are ranked by length from 1."""
+def _within_padding(patterns: list[Pattern], capacity: int, max_padding: float) -> list[Pattern]:
+    """Merge the emptiest patterns into a last one, which runs on from sequence to sequence."""
+
+    def filled(pattern: Counter[int]) -> int:
+        return sum(length * count for length, count in pattern.items())
+
+    kept, merged = sorted(patterns, key=lambda entry: -filled(entry[0])), Counter()
+    ids = sum(filled(pattern) * repeats for pattern, repeats in kept)
+    excess = capacity * sum(repeats for _, repeats in kept) - ids - int(max_padding * ids)
+    while kept and excess > 0:
+        pattern, repeats = kept.pop()
+        slack = capacity - filled(pattern)
+        given_up = min(repeats, -(-excess // slack))
+        merged.update({length: count * given_up for length, count in pattern.items()})
+        excess -= slack * given_up
+        if given_up < repeats:
+            kept.append((pattern, repeats - given_up))
+    return [*kept, (merged, 1)]
+
+
+def _slots(
+    stock: Mapping[int, int], patterns: list[Pattern], capacity: int
+) -> Iterator[tuple[int, ...]]:
+    """Hand each length of each pattern a run of the pieces, which are ranked by length from 1.
+
+    Positions count through all the sequences, padding included.
+    """
     lengths = sorted(stock)
     next_rank = dict(zip(lengths, accumulate(map(stock.get, lengths), initial=1), strict=False))
     sequence = 0
-    for pattern, repeats in plan_patterns(stock, capacity):
-        offset = 0
+    for pattern, repeats in patterns:
+        position = sequence * capacity
         for length, count in pattern.items():
-            yield length, next_rank[length], count * repeats, count, sequence, offset
+            yield length, next_rank[length], count * repeats, count, position
             next_rank[length] += count * repeats
-            offset += count * length
+            position += count * length
         sequence += repeats

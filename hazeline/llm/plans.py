@@ -8,7 +8,7 @@ from hazeline.llm.classifier import QualityModel, fit_quality_model, score_quali
 from hazeline.llm.extraction import extract_main_text
 from hazeline.llm.jaccard import near_duplicate_components
 from hazeline.llm.line_rules import apply_quality_rules
-from hazeline.llm.packing import cut_pieces, place_pieces
+from hazeline.llm.packing import pack_layout
 from hazeline.llm.pii import find_personal_data
 from hazeline.llm.pii_patterns import PATTERNS
 from hazeline.llm.sentence_pieces import round_trip_pieces
@@ -61,9 +61,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of `docs` lies in the packed sequences, with a checksum for its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(BYTE_BPE))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack_layout(docs.select("doc_id", "text"), tokenizer_file(BYTE_BPE))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from collections import Counter
@@ -28,6 +29,22 @@ def sequence_lengths(pieces):
     return filled
 
 
+def assert_each_id_is_in_one_piece(pieces, texts, byte_bpe):
+    ids = {doc_id: [*byte_bpe.encode(text).ids, 0] for doc_id, text in texts.items()}
+    covered = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        whole = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(whole))
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(whole[piece.start :][: piece.length]))
+        covered[piece.doc_id] += piece.length
+    assert covered == {doc_id: len(whole) for doc_id, whole in ids.items()}
+
+
+def text_of(tokens, seed):
+    """A text that comes to this many ids with its end id, as each of its words is one token."""
+    return "".join(random.Random(seed).choices([" one", " two", " red", " sun"], k=tokens - 1))
+
+
 def first_fit_decreasing(lengths):
     rooms = []
     for length in sorted(lengths, reverse=True):
@@ -62,19 +79,33 @@ def test_the_plan_stays_small_for_a_huge_corpus():
 
 
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_texts, byte_bpe):
-    pieces, covered = packed_pieces(spark, sample_dir).orderBy("start").collect(), Counter()
-    ids = {doc_id: [*byte_bpe.encode(text).ids, 0] for doc_id, text in sample_texts.items()}
-    for piece in pieces:
-        whole = ids[piece.doc_id]
-        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(whole))
-        assert piece.ids_crc32 == zlib.crc32(as_bytes(whole[piece.start :][: piece.length]))
-        covered[piece.doc_id] += piece.length
-    assert covered == {doc_id: len(whole) for doc_id, whole in ids.items()}
+    pieces = packed_pieces(spark, sample_dir).collect()
+    assert_each_id_is_in_one_piece(pieces, sample_texts, byte_bpe)
     filled = sequence_lengths(pieces)
     assert max(filled.values()) <= 1024 and filled.total() > 0.995 * 1024 * len(filled)
     assert len(filled) <= first_fit_decreasing(piece.length for piece in pieces)
 
 
+@pytest.mark.parametrize("max_padding, sequences", [(0, 30), (0.2, 36), (1, 50)])
+def test_lengths_that_fit_badly_are_cut_as_far_as_needed(spark, byte_bpe, max_padding, sequences):
+    texts = {doc_id: text_of(600, str(doc_id)) for doc_id in [None, *range(49)]}
+    docs = documents(spark, list(texts.values()), doc_id=list(texts))
+    pieces = packing.pack_layout(docs, tokenizer_file(BYTE_BPE), max_padding=max_padding).collect()
+    assert_each_id_is_in_one_piece(pieces, texts, byte_bpe)
+    filled = sequence_lengths(pieces)
+    assert len(filled) == sequences and max(filled.values()) <= 1024
+    assert len(pieces) - len(texts) <= list(filled.values()).count(1024)
+
+
+def test_the_layout_of_repeated_rows_and_keys_equals_that_of_their_ids(spark):
+    docs = documents(spark, [text_of(700, n % 3) for n in range(12)], doc_id=[7] * 12)
+    layout = packing.pack_layout(docs, tokenizer_file(BYTE_BPE))
+    placed = packing.place_pieces(packing.cut_pieces(docs, tokenizer_file(BYTE_BPE)))
+    summed = placed.selectExpr("*", "crc32(ids) AS ids_crc32").select(layout.columns)
+    assert sorted(layout.collect()) == sorted(summed.collect())
+    assert len(sequence_lengths(layout.collect())) == 9
+
+
 def test_odd_rows_come_back_out_of_the_sequences(spark, byte_bpe):
     docs = documents(spark, ODD_TEXTS).selectExpr("*", "1 AS pieces", "2 AS length")
     pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_BPE), capacity=48)
