@@ -2,6 +2,9 @@
 
 Menus, notices and signatures show as lines that many documents of one host have. They are removed,
 and a document that consisted mostly of them is rejected. All of it runs in Spark's own functions.
+
+Only hashes of lines are counted. What comes of that is one row for each host, which is brought to
+the documents. It has fewer lines than `1 / line_share` average documents, however large the host.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,10 @@ from hazeline.operators.joins import lookup_join
 from hazeline.session import materialize
 
 SYMBOLS = "#*$%&|<>"
-_OTHER_WHITE_SPACE = "\t\n\v\f\r"
+# The frequent lines of all hosts are broadcast up to this many, which is some tens of megabytes.
+BROADCAST_LINES = 500_000
+
+_SPACES_WITHIN_LINES = "\t\v\f\r"
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,10 @@ class Limits:
     window: int = 5
     repeated_percent: int = 20
 
+    def __post_init__(self) -> None:
+        if self.line_share <= 0:
+            raise ValueError("line_share must be positive, as it bounds a host's frequent lines.")
+
 
 def apply_quality_rules(
     docs: DataFrame, host: Column | str = "source", text: str = "text", limits: Limits = Limits()
@@ -50,15 +60,20 @@ def apply_quality_rules(
     """
     host = F.col(identifier(host)) if isinstance(host, str) else host
     content = text_or_empty(text)
-    keys = [F.xxhash64(host).alias("host"), F.unhex(F.md5(content)).alias("digest")]
-    removals = _removals(docs.select(*keys, content.alias("text")), limits)
+    host = F.xxhash64(host).alias("host")
+    frequent = _frequent_lines(docs.select(host, content.alias("text")), limits)
 
     rows = docs.select(
         *(F.col(identifier(name)).alias(f"_{place}") for place, name in enumerate(docs.columns)),
-        *keys,
+        host,
+        F.transform(_normal_lines(content), _hash_and_words).alias("lines"),
         F.inline(F.array(text_measures(content, limits.window))),
     )
-    words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
+    measures = rows.columns[rows.columns.index("lines") + 1 :]
+    judged = lookup_join(rows, frequent, ["host"]).withColumn(
+        "gone", _among(F.col("lines"), F.col("buckets"))
+    )
+    words, removed = F.col("n_words"), _total(F.col("gone.words")).cast("long")
     failed = (words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.repeated_percent * words
     )
@@ -66,12 +81,12 @@ def apply_quality_rules(
         100 * removed > limits.removed_percent * words
     )
     own_text = text_or_empty(f"_{[name.lower() for name in docs.columns].index(text.lower())}")
-    added = {name: F.col(name) for name in rows.columns[len(docs.columns) + len(keys) :]} | {
+    added = {name: F.col(name) for name in measures} | {
         "base_failed": failed,
         "kept": ~failed & ~depleted,
-        "n_removed_lines": F.coalesce(F.array_size("places"), F.lit(0)).cast("long"),
+        "n_removed_lines": F.size("gone").cast("long"),
         "n_removed_words": removed,
-        "clean_text": _without_lines(own_text, F.col("places")),
+        "clean_text": _without_lines(own_text, F.col("gone.place")),
     }
     passed = {
         name: F.col(f"_{place}")
@@ -79,7 +94,7 @@ def apply_quality_rules(
         if name.lower() not in added
     }
     columns = passed | added
-    return lookup_join(rows, removals, ["host", "digest"]).select(*columns.values()).toDF(*columns)
+    return judged.select(*columns.values()).toDF(*columns)
 
 
 def text_measures(text: Column, window: int = 5) -> Column:
@@ -106,9 +121,17 @@ def text_measures(text: Column, window: int = 5) -> Column:
 
 
 def _words(text: Column) -> Column:
-    for space in _OTHER_WHITE_SPACE:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return F.array_remove(F.split(_as_spaces(text, _SPACES_WITHIN_LINES + "\n"), " "), "")
+
+
+def _as_spaces(text: Column, characters: str) -> Column:
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
 def _repeated_words(words: Column, window: int) -> Column:
@@ -126,7 +149,7 @@ def _repeated_words(words: Column, window: int) -> Column:
         fresh = F.transform(
             starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(window))
         )
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+        return _total(fresh)
 
     def repeated(hashes: Column) -> Column:
         runs = F.transform(hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start")))
@@ -139,30 +162,60 @@ def _repeated_words(words: Column, window: int) -> Column:
     return F.when(F.size(words) > window, let(hashes, repeated)).otherwise(0)
 
 
-def _removals(texts: DataFrame, limits: Limits) -> DataFrame:
-    """For each text of a host that has frequent lines: their `places` and `removed_words`."""
-    split = texts.select("host", "digest", F.posexplode(F.split("text", "\n")))
-    normal = _words(F.regexp_replace(F.lower("col"), "[0-9]+", "0"))
-    line = let(normal, lambda words: F.struct(F.xxhash64(words), F.size(words)))
-    lines = materialize(
-        split.select("host", "digest", "pos", F.inline(F.array(line)).alias("line", "words"))
-        .where("words > 0")
-        .distinct()
-    )
+def _normal_lines(text: Column) -> Column:
+    """The lines in lower case, with 0 for each number and single spaces between the words."""
 
-    documents = F.count_distinct("digest")
-    counts = lines.groupBy("host", "line").agg(documents.alias("documents"))
-    totals = lines.groupBy("host").agg(documents.alias("total"))
-    recurring = counts.where(F.col("documents") > limits.line_documents)
-    frequent = lookup_join(recurring, totals, ["host"]).where(
-        F.col("documents") > limits.line_share * F.col("total")
+    def squeezed(line: Column) -> Column:
+        single = F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)
+        return F.trim(single)
+
+    folded = F.regexp_replace(F.lower(text), "[0-9]+", "0")
+    return F.transform(F.split(_as_spaces(folded, _SPACES_WITHIN_LINES), "\n"), squeezed)
+
+
+def _hash_and_words(line: Column) -> Column:
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return F.struct(F.xxhash64(line).alias("hash"), (spaces + 1).alias("words"))
+
+
+def _frequent_lines(texts: DataFrame, limits: Limits) -> DataFrame:
+    """For each host with frequent lines their hashes, dealt into `buckets` for a quick search."""
+    worded = F.array_remove(_normal_lines(F.col("text")), "")
+    hashes = F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line)))
+    # Every document with a word also has the null line, whose count is thus the host's total.
+    recurring = materialize(
+        texts.select("host", F.unhex(F.md5("text")).alias("digest"), hashes.alias("lines"))
+        .distinct()
+        .selectExpr("host", "explode(IF(size(lines) > 0, array_append(lines, NULL), NULL)) AS line")
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > limits.line_documents)
     )
-    removed = lookup_join(lines, frequent, ["host", "line"], "left_semi")
-    return materialize(
-        removed.groupBy("host", "digest").agg(
-            F.collect_list("pos").alias("places"), F.sum("words").alias("removed_words")
+    totals = recurring.where("line IS NULL").selectExpr("host", "documents AS total")
+    by_host = materialize(
+        lookup_join(recurring.where("line IS NOT NULL"), totals, ["host"], "inner")
+        .where(F.col("documents") > limits.line_share * F.col("total"))
+        .groupBy("host")
+        .agg(F.collect_list("line").alias("lines"), F.expr("ceil(sqrt(count(*))) AS n"))
+        .selectExpr(
+            "host",
+            "size(lines) AS n_lines",
+            "transform(sequence(0, n - 1), b -> filter(lines, x -> pmod(x, n) = b)) AS buckets",
         )
     )
+    n_lines = by_host.agg(F.sum("n_lines")).first()[0] or 0
+    return F.broadcast(by_host) if n_lines <= BROADCAST_LINES else by_host
+
+
+def _among(lines: Column, buckets: Column) -> Column:
+    """The `place` and `words` of those lines whose hash is in the buckets, which may be null."""
+
+    def if_listed(line: Column, place: Column) -> Column:
+        bucket = F.get(buckets, F.pmod(line["hash"], F.array_size(buckets)).cast("int"))
+        found = F.struct(place.alias("place"), line["words"].alias("words"))
+        return F.when(F.array_contains(bucket, line["hash"]), found)
+
+    return F.array_compact(F.transform(lines, if_listed))
 
 
 def _without_lines(text: Column, places: Column) -> Column:
@@ -170,4 +223,4 @@ def _without_lines(text: Column, places: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         return F.concat_ws("\n", F.transform(staying, lambda place: F.get(lines, place)))
 
-    return F.when(places.isNull(), text).otherwise(let(F.split(text, "\n"), others))
+    return F.when(F.size(places) == 0, text).otherwise(let(F.split(text, "\n"), others))

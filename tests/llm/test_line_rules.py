@@ -1,9 +1,14 @@
 import random
+import re
 from collections import Counter
 
+import pytest
+
+from hazeline.llm import line_rules
 from hazeline.llm.line_rules import Limits, apply_quality_rules
 from hazeline.llm.plans import rule_verdicts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python, words_of
+from tests.support import settings
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -69,3 +74,31 @@ def test_a_line_must_pass_both_limits_and_copies_count_once(spark):
         rows = by_id(apply_quality_rules(docs, limits=Limits(line_share=share)))
         assert {n for n, row in rows.items() if row.clean_text != texts[n]} == cleaned
         assert all(row.kept for row in rows.values())
+
+
+@pytest.mark.parametrize("broadcast_lines", [line_rules.BROADCAST_LINES, 0])
+def test_removals_equal_brute_force_and_move_no_text_if_few(spark, monkeypatch, broadcast_lines):
+    def normal(line):
+        return tuple(words_of(re.sub("[0-9]+", "0", line.lower())))
+
+    def respelt(line):
+        spaced = line.replace(" ", draw.choice([" ", "\t", "  \f "])) + draw.choice(["", " \r"])
+        return draw.choice([str.upper, str.lower])(spaced.replace("#", str(draw.randrange(99))))
+
+    draw, stock = random.Random(6), ["", " ", *(f"é {body(n, 1 + n % 4)} #" for n in range(70))]
+    texts = ["\n".join(map(respelt, draw.choices(stock, k=n % 14))) for n in range(200)]
+    hosts = draw.choices(["a", "a", "b", None], k=len(texts))
+    distinct = set(zip(hosts, texts, strict=True))
+    seen = Counter((h, n) for h, text in distinct for n in set(map(normal, text.split("\n"))) if n)
+
+    monkeypatch.setattr(line_rules, "BROADCAST_LINES", broadcast_lines)
+    docs = documents(spark, texts, source=hosts).selectExpr("*", "1 lines", "2 gone", "3 buckets")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        judged = apply_quality_rules(docs)
+        rows, plan = by_id(judged), judged._jdf.queryExecution().executedPlan().toString()
+    assert ("hashpartitioning" in plan) == (broadcast_lines == 0)
+    assert sum(row.n_removed_lines for row in rows.values()) > 100
+    for doc_id, (host, text) in enumerate(zip(hosts, texts, strict=True)):
+        clean = "\n".join(line for line in text.split("\n") if seen[host, normal(line)] <= 5)
+        assert rows[doc_id].clean_text == clean
+        assert rows[doc_id].n_removed_words == len(words_of(text)) - len(words_of(clean))
