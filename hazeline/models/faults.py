@@ -1,17 +1,21 @@
 """Telling device faults from real pollution events, without labels.
 
-Three things are learned from the readings: each sensor's usual level of every measure, how the
-other sensors of its city moved in each hour, and how far sound readings stray from those two.
+Three things are learned from the readings: each sensor's usual level of every measure (for dust, by
+hour of day), how the other sensors of its city moved in each hour, and how far sound readings stray
+from those two.
 
 Real pollution lifts PM2.5 and PM10 together, perhaps with CO2, and leaves the weather as the rest
 of the city sees it. So a reading is suspect if its two dust channels disagree, if its dust falls
 far below the city's, or if any other measure breaks away on its own.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.analytics.health import stuck_sensor_runs
+from hazeline.analytics.spikes import SPIKE_FACTOR
 from hazeline.functions.times import hour_number
 from hazeline.models.measures import POSSIBLE_RANGES, levels
 from hazeline.operators.cleaning import in_range, nan_to_null, require_columns, with_report_date
@@ -35,10 +39,16 @@ _SENSOR_HOUR = ("city", "hour", "sensor_id")
 # For normal noise, the standard deviation is this many times the geometric mean deviation.
 _GEOMETRIC_MEAN_TO_SIGMA = 1.887
 _SMALLEST_DEVIATION = 0.002
+# A daily rhythm starts from this many days without one, so that a short history says little.
+_FLAT_DAYS = 2
 
 
 def sensor_fault_scores(
-    bronze: DataFrame, registry: DataFrame, fault_limit: float = 6, event_limit: float = 3
+    bronze: DataFrame,
+    registry: DataFrame,
+    fault_limit: float = 6,
+    event_limit: float = 3,
+    city_factor: float = SPIKE_FACTOR,
 ) -> DataFrame:
     """Score every reading that has a sensor and a time, and give it a `verdict`.
 
@@ -47,9 +57,13 @@ def sensor_fault_scores(
     why. A reading without PM2.5 scores as a fault too, but has the verdict `no_pm25`. Else from
     `event_limit` up it is `city_event` if the city's other sensors (`peer_count`) saw at least half
     the rise, and `local_event` if not. All other readings are `normal`.
+
+    Smog is too common to be a statistical outlier. So a reading that shares in a rise of its whole
+    city to `city_factor` times the usual dust also scores `event_limit`, and more for more.
     """
     departures = materialize(_departures(_screened(bronze), registry))
     at_least = F.when(F.isnotnull("evident_fault"), fault_limit).otherwise(0.0)
+    shared_rise = F.expr("least(dust_city, 2 * dust)") * event_limit / math.log(city_factor)
     faulty = F.col("fault_score") >= fault_limit
     verdict = (
         F.when(F.col("evident_fault") == "missing pm25", "no_pm25")
@@ -63,6 +77,7 @@ def sensor_fault_scores(
         .withColumn("event_score", F.expr("greatest(dust / rise_sigma, dust_z, 0D)"))
         .withColumn("worst", _least_explained(event_limit))
         .withColumn("fault_score", F.greatest("worst.z", at_least))
+        .withColumn("event_score", F.greatest("event_score", shared_rise))
         .select(
             *_IDENTITY,
             "peer_count",
@@ -122,8 +137,8 @@ def _standardised(departures: DataFrame) -> DataFrame:
     """Add a `_z` per signal: how far it strays from the city's movement, in typical strayings."""
     compared = (
         lookup_join(departures, materialize(_city_movement(departures)), _SENSOR_HOUR)
-        .fillna(0, ["peer_count", *(f"{name}_city" for name in _SIGNALS)])
-        .withColumn("has_peers", F.col("peer_count") > 0)
+        .fillna(0, ["peer_count", "rhythm", *(f"{name}_city" for name in _SIGNALS)])
+        .withColumns({"has_peers": F.col("peer_count") > 0, "dust": F.expr("dust - rhythm")})
     )
     return lookup_join(compared, materialize(_spreads(compared)), ["has_peers"]).withColumns(
         {f"{name}_z": F.expr(f"({name} - {name}_city) / {name}_sigma") for name in _SIGNALS}
@@ -151,6 +166,8 @@ def _city_movement(departures: DataFrame) -> DataFrame:
         departures.where("city IS NOT NULL")
         .groupBy(*_SENSOR_HOUR)
         .agg(*(F.avg(name).alias(name) for name in _SIGNALS))
+        .withColumn("rhythm", _daily_rhythm())
+        .withColumn("dust", F.expr("dust - rhythm"))
     )
     totals = (F.expr(f"{how}({x}) AS {x}_{how}") for x in _SIGNALS for how in ("sum", "count"))
     cities = sensors.groupBy("city", "hour").agg(F.expr("count(*) - 1 AS peer_count"), *totals)
@@ -159,7 +176,14 @@ def _city_movement(departures: DataFrame) -> DataFrame:
         for x in _SIGNALS
     )
     compared = lookup_join(sensors, cities, ["city", "hour"])
-    return compared.selectExpr(*_SENSOR_HOUR, "peer_count", *means)
+    return compared.selectExpr(*_SENSOR_HOUR, "peer_count", "rhythm", *means)
+
+
+def _daily_rhythm() -> Column:
+    """Over sensor-hours: the sensor's mean departure in dust at that hour of its other days."""
+    same_hour = Window.partitionBy("sensor_id", F.pmod("hour", F.lit(24)))
+    others = F.sum("dust").over(same_hour) - F.col("dust")
+    return others / (F.count("dust").over(same_hour) - 1 + _FLAT_DAYS)
 
 
 def _spreads(compared: DataFrame) -> DataFrame:

@@ -217,6 +217,19 @@ def test_every_other_sensor_of_the_city_is_a_peer_whatever_its_name(spark):
     assert Counter(row.verdict for row in scores) == verdicts
 
 
+def test_a_daily_rush_hour_is_no_event_but_the_same_rise_at_night_is(spark):
+    draw, rows = random.Random(5), []
+    for hour in range(24 * 20):
+        for sensor in range(4):
+            raised = sensor == 0 and (hour % 24 == 8 or hour == 50)
+            dust = (75 if raised else 30) * draw.uniform(0.85, 1.15)
+            reading = {"recorded_at": at(hours=hour), "pm25": dust, "pm10": dust}
+            rows.append({"sensor_id": f"s{sensor}", **reading})
+    bronze, registry = table(spark, "sensor_readings", rows), table(spark, "sensor_registry", [])
+    odd = sensor_fault_scores(bronze, registry).where("verdict <> 'normal'")
+    assert values(odd, "recorded_at", "verdict") == [(at(hours=50), "local_event")]
+
+
 def test_a_search_for_gains_that_stalls_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(gain, "_PATIENCE", 2)
     silver = table(spark, "silver_history", [{}, {"sensor_id": "s2"}])
@@ -243,4 +256,5 @@ def test_verdicts_agree_with_the_technicians_reviews(spark, large_dir):
     rows = collected(judged.select(F.lower(F.trim("finding")).alias("finding"), "verdict"))
     accused, faulty = rows.verdict.isin(["device_fault", "no_pm25"]), rows.finding == "device_fault"
     assert accused[faulty].mean() >= 0.9 and faulty[accused].mean() >= 0.9
-    assert (rows[rows.verdict.str.endswith("_event")].finding == "pollution_event").mean() >= 0.9
+    reported, polluted = rows.verdict.str.endswith("_event"), rows.finding == "pollution_event"
+    assert reported[polluted].mean() >= 0.75 and polluted[reported].mean() >= 0.9
