@@ -1,5 +1,8 @@
 """The main text of web pages, by wrappers induced from the pages of the same host."""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,9 @@ from hazeline.llm.wrappers import Wrapper
 from hazeline.operators.joins import lookup_join
 from hazeline.session import materialize
 
+_PAGE = ["page_id", "url", "host", "html"]
+_ROWS_AT_ONCE = 256
+
 
 def host_of(url: Column | str) -> Column:
     """The host of a URL in lower case, without user and port; empty if there is none."""
@@ -36,7 +42,7 @@ def extract_main_text(
     Template is what the cohort's pages have in common, and what their markup calls a menu, advert,
     comment or the like; a page alone on its host has only the markup to go by. Pages without a host
     are each read alone. Null or empty HTML gives the empty text. Repeated rows stay and get the
-    same text. Other columns are left behind, and no pages give no rows.
+    same text; a task holds them once. Other columns are left behind, and no pages give no rows.
     """
     ship_library(pages.sparkSession)
     rows = pages.select(
@@ -48,17 +54,32 @@ def extract_main_text(
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
     large_sites = rows.groupBy("site").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
     dealt = lookup_join(rows, materialize(large_sites), ["site"]).withColumn(
-        "cohort", F.pmod(F.xxhash64("page_id", "url"), F.col("cohorts"))
+        "cohort", F.pmod(F.xxhash64(*_PAGE), F.col("cohorts"))
     )
     schema = rows.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
     return dealt.groupBy("site", "cohort").applyInArrow(_read_cohort, schema)
 
 
-def _read_cohort(cohort: pa.Table) -> pa.Table:
-    cohort = cohort.sort_by("html")
+def _read_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cohort = _distinct_pages(batches).sort_by("html")
     trees = [parse_page(html) for html in cohort["html"].to_pylist()]
     if cohort["host"].null_count:
         texts = [Wrapper([tree]).main_text(tree) for tree in trees]
     else:
         texts = list(map(Wrapper(trees).main_text, trees))
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    read = cohort.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    ends = cohort["copies"].to_numpy().cumsum()
+    for first in range(0, ends[-1], _ROWS_AT_ONCE):
+        rows = np.arange(first, min(first + _ROWS_AT_ONCE, ends[-1]))
+        yield from read.take(np.searchsorted(ends, rows, side="right")).to_batches()
+
+
+def _distinct_pages(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """Each row once, with the number of its `copies`, which no hash can deal out over cohorts."""
+    held = None
+    for batch in batches:
+        rows = pa.table(batch).select(_PAGE).append_column("copies", pa.repeat(1, len(batch)))
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        counted = rows.group_by(_PAGE, use_threads=False).aggregate([("copies", "sum")])
+        held = pa.table(counted.select([*_PAGE, "copies_sum"]).columns, schema=rows.schema)
+    return held

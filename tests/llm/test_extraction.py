@@ -101,3 +101,14 @@ def test_odd_rows(spark):
     expected = [(1, "a"), (2, ""), (3, ""), (None, "b"), (None, "b")]
     assert values(extract_main_text(pages), "page_id", "text") == expected
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_a_very_often_repeated_row_and_pages_without_keys(spark):
+    pages, articles = zip(*map(unmarked_page, range(60)), strict=True)
+    distinct = frame(spark, SCHEMA, [(None, "//news.example", page) for page in pages])
+    repeated = distinct.where(distinct.html == pages[0]).selectExpr(
+        "*", "explode(sequence(1, 25000))"
+    )
+    found = extract_main_text(distinct.union(repeated.drop("col")), cohort_pages=10_000)
+    expected = dict.fromkeys(articles, 1) | {articles[0]: 25_001}
+    assert dict(found.groupBy("text").count().collect()) == expected
