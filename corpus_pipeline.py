@@ -11,6 +11,7 @@ from hazeline.functions.sql_text import identifier
 from hazeline.llm.classifier import score_quality
 from hazeline.llm.jaccard import near_duplicate_components
 from hazeline.llm.line_rules import apply_quality_rules
+from hazeline.llm.linking import as_lookup
 from hazeline.llm.pii import redact_personal_data
 from hazeline.llm.plans import packed_layout, quality_model, read_table
 from hazeline.operators.joins import lookup_join
@@ -36,14 +37,16 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group; one without words is a group of its own.
 
-    Of rows that repeat an id, one stays.
+    Of rows that repeat an id, one stays. Only the ids that lose rows are listed, so that no text
+    is moved for as long as they fit a broadcast.
     """
-    firsts = near_duplicate_components(docs).where("doc_id <=> component_id")
-    counted = materialize(firsts.groupBy("doc_id").count())
-    single = lookup_join(docs, counted.where("count = 1"), ["doc_id"], "left_semi")
-    if counted.where("count > 1").isEmpty():
+    ids = near_duplicate_components(docs).groupBy("doc_id")
+    judged = ids.agg(F.expr("bool_or(doc_id <=> component_id) AS leads"), F.expr("count(*) AS n"))
+    losing = materialize(judged.where("NOT leads OR n > 1").drop("n"))
+    single = lookup_join(docs, as_lookup(losing), ["doc_id"], "left_anti")
+    if losing.where("leads").isEmpty():
         return single
-    repeated = lookup_join(docs, counted.where("count > 1"), ["doc_id"], "left_semi")
+    repeated = lookup_join(docs, losing.where("leads"), ["doc_id"], "left_semi")
     return single.union(repeated.dropDuplicates(["doc_id"]))
 
 
