@@ -40,3 +40,9 @@ def test_a_run_without_documents(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{sample_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_one_row_stays_of_an_id_that_has_a_copy_and_an_original(spark, sample_dir):
+    copied, own = (" ".join(prose(seed, 40)) for seed in range(2))
+    docs = documents(spark, [copied, copied, own, copied], doc_id=[1, 2, 2, 3])
+    assert values(corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir), "doc_id") == [1, 2]
