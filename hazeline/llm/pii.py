@@ -76,7 +76,7 @@ def tag(texts: pa.Array, tagger: SkipChainCrf) -> list[list[Span]]:
     spans = [pattern_spans(texts[row].as_py()) if is_ else [] for row, is_ in enumerate(suspects)]
 
     mentions, tagged = Mentions(texts), {}
-    for row, span in mentions.spans(tagger.marginals(mentions.graph).argmax(axis=1)):
+    for row, span in mentions.spans(tagger.decode(mentions.graph)):
         tagged.setdefault(row, []).append(span)
     for row, found in tagged.items():
         spans[row] += _beyond(texts[row].as_py(), found, spans[row])

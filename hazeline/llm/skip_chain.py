@@ -2,14 +2,21 @@
 
 Chain edges join neighbouring tokens, and skip edges join distant mentions of the same word. The two
 together make loops, so marginals come from loopy belief propagation, in training as in tagging.
+
+Evidence fades along a chain of skip edges. Tagging therefore also treats each such chain as a hub,
+which hands the label of its surest mention to all the untagged ones, however many they are.
 """
 
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 import numpy as np
 
-SWEEPS = 8
+# A message has settled once no logarithm in it moves by more than this.
+_TOLERANCE = 1e-2
+# Messages may swing around a loop for ever, so their steps shrink after this many sweeps.
+_UNDAMPED_SWEEPS = 16
 
 # Log odds of label 0 against each other label before any evidence, so that the unseen is label 0.
 _PRIOR = 5.0
@@ -65,23 +72,54 @@ class SkipChainCrf:
         """For each token, the probability of each label."""
         return self._propagate(graph)[0]
 
-    def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The beliefs, and for each kind of edge the last messages to its left and right ends."""
+    def decode(self, graph: Graph) -> np.ndarray:
+        """A label for each token, with those that skip edges favour handed along whole chains.
+
+        The first pass leaves out the skip edges, so that bare mentions cannot outvote a cue. Labels
+        that are handed on are evidence for their neighbours in the next, until none is added.
+        """
+        (chain, skips), weights = graph.edges, self.pairwise[1]
+        hubs = _first_of_chain(skips, len(graph.features))
+        favoured = weights.diagonal() + weights[0, 0] > weights[0] + weights[:, 0]
+        nearby = self.marginals(Graph(graph.features, (chain, skips[:, :0])))
+        labels = _shared(nearby, hubs, favoured)
+        while True:
+            found = _shared(self._propagate(graph, labels)[0], hubs, favoured)
+            if np.array_equal(found, labels):
+                return labels
+            labels = found
+
+    def _propagate(
+        self, graph: Graph, known: np.ndarray | None = None
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The beliefs, and for each kind of edge the settled messages to its left and right ends.
+
+        Tokens keep their `known` label unless it is 0. A sweep visits only the edges of tokens
+        that got news, so no part of the graph depends on how long another takes to settle.
+        """
         scores = sum(self.unary[column] for column in graph.features.T)
         scores[:, 0] += _PRIOR
-        beliefs = local = np.exp(scores - scores[:, :1])
-        messages = [np.ones((*edges.shape, local.shape[1])) for edges in graph.edges]
-        for _ in range(SWEEPS):
-            updated = local.copy()
-            for kind, (left, right) in enumerate(graph.edges):
-                potential, (to_left, to_right) = np.exp(self.pairwise[kind]), messages[kind]
-                from_left, from_right = beliefs[left] / to_left, beliefs[right] / to_right
-                to_left[:] = _normalised(from_right @ potential.T)
-                to_right[:] = _normalised(from_left @ potential)
-                updated[left] *= to_left
-                updated[right] *= to_right
-            beliefs = updated
-        return _normalised(beliefs), messages
+        beliefs = np.exp(scores - scores[:, :1])
+        if known is not None:
+            beliefs[known > 0] = np.eye(beliefs.shape[1])[known[known > 0]]
+        messages = [np.ones((*edges.shape, beliefs.shape[1])) for edges in graph.edges]
+        potentials, stirred = np.exp(self.pairwise), np.ones(len(beliefs), bool)
+        for sweep in count(1):
+            if not stirred.any():
+                return _normalised(beliefs), messages
+            waiting, stirred = stirred, np.zeros_like(stirred)
+            for potential, edges, received in zip(potentials, graph.edges, messages, strict=True):
+                due = np.flatnonzero(waiting[edges[0]] | waiting[edges[1]])
+                ends, old = edges.take(due, axis=1), received.take(due, axis=1)
+                from_left, from_right = beliefs.take(ends, axis=0) / old
+                change = _normalised(np.array([from_right @ potential.T, from_left @ potential]))
+                change /= old
+                if sweep > _UNDAMPED_SWEEPS:
+                    change **= _UNDAMPED_SWEEPS / sweep
+                received[:, due] = old * change
+                for tokens, factors in zip(ends, change, strict=True):
+                    beliefs[tokens] = beliefs.take(tokens, axis=0) * factors
+                stirred[ends[(np.abs(np.log(change)) > _TOLERANCE).any(axis=2)]] = True
 
     def _expected_pairs(
         self, graph: Graph, beliefs: np.ndarray, messages: list[np.ndarray]
@@ -94,5 +132,25 @@ class SkipChainCrf:
         return expected
 
 
+def _first_of_chain(edges: np.ndarray, tokens: int) -> np.ndarray:
+    """For each token the first one of its chain, found in steps that double in length."""
+    firsts = np.arange(tokens)
+    firsts[edges[1]] = edges[0]
+    while not np.array_equal(further := firsts[firsts], firsts):
+        firsts = further
+    return firsts
+
+
+def _shared(beliefs: np.ndarray, hubs: np.ndarray, favoured: np.ndarray) -> np.ndarray:
+    """The likeliest labels, with 0 giving way to the surest `favoured` label at the same hub."""
+    labels = beliefs.argmax(axis=1)
+    tagged = np.flatnonzero(favoured[labels])
+    tagged = tagged[np.argsort(-beliefs[tagged, labels[tagged]], kind="stable")]
+    reached, surest = np.unique(hubs[tagged], return_index=True)
+    of_hub = np.zeros_like(labels)
+    of_hub[reached] = labels[tagged[surest]]
+    return np.where(labels > 0, labels, of_hub[hubs])
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
-    return rows / (rows @ np.ones((rows.shape[1], 1)))
+    return rows / (rows @ np.ones((rows.shape[-1], 1)))

@@ -81,6 +81,23 @@ def test_one_introduction_marks_distant_mentions_through_the_skip_edges():
     assert ("name", "Okafor") not in tagged(text, chain_only)
 
 
+@pytest.mark.parametrize("before, after", [(0, 100), (100, 0), (3000, 3000)])
+@pytest.mark.parametrize(
+    "kind, cue, value",
+    [("name", "Dr. ", "Okafor"), ("account", "account ", "48210937"), ("secret", "pwd=", "k9Zq2x")],
+)
+def test_one_cue_reaches_any_number_of_mentions(kind, cue, value, before, after):
+    bare = f"then {value} came up. "
+    text = f"{bare * before}we saw {cue}{value} over there. {bare * after}"
+    assert tagged(text) == [(kind, value)] * (before + 1 + after)
+    assert tagged(text.replace(cue, "")) == []
+
+
+def test_a_distant_mention_takes_in_the_rest_of_the_name():
+    text = f"we met Dr. Okafor there. {'then Okafor left. ' * 100}so says Ifeoma Okafor."
+    assert tagged(text)[-1] == ("name", "Ifeoma Okafor")
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
