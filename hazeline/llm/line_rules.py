@@ -3,8 +3,8 @@
 Menus, notices and signatures show as lines that many documents of one host have. They are removed,
 and a document that consisted mostly of them is rejected. All of it runs in Spark's own functions.
 
-Only hashes of lines are counted. What comes of that is one row for each host, which is brought to
-the documents. It has fewer lines than `1 / line_share` average documents, however large the host.
+Only hashes of lines are counted, and joined by host and hash to the frequent ones. What comes of
+that is the places of the lines that each text loses, so no row grows with the size of a host.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from hazeline.operators.joins import lookup_join
 from hazeline.session import materialize
 
 SYMBOLS = "#*$%&|<>"
-# The frequent lines of all hosts are broadcast up to this many, which is some tens of megabytes.
+# Frequent lines, and their places in texts, are broadcast up to this many: some tens of megabytes.
 BROADCAST_LINES = 500_000
 
 _SPACES_WITHIN_LINES = "\t\v\f\r"
@@ -28,9 +28,10 @@ _SPACES_WITHIN_LINES = "\t\v\f\r"
 class Limits:
     """When a line is removed, and when a document is rejected."""
 
-    # A line goes if it is in more documents of its host than both of these allow.
+    # A line goes if it is in more documents of its host than both of these allow. Without a share,
+    # the limit is the same on a host of any size.
     line_documents: int = 5
-    line_share: float = 0.01
+    line_share: float = 0.0
     # A document needs this many words, before and after lines are removed.
     min_words: int = 10
     removed_percent: int = 50
@@ -39,8 +40,8 @@ class Limits:
     repeated_percent: int = 20
 
     def __post_init__(self) -> None:
-        if self.line_share <= 0:
-            raise ValueError("line_share must be positive, as it bounds a host's frequent lines.")
+        if self.line_share < 0:
+            raise ValueError("line_share must not be negative.")
 
 
 def apply_quality_rules(
@@ -61,32 +62,33 @@ def apply_quality_rules(
     host = F.col(identifier(host)) if isinstance(host, str) else host
     content = text_or_empty(text)
     host = F.xxhash64(host).alias("host")
-    frequent = _frequent_lines(docs.select(host, content.alias("text")), limits)
+    digest = F.unhex(F.md5(content)).alias("digest")
+    hashes = F.transform(_normal_lines(content), lambda line: F.when(line != "", F.xxhash64(line)))
+    losses = _places_to_remove(docs.select(host, digest, hashes.alias("lines")), limits)
 
     rows = docs.select(
         *(F.col(identifier(name)).alias(f"_{place}") for place, name in enumerate(docs.columns)),
         host,
-        F.transform(_normal_lines(content), _hash_and_words).alias("lines"),
+        digest,
         F.inline(F.array(text_measures(content, limits.window))),
     )
-    measures = rows.columns[rows.columns.index("lines") + 1 :]
-    judged = lookup_join(rows, frequent, ["host"]).withColumn(
-        "gone", _among(F.col("lines"), F.col("buckets"))
-    )
-    words, removed = F.col("n_words"), _total(F.col("gone.words")).cast("long")
+    measures = rows.columns[rows.columns.index("digest") + 1 :]
+    judged = lookup_join(rows, losses, ["host", "digest"])
+    own_text = text_or_empty(f"_{[name.lower() for name in docs.columns].index(text.lower())}")
+    gone = F.coalesce("places", F.array().cast("array<int>"))
+    words, removed = F.col("n_words"), _words_in_lines(own_text, gone).cast("long")
     failed = (words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.repeated_percent * words
     )
     depleted = (words - removed < limits.min_words) | (
         100 * removed > limits.removed_percent * words
     )
-    own_text = text_or_empty(f"_{[name.lower() for name in docs.columns].index(text.lower())}")
     added = {name: F.col(name) for name in measures} | {
         "base_failed": failed,
         "kept": ~failed & ~depleted,
-        "n_removed_lines": F.size("gone").cast("long"),
+        "n_removed_lines": F.size(gone).cast("long"),
         "n_removed_words": removed,
-        "clean_text": _without_lines(own_text, F.col("gone.place")),
+        "clean_text": _without_lines(own_text, gone),
     }
     passed = {
         name: F.col(f"_{place}")
@@ -173,49 +175,50 @@ def _normal_lines(text: Column) -> Column:
     return F.transform(F.split(_as_spaces(folded, _SPACES_WITHIN_LINES), "\n"), squeezed)
 
 
-def _hash_and_words(line: Column) -> Column:
-    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-    return F.struct(F.xxhash64(line).alias("hash"), (spaces + 1).alias("words"))
+def _places_to_remove(texts: DataFrame, limits: Limits) -> DataFrame:
+    """The `places` of the frequent lines, for each `host` and `digest` that has any.
+
+    `lines` holds a hash for each line of a text, and null for a blank one.
+    """
+    distinct = materialize(texts.distinct())
+    frequent = materialize(_frequent_lines(distinct, limits))
+    lines = distinct.selectExpr("host", "digest", "posexplode(lines) AS (place, line)")
+    losses = materialize(
+        lookup_join(lines, _broadcast_if_few(frequent, frequent.count()), ["host", "line"], "semi")
+        .groupBy("host", "digest")
+        .agg(F.collect_list("place").alias("places"))
+    )
+    return _broadcast_if_few(losses, losses.agg(F.sum(F.size("places"))).first()[0] or 0)
 
 
 def _frequent_lines(texts: DataFrame, limits: Limits) -> DataFrame:
-    """For each host with frequent lines their hashes, dealt into `buckets` for a quick search."""
-    worded = F.array_remove(_normal_lines(F.col("text")), "")
-    hashes = F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line)))
+    """A row for each `host` and hash of a `line` that too many of its texts have."""
     # Every document with a word also has the null line, whose count is thus the host's total.
     recurring = materialize(
-        texts.select("host", F.unhex(F.md5("text")).alias("digest"), hashes.alias("lines"))
-        .distinct()
+        texts.selectExpr("host", "array_compact(array_distinct(lines)) AS lines")
         .selectExpr("host", "explode(IF(size(lines) > 0, array_append(lines, NULL), NULL)) AS line")
         .groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > limits.line_documents)
     )
     totals = recurring.where("line IS NULL").selectExpr("host", "documents AS total")
-    by_host = materialize(
+    return (
         lookup_join(recurring.where("line IS NOT NULL"), totals, ["host"], "inner")
         .where(F.col("documents") > limits.line_share * F.col("total"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("lines"), F.expr("ceil(sqrt(count(*))) AS n"))
-        .selectExpr(
-            "host",
-            "size(lines) AS n_lines",
-            "transform(sequence(0, n - 1), b -> filter(lines, x -> pmod(x, n) = b)) AS buckets",
-        )
+        .select("host", "line")
     )
-    n_lines = by_host.agg(F.sum("n_lines")).first()[0] or 0
-    return F.broadcast(by_host) if n_lines <= BROADCAST_LINES else by_host
 
 
-def _among(lines: Column, buckets: Column) -> Column:
-    """The `place` and `words` of those lines whose hash is in the buckets, which may be null."""
+def _broadcast_if_few(lookup: DataFrame, n_lines: int) -> DataFrame:
+    return F.broadcast(lookup) if n_lines <= BROADCAST_LINES else lookup
+
 
-    def if_listed(line: Column, place: Column) -> Column:
-        bucket = F.get(buckets, F.pmod(line["hash"], F.array_size(buckets)).cast("int"))
-        found = F.struct(place.alias("place"), line["words"].alias("words"))
-        return F.when(F.array_contains(bucket, line["hash"]), found)
+def _words_in_lines(text: Column, places: Column) -> Column:
+    def chosen(lines: Column) -> Column:
+        return F.concat_ws(" ", F.transform(places, lambda place: F.get(lines, place)))
 
-    return F.array_compact(F.transform(lines, if_listed))
+    words = _words(let(F.split(text, "\n"), chosen))
+    return F.when(F.size(places) == 0, 0).otherwise(F.size(words))
 
 
 def _without_lines(text: Column, places: Column) -> Column:

@@ -76,6 +76,16 @@ def test_a_line_must_pass_both_limits_and_copies_count_once(spark):
         assert all(row.kept for row in rows.values())
 
 
+def test_the_limit_on_a_line_does_not_grow_with_its_host(spark):
+    notice, rare = body("notice", 40), body("rare", 5)
+    texts = [f"{body(n)}\n{notice}" for n in range(6)]
+    texts += [f"{body(n)}\n{rare}" for n in range(6, 11)] + [body(n) for n in range(11, 1000)]
+    rows = by_id(apply_quality_rules(documents(spark, texts, source=["a"] * len(texts))))
+    cleaned = {n: row.clean_text for n, row in rows.items() if row.clean_text != texts[n]}
+    assert cleaned == {n: body(n) for n in range(6)}
+    assert {n for n, row in rows.items() if not row.kept} == set(range(6))
+
+
 @pytest.mark.parametrize("broadcast_lines", [line_rules.BROADCAST_LINES, 0])
 def test_removals_equal_brute_force_and_move_no_text_if_few(spark, monkeypatch, broadcast_lines):
     def normal(line):
