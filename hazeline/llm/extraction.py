@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import identifier
-from hazeline.llm.batches import ship_library
+from hazeline.llm.batches import ship_library, with_computed
 from hazeline.llm.expressions import text_or_empty
 from hazeline.llm.html_blocks import parse_page
-from hazeline.llm.wrappers import Wrapper
+from hazeline.llm.linking import stored_lookup
+from hazeline.llm.wrappers import ENOUGH_PAGES, Wrapper, layout_signatures
 from hazeline.operators.joins import lookup_join
 from hazeline.session import materialize
 
@@ -35,9 +36,11 @@ def extract_main_text(
 ) -> DataFrame:
     """For each page its `page_id`, `url` and `text`: the article's blocks, one to a line.
 
-    The pages of a host are dealt by hash into cohorts of at most about `cohort_pages` pages and
-    `cohort_bytes` bytes. Each cohort induces a wrapper from all its pages and is read by it, so a
-    large host is many small tasks, and each page is parsed and moved once.
+    A host of over `cohort_pages` pages or `cohort_bytes` bytes is split by layout, and the pages of
+    each layout are dealt by hash into cohorts of at most about that size. Each cohort induces a
+    wrapper from all its pages and is read by it. So a large host is many small tasks, and a section
+    with its own layout stays together however small its share. Each page is moved once; to that
+    end, those of large hosts are parsed anew for counting, dealing and reading.
 
     Template is what the cohort's pages have in common, and what their markup calls a menu, advert,
     comment or the like; a page alone on its host has only the markup to go by. Pages without a host
@@ -51,13 +54,59 @@ def extract_main_text(
         text_or_empty(html).alias("html"),
         F.nullif(host_of(identifier(url)), F.lit("")).alias("host"),
     ).withColumn("site", F.xxhash64("host"))
-    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes)
-    large_sites = rows.groupBy("site").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
-    dealt = lookup_join(rows, materialize(large_sites), ["site"]).withColumn(
+    size = F.octet_length("html").alias("bytes")
+    needed = F.greatest(F.sum("pages") / cohort_pages, F.sum("bytes") / cohort_bytes)
+    cohorts, one = F.ceil(needed).alias("cohorts"), F.lit(1).alias("pages")
+    sites = rows.select("site", one, size).groupBy("site").agg(cohorts)
+    large_sites = materialize(sites.where("cohorts > 1").select("site", F.lit(True).alias("large")))
+    marked = lookup_join(rows, large_sites, ["site"])
+
+    content = F.xxhash64("html").alias("content")
+    layouts = materialize(
+        _with_layout(marked.where("large"), ["site", size, content])
+        .groupBy("site", "layout", "signatures")
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("bytes").alias("bytes"),
+            F.count_distinct("content").alias("contents"),
+        )
+    )
+    laid_out = _with_layout(marked, [*_PAGE, "site"]).drop("signatures")
+    dealt = lookup_join(laid_out, _families(layouts, cohorts), ["site", "layout"]).withColumn(
         "cohort", F.pmod(F.xxhash64(*_PAGE), F.col("cohorts"))
     )
     schema = rows.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return dealt.groupBy("site", "cohort").applyInArrow(_read_cohort, schema)
+    return dealt.groupBy("site", "family", "cohort").applyInArrow(_read_cohort, schema)
+
+
+def _with_layout(pages: DataFrame, keep: list[Column | str]) -> DataFrame:
+    """Add `signatures`, and the last of them as `layout`. Only large hosts' pages differ in it."""
+
+    def sign(htmls: pa.Array) -> list:
+        return [[layout_signatures(parse_page(html)) for html in htmls.to_pylist()]]
+
+    html = F.expr("IF(large AND host IS NOT NULL, html, '')")
+    signed = with_computed(pages, html, sign, "signatures array<long>", keep)
+    return signed.withColumn("layout", F.element_at("signatures", -1))
+
+
+def _families(layouts: DataFrame, cohorts: Column) -> DataFrame:
+    """For each `site` and `layout`, the `family` that it is read with, and that one's `cohorts`.
+
+    A layout with enough different pages is a family. Any other joins the commonest of the families
+    that agree with it furthest down, so that an odd block does not leave a page on its own.
+    """
+    branch = ["site", "depth", "signature"]
+    levels = layouts.selectExpr("*", "posexplode(signatures) AS (depth, signature)")
+    leaders = levels.groupBy(branch).agg(F.max(F.struct("contents", "layout")).alias("leader"))
+    able = leaders.where(f"depth = 0 OR leader.contents >= {ENOUGH_PAGES}")
+    members = materialize(
+        lookup_join(levels, able, branch, "inner")
+        .groupBy("site", "layout", "pages", "bytes")
+        .agg(F.max_by("leader.layout", "depth").alias("family"))
+    )
+    sized = lookup_join(members, members.groupBy("site", "family").agg(cohorts), ["site", "family"])
+    return stored_lookup(sized.select("site", "layout", "family", "cohorts"))
 
 
 def _read_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ that varies gathers.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from operator import attrgetter
 
 from hazeline.llm.html_blocks import PROSE, Block
@@ -16,6 +17,11 @@ from hazeline.llm.html_blocks import PROSE, Block
 # Articles may well have a paragraph in common, so running text takes more evidence.
 _CONSTANT_CONTAINER = (2, 0.5)
 _CONSTANT_PROSE = (4, 0.8)
+# The fewest pages that can show all of their template.
+ENOUGH_PAGES = _CONSTANT_PROSE[0]
+
+# Layouts are compared down to each of these depths, and then as a whole.
+_LAYOUT_DEPTHS = (0, 1, 2, 3, 4, 6, 8, None)
 
 # More children than this are a list, whose order says nothing about the template.
 _LONGEST_SEQUENCE = 48
@@ -33,6 +39,27 @@ class Slot:
     weight: float = 0.0
 
 
+def layout_signatures(page: Block) -> list[int]:
+    """Hashes of the tag and class paths of a page's containers, each going deeper than the last.
+
+    All pages share the first. Texts, and how often a path is repeated, make no difference.
+    """
+    levels, level = [], [(b"", page)]
+    while level := [
+        (_digest(path + child.label.encode()), child)
+        for path, block in level
+        for child in block.children
+        if child.tag not in PROSE
+    ]:
+        levels.append(b"".join(sorted({path for path, _ in level})))
+    digests = (_digest(b"".join(levels[:depth])) for depth in _LAYOUT_DEPTHS)
+    return [int.from_bytes(digest, signed=True) for digest in digests]
+
+
+def _digest(content: bytes) -> bytes:
+    return blake2b(content, digest_size=8).digest()
+
+
 def match_children(slot: Slot, runs: list[list[Block]]) -> tuple[int, dict[int, int]]:
     """The most nodes that can be paired in order, top down; and the slot that each run gets."""
     best = [[0] * (len(runs) + 1)]

@@ -57,6 +57,19 @@ def test_the_template_is_learnt_from_the_pages_alone(spark, cohort_pages):
     assert "rights are reserved" in main_texts(pages[:1])[0]
 
 
+def test_a_small_section_of_a_large_host_loses_its_own_template(spark):
+    def common_page(number):
+        line = " ".join(prose(number, 20))
+        return f"<section><h1>Item {number}</h1><p>{line}</p></section>", f"Item {number}\n{line}"
+
+    page, article = unmarked_page(13)
+    odd = page.replace("reading.</p>", "reading.</p><figure>A chart</figure>"), f"{article}\nA chart"
+    site = [*map(unmarked_page, range(12)), odd, *map(common_page, range(1300))]
+    rows = [(n, f"//news.example/{n}", page) for n, (page, _) in enumerate(site)]
+    found = extract_main_text(frame(spark, SCHEMA, rows))
+    assert values(found, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(site)]
+
+
 def test_copies_and_versions_of_an_article_are_no_template():
     (page, article), others = unmarked_page(3), [unmarked_page(n)[0] for n in range(4, 9)]
     assert main_texts([page] * 30 + others)[0] == article
