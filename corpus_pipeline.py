@@ -12,8 +12,10 @@ from hazeline.llm.classifier import score_quality
 from hazeline.llm.jaccard import near_duplicate_components
 from hazeline.llm.line_rules import apply_quality_rules
 from hazeline.llm.linking import as_lookup
+from hazeline.llm.packing import cut_pieces, place_pieces
 from hazeline.llm.pii import redact_personal_data
-from hazeline.llm.plans import packed_layout, quality_model, read_table
+from hazeline.llm.plans import BYTE_BPE, quality_model, read_table
+from hazeline.llm.vocabularies import tokenizer_file
 from hazeline.operators.joins import lookup_join
 from hazeline.session import LoopState, materialize, releasing_shuffles, scratch_scope
 
@@ -56,8 +58,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents out in sequences, with a row for each piece; a null text is empty."""
-    return packed_layout(docs)
+    """Lay the documents out in sequences, with a row for each piece; a null text is empty.
+
+    Each piece has its token `ids`, so that `assemble_sequences` needs nothing but this result.
+    """
+    placed = place_pieces(cut_pieces(docs, tokenizer_file(BYTE_BPE)))
+    return placed.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [

@@ -1,6 +1,10 @@
 """The documents here, and the address in one of them, are made up for the tests."""
 
+import struct
+
 import corpus_pipeline
+from hazeline.llm.packing import assemble_sequences
+from hazeline.llm.plans import packed_layout
 from hazeline.session import materialize
 from tests.llm.support import documents, prose
 from tests.support import values
@@ -36,6 +40,19 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, sample_dir):
     assert values(pieces.where("start = 0"), "doc_id") == survivors[-1]
 
 
+def test_sequences_are_built_from_the_last_stage_alone(spark, sample_dir, byte_bpe):
+    texts = [" ".join(prose(seed, words)) for seed, words in enumerate([20, 150, 170, 900])]
+    docs = documents(spark, texts)
+    pieces = materialize(corpus_pipeline.pack_sequences(spark, docs, sample_dir))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
+    found = [[] for _ in texts]
+    for piece in pieces.orderBy("start").collect():
+        sequence = sequences[piece.sequence_id]
+        found[piece.doc_id] += struct.unpack_from(f"<{piece.length}I", sequence, 4 * piece.offset)
+    assert found == [[*byte_bpe.encode(text).ids, 0] for text in texts]
+    assert values(pieces.drop("ids")) == values(packed_layout(docs))
+
+
 def test_a_run_without_documents(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{sample_dir}/{name}").limit(0).write.parquet(str(tmp_path / name))
