@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.geo import squared_distance
@@ -15,6 +15,9 @@ NO_ADVICE = "\N{EM DASH}"
 
 _POSITION = ("latitude", "longitude")
 
+# The distances to this many cities fit one generated method that the JVM will still compile.
+_MAX_INLINED_CITIES = 32
+
 
 def with_city_centroid(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the `latitude` and `longitude` of the row's city; an unknown city gets nulls."""
@@ -47,22 +50,29 @@ def with_nearest_city(df: DataFrame, cities: DataFrame) -> DataFrame:
 
     Ties go to the city listed first. Both are null unless the coordinates are finite numbers.
     The list of cities is configuration and does not grow with the readings, so it becomes a
-    constant array, and no row is shuffled.
+    constant array, and no row is shuffled. Spark interprets a loop over an array, so the distances
+    to a short list are written out instead.
     """
-    listed = cities.select("list_order", "city", *_POSITION).collect()
-    as_json = F.lit(json.dumps([city.asDict() for city in sorted(listed)]))
+    listed = sorted(cities.select("list_order", "city", *_POSITION).collect())
+    as_json = F.lit(json.dumps([city.asDict() for city in listed]))
     centroid = "struct<city string, latitude double, longitude double>"
     centroids = F.from_json(as_json, f"array<{centroid}>")
-    north, east = (finite(F.col(axis).try_cast("double")) for axis in _POSITION)
-    squares = F.transform(
-        centroids, lambda city: squared_distance(north - city.latitude, east - city.longitude)
-    )
+    position = {f"_{axis}": finite(F.col(axis).try_cast("double")) for axis in _POSITION}
+
+    def square(city: Column) -> Column:
+        return squared_distance(*(F.col(f"_{axis}") - city[axis] for axis in _POSITION))
+
+    if 0 < len(listed) <= _MAX_INLINED_CITIES:
+        squares = F.array(*(square(centroids[number]) for number in range(len(listed))))
+    else:
+        squares = F.transform(centroids, square)
     nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
     matched = {
         "nearest_city": F.get(centroids, nearest).city,
         "distance_deg": F.sqrt(F.array_min("_squares")),
     }
-    return df.withColumn("_squares", squares).withColumns(matched).drop("_squares")
+    measured = df.withColumns(position).withColumn("_squares", squares)
+    return measured.withColumns(matched).drop("_squares", *position)
 
 
 def snap_nearest_city(df: DataFrame, cities: DataFrame) -> DataFrame:
