@@ -1,14 +1,16 @@
 """Each sensor's background PM2.5: what is left once spikes are removed until none remain."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.analytics.spikes import is_spike
+from hazeline.analytics.spikes import is_spike, spike_sql
 from hazeline.operators.cleaning import in_range
-from hazeline.operators.joins import lookup_join
 from hazeline.operators.selection import sensor_rows
 from hazeline.session import LoopState, materialize
 
+# The most distinct values of one sensor that are gathered in one row.
+MAX_GATHERED_VALUES = 100_000
+
 
 def spike_free_baseline(silver: DataFrame) -> DataFrame:
     """Remove values of at least twice the median, take the median again, and so on to the end.
@@ -17,20 +19,67 @@ def spike_free_baseline(silver: DataFrame) -> DataFrame:
     removed and how many `rounds` removed any.
 
     Each sensor's distinct values are ranked once. What is kept is always the lowest of them, so a
-    round only has to count those and look up the middle ranks; no task holds a sensor's values.
+    round only has to count those and look up the middle ranks, and shuffles none of them. A sensor
+    with too many for one row keeps them spread over the tasks.
     """
     readings = sensor_rows(silver).where(in_range("pm25"))
-    steps = materialize(_ranked(readings.groupBy("sensor_id", "pm25").agg(F.expr("count(*) rows"))))
+    tally = materialize(readings.groupBy("sensor_id", "pm25").agg(F.expr("count(*) rows")))
+    sizes = tally.groupBy("sensor_id").count()
+    large = materialize(sizes.where(F.col("count") > MAX_GATHERED_VALUES).select("sensor_id"))
+    if large.isEmpty():
+        return _settled_in_one_row(tally)
+    gathered = _settled_in_one_row(_join_large(tally, large, "left_anti"))
+    return gathered.unionByName(_settled_across_tasks(_join_large(tally, large, "left_semi")))
+
+
+def _settled_in_one_row(tally: DataFrame) -> DataFrame:
+    """All rounds as one walk down a sensor's values: a round ends at the first that is no spike."""
+
+    def outcome(highest: str, rounds: str) -> str:
+        lower, upper = (
+            f"steps[size(filter(ranks, rank -> 2 * rank {below} {highest}.last_rank))].pm25"
+            for below in ("<", "<=")
+        )
+        return f"struct(({lower} + {upper}) / 2 AS median, {highest} AS top, {rounds} AS rounds)"
+
+    still_spiking = spike_sql("last.median", value="last.top.pm25")
+    spike = spike_sql("last.median", value="step.pm25")
+    walk = (
+        f"aggregate(reverse(steps), {outcome('element_at(steps, -1)', '0')}, (last, step) -> "
+        f"IF({still_spiking} AND NOT {spike}, {outcome('step', 'last.rounds + 1')}, last))"
+    )
+    kept = "filter(steps, step -> step.pm25 <= final.top.pm25)"
+    kept_sum = f"aggregate({kept}, 0D, (total, step) -> total + step.pm25 * step.rows)"
+    return (
+        tally.withColumn("last_rank", _running_rows("sensor_id"))
+        .groupBy("sensor_id")
+        .agg(F.expr("sort_array(collect_list(struct(pm25, rows, last_rank))) AS steps"))
+        .withColumn("ranks", F.transform("steps", lambda step: step.last_rank))
+        .withColumn("final", F.expr(walk))
+        .selectExpr(
+            "sensor_id",
+            "final.median AS baseline_pm25",
+            f"{kept_sum} / final.top.last_rank AS background_mean",
+            "final.top.last_rank AS kept_rows",
+            "element_at(ranks, -1) - final.top.last_rank AS spike_rows",
+            "final.rounds",
+        )
+    )
+
+
+def _settled_across_tasks(tally: DataFrame) -> DataFrame:
+    """Each round as a scan of the stored values; no task holds all those of a sensor."""
+    steps = materialize(_ranked(tally))
     state, spiking = LoopState(), is_spike("baseline_pm25", value="highest_kept")
     outcomes = state.store(_medians(steps, kept=steps.withColumn("rounds", F.lit(0))))
     while not outcomes.where(spiking).isEmpty():
-        judged = lookup_join(steps, outcomes.where(spiking), ["sensor_id"], "inner")
+        judged = _join_large(steps, outcomes.where(spiking))
         kept = judged.where(~is_spike("baseline_pm25")).withColumn("rounds", F.col("rounds") + 1)
         outcomes = state.store(outcomes.where(~spiking).unionByName(_medians(steps, kept)))
 
     left = "FILTER (WHERE pm25 <= highest_kept)"
     return (
-        lookup_join(steps, outcomes, ["sensor_id"], "inner")
+        _join_large(steps, outcomes)
         .groupBy("sensor_id")
         .agg(
             F.first("baseline_pm25").alias("baseline_pm25"),
@@ -42,13 +91,23 @@ def spike_free_baseline(silver: DataFrame) -> DataFrame:
     )
 
 
+def _join_large(values: DataFrame, sensors: DataFrame, how: str = "inner") -> DataFrame:
+    """Join by broadcast: there is at most one large sensor for every `MAX_GATHERED_VALUES`."""
+    return values.join(F.broadcast(sensors), "sensor_id", how)
+
+
+def _running_rows(*keys: str) -> Column:
+    by_value = Window.partitionBy(*keys).orderBy("pm25")
+    return F.sum("rows").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def _medians(steps: DataFrame, kept: DataFrame) -> DataFrame:
     """For each sensor with `kept` steps, their highest value and their median."""
     sensors = kept.groupBy("sensor_id", "rounds").agg(
         F.max("pm25").alias("highest_kept"), F.max("last_rank").alias("kept_rows")
     )
     return (
-        lookup_join(steps, sensors, ["sensor_id"], "inner")
+        _join_large(steps, sensors)
         .where("kept_rows BETWEEN 2 * (last_rank - rows) AND 2 * last_rank")
         .groupBy("sensor_id", "rounds", "highest_kept")
         .agg(F.expr("(min(pm25) + max(pm25)) / 2 AS baseline_pm25"))
@@ -64,7 +123,7 @@ def _ranked(tally: DataFrame) -> DataFrame:
         .agg(F.sum("rows").alias("rows"))
         .select("sensor_id", "bin", rows_below.alias("rows_below"))
     )
-    within_bin = F.sum("rows").over(Window.partitionBy("bin", "sensor_id").orderBy("pm25"))
+    within_bin = _running_rows("bin", "sensor_id")
     return binned.join(bins, ["bin", "sensor_id"]).select(
         *tally.columns, (F.col("rows_below") + within_bin).alias("last_rank")
     )

@@ -13,7 +13,12 @@ SPIKE_FACTOR = 2.0
 
 def is_spike(baseline: str, factor: float = SPIKE_FACTOR, value: str = "pm25") -> Column:
     """True where the baseline is positive and `value` is at least `factor` times it; never null."""
-    return F.expr(f"coalesce({baseline} > 0 AND {value} >= {factor}D * {baseline}, false)")
+    return F.expr(spike_sql(baseline, factor, value))
+
+
+def spike_sql(baseline: str, factor: float = SPIKE_FACTOR, value: str = "pm25") -> str:
+    """`is_spike` as SQL text."""
+    return f"coalesce({baseline} > 0 AND {value} >= {factor}D * {baseline}, false)"
 
 
 def sensor_medians(readings: DataFrame, weight: str | None = None) -> DataFrame:

@@ -135,8 +135,8 @@ def settings(spark, **changes):
 
 @contextmanager
 def counting_rows(spark):
-    """After the block, says how many rows Spark's tasks have `read` and `written` in it."""
-    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0}
+    """After the block, says how many rows Spark's tasks have `read`, `shuffled` and `written`."""
+    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0, "written": 0}
     first = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
@@ -144,6 +144,7 @@ def counting_rows(spark):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             counts["read"] += stage.inputRecords()
+            counts["shuffled"] += stage.shuffleWriteRecords()
             counts["written"] += stage.outputRecords()
 
 
