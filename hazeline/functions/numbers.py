@@ -22,7 +22,12 @@ def round_half_even(value: Column | str) -> Column:
 
 def round_half_away(value: Column | str) -> Column:
     """One decimal, with decimal halves away from zero, as SQL warehouses round."""
-    return F.round(denoise(value), 1)
+    value = F.col(value) if isinstance(value, str) else value
+    millionths = F.rint(value * 1e6)
+    tenths = F.rint((millionths + F.signum(millionths) / 2) / 1e5)
+    # Spark's `round` goes through text, which is slow, so it only gets what doubles leave in doubt.
+    certain = (F.abs(value) < 1e6) & (F.abs(value * 1e6 - millionths) < 0.499)
+    return F.when(certain, tenths.cast("long") / 10).otherwise(F.round(denoise(value), 1))
 
 
 def round_binary(value: Column) -> Column:

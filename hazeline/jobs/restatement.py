@@ -33,7 +33,7 @@ def restate_aqi(lake: Lake, breakpoints: Breakpoints = REVISED_BREAKPOINTS) -> D
     changes = dated_city_rows(restated).groupBy(*key).agg(relabelled)
     before = materialize(published.join(changes, key, "right"))
 
-    rows = table.rewrite(restated.drop("old"), periods=None)["rows"]
+    rows = table.rewrite(restated.drop("old"), periods=None, gathered=True)["rows"]
     run_gold(lake, export_csv=False, table_load="replace", silver_rows=rows)
     return lake.table(GOLD).read().select(*CITY_DAY).join(before, key)
 

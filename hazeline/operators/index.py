@@ -29,9 +29,10 @@ def with_aqi(df: DataFrame, bands: Bands = PM25_BANDS) -> DataFrame:
 
 def with_aqi_ladder(df: DataFrame, bands: Bands = PM25_BANDS) -> DataFrame:
     """Set `aqi_value` from `pm25` by upper bounds. It never falls as `pm25` rises."""
-    index = round_half_away(aqi.interpolate(F.col("band"), F.col("pm25")))
+    index = aqi.interpolate(F.col("band"), F.col("pm25"))
     banded = df.withColumn("band", aqi.ladder_band("pm25", bands))
-    return banded.withColumn("aqi_value", index).drop("band")
+    unrounded = banded.withColumn("aqi_value", index).drop("band")
+    return unrounded.withColumn("aqi_value", round_half_away("aqi_value"))
 
 
 def classify_pm25(df: DataFrame, bands: Bands = PM25_BANDS) -> DataFrame:

@@ -109,16 +109,34 @@ class LoopState:
 
 
 @contextmanager
-def enabled(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Switch a setting of the session on for a block."""
+def _set_to(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.set(setting, before)
 
 
+def enabled(spark: SparkSession, setting: str) -> AbstractContextManager[None]:
+    """Switch a setting of the session on for a block."""
+    return _set_to(spark, setting, "true")
+
+
+@contextmanager
+def spreading_large_files(spark: SparkSession) -> Iterator[None]:
+    """Have the scans in a block give a task fewer bytes than by default, but as many small files.
+
+    Spark fills tasks with the largest files first. Among many small files it sees tasks enough, and
+    leaves the few large ones, which hold nearly all rows, together in the first.
+    """
+    with (
+        _set_to(spark, "spark.sql.files.maxPartitionBytes", "16m"),
+        _set_to(spark, "spark.sql.files.openCostInBytes", "512k"),
+    ):
+        yield
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action in a block as soon as that action ends.
 

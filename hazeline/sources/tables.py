@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,7 +16,7 @@ from hazeline.functions.times import utc_literal, utc_now
 from hazeline.operators.cleaning import with_audit_time
 from hazeline.operators.numbering import with_sparse_id, with_surrogate_id
 from hazeline.schemas import Columns, ddl
-from hazeline.session import cached
+from hazeline.session import cached, spreading_large_files
 from hazeline.sources.catalog import append_table, rebuild_table, replace_partitions, scan_table
 from hazeline.sources.counting import Counts, Metrics
 from hazeline.sources.parquet import empty_frame, scan_parquet
@@ -218,12 +219,16 @@ class Table:
         periods: Periods | None,
         metrics: Metrics = (),
         change: str | None = None,
+        gathered: bool = False,
     ) -> Counts:
         """Make `rows` the content of `periods`, or of the whole table. They may derive from it.
 
         Plain Parquet has no transactions, so the rows are staged first and published second. After
         a stop in between, the table's next writer publishes them again. Repeating the last named
         `change` does nothing, which makes a replay harmless even when it adds up counts.
+
+        Rows that are already `gathered` by period, as when they are read from the table and changed
+        one by one, are published without a shuffle.
         """
         self.finish_rewrite()
         last = self.staging.sealed()
@@ -231,11 +236,13 @@ class Table:
             return {}
         period = self.spec.period.expression if self.spec.period else "0"
         periods_filled = F.expr(f"collect_set(coalesce(string({period}), 'None')) AS filled")
-        counts = self._write(rows, self.staging.write, [periods_filled, *metrics])
-        filled = set(counts.pop("filled"))
+        metrics = metrics if periods is None else [periods_filled, *metrics]
+        with spreading_large_files(self.spark) if gathered else nullcontext():
+            counts = self._write(rows, self.staging.write, metrics)
+        filled = set(counts.pop("filled", ()))
         emptied = None if periods is None else [literal(p) for p in periods if str(p) not in filled]
         self.staging.seal(change, emptied)
-        self.finish_rewrite()
+        self.finish_rewrite(gathered)
         return counts
 
     def compact_loads(self) -> Counts:
@@ -254,7 +261,7 @@ class Table:
         self.finish_rewrite()
         return {"days": len(days), **counts}
 
-    def finish_rewrite(self) -> None:
+    def finish_rewrite(self, gathered: bool = False) -> None:
         """Publish the staged rows, unless there are none or that has been done."""
         manifest = self.staging.unpublished()
         if not manifest:
@@ -267,19 +274,19 @@ class Table:
                 merged = files.withColumn("segment", F.lit(COMPACTED))
                 rebuild_table(merged, self.name, partition=f"load_date = {day}, segment")
         elif manifest.emptied is None:
-            rebuild_table(self._by_period(staged), self.name)
+            rebuild_table(self._by_period(staged, gathered), self.name)
         else:
-            replace_partitions(self._by_period(staged), self.name)
+            replace_partitions(self._by_period(staged, gathered), self.name)
             for period in manifest.emptied:
                 partition = f"{self.spec.period.name} = {period}"
                 rebuild_table(staged.limit(0), self.name, partition=partition)
         self.staging.mark_published(manifest)
 
-    def _by_period(self, rows: DataFrame) -> DataFrame:
+    def _by_period(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
         if period := self.spec.period:
             # Rebalancing gathers each period into few files, yet splits one that is large.
             dated = rows.withColumn(period.name, F.expr(period.expression))
-            return dated.hint("rebalance", period.name)
+            return dated if gathered else dated.hint("rebalance", period.name)
         return rows
 
     def _place_of_load(self, rows: DataFrame, load_id: BatchKey | str | None) -> dict[str, Column]:
