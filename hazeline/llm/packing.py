@@ -91,14 +91,17 @@ def place_pieces(
     Other columns ride along. Pieces of one length are placed in order of `doc_id` and `start`.
     Columns called `sequence_id` or `offset` are replaced. No pieces give no rows.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    piece_no = F.monotonically_increasing_id().alias("piece_no")
+    stored = materialize(pieces.select(piece_no, F.struct("*").alias("piece")))
+    keys = stored.select("piece.length", "piece.doc_id", "piece.start", "piece_no")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    stock = dict(stored.groupBy(length).count().collect())
+    stock = dict(keys.groupBy(length).count().collect())
     if None in stock:
         raise ValueError(f"Pieces must be 1 to {capacity} ids long.")
 
-    whole = stored.select("length", F.struct("*").alias("piece"))
-    ranked = with_row_number(whole, "rank", ["length", "piece.doc_id", "piece.start"])
+    # Ranking stores what it has sorted, so it gets the keys alone, and the ids join them later.
+    ranked = with_row_number(keys, "rank", keys.columns)
     patterns = _within_padding(list(plan_patterns(stock, capacity)), capacity, max_padding)
     slots = np.array(list(_slots(stock, patterns, capacity)), np.int64).reshape(-1, len(_SLOT))
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT, slots.T, strict=True))))
@@ -107,7 +110,8 @@ def place_pieces(
         ranked.join(F.broadcast(plan), "length")
         .withColumn("turn", F.expr("rank - first_rank"))
         .where("turn >= 0 AND turn < pieces")
-        .withColumn("position", F.expr(position))
+        .select("piece_no", "length", F.expr(position).alias("position"))
+        .join(stored, "piece_no")
         .withColumn("head", F.expr(f"least(length, {capacity} - position % {capacity})"))
         .selectExpr("piece", "position", "stack(2, 0L, head, head, length - head) AS (skip, take)")
         .where("take > 0")
@@ -118,7 +122,7 @@ def place_pieces(
         "ids": _some_ids("piece.ids", F.col("skip"), F.col("take")),
     }
     return parts.select(
-        *(changed.get(name, F.col("piece")[name]).alias(name) for name in stored.columns),
+        *(changed.get(name, F.col("piece")[name]).alias(name) for name in pieces.columns),
         F.expr(f"(position + skip) DIV {capacity} AS sequence_id"),
         F.expr(f"(position + skip) % {capacity} AS offset"),
     )

@@ -3,6 +3,7 @@ import struct
 import zlib
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -132,3 +133,14 @@ def test_no_rows_and_repeated_rows(spark, doc_ids):
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
     with pytest.raises(ValueError, match="1 to 8"):
         packing.place_pieces(spark.sql("SELECT 1 doc_id, 0 start, 9 length"), capacity=8)
+
+
+def test_placing_stores_the_ids_once(spark, tmp_path):
+    rows = [(n, 0, 1024, random.Random(n).randbytes(4096)) for n in range(200)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary")
+    folders = (str(tmp_path / str(n)) for n in range(10))
+    with patch("hazeline.session.new_scratch_folder", side_effect=folders):
+        placed = packing.place_pieces(pieces)
+    assert sorted(placed.select(pieces.columns).collect()) == rows
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 1 <= stored / (200 * 4096) < 1.5
