stream_landed_to_dashboard: stop redoing Silver for every view

Symptom: Each batch scanned, sorted and shuffled the Silver journals eight times, and read part of its input twice.
Evidence: At 10 times sf0.1 it read 5,987,112 rows and wrote 317 MB of shuffle in 118 stages, for 510,855 landed rows. Gold, each dashboard pass, two probes and the layer count all repeated the journal merge, and both Bronze writers raced to fill the batch cache.
Fix: Reuse what the run already has. A refresh merges the journals once, and not at all when a lone batch or the compacted table is all there is. The Silver count comes from the summary, the latest readings from the trend's rows when those suffice, and the batch cache is filled before the writers start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 883 -> 652 s, shuffle 3.26 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 159 -> 143 MB; at 6 GB of input CPU 2387 -> 1873 s, shuffle 19.97 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 35.30 -> 33.98 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 830 -> 740 s, shuffle 3.05 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 5.58 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -17,6 +17,7 @@ from hazeline.operators.selection import from_sensor, from_station, trailing_win
 from hazeline.schemas import CLEAN_READING
 
 TREND_HOURS = 6
+LATEST_ROWS = 25
 
 
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -138,7 +139,7 @@ def worst_reading(silver: DataFrame, advisories: DataFrame) -> DataFrame:
     return with_health_advisory(worst, advisories)
 
 
-def latest_readings(silver: DataFrame, n: int = 25) -> DataFrame:
+def latest_readings(silver: DataFrame, n: int = LATEST_ROWS) -> DataFrame:
     """The `n` newest rows overall, numbered by `row_no`."""
     shown = ["city", "sensor_id", "source", "pm25", "aqi_value", "aqi_category", "health_risk"]
     return _top(silver, "recorded_at", n).select(

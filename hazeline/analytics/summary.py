@@ -34,6 +34,11 @@ def cities(summary: DataFrame) -> DataFrame:
     return named.agg(F.sum("rows").alias("total_readings"))
 
 
+def row_count(summary: DataFrame) -> DataFrame:
+    """One row with the number of all `rows`."""
+    return summary.agg(_rows_where(F.lit(True)).alias("rows"))
+
+
 def source_counts(summary: DataFrame) -> DataFrame:
     """One row with the number of `sensor_rows` and `station_rows`."""
     sensors, stations = _rows_where(from_sensor()), _rows_where(from_station())

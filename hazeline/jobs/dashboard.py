@@ -47,13 +47,18 @@ class Served(NamedTuple):
     origin: str
 
 
-def scan_with_fallback(lake: Lake, silver_path: str | None = None, use_gold: bool = True) -> Served:
-    """The stored Gold and Silver; if they cannot be read, the Silver CSV and figures from it."""
+def scan_with_fallback(
+    lake: Lake, silver_path: str | None = None, use_gold: bool = True, reused: bool = False
+) -> Served:
+    """The stored Gold and Silver; if they cannot be read, the Silver CSV and figures from it.
+
+    A streamed Silver that is to be `reused` is merged once, in scratch space.
+    """
     try:
         if silver_path:
             silver = scan_parquet(lake.spark, silver_path, SILVER.stored_columns)
         else:
-            silver = _tried(lake.snapshot(SILVER))
+            silver = _tried(lake.snapshot(SILVER, reused))
         gold = _tried(lake.snapshot(GOLD).select(*CITY_DAY)) if use_gold else None
         served = Served(gold, silver, FROM_TABLES)
     except _UNREADABLE as error:
@@ -67,15 +72,21 @@ def scan_with_fallback(lake: Lake, silver_path: str | None = None, use_gold: boo
 
 
 def layer_counts(
-    lake: Lake, from_csv: bool = False, logger_lines: Mapping[str, DataFrame] = {}
+    lake: Lake,
+    from_csv: bool = False,
+    logger_lines: Mapping[str, DataFrame] = {},
+    known: Mapping[str, DataFrame] = {},
 ) -> DataFrame:
     """The number of rows in each layer's table or, where that cannot be read, in its CSV files.
 
     `logger_lines` are the lines of Bronze files from outside the lake, by layer: all but one header
     a file count. Missing files have 0 rows, but a Gold that was never stored has no count.
+    A layer whose count is already `known`, as a table of one number, is not read again.
     """
 
     def count(name: str) -> DataFrame:
+        if name in known:
+            return known[name]
         layer = LAYERS[name]
         if not from_csv:
             try:
@@ -108,7 +119,6 @@ def refresh_dashboard(
     them runs. They go to a new folder under `dashboard/`, which `latest_views` then serves.
     """
     use_gold = not silver_path if use_gold is None else use_gold
-    served = scan_with_fallback(lake, silver_path, use_gold)
     refresh, views = f"{utc_now():%Y%m%dT%H%M%S%f}", {}
 
     def deliver(name: str, build: Callable[[], DataFrame]) -> None:
@@ -116,14 +126,14 @@ def refresh_dashboard(
         view.write.parquet(path)
         views[name] = lake.spark.read.schema(view.schema).parquet(path)
 
-    # Silver is read four times: for the summary, the medians, the latest and the notable rows.
-    chosen = select_cities(served.silver, cities)
+    # Silver is read three times: for the summary, the medians and the notable rows.
     with scratch_scope():
-        whole, medians, _ = side_by_side(
+        served = scan_with_fallback(lake, silver_path, use_gold, reused=True)
+        chosen = select_cities(served.silver, cities)
+        whole, medians = side_by_side(
             lake.spark,
             lambda: materialize(summary.summarise(served.silver)),
             lambda: sensor_medians(sensor_rows(chosen)),
-            lambda: deliver("latest_readings", lambda: monitoring.latest_readings(chosen)),
         )
         totals = select_cities(whole, cities)
 
@@ -135,6 +145,7 @@ def refresh_dashboard(
                 lake.spark,
                 partial(deliver, "sensor_trend", trend),
                 partial(deliver, "worst_reading_advisory", worst),
+                partial(deliver, "latest_readings", partial(_latest_readings, chosen, notable)),
             )
 
         builders = {
@@ -143,7 +154,10 @@ def refresh_dashboard(
             "station_map": lambda: summary.station_map(totals),
         }
         if count_layers:
-            builders["layer_counts"] = lambda: layer_counts(lake)
+            known = {}
+            if served.origin == FROM_TABLES and not silver_path:
+                known["silver"] = summary.row_count(whole)
+            builders["layer_counts"] = lambda: layer_counts(lake, known=known)
         side_by_side(lake.spark, deliver_notable, *(partial(deliver, *b) for b in builders.items()))
         deliver("headline", lambda: _headline(whole, totals, views, served.origin))
     SharedPath(lake.spark, lake.path("dashboard", "latest")).write_note(refresh)
@@ -183,10 +197,18 @@ def _in_order(views: Views) -> Views:
 
 
 def _notable_rows(chosen: DataFrame, totals: DataFrame) -> DataFrame:
-    """The rows that the trend or the worst reading can show."""
+    """The rows that the worst reading can show, and all that are `recent` enough for the trend."""
     since = newest_time(totals, "newest_sensor_time") - span(hours=monitoring.TREND_HOURS)
     is_top = F.col("aqi_value").eqNullSafe(totals.agg(F.max("top_aqi")).scalar())
-    return nan_to_null(chosen).where((F.col("recorded_at") >= since) | is_top)
+    marked = nan_to_null(chosen).withColumn("recent", F.col("recorded_at") >= since)
+    return marked.where(F.col("recent") | is_top)
+
+
+def _latest_readings(chosen: DataFrame, notable: DataFrame) -> DataFrame:
+    """The newest rows are among the recent ones, unless those are too few to fill the table."""
+    recent = notable.where("recent")
+    too_few = len(recent.select("recent").take(monitoring.LATEST_ROWS)) < monitoring.LATEST_ROWS
+    return monitoring.latest_readings(chosen if too_few else recent)
 
 
 def _days(served: Served, totals: DataFrame, cities: Sequence[str] | None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.cleaning import pick_per_key
 from hazeline.operators.joins import lookup_join
 from hazeline.schemas import ddl
+from hazeline.session import materialize
 from hazeline.sources.parquet import empty_frame
 from hazeline.sources.paths import SharedPath
 from hazeline.sources.tables import BatchKey, Periods, Table, TableSpec
@@ -69,20 +70,30 @@ class Journal:
         (batch / "_whole").write_note(True)
         return self._scan([batch])
 
-    def read(self, periods: Periods | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of some `periods`, or those that match some `keys`."""
+    def read(
+        self, periods: Periods | None = None, keys: DataFrame | None = None, reused: bool = False
+    ) -> DataFrame:
+        """The current rows, or those of some `periods`, or those that match some `keys`.
+
+        Each action on the result merges anew. If it is to be `reused`, the periods that need a
+        merge get it now, in scratch space, and the others are still read where they lie.
+        """
         self.table.require_whole()
-        rows, settled = self._scan(self._waiting()), None
+        waiting, folded = self._waiting(), self._folded()
+        rows, settled = self._scan(waiting), None
         if periods is not None:
             rows = rows.where(self.spec.table.period.among(periods, rows))
-        if self._folded():
+        if folded:
             self.register()
             touched = self.table.periods_of(rows) if periods is None else periods
             rows = rows.union(self.table.read(touched))
             if periods is None and touched is not None:
                 settled = _matching(self.table.read(without=touched), keys)
-        merged = self._merged(_matching(rows, keys))
-        return self.spec.show(merged if settled is None else merged.union(settled))
+        rows = _matching(rows, keys)
+        # Each batch and the table were merged when they were written, so one alone is current.
+        if len(waiting) + bool(folded) > 1:
+            rows = materialize(self._merged(rows)) if reused else self._merged(rows)
+        return self.spec.show(rows if settled is None else rows.union(settled))
 
     def compact(self) -> int:
         """Fold the waiting batches into the table, and return their number.

@@ -120,10 +120,10 @@ class Lake:
         """Whether the layer is read from its journals."""
         return bool((self._folder("notes", layer) / "streamed").read_note())
 
-    def streamed_silver(self, days: Periods | None = None) -> DataFrame:
+    def streamed_silver(self, days: Periods | None = None, reused: bool = False) -> DataFrame:
         """Silver, or some days of it, as streams have kept it. Its rows have no `clean_id`."""
         sensors, stations = (
-            self.journal(spec).read(days).select(*live.PROCESSED_READING)
+            self.journal(spec).read(days, reused=reused).select(*live.PROCESSED_READING)
             for spec in (live.LIVE_SENSOR_SILVER, live.LIVE_STATION_SILVER)
         )
         return sensors.union(stations)
@@ -150,10 +150,14 @@ class Lake:
         log.warning("%s does not exist and is read as empty", location or self.table_path(layer))
         return empty_frame(self.spark, layer.stored_columns)
 
-    def snapshot(self, spec: TableSpec) -> DataFrame:
-        """A table's present files, unaffected by later loads. The table must exist."""
+    def snapshot(self, spec: TableSpec, reused: bool = False) -> DataFrame:
+        """A table's present files, unaffected by later loads. The table must exist.
+
+        The journals of a streamed layer are merged just once if the result is to be `reused`.
+        """
         if self.is_streamed(spec):
-            return self.streamed_silver() if spec == SILVER else self.journal(live.LIVE_GOLD).read()
+            read = self.streamed_silver if spec == SILVER else self.journal(live.LIVE_GOLD).read
+            return read(reused=reused)
         if not self.has(spec):
             raise FileNotFoundError(f"no table at {self.table_path(spec)}")
         self._unregistered(spec).require_whole()

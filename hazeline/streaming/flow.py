@@ -54,6 +54,8 @@ def stream_landed_to_dashboard(
         readings = in_arrival_order(part_of(batch, "message"), registry)
         values = normalize_timestamps(station_bronze(listed, part_of(batch, "response")))
         with cached(batch), cached(readings), cached(values):
+            # Fill the cache first, or both writers would read the input to do so.
+            batch.count()
             side_by_side(
                 lake.spark,
                 lambda: tables["bronze_sensors"].append(readings, load_id=key),

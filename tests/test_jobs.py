@@ -233,12 +233,22 @@ def test_restating_again_after_a_stop_between_the_layers(lake, read, ask):
     assert_same_rows(values(lake.read(GOLD), *CITY_DAY), expected)
 
 
-def test_the_dashboard_reads_silver_at_most_four_times(spark, lake, read, tmp_path):
+def test_the_dashboard_reads_silver_three_times(spark, lake, read, tmp_path):
     rows = [{"recorded_at": at(minutes=n), "aqi_value": float(n % 400)} for n in range(20_000)]
     path = input_path(write_inputs(tmp_path, silver_history=rows), "silver_history")
     with counting_rows(spark) as counted:
         dashboard.refresh_dashboard(lake, read("health_advisories"), silver_path=path)
-    assert len(rows) <= counted["read"] < 4.3 * len(rows)
+    assert len(rows) <= counted["read"] < 3.3 * len(rows)
+
+
+@pytest.mark.parametrize("recent", [0, 24, 25, 40])
+def test_the_latest_readings_reach_back_beyond_the_trend(lake, read, tmp_path, recent):
+    older = [{"sensor_id": None, "recorded_at": at(days=-age)} for age in range(1, 20)]
+    odd = [{"recorded_at": None, "aqi_value": 500.0}, {"city": None, "recorded_at": at(days=1)}]
+    folder = write_inputs(tmp_path, silver_history=[{}] * recent + older + odd)
+    path = input_path(folder, "silver_history")
+    views = dashboard.refresh_dashboard(lake, read("health_advisories"), silver_path=path)
+    assert_matches_sql(views["latest_readings"], "latest_readings", folder)
 
 
 def test_a_failed_replace_sends_the_dashboard_and_the_counts_to_the_csv(lake, read, feeds):

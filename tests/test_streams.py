@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkRuntimeError, StreamingQueryException
 
 from hazeline.cli import COMMANDS
-from hazeline.jobs.dashboard import health_strip, latest_views
+from hazeline.jobs.dashboard import health_strip, latest_views, refresh_dashboard
 from hazeline.schemas import SENSOR_READING
 from hazeline.sources import catalog, live
 from hazeline.sources.inputs import input_path, read_input, stream_input
@@ -113,6 +113,21 @@ def test_the_dashboard_ends_up_current_after_a_stop_between_the_layers(feed, lak
     assert_matches_sql(lake.read(GOLD), "landed_to_gold", awkward_dir)
 
 
+def test_a_dashboard_refresh_merges_streamed_silver_once(spark, feed, lake, awkward_dir):
+    rows = [{"recorded_at": at(minutes=n), "aqi_value": float(n % 400)} for n in range(10_000)]
+    rows += [{"sensor_id": None}, {"recorded_at": None}, {"sensor_id": "s2", "city": None}]
+    stream = feed("stream-gold")
+    for batch in (rows, rows[-100:]):
+        stream.deliver("sensor_readings", batch)
+    stream.run()
+    advisories = read_input(spark, awkward_dir, "health_advisories")
+    with counting_rows(spark) as counted:
+        views = refresh_dashboard(lake, advisories, count_layers=True)
+    assert dict(views["layer_counts"].collect())["silver"] == len(rows)
+    assert values(views["headline"], "total_readings") == [len(rows) - 1]
+    assert counted["shuffled"] < 1.3 * len(rows) and counted["read"] < 5 * len(rows)
+
+
 def poll(time):
     body = {"results": [{"sensorsId": 1, "value": 5, "datetime": {"utc": str(time)}}]}
     return {"request_path": "/locations/1/latest", "body": json.dumps(body)}

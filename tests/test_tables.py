@@ -12,7 +12,7 @@ from hazeline.sources.lake import LAYERS, SILVER, Lake, create_layers
 from hazeline.sources.live import BY_DAY
 from hazeline.sources.staging import Staging
 from hazeline.sources.tables import BatchKey, TableSpec
-from tests.support import NOON, Stop, at, frame, settings, stopping, table, values
+from tests.support import NOON, Stop, at, counting_rows, frame, settings, stopping, table, values
 
 COLUMNS = {"total": "bigint", "recorded_at": "timestamp_ntz"}
 DAILY = TableSpec("clean", "daily", COLUMNS, BY_DAY, id_column="id", audit_column="stored_at")
@@ -119,6 +119,24 @@ def test_a_journal_counts_each_batch_once_whenever_it_is_compacted(lake, rows, m
         totals.append(rows, BatchKey("other", 0))
 
 
+def test_a_journal_merges_only_rows_that_were_stored_apart(spark, lake, rows):
+    totals = lake.journal(TOTALS)
+
+    def shuffled_for(df, expected):
+        with counting_rows(spark) as counted:
+            assert values(df, "total") == expected
+        return counted["shuffled"]
+
+    assert not shuffled_for(totals.read(reused=True), [])
+    totals.append(rows.union(rows), BatchKey("feed", 0))
+    assert not shuffled_for(totals.read(), [2, 4, 6])
+    totals.compact()
+    assert not shuffled_for(totals.read([TODAY, None]), [2, 6])
+    totals.append(rows.where("total = 3"), BatchKey("feed", 1))
+    assert shuffled_for(totals.read(), [2, 4, 9])
+    assert not shuffled_for(totals.read(reused=True), [2, 4, 9])
+
+
 def test_a_scratch_lake_leaves_no_namespace_behind(spark):
     with scratch_scope():
         name = Lake.scratch(spark).table(DAILY).name
