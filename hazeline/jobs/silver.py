@@ -1,5 +1,6 @@
 """Building and maintaining stored Silver."""
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from hazeline.operators.silver import (
     sensor_rejects,
     sensor_silver,
 )
-from hazeline.session import materialize
+from hazeline.session import halving_shuffle_reads, materialize
 from hazeline.sources.counting import Counts
 from hazeline.sources.lake import BRONZE_SENSORS, BRONZE_STATIONS, BY_DAY, SILVER, Lake
 from hazeline.sources.tables import TableSpec
@@ -51,17 +52,34 @@ def run_silver(
     """
     sensors = lake.read(BRONZE_SENSORS, from_csv, sensors_at)
     stations = lake.read(BRONZE_STATIONS, from_csv, stations_at)
-    silver = build_silver(sensors, stations, cities, as_of, lookup)
-    return store_silver(lake, silver, export_csv=export_csv, table_load=table_load)
+    # Beside a CSV export, the table is loaded from a scratch copy, whose tasks mix the days again.
+    by_day = table_load == "replace" and not export_csv
+    silver = build_silver(sensors, stations, cities, as_of, lookup, by_day)
+    # Gathered rows have about doubled in width by the time that the writer sorts them.
+    with halving_shuffle_reads(lake.spark) if by_day else nullcontext():
+        return store_silver(
+            lake, silver, export_csv=export_csv, table_load=table_load, gathered=by_day
+        )
 
 
 def store_silver(
-    lake: Lake, silver: DataFrame, *, export_csv: bool = True, table_load: TableLoad = None
+    lake: Lake,
+    silver: DataFrame,
+    *,
+    export_csv: bool = True,
+    table_load: TableLoad = None,
+    gathered: bool = False,
 ) -> Counts:
     """Store stamped Silver rows, and report them per source, in total and without a time."""
     metrics = [*rows_per_source(), F.expr("count_if(recorded_at IS NULL) AS timeless_rows")]
     _, counts = store_layer(
-        lake, SILVER, silver, metrics, export_csv=export_csv, table_load=table_load
+        lake,
+        SILVER,
+        silver,
+        metrics,
+        export_csv=export_csv,
+        table_load=table_load,
+        gathered=gathered,
     )
     warn_unreadable_times(counts["timeless_rows"], counts["rows"])
     return reported("Silver", silver_rows=counts.pop("rows"), **counts)

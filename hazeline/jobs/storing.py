@@ -1,6 +1,7 @@
 """The last step of every layer job: write the CSV copy, load the table and report the counts."""
 
 import logging
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,8 +33,12 @@ def store_layer(
     *,
     export_csv: bool,
     table_load: TableLoad,
+    gathered: bool = False,
 ) -> Stored:
-    """Store `rows`, computing them once, and count them as `rows` and by any `metrics`."""
+    """Store `rows`, computing them once, and count them as `rows` and by any `metrics`.
+
+    Rows that are already `gathered` by the layer's period replace its table without a shuffle.
+    """
     if not export_csv and not table_load:
         raise ValueError("Choose a CSV export, a table load or both.")
     if export_csv and table_load:
@@ -45,7 +50,8 @@ def store_layer(
             return Stored(rows, counts)
     if table_load:
         table = lake.table(layer)
-        load = {"append": table.append, "replace": table.replace}[table_load]
+        replace = partial(table.replace, gathered=gathered)
+        load = {"append": table.append, "replace": replace}[table_load]
         counts = load(normalize_timestamps(rows), metrics)
     return Stored(rows, counts)
 

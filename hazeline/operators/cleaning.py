@@ -71,24 +71,36 @@ def keep_positive(df: DataFrame, column: str) -> DataFrame:
 
 
 def pick_per_key(
-    df: DataFrame, keys: Sequence[str], highest: Column | str, *aggregates: Column
+    df: DataFrame,
+    keys: Sequence[str],
+    highest: Column | str,
+    *aggregates: Column,
+    hashed: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key (null equals null): the one with the `highest` value, plus `aggregates`.
 
     As an aggregate, this reduces each key to one row per task before the shuffle, however many
     copies it has. Spark sorts for it, and a leading hash lets that sort compare numbers instead of
-    ids with a long common prefix.
+    ids with a long common prefix. If only some keys are `hashed`, the rows that share those stay
+    next to each other, and compress far better in this shuffle and the next.
     """
     others = [name for name in df.columns if name not in keys]
-    picked = df.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(
+    if isinstance(highest, str) and highest in others:
+        # Outside the struct, Spark can prune the column where nothing reads it.
+        others.remove(highest)
+        aggregates = (*aggregates, F.max(highest).alias(highest))
+    picked = df.groupBy(F.xxhash64(*(hashed or keys)).alias("_hash"), *keys).agg(
         F.max_by(F.struct(*others), highest).alias("_picked"), *aggregates
     )
     return picked.select("*", "_picked.*").drop("_hash", "_picked")
 
 
 def dedupe_keep_last(df: DataFrame, keys: Sequence[str], seq: str = "reading_id") -> DataFrame:
-    """One row per key: the last in the arrival order given by `seq`."""
-    return pick_per_key(df, keys, seq)
+    """One row per key: the last in the arrival order given by `seq`.
+
+    It is cheapest if the first key names a series, such as a sensor, and the rest a place in it.
+    """
+    return pick_per_key(df, keys, seq, hashed=keys[:1])
 
 
 def dedupe_latest_ingest(df: DataFrame, keys: Sequence[str], seq: str = "reading_id") -> DataFrame:

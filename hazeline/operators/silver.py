@@ -29,6 +29,7 @@ from hazeline.operators.cleaning import (
     require_finite,
     validate_ranges,
     with_audit_time,
+    with_report_date,
 )
 from hazeline.operators.enrich import snap_nearest_city, with_city_centroid
 from hazeline.operators.index import (
@@ -90,12 +91,18 @@ def silver_from_kept(
     return conform_silver(classify(placed), SENSOR_SOURCE, *extra)
 
 
-def sensor_silver(bronze: DataFrame, cities: DataFrame, lookup: Lookup = "closed") -> DataFrame:
+def sensor_silver(
+    bronze: DataFrame, cities: DataFrame, lookup: Lookup = "closed", by_day: bool = False
+) -> DataFrame:
     """Clean sensor readings: the last valid copy of each, labelled and at its city's centroid.
 
     Times that arrive as text are compared as text, so two spellings of an instant both stay.
     """
-    return silver_from_kept(kept_sensor_readings(bronze, *SENSOR_VALUES), cities, lookup=lookup)
+    kept = kept_sensor_readings(bronze, *SENSOR_VALUES)
+    if by_day:
+        # A shuffle join would scatter the days again. The list of cities does not grow with data.
+        kept, cities = _gather_days(kept), F.broadcast(cities)
+    return silver_from_kept(kept, cities, lookup=lookup)
 
 
 def sensor_silver_warehouse(bronze: DataFrame) -> DataFrame:
@@ -170,9 +177,12 @@ def rate_totals(totals: DataFrame, lookup: Lookup = "closed") -> DataFrame:
     return classify(index(_with_means(totals)))
 
 
-def station_silver(bronze: DataFrame, cities: DataFrame, lookup: Lookup = "closed") -> DataFrame:
+def station_silver(
+    bronze: DataFrame, cities: DataFrame, lookup: Lookup = "closed", by_day: bool = False
+) -> DataFrame:
     """Clean station readings: one wide row per station and instant, under its nearest city."""
-    rated = rate_totals(pivot_by_station(bronze), lookup)
+    totals = pivot_by_station(bronze)
+    rated = rate_totals(_gather_days(totals) if by_day else totals, lookup)
     return conform_silver(snap_nearest_city(rated, cities), STATION_SOURCE)
 
 
@@ -193,10 +203,16 @@ def build_silver(
     cities: DataFrame,
     as_of: datetime | None = None,
     lookup: Lookup = "closed",
+    by_day: bool = False,
 ) -> DataFrame:
-    """Both Bronze tables as one Silver table, stamped with one `processed_at`."""
+    """Both Bronze tables as one Silver table, stamped with one `processed_at`.
+
+    `by_day` gathers each source's rows as a table partitioned by day needs them. That is done
+    before they are labelled and placed, so that the shuffle carries no derived columns.
+    """
     silver = union_sources(
-        sensor_silver(sensors, cities, lookup=lookup), station_silver(stations, cities, lookup)
+        sensor_silver(sensors, cities, lookup, by_day),
+        station_silver(stations, cities, lookup, by_day),
     )
     return with_audit_time(silver, "processed_at", as_of)
 
@@ -209,6 +225,11 @@ def drop_reloaded_copies(silver: DataFrame) -> DataFrame:
     return kept.select(*rows.columns, "copies")
 
 
+def _gather_days(readings: DataFrame) -> DataFrame:
+    """Bring each day's rows together in one task, or in several if the day is large."""
+    return with_report_date(normalize_timestamps(readings)).hint("rebalance", "report_date")
+
+
 def _particulate_values(bronze: DataFrame) -> DataFrame:
     values = keep_positive(keep_pollutants(bronze, PARTICULATES), "pollutant_value")
     return normalize_timestamps(values).selectExpr(

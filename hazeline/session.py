@@ -137,6 +137,16 @@ def spreading_large_files(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def halving_shuffle_reads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the shuffles in a block give a task half as many bytes as the session advises.
+
+    Spark sizes tasks by shuffled bytes, which understates the memory for rows that widen later.
+    """
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return _set_to(spark, setting, str(max(1, as_bytes(spark.conf.get(setting)) // 2)))
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action in a block as soon as that action ends.
 

@@ -189,17 +189,18 @@ class Table:
             (self.notes / f"next_batch/{load_id.stream}").write_note(load_id.number + 1)
         return counts
 
-    def replace(self, rows: DataFrame, metrics: Metrics = ()) -> Counts:
+    def replace(self, rows: DataFrame, metrics: Metrics = (), gathered: bool = False) -> Counts:
         """Replace all rows with others that do not depend on them. Ids start again from 1.
 
-        The old rows go first, so the table is marked until the new ones are all there.
+        The old rows go first, so the table is marked until the new ones are all there. Rows that
+        are already `gathered` by period are written without a shuffle.
         """
         self.finish_rewrite()
         if self.spec.by_load:
             rows = self._placed(rows, self._place_of_load(rows, load_id=None))
         (self.notes / "replacing").write_note(True)
         write = partial(rebuild_table, name=self.name)
-        counts = self._write(self._by_period(rows), write, metrics, first_id=1)
+        counts = self._write(self._by_period(rows, gathered), write, metrics, first_id=1)
         (self.notes / "replacing").write_note(False)
         return counts
 

@@ -135,8 +135,12 @@ def settings(spark, **changes):
 
 @contextmanager
 def counting_rows(spark):
-    """After the block, says how many rows Spark's tasks have `read`, `shuffled` and `written`."""
-    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0, "written": 0}
+    """After the block, says how many rows Spark's tasks have `read`, `shuffled` and `written`.
+
+    The size of the shuffled ones is in `shuffled_bytes`.
+    """
+    context = spark.sparkContext._jsc.sc()
+    counts = dict.fromkeys(["read", "shuffled", "shuffled_bytes", "written"], 0)
     first = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
@@ -145,6 +149,7 @@ def counting_rows(spark):
             stage = context.statusStore().lastStageAttempt(number)
             counts["read"] += stage.inputRecords()
             counts["shuffled"] += stage.shuffleWriteRecords()
+            counts["shuffled_bytes"] += stage.shuffleWriteBytes()
             counts["written"] += stage.outputRecords()
 
 

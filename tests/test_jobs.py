@@ -1,6 +1,7 @@
 """What the batch jobs store and report, on a first run, a second run and a run after a stop."""
 
 import logging
+import random
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from hazeline.analytics import summary
 from hazeline.jobs import bronze, dashboard, flows, gold, restatement, silver
 from hazeline.operators.gold import city_daily
+from hazeline.operators.silver import build_silver
 from hazeline.plans import plain_sql
 from hazeline.schemas import CITY_DAY, CLEAN_READING
 from hazeline.sources import tables
@@ -32,6 +34,7 @@ from tests.support import (
     at,
     counting_rows,
     duck,
+    settings,
     stopping,
     table,
     values,
@@ -233,6 +236,38 @@ def test_restating_again_after_a_stop_between_the_layers(lake, read, ask):
     assert_same_rows(values(lake.read(GOLD), *CITY_DAY), expected)
 
 
+def test_replacing_silver_shuffles_narrow_rows_and_splits_a_large_day(spark, lake, read, tmp_path):
+    draw = random.Random(5)
+    rows = [
+        {"sensor_id": f"sensor-{n % 100}", "recorded_at": at(seconds=n // 100)}
+        | {"city": draw.choice(["Alba", "Dara"]), "pm25": draw.randrange(3000) / 10}
+        for n in range(40_000)
+    ]
+    path = input_path(write_inputs(tmp_path, sensor_readings=rows), "sensor_readings")
+    small_tasks = settings(
+        spark,
+        adaptive_advisoryPartitionSizeInBytes="512k",
+        adaptive_coalescePartitions_minPartitionSize="1k",
+    )
+    with small_tasks, counting_rows(spark) as counted:
+        flows.bronze_to_gold(lake, read("city_centroids"), sensors_at=path)
+        assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "512k"
+    assert counted["shuffled_bytes"] < 55 * len(rows)
+    assert len(lake.read(SILVER).inputFiles()) > 1
+
+
+def test_silver_gathered_by_day_keeps_odd_rows_and_few_files(spark, lake, read, feeds):
+    cities = read("city_centroids").union(read("city_centroids").where("city = 'Alba'"))
+    many_tasks = {"autoBroadcastJoinThreshold": -1, "adaptive_coalescePartitions_enabled": False}
+    with settings(spark, **many_tasks):
+        flows.bronze_to_gold(lake, cities, **feeds)
+    stored = lake.read(SILVER)
+    expected = build_silver(read("sensor_readings"), read("station_readings"), cities)
+    assert_same_rows(values(stored, *CLEAN_READING), values(expected, *CLEAN_READING))
+    files = stored.select("source", "report_date", F.input_file_name()).distinct()
+    assert set(values(files.groupBy("source", "report_date").count(), "count")) == {1}
+
+
 def test_the_dashboard_reads_silver_three_times(spark, lake, read, tmp_path):
     rows = [{"recorded_at": at(minutes=n), "aqi_value": float(n % 400)} for n in range(20_000)]
     path = input_path(write_inputs(tmp_path, silver_history=rows), "silver_history")

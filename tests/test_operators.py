@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hazeline.analytics.background import spike_free_baseline
 from hazeline.operators import enrich, medians
 from hazeline.operators.asof import asof_join
+from hazeline.operators.cleaning import dedupe_keep_last
 from hazeline.operators.components import component_roots
 from hazeline.operators.linkage import with_linked_cluster
 from hazeline.operators.neighbours import NearestSearch
@@ -44,6 +45,14 @@ def lowest_connected(nodes, edges):
     return {node: min(group) for node, group in groups.items()}
 
 
+def test_the_last_copy_is_kept_among_null_keys_and_repeated_or_missing_ids(spark):
+    last = [("a", 1, 2, 2.0), ("a", 2, 2, 3.0), ("a", None, 4, None), (None, None, 6, 6.0)]
+    earlier = [("a", 1, 1, 9.0), ("a", 1, None, 9.0), ("a", None, 3, 9.0), (None, None, 5, 9.0)]
+    rows = [*last, *last, *earlier, ("b", 1, None, 9.0)]
+    kept = dedupe_keep_last(frame(spark, "k string, t int, n int, x double", rows), ["k", "t"], "n")
+    assert_same_rows(kept.collect(), [*last, ("b", 1, None, None)])
+
+
 @pytest.mark.parametrize("max_sorted", [medians.MAX_SORTED_VALUES, 2])
 @given(
     rows=st.lists(
