stream_monitor: work out the tally of values once per batch

Symptom: The monitor read nearly three times as many rows as Silver brought.
Evidence: At 10 times sf0.1 it read 5,108,931 rows for 1,779,881 of input and shuffled 91 MB in 47 stages. The tally of 829,466 values was read and merged for the medians and again for the flags, and the median tallied it anew into a copy that it read twice.
Fix: The batch's sensors are listed once, and their values are read once and kept on the executors' disks for the medians and the flags. An exact median no longer regroups and stores input that is already a tally. The medians are stored, so Spark knows their size before it plans the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 373 -> 336 s, shuffle 1.11 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.53 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1231 -> 1035 s, shuffle 7.43 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 15.65 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1443 -> 403 MB; with hot keys, at 1 GB of input CPU 408 -> 307 s, shuffle 0.99 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -28,9 +28,10 @@ def exact_median(
 ) -> DataFrame:
     """Per key, the `median` of the column's values and their `value_count`.
 
-    If `df` is a tally, `weight` names the column that says how often each row counts.
+    If `df` is a tally, `weight` names the column that says how often each row counts. A tally is
+    read twice as it is, so cache one that is costly to compute.
     """
-    return _select(_candidates(df, keys, column, weight), keys, _RESOLUTIONS)
+    return _select(_candidates(df, keys, column, weight), keys, _RESOLUTIONS, tallied=bool(weight))
 
 
 def trailing_median(df: DataFrame, keys: Sequence[str], column: str, days: int) -> DataFrame:
@@ -67,12 +68,15 @@ def _candidates(
     )
 
 
-def _select(candidates: DataFrame, keys: Sequence[str], resolutions: Sequence[int]) -> DataFrame:
+def _select(
+    candidates: DataFrame, keys: Sequence[str], resolutions: Sequence[int], tallied: bool = False
+) -> DataFrame:
     """Narrow each key's candidates until they are few, and then pick the middle ones."""
     narrowed = []
     for resolution in resolutions:
-        distinct = materialize(_tally(candidates, keys, "value")).withColumn("values", F.lit(1))
-        binned = _binned(distinct, resolution)
+        if not tallied or resolution != resolutions[0]:
+            candidates = materialize(_tally(candidates, keys, "value"))
+        binned = _binned(candidates.withColumn("values", F.lit(1)), resolution)
         middle = materialize(_middle_bins(binned, keys))
         few = (F.col("values") <= MAX_SORTED_VALUES) | F.lit(resolution == resolutions[-1])
         narrowed.append(_inside(binned, middle.where(few), keys))

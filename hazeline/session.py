@@ -10,7 +10,7 @@ from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.sources.paths import SharedPath
@@ -156,7 +156,9 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep `df` cached for the several actions of a block. Lost blocks are recomputed."""
     if df.is_cached:
         yield df
@@ -164,7 +166,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
     # Without this, Spark would neither merge the small partitions of `df` nor split the large.
     adaptive = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
     with _persisting, enabled(df.sparkSession, adaptive):
-        df.persist()
+        df.persist(level)
     try:
         yield df
     finally:

@@ -4,11 +4,12 @@ New rows move a sensor's median, and so change its old flags. The monitor theref
 each sensor showed each value, and in each batch sums up again only the sensors that are in it.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.analytics.spikes import flag_spikes, is_spike
+from hazeline.analytics.spikes import flag_spikes, is_spike, sensor_medians
 from hazeline.functions.numbers import percent
 from hazeline.functions.times import span
 from hazeline.operators.cleaning import nan_to_null
@@ -86,7 +87,10 @@ def stream_monitor(
         with cached(batch):
             tally.append(batch, key)
             lake.journal(RECENT_VALUES).append(trailing_window(batch, hours=1), key)
-            values = tally.read(_BY_SENSOR.of(batch), keys=batch.select("sensor_id"))
+            sensors = materialize(batch.select("sensor_id").distinct())
+        values = tally.read(_BY_SENSOR.of(sensors), keys=sensors)
+        # The values grow with the sensors' history and not with the batch, so they stay on disk.
+        with cached(values, StorageLevel.DISK_ONLY):
             lake.journal(SENSOR_SUMMARIES).append(_summaries(values), key)
         lake.table(MONITOR_FIGURES).rewrite(_figures(lake), periods=None)
 
@@ -100,7 +104,9 @@ def current_monitor_figures(lake: Lake) -> DataFrame:
 
 
 def _summaries(values: DataFrame) -> DataFrame:
-    sensors = flag_spikes(values, weight="readings").groupBy("sensor_id")
+    # Stored medians have a known size, so Spark shuffles the values to them only if they are many.
+    medians = materialize(sensor_medians(values, weight="readings"))
+    sensors = flag_spikes(values, medians).groupBy("sensor_id")
     spikes = F.expr("sum(IF(is_anomaly, readings, 0)) AS spike_rows")
     return sensors.agg(F.max("median_pm25").alias("median"), spikes, *_totals())
 

@@ -28,6 +28,7 @@ from tests.support import (
     counting_rows,
     stopping,
     values,
+    write_inputs,
 )
 
 # For each stream command: its table, and the name of the plain SQL that it must come to equal.
@@ -229,6 +230,25 @@ def test_a_late_alert_joins_two_episodes_across_days(feed, lake):
     assert values(episodes) == [("s1", at(hours=11.5), at(hours=79), 69, 42.0)]
 
 
+def test_the_monitor_reads_its_tally_once_per_batch(spark, feed, lake, tmp_path_factory):
+    rows = [
+        {"sensor_id": f"s{n % 3}", "pm25": (n / 100) ** 2, "recorded_at": at(minutes=n)}
+        for n in range(3000)
+    ]
+    rows += [{name: None} for name in ("sensor_id", "city", "pm25", "recorded_at")]
+    rows += [{"pm25": float("nan")}, {"pm25": -0.0}, {"sensor_id": "silent", "pm25": None}]
+    stream = feed("stream-monitor")
+    for batches in (1, 2):
+        stream.deliver("silver_history", rows)
+        with counting_rows(spark) as counted:
+            stream.run()
+        assert counted["read"] < (1.2 + batches) * len(rows)
+    stream.deliver("silver_history", [])
+    stream.run()
+    everything = write_inputs(tmp_path_factory.mktemp("history"), silver_history=rows * 2)
+    assert_matches_sql(monitor.current_monitor_figures(lake), "stream_monitor", everything)
+
+
 def test_the_monitor_has_figures_before_its_first_batch(feed, lake):
     feed("stream-monitor").run()
     assert values(monitor.current_monitor_figures(lake)) == [(0, None, None, 0, None, 0)]
